@@ -22,7 +22,7 @@ _END_MARK = "end of the checked text"
 
 def opens_object(text: Column) -> Column:
     """Whether the text starts as a JSON object does."""
-    return text.rlike(r"^\s*\{")
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def item_ids(text: Column) -> Column:

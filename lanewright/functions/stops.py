@@ -1,9 +1,11 @@
 """Picking stops out of a load's list and reading their times."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanewright.functions.times import parse_compact_time, seconds_between
+from lanewright.functions.times import LARGEST_OFFSET, as_utc, parse_compact_time, seconds_between
 
 
 def stop_at(stops: Column, sequence: Column) -> Column:
@@ -43,6 +45,15 @@ def arrival_of(stop: Column) -> Column:
     return parse_compact_time(stop["actual_arrival"])
 
 
+def may_arrive_after(stops: Column, moment: datetime) -> Column:
+    """False if the digits alone show that no stop was reached after ``moment``, at any offset.
+
+    Parsing times is the costliest part of reading loads, and this spares it for old ones.
+    """
+    earliest_clock = as_utc(moment) - LARGEST_OFFSET
+    return F.array_max(stops["actual_arrival"]) >= f"{earliest_clock:%Y%m%d%H%M%S}".zfill(14)
+
+
 def delay_of(stop: Column) -> Column:
     """Seconds from a stop's appointment to its arrival; negative if early."""
     return seconds_between(appointment_of(stop), arrival_of(stop))

@@ -19,6 +19,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 COMPACT_FORMAT = "yyyyMMddHHmmss"
 COMPACT_UTC_OFFSET = "-0000"
 COMPACT_SHAPE = r"^(?!0000)\d{14}(?:Z|[+-]\d\d:?\d\d)\z"
+LARGEST_OFFSET = 18 * HOUR
 
 # The roster writes UTC times as 2024-01-30T08:00:00, with a fraction unless that is zero.
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

@@ -38,7 +38,8 @@ def segment_reps(scores: DataFrame, segments: int = 4, seed: int = 0) -> DataFra
 
     segment = F.lit(1)
     if points.size > 1:
-        model = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(points.rows)
+        means = KMeans(k=min(segments, points.size), seed=seed, weightCol="count", tol=0.01)
+        model = means.fit(points.rows)
         centres = [tuple(centre) for centre in model.clusterCenters()]
         active = model.transform(active.withColumn("features", features))
         numbers = [sorted(centres).index(centre) + 1 for centre in centres]

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lanewright.operators.reuse import written_out
 
+# The most links that a task holds in memory at once.
+LOCAL_LINKS = 1_000_000
+
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
     """For every ``source`` of a directed graph, each ``target`` it reaches and the ``distance``.
@@ -32,12 +35,12 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, local_links: int = LOCAL_LINKS) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``.
 
     ``edges`` has text columns ``source`` and ``target``; direction does not matter. Roots have no
     row of their own. This is the alternating star algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), with each batch of links also contracted locally.
+    Components in MapReduce and Beyond" (2014), with the links in each task also contracted.
     The smallest neighbours are written out before they are joined back, so that the join is
     either a broadcast of a known small size or a plain shuffle whose hubs Spark splits.
     """
@@ -45,7 +48,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
     )
     while True:
-        links = written_out(_contract_batches(links.where("node != root").distinct()).distinct())
+        distinct = links.where("node != root").distinct()
+        links = written_out(_contract_locally(distinct, local_links).distinct())
         if _is_star_forest(links):
             return links
         links = _small_star(written_out(_large_star(links)))
@@ -79,20 +83,28 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where("roots > 0 AND links > 1").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
-    """Replace the links in each Arrow batch by stars that connect the same nodes."""
+def _contract_locally(links: DataFrame, most: int) -> DataFrame:
+    """Replace each task's links, about ``most`` at a time, by stars that join the same nodes."""
+
+    def stars(batches: list[pd.DataFrame]) -> pd.DataFrame:
+        codes, names = pd.factorize(pd.concat(batches).to_numpy().ravel(), sort=True)
+        ends, root = codes.reshape(-1, 2), np.arange(len(names))
+        while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+            tops = root[ends]
+            np.minimum.at(root, tops.max(axis=1), tops.min(axis=1))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = root != np.arange(len(names))
+        return pd.DataFrame({"node": names[leaves], "root": names[root[leaves]]})
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
         for batch in batches:
-            names, codes = np.unique(batch.to_numpy().ravel(), return_inverse=True)
-            ends = codes.reshape(-1, 2)
-            root = np.arange(len(names))
-            while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-                tops = root[ends]
-                np.minimum.at(root, tops.max(axis=1), tops.min(axis=1))
-                while (root != root[root]).any():
-                    root = root[root]
-            leaves = root != np.arange(len(names))
-            yield pd.DataFrame({"node": names[leaves], "root": names[root[leaves]]})
-
-    return links.sortWithinPartitions("root").mapInPandas(contract, "node string, root string")
+            held.append(batch)
+            if sum(map(len, held)) >= most:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    return links.mapInPandas(contract, "node string, root string")

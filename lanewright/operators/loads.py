@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.stops import appointment_of, arrival_of, final_stop
+from lanewright.functions.stops import appointment_of, arrival_of, final_stop, may_arrive_after
 from lanewright.functions.times import instant, seconds_between
 from lanewright.operators.ordering import latest_per_key
 from lanewright.operators.rejects import is_accepted, passed, rejected
@@ -94,10 +94,12 @@ def deliveries(
         extra: Further columns to keep, computed from the load and its ``final_stop``.
         after: Keep only arrivals strictly after this instant.
     """
-    judged = judge_punctuality(check_loads(loads, policy), policy, *extra)
-    if after is not None:
-        judged = judged.where(F.col("arrival") > instant(after))
-    return judged.dropDuplicates(["movement_id"])
+    if after is None:
+        checked = check_loads(loads, policy)
+    else:
+        candidates = loads.where(may_arrive_after(F.col("stops"), after))
+        checked = check_loads(candidates, policy).where(F.col("arrival") > instant(after))
+    return judge_punctuality(checked, policy, *extra).dropDuplicates(["movement_id"])
 
 
 def pending_ids(loads: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -57,9 +57,13 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 
 def newer_than(
-    entries: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str]
+    entries: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str], *keep: str
 ) -> DataFrame:
-    """The entries that come later in ``order`` than the one ``known`` for their key, if any."""
-    marks = known.select(*key, F.struct(*order).alias("_known"))
+    """The entries that come later in ``order`` than the one ``known`` for their key, if any.
+
+    Args:
+        keep: Columns of the known row to add to the entry that supersedes it.
+    """
+    marks = known.select(*key, *keep, F.struct(*order).alias("_known"))
     later = F.col("_known").isNull() | (F.struct(*order) > F.col("_known"))
     return entries.join(marks, list(key), "left").where(later).drop("_known")

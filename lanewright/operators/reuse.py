@@ -59,7 +59,7 @@ def written_out(frame: DataFrame) -> DataFrame:
 
 
 class Sized(NamedTuple):
-    """Rows that are fixed in the shared folder, and how many they are."""
+    """Rows, and how many they are."""
 
     rows: DataFrame
     size: int
@@ -71,6 +71,11 @@ def sized(frame: DataFrame) -> Sized:
     return Sized(rows, rows.count())
 
 
+def keys_of(frame: DataFrame, *key: Column | str) -> Sized:
+    """The key of every row of a stored or cached frame, whose count is cheap."""
+    return Sized(frame.select(*key), frame.count())
+
+
 def lookup_side(table: Sized) -> DataFrame:
     """Narrow rows with unique keys, ready to be joined to rows that may crowd on one key.
 
@@ -84,7 +89,8 @@ def lookup_side(table: Sized) -> DataFrame:
 def narrowed_to(frame: DataFrame, keys: Sized) -> DataFrame:
     """Skip the rows of other keys if that needs no shuffle; with many keys, keep all rows.
 
-    This only saves work. The caller still has to pick the wanted keys from its result.
+    This lets a small batch meet a large table without shuffling the table. It only saves work:
+    the caller still has to pick the wanted keys from the result.
     """
     if keys.size > BROADCAST_ROWS:
         return frame

@@ -17,8 +17,8 @@ from lanewright.operators.loads import (
     is_delivered,
     latest_updates,
 )
-from lanewright.operators.ordering import newer_than
-from lanewright.operators.reuse import narrowed_to, sized
+from lanewright.operators.ordering import latest_per_key, newer_than
+from lanewright.operators.reuse import keys_of, narrowed_to, sized
 from lanewright.operators.scoring import latest_per_rep, score_reps
 from lanewright.operators.tracking import (
     POSITION_SCHEMA,
@@ -92,15 +92,19 @@ def refresh_scores(
     not go back, and the policy must be the one that the scores were seeded with.
     """
     positions, outcomes, scores = position_table(store), outcome_table(store), score_table(store)
-    stored = outcomes.read()
-    holders = stored.select("movement_id", F.col("user_id").alias("previous_user_id"))
-    changed = newer_than(_versions(updates, policy), stored, outcomes.key, UPDATE_ORDER)
+    named = updates.select(F.col("id").alias("movement_id"))
     if new_callins is not None:
-        positions.upsert(_moved_positions(positions.read(), new_callins), label)
+        named = named.union(new_callins.select("movement_id"))
+    ids = keys_of(named, "movement_id")
+    stored = narrowed_to(outcomes.read(), ids).withColumn("previous_user_id", F.col("user_id"))
+    versions = _versions(updates, policy)
+    changed = newer_than(versions, stored, outcomes.key, UPDATE_ORDER, "previous_user_id")
+    if new_callins is not None:
+        positions.upsert(_moved_positions(narrowed_to(positions.read(), ids), new_callins), label)
         moved = stored.join(positions.written(label), "movement_id", "left_semi")
-        only_moved = moved.join(changed, "movement_id", "left_anti")
-        changed = changed.unionByName(only_moved.select(*changed.columns))
-    judged = with_tracking(changed.join(holders, "movement_id", "left"), positions.read())
+        either = changed.unionByName(moved.select(*changed.columns))
+        changed = latest_per_key(either, outcomes.key, UPDATE_ORDER)
+    judged = with_tracking(changed, narrowed_to(positions.read(), ids))
     outcomes.upsert(judged.select(*OUTCOME_COLUMNS), label)
     for due, changes in outstanding(outcomes, scores):
         scores.upsert(_rescored(store, changes, run_at, policy), due)

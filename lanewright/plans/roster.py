@@ -50,7 +50,7 @@ def import_export(store: Store, export: DataFrame, label: str) -> DataFrame:
 
 def toggle_journal(store: Store) -> KeyedTable:
     """The latest toggle that has been taken for each id."""
-    return store.keyed("last_toggles", ["user_id"])
+    return store.keyed("last_toggles", ["user_id"], schema=TABLES["toggles"])
 
 
 def merge_toggles(store: Store, toggles: DataFrame, label: str) -> None:

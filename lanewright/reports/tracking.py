@@ -20,7 +20,6 @@ from lanewright.functions.times import (
 )
 from lanewright.operators.loads import deliveries
 from lanewright.operators.reuse import lookup_side, sized
-from lanewright.operators.running import max_before, with_running
 from lanewright.operators.scoring import latest_per_rep, of_reps
 from lanewright.operators.tracking import (
     SILENCE,
@@ -34,7 +33,7 @@ from lanewright.operators.tracking import (
 from lanewright.policy import STANDARD, Policy
 
 # A load's call-ins are compared in pieces of this many sequence numbers.
-CALLINS_PER_CHUNK = 8192
+CALLINS_PER_PIECE = 8192
 
 
 def causes_of_untracked(
@@ -97,23 +96,36 @@ def gaps(callins: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
     )
 
 
+def legs(callins: DataFrame, piece_size: int = CALLINS_PER_PIECE) -> DataFrame:
+    """Each fix as ``end``, with the one before it in the load's list as ``start``.
+
+    A load's fixes are gathered in pieces by sequence number, which also merges repeats before the
+    shuffle. Only the first and last fix of each piece travel on to link it to its neighbours.
+    """
+    fix = F.struct("callin_seq", "latitude", "longitude", "called_at")
+    pieces = (
+        fixes(callins)
+        .groupBy("movement_id", floor_div(F.col("callin_seq"), piece_size).alias("piece"))
+        .agg(F.sort_array(F.collect_set(fix)).alias("route"))
+    )
+    route = F.col("route")
+    steps = F.arrays_zip(route.alias("start"), F.slice(route, 2, piece_size).alias("end"))
+    left_off = F.lag(F.element_at(route, -1)).over(Window.partitionBy("movement_id").orderBy("piece"))
+    inside = pieces.select("movement_id", F.inline(steps))
+    between = pieces.select("movement_id", left_off.alias("start"), route[0].alias("end"))
+    return inside.unionByName(between).dropna(subset=["start", "end"])
+
+
 def jumps(callins: DataFrame, top_speed_kmh: float = 130, slack_km: float = 20) -> DataFrame:
     """The fixes that lie further from the one before than a truck could have driven."""
-    fix = F.struct("callin_seq", "latitude", "longitude", "called_at")
-    route = fixes(callins).select("movement_id", "callin_seq", "latitude", "longitude", "called_at")
-    legs = with_running(
-        route.distinct(),
-        ["movement_id"],
-        ["callin_seq"],
-        floor_div(F.col("callin_seq"), CALLINS_PER_CHUNK),
-        previous=max_before(fix),
+    elapsed = floor_div(F.abs(micros_between("start.called_at", "end.called_at")), 1_000_000)
+    measured = legs(callins).select(
+        *("movement_id", "end.callin_seq", F.col("start.callin_seq").alias("previous_seq")),
+        great_circle_km(F.col("start"), F.col("end")).alias("distance_km"),
+        elapsed.alias("elapsed_seconds"),
     )
-    times = ("previous.called_at", "called_at")
-    return legs.select(
-        *("movement_id", "callin_seq", F.col("previous.callin_seq").alias("previous_seq")),
-        great_circle_km(F.col("previous"), fix).alias("distance_km"),
-        seconds_between(F.least(*times), F.greatest(*times)).alias("elapsed_seconds"),
-    ).where(F.col("distance_km") > slack_km + top_speed_kmh * F.col("elapsed_seconds") / 3600)
+    within_reach = slack_km + top_speed_kmh * F.col("elapsed_seconds") / 3600
+    return measured.where(F.col("distance_km") > within_reach)
 
 
 def restatements(

@@ -17,11 +17,11 @@ SETTINGS = {
     # Unlike the default encoding, this one lets readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A cycle repeats many small plans; keep their compiled code and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# The streams drop nothing for lateness, so their state belongs on disk rather than on the heap.
-LARGE_STATE_SETTINGS = {
+    # The streams drop nothing for lateness, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables and of the items in raw responses."""
+"""Declared schemas of the input tables, the shared outputs and the items in raw responses."""
 
 STOP = (
     "movement_sequence int, sched_arrive_early string, sched_arrive_late string, "
@@ -39,6 +39,15 @@ TABLES = {
     "mail_templates": "kind string, subject string, body string, to_addresses array<string>",
 }
 
+REJECT = "source_table string, record_key string, reason string, record string"
+
+# A notice names its load and rep, and a digest the number of reps that it lists.
+MESSAGE = (
+    "message_id string, kind string, to_addresses array<string>, cc_addresses array<string>, "
+    "subject string, body string, created_at timestamp, movement_id string, user_id string, "
+    "rep_count bigint"
+)
+
 # A coordinate comes as a number, a number in quotes or junk text.
 CALLIN_ITEM = "latitude variant, longitude variant, called_at string, channel string"
 

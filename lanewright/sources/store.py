@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from lanewright.sources.commits import DatedTable, KeyedTable, Log
 from lanewright.sources.folders import new_folder
+from lanewright.sources.schemas import MESSAGE, REJECT
 from lanewright.sources.tables import Tables
 
 
@@ -62,9 +63,9 @@ class Store:
     @property
     def rejects(self) -> KeyedTable:
         """Bad records with their reasons, each once however many jobs met it."""
-        return self.keyed("rejects", ["source_table", "record_key"])
+        return self.keyed("rejects", ["source_table", "record_key"], schema=REJECT)
 
     @property
     def outbox(self) -> Log:
         """Messages for a mailer to send."""
-        return self.log("outbox")
+        return self.log("outbox", schema=MESSAGE)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewright.functions.times import instant
-from lanewright.operators.reuse import cached
+from lanewright.operators.reuse import Sized, cached, narrowed_to
 from lanewright.session import concurrently
 from lanewright.sources.folders import find, make_folder, move, new_folder
 from lanewright.sources.schemas import TABLES
@@ -37,9 +37,14 @@ class Batch(NamedTuple):
     """The rows of one micro-batch, and the label under which its writes are stored."""
 
     rows: DataFrame
+    size: int
     number: int
     label: str
 
+    def narrow(self, table: DataFrame, *key: str) -> DataFrame:
+        """A stored table ``narrowed_to`` the keys that occur in this batch."""
+        return narrowed_to(table, Sized(self.rows.select(*key), self.size))
+
 
 def wall_clock(_number: int) -> datetime:
     """The ``Clock`` of a live job."""
@@ -73,9 +78,8 @@ def start_job(
 
     def on_batch(frame: DataFrame, number: int) -> None:
         with cached(frame) as rows:
-            # Spark saves a batch's state only if it is read, even when no write is left to do.
-            rows.count()
-            handle(Batch(rows, number, f"{name}-{number}"))
+            # Counting also makes Spark save the batch's state when no write is left to do.
+            handle(Batch(rows, rows.count(), number, f"{name}-{number}"))
 
     if interval is None:
         writer = stream.writeStream.trigger(availableNow=True)

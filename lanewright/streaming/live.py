@@ -49,7 +49,7 @@ def start_live_dispatch(
         concurrently(
             store.spark,
             lambda: _take_updates(store, rows["update"], label, policy),
-            lambda: merge_toggles(store, rows["toggle"], label),
+            lambda: merge_toggles(store, rows["toggle"], f"{label}-toggles"),
             lambda: refresh_scores(
                 store, rows["update"], now, label, policy, new_callins=rows["callin"]
             ),

@@ -49,13 +49,14 @@ def start_notice_watch(
         same_load = F.col("movement_id") == F.col("announced")
         same_slot = slots.floor("changed_at") == F.col("slot")
         in_time = micros_between("changed_at", "sent_at").between(0, within // MICROSECOND - 1)
-        return handed_out.join(notices, same_load & same_slot & in_time, how)
+        announced = notices.withColumnRenamed("movement_id", "announced")
+        return handed_out.join(announced, same_load & same_slot & in_time, how)
 
     def handle(batch: Batch) -> None:
         marks.append(_notice_marks(batch.rows.where("mail_id IS NOT NULL"), slots), batch.label)
         new = batch.rows.where("change_id IS NOT NULL").select(*DISPATCH_COLUMNS).distinct()
         cleared = match(unnotified(store), marks.written(batch.label), "left_semi")
-        raised = match(new, marks.read(), "left_anti")
+        raised = match(new, batch.narrow(marks.read(), "movement_id"), "left_anti")
         changes = cleared.withColumn("cleared", F.lit(True)).unionByName(
             raised.withColumn("cleared", F.lit(False))
         )
@@ -72,7 +73,7 @@ def _notice_marks(notices: DataFrame, slots: Ticks) -> DataFrame:
     next. A load that is announced over and over therefore adds no work to the join.
     """
     return (
-        notices.groupBy(F.col("movement_id").alias("announced"), slots.floor("sent_at").alias("own"))
+        notices.groupBy("movement_id", slots.floor("sent_at").alias("own"))
         .agg(F.min("sent_at").alias("earliest"), F.max("sent_at").alias("latest"))
-        .selectExpr("announced", "stack(2, own, latest, own - 1, earliest) AS (slot, sent_at)")
+        .selectExpr("movement_id", "stack(2, own, latest, own - 1, earliest) AS (slot, sent_at)")
     )

@@ -51,8 +51,9 @@ def start_rolling_scorecard(
     def handle(batch: Batch) -> None:
         arrived = batch.rows.withColumn("first_run", runs.ceil("arrival"))
         days = arrived.select(*candidates.key).distinct()
-        known = candidates.read().join(days, candidates.key, "left_semi")
-        judged = with_tracking(arrived.dropDuplicates(["movement_id"]), positions.read())
+        known = batch.narrow(candidates.read(), "user_id").join(days, candidates.key, "left_semi")
+        located = batch.narrow(positions.read(), "movement_id")
+        judged = with_tracking(arrived.dropDuplicates(["movement_id"]), located)
         merged = known.unionByName(judged.select(*known.columns)).distinct()
         kept = of_reps(daily_candidates(merged, runs, policy), store.roster.read())
         candidates.upsert(kept, batch.label)

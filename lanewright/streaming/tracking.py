@@ -63,7 +63,8 @@ def start_sessions(
             F.count("*").alias("fixes"),
         )
         reporting = batch.rows.select("movement_id").distinct()
-        known = sessions.read().join(reporting, "movement_id", "left_semi")
+        stored = batch.narrow(sessions.read(), "movement_id")
+        known = stored.join(reporting, "movement_id", "left_semi")
         sessions.upsert(merge_spans(known.unionByName(spans.drop("stretch")), silence), batch.label)
 
     located = fixes(callins).select("movement_id", "callin_seq", "called_at")
