@@ -95,7 +95,7 @@ def cycle(store: Store, args: Namespace) -> DataFrame:
 def catch_up(store: Store, args: Namespace) -> DataFrame:
     """Make up the cycles that were missed from a given time until the run time."""
     plan = plan_catch_up(store, args.since, args.run_at, args.policy)
-    dispatch.finish_cycles(store)
+    dispatch.finish_cycles(store, args.policy)
     return plan
 
 
@@ -112,7 +112,12 @@ def put(store: Store, args: Namespace) -> None:
 def import_roster(store: Store, args: Namespace) -> DataFrame:
     """Check a roster export and write it as a typed table."""
     export = store.spark.read.load(args.export, format=args.format)
-    return roster.import_export(store, export, args.label)
+    return roster.import_typed_roster(store, export, args.label)
+
+
+def export_roster(store: Store, args: Namespace) -> None:
+    """Write the typed roster back as a raw export in JSON lines."""
+    roster.export_typed_roster(store, args.folder)
 
 
 def report(store: Store, args: Namespace) -> DataFrame:
@@ -130,6 +135,17 @@ def merge_updates(store: Store, args: Namespace) -> None:
     loads.merge_load_updates(store, store.inputs.read_whole("movement_updates"), args.label)
 
 
+def patch_documents(store: Store, args: Namespace) -> DataFrame:
+    """Write the raw document of each reassigned load with its new dispatcher."""
+    inputs = store.inputs
+    return loads.write_patched_documents(inputs.reassignments, inputs.payloads, args.folder)
+
+
+def export_stops(store: Store, args: Namespace) -> DataFrame:
+    """Write every stop's times in UTC as JSON lines."""
+    return loads.write_stop_times(store.loads.read(), args.folder)
+
+
 def decode(store: Store, args: Namespace) -> DataFrame:
     """Turn the raw responses of one endpoint into a table."""
     return INGESTS[args.endpoint](store, store.inputs.payloads, args.label)
@@ -171,7 +187,9 @@ def _add_job(add_parser: Callable[..., ArgumentParser], job: Callable) -> Argume
     rules = parser.add_argument_group("policy")
     for rule in fields(Policy):
         option = f"--{rule.name.replace('_', '-')}"
-        rules.add_argument(option, type=rule.type, default=rule.default, help="default: %(default)s")
+        rules.add_argument(
+            option, type=rule.type, default=rule.default, help="default: %(default)s"
+        )
     parser.set_defaults(run=job)
     return parser
 
@@ -207,7 +225,8 @@ def build_parser() -> ArgumentParser:
     importing.add_argument("export")
     importing.add_argument("--format", choices=["parquet", "json"], default="parquet")
     add(decode).add_argument("endpoint", choices=INGESTS)
-    add(read_landed).add_argument("folder")
+    for job in (read_landed, export_roster, export_stops, patch_documents):
+        add(job).add_argument("folder")
     for job in (toggle, put, report, outcomes, merge_updates, quarantine):
         add(job)
     streaming = add(stream)

@@ -15,7 +15,8 @@ FAITHFUL = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
+# A JSON number, or a text that is nothing but a decimal number.
+NUMERIC_JSON = r'^(?:-?\d[^"]*|"[+-]?(?:\d+\.?\d*|\.\d+)")\z'
 
 _END_MARK = "end of the checked text"
 
@@ -70,9 +71,8 @@ def text_value(value: Column) -> Column:
 
 def number_value(value: Column) -> Column:
     """A variant's number, also if that is a decimal in quotes; null for anything else."""
-    kind = F.schema_of_variant(value)
-    quoted = F.regexp_substr(value.cast("string"), F.lit(DECIMAL_TEXT)).try_cast("double")
-    number = F.when(kind == "STRING", quoted).when(kind != "BOOLEAN", value.try_cast("double"))
+    written = F.regexp_substr(F.to_json(value), F.lit(NUMERIC_JSON))
+    number = F.btrim(written, F.lit('"')).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 

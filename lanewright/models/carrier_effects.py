@@ -79,14 +79,16 @@ def _by_conjugate_gradients(pairs: DataFrame, carriers: Sized, penalty: float) -
     with cached(reps):
         diagonal = vector(carriers.rows, damped_loads)
         residual = vector(carriers.rows, F.col("surplus")) - absorbed_by_reps(F.col("surplus"))
-        effects, direction = np.zeros(carriers.size), residual / diagonal
-        while np.abs(residual / diagonal).max(initial=0) > TOLERANCE:
+        effects, to_go = np.zeros(carriers.size), residual / diagonal
+        direction = to_go
+        while np.abs(to_go).max(initial=0) > TOLERANCE:
             response = diagonal * direction - absorbed_by_reps(explained_by(direction))
-            energy = residual @ (residual / diagonal)
+            energy = residual @ to_go
             step = energy / (direction @ response)
             effects += step * direction
             residual -= step * response
-            direction = residual / diagonal + direction * (residual @ (residual / diagonal)) / energy
+            to_go = residual / diagonal
+            direction = to_go + direction * (residual @ to_go) / energy
     return reps.withColumn("effect", (F.col("surplus") - explained_by(effects)) / damped_loads)
 
 

@@ -48,7 +48,7 @@ def replay_cycles(
         )
     )
     is_rep, ticket = F.col("is_rep"), F.col("ticket")
-    turns = [line.limit(0).withColumn("ticket", F.col("place"))]
+    turns = [line.where("false").withColumn("ticket", F.col("place"))]
     assigned = 0
     for cycle, booked, present in _ready_counts(line, count):
         waiting = booked - assigned

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.times import instant
-from lanewright.operators.loads import as_landed, check_loads, judge_punctuality
+from lanewright.operators.loads import SCORED_FIELDS, as_landed, judge_punctuality, recent_or_faulty
 from lanewright.operators.rejects import rejected
 from lanewright.operators.scoring import latest_per_rep
 from lanewright.policy import STANDARD, Policy
@@ -18,20 +17,21 @@ def searches(checked: DataFrame) -> DataFrame:
     return latest_good(checked, "search").withColumnRenamed("request_key", "user_id")
 
 
-def counted_from_responses(
-    found: DataFrame, run_at: datetime, policy: Policy = STANDARD
-) -> DataFrame:
-    """The deliveries in ``searches`` that count, for the rep who was searched for.
+def check_searched(found: DataFrame, run_at: datetime, policy: Policy = STANDARD) -> DataFrame:
+    """The loads in ``searches`` that are ``recent_or_faulty``.
 
-    The dispatcher that an item names does not matter.
+    Each belongs to the rep who was searched for, whichever dispatcher the item names.
     """
     loads = searched_loads(found).withColumn("dispatcher_user_id", F.col("user_id"))
-    delivered = judge_punctuality(check_loads(loads, policy), policy)
-    recent = delivered.where(F.col("arrival") > instant(policy.cutoff(run_at)))
-    return latest_per_rep(recent, policy)
+    narrow = loads.select("response_id", "item_no", *SCORED_FIELDS)
+    return recent_or_faulty(narrow, policy.cutoff(run_at), policy)
 
 
-def rejected_search_items(found: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Rejects for the delivered loads in ``searches`` that cannot be judged."""
-    checked = as_landed(check_loads(searched_loads(found), policy))
-    return rejected(checked, "payloads", F.concat_ws(":", "response_id", "item_no"))
+def counted_in_searches(searched: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The deliveries from ``check_searched`` that count."""
+    return latest_per_rep(judge_punctuality(searched, policy), policy)
+
+
+def rejected_in_searches(searched: DataFrame) -> DataFrame:
+    """Rejects for the loads from ``check_searched`` that cannot be judged."""
+    return rejected(as_landed(searched), "payloads", F.concat_ws(":", "response_id", "item_no"))

@@ -15,6 +15,9 @@ from lanewright.policy import STANDARD, Policy
 # Of two writes to a load, the one that is greater in these columns is in force.
 UPDATE_ORDER = ("updated_at", "update_id")
 
+# The fields of a load that scoring reads.
+SCORED_FIELDS = ("id", "dispatcher_user_id", "status", "stops")
+
 
 def with_final_stop(loads: DataFrame) -> DataFrame:
     """Add ``final_stop`` and its ``appointment`` and ``arrival``; each may be null."""
@@ -35,10 +38,14 @@ def is_delivered(policy: Policy = STANDARD) -> Column:
     return F.col("status") == policy.delivered_status
 
 
+def is_in_queue(policy: Policy = STANDARD) -> Column:
+    """Whether no rep holds a load."""
+    return F.col("dispatcher_user_id") == policy.queue_user
+
+
 def is_pending(policy: Policy = STANDARD) -> Column:
     """Whether a load waits in the queue. Any known status but void does, delivered included."""
-    in_queue = F.col("dispatcher_user_id") == policy.queue_user
-    return in_queue & (F.col("status") != policy.void_status)
+    return is_in_queue(policy) & (F.col("status") != policy.void_status)
 
 
 def check_loads(loads: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -51,6 +58,20 @@ def check_loads(loads: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return with_final_stop(loads).withColumn("reason", F.when(is_delivered(policy), fault))
 
 
+def recent_or_faulty(loads: DataFrame, cutoff: datetime, policy: Policy = STANDARD) -> DataFrame:
+    """The checked loads that a run either scores or rejects, cut down so that they can be cached.
+
+    Both outputs then share one pass over the loads. Only the rejects keep their stops.
+    """
+    faulty = F.col("reason").isNotNull()
+    return (
+        check_loads(loads.where(is_delivered(policy)), policy)
+        .where(faulty | (F.col("arrival") > instant(cutoff)))
+        .withColumn("stops", F.when(faulty, F.col("stops")))
+        .drop("final_stop")
+    )
+
+
 def as_landed(checked: DataFrame) -> DataFrame:
     """Checked loads without the columns that ``with_final_stop`` derived."""
     return checked.drop("final_stop", "appointment", "arrival")

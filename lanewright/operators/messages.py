@@ -44,7 +44,9 @@ def rep_lists(reps: DataFrame, per_page: int = REPS_PER_DIGEST) -> DataFrame:
     There is always a page 0, and no page holds more than ``per_page`` reps.
     """
     ids = F.sort_array(F.collect_list("user_id"))
-    entries = F.transform(ids, lambda one: F.concat(F.lit("<div>"), escape_html(one), F.lit("</div>")))
+    entries = F.transform(
+        ids, lambda one: F.concat(F.lit("<div>"), escape_html(one), F.lit("</div>"))
+    )
     listing = [F.count("*").alias("rep_count"), F.array_join(entries, "").alias("rep_list")]
     if reps.count() <= per_page:
         return reps.agg(F.lit(0).cast("bigint").alias("page"), *listing)

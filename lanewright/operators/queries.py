@@ -63,7 +63,7 @@ def parse_last_used(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's last use as stored, as an instant and as it would be written back."""
     parsed = times.parse_iso_time("last_used")
     return Tables(spark, data_dir).reps.select(
-        *("user_id", "last_used", parsed.alias("last_used_at")),
+        "user_id", "last_used", parsed.alias("last_used_at"),
         times.format_iso_time(parsed).alias("written_back"),
     )
 

@@ -12,6 +12,9 @@ from lanewright.sources.folders import new_folder, shared_folder
 # Frames of ids and numbers with up to this many rows take a few tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# A table of no more files than this may be read by as few tasks.
+FEW_FILES = 3
+
 
 def evaluated_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read their values.
@@ -28,8 +31,9 @@ def spread(frame: DataFrame) -> DataFrame:
 
     A table of many files is read in parallel anyway and is left alone.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores // 2 else frame
+    if not 0 < len(frame.inputFiles()) <= FEW_FILES:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -45,8 +45,9 @@ def rolling_scores(candidates: DataFrame, runs: Ticks, policy: Policy = STANDARD
     """
     by_recency = Window.partitionBy("user_id").orderBy(*newest_first())
     displaced_at = F.lag("first_run", policy.max_loads).over(by_recency)
+    last_run = F.least(last_run_in_reach(runs, policy), displaced_at - 1)
     spans = (
-        candidates.withColumn("last_run", F.least(last_run_in_reach(runs, policy), displaced_at - 1))
+        candidates.withColumn("last_run", last_run)
         .where("first_run <= last_run")
         .groupBy("user_id", "first_run", "last_run")
         .agg(*count_outcomes())

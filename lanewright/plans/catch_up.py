@@ -35,7 +35,7 @@ def plan_catch_up(
         raise ValueError("the last cycle lies before the first")
     plans, label = plan_table(store), run_label("catch-up", last_cycle_at)
     if not plans.has(label):
-        finish_cycles(store)
+        finish_cycles(store, policy)
         reps, loads = store.roster.read(), store.loads.read()
         result = replay_cycles(reps, loads, store.inputs.toggles, cycles, count, policy)
         caught_up_rotation(store).replace(result.rotation, label)

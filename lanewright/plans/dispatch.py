@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lanewright.functions.times import instant
 from lanewright.operators.assignment import assign, reassigned_loads, stamped_reps
-from lanewright.operators.loads import pending_ids
+from lanewright.operators.loads import is_in_queue, pending_ids
 from lanewright.operators.messages import notices, template_of
 from lanewright.operators.reuse import cached
 from lanewright.plans.journal import outstanding
@@ -61,9 +61,9 @@ def run_dispatch_cycle(
     Args:
         drain: Go round the reps until no load waits, instead of giving each at most one.
     """
-    finish_cycles(store)
+    finish_cycles(store, policy)
     plan = plan_cycle(store, pending_ids(store.loads.read(), policy), run_at, drain=drain)
-    finish_cycles(store)
+    finish_cycles(store, policy)
     return plan
 
 
@@ -74,7 +74,7 @@ def run_dispatch_from_responses(
 
     A poll may be stale, so a load is served only if it still waits in the stored loads.
     """
-    finish_cycles(store)
+    finish_cycles(store, policy)
     with cached(checked_from(payloads, "queue")) as polls:
         waiting = (
             queue_sightings(polls)
@@ -86,7 +86,7 @@ def run_dispatch_from_responses(
             lambda: plan_cycle(store, waiting, run_at, order=["first_place"]),
             lambda: store.rejects.upsert(rejected_responses(polls), run_label("dispatch", run_at)),
         )
-    finish_cycles(store)
+    finish_cycles(store, policy)
     return plan
 
 
@@ -106,10 +106,14 @@ def plan_cycle(
     return plans.written(label)
 
 
-def write_reassigned_loads(store: Store) -> None:
-    """Give the loads of every stored plan their new dispatchers. Other loads are not rewritten."""
+def write_reassigned_loads(store: Store, policy: Policy = STANDARD) -> None:
+    """Give the loads of every stored plan their new dispatchers.
+
+    Only the queue is read whole, and only the assigned loads are written.
+    """
     for label, plan in outstanding(plan_table(store), store.loads):
-        store.loads.upsert(reassigned_loads(store.loads.read(), assignments_in(plan)), label)
+        queue = store.loads.read().where(is_in_queue(policy))
+        store.loads.upsert(reassigned_loads(queue, assignments_in(plan)), label)
 
 
 def stamp_served_reps(store: Store) -> None:
@@ -125,9 +129,9 @@ def queue_notices(store: Store, plans: Log) -> None:
         store.outbox.append(notices(assignments_in(plan), store.roster.read(), template), label)
 
 
-def finish_cycles(store: Store) -> None:
+def finish_cycles(store: Store, policy: Policy = STANDARD) -> None:
     """Carry out whatever is left of the stored plans: the loads first, then stamps and notices."""
-    write_reassigned_loads(store)
+    write_reassigned_loads(store, policy)
     concurrently(
         store.spark,
         lambda: stamp_served_reps(store),

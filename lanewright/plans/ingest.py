@@ -48,9 +48,9 @@ def ingest_queue(store: Store, payloads: DataFrame, label: str) -> DataFrame:
     with cached(checked_from(payloads, "queue")) as checked:
         numbered = number_rows(queue_sightings(checked), ["first_place"], "queue_position")
         queue = numbered.rows.select(
-            *("movement_id", "queue_position"),
+            "movement_id", "queue_position",
             F.col("first_place.fetched_at").alias("first_seen"),
-            *("last_seen", "sightings", "status"),
+            "last_seen", "sightings", "status",
         )
         rejects = rejected_responses(checked)
         return _store_with_rejects(store, "polled_queue", ["movement_id"], queue, rejects, label)

@@ -65,7 +65,7 @@ def patched_documents(reassignments: DataFrame, payloads: DataFrame) -> DataFram
         changes.join(originals, "movement_id")
         .withColumn("document", set_field("original", field, "to_user_id"))
         .select(
-            *("movement_id", "change_id", "response_id"),
+            "movement_id", "change_id", "response_id",
             F.from_json("original", f"{field} string")[field].alias("previous_user_id"),
             F.from_json("document", f"{field} string")[field].alias("user_id"),
             "document",
@@ -92,7 +92,7 @@ def stop_times_in_utc(loads: DataFrame) -> DataFrame:
         for old, new in EXPORTED_TIMES.items()
     )
     return exported.select(
-        *("movement_id", "stop_no", "movement_sequence", *EXPORTED_TIMES.values()),
+        "movement_id", "stop_no", "movement_sequence", *EXPORTED_TIMES.values(),
         unreadable.alias("unreadable"),
     )
 

@@ -33,7 +33,7 @@ from lanewright.sources.store import Store
 def daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's counters, verdict, counted loads and office status after the daily job."""
     return run_daily_scorecard(Store.fresh(spark, data_dir), RUN_AT).select(
-        *("user_id", *COUNTERS),
+        "user_id", *COUNTERS,
         is_qualified().alias("qualified"),
         F.array_join("movements", ",").alias("movement_ids"),
         "in_office",
@@ -82,9 +82,9 @@ def qualified_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scorecard(inputs.reps, inputs.movements, inputs.callins, RUN_AT)
     cleared = checkpointed(scores.where("qualified").select("user_id"))
     return queue_digest(store, cleared, RUN_AT).select(
-        *("kind", "message_id"),
+        "kind", "message_id",
         F.array_join("to_addresses", ",").alias("recipients"),
-        *("subject", "body", "rep_count", "created_at"),
+        "subject", "body", "rep_count", "created_at",
     )
 
 
@@ -112,10 +112,10 @@ def assignment_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.fresh(spark, data_dir)
     dispatch.run_dispatch_cycle(store, RUN_AT)
     return store.outbox.read().select(
-        *("movement_id", "user_id", "message_id"),
+        "movement_id", "user_id", "message_id",
         F.get("to_addresses", 0).alias("to_address"),
         F.get("cc_addresses", 0).alias("cc_address"),
-        *("subject", "body", "created_at"),
+        "subject", "body", "created_at",
     )
 
 
@@ -143,7 +143,7 @@ def dispatch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "movement_id",
             cycle_no.alias("cycle_no"),
-            *("user_id", "assigned_at"),
+            "user_id", "assigned_at",
             F.zeroifnull("count").alias("notices"),
         )
     )
@@ -168,8 +168,8 @@ def business_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def rep_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep with whole percentages and a pass flag, without contact details."""
     return roster_report(Store.fresh(spark, data_dir).roster.read()).select(
-        *("user_id", "in_office", *COUNTERS, "qualified", "last_used"),
-        *("tracking", "ontime", "check_passed"),
+        "user_id", "in_office", *COUNTERS, "qualified", "last_used",
+        "tracking", "ontime", "check_passed",
     )
 
 
@@ -177,8 +177,8 @@ def import_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster export as a typed table, with each last use written back as text."""
     store = Store.fresh(spark, data_dir)
     export = store.inputs.read_whole("reps")
-    return roster.import_export(store, export, run_label("import", RUN_AT)).select(
-        *("user_id", "email", "manager_email", "in_office", "load_counter"),
+    return roster.import_typed_roster(store, export, run_label("import", RUN_AT)).select(
+        "user_id", "email", "manager_email", "in_office", "load_counter",
         F.array_join("work_days", ",").alias("weekdays"),
         "qualified",
         F.zeroifnull(F.array_size("movements")).alias("listed_loads"),
@@ -208,7 +208,7 @@ def upsert_roster(spark: SparkSession, data_dir: str) -> DataFrame:
         store.roster.read()
         .join(winners, "user_id", "left")
         .select(
-            *("user_id", "put_id", "email", "manager_email", "in_office"),
+            "user_id", "put_id", "email", "manager_email", "in_office",
             is_qualified().alias("qualified"),
             F.array_join(weekdays_in_list("work_days"), ",").alias("weekdays"),
         )
@@ -221,16 +221,13 @@ def merge_movement_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = store.inputs.read_whole("movement_updates")
     loads.merge_load_updates(store, updates, run_label("updates", RUN_AT))
     winners = loads.update_journal(store).read().select("id", "update_id")
-    return (
-        store.loads.read()
-        .join(_marking_new(winners, store.inputs.movements, "id"), "id", "left")
-        .select(
-            *("id", "update_id", _outcome("replaced")),
-            *("dispatcher_user_id", "status", "carrier_id"),
-            stop_count("stops").alias("stop_count"),
-            arrival_of(final_stop(F.col("stops"))).alias("arrival"),
-        )
+    merged = store.loads.read().select(
+        "id", "dispatcher_user_id", "status", "carrier_id",
+        stop_count("stops").alias("stop_count"),
+        arrival_of(final_stop(F.col("stops"))).alias("arrival"),
     )
+    traced = merged.join(_marking_new(winners, store.inputs.movements, "id"), "id", "left")
+    return traced.select("id", "update_id", _outcome("replaced"), *merged.columns[1:])
 
 
 def _marking_new(winners: DataFrame, before: DataFrame, key: str) -> DataFrame:
@@ -262,8 +259,8 @@ def ingest_search_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.fresh(spark, data_dir)
     found = ingest.ingest_searches(store, store.inputs.payloads, run_label("searches", RUN_AT))
     return with_final_stop(found).select(
-        *("user_id", F.col("id").alias("movement_id"), "response_id", "item_no", "status"),
-        *(stop_count("stops").alias("stop_count"), "appointment", "arrival"),
+        "user_id", F.col("id").alias("movement_id"), "response_id", "item_no", "status",
+        stop_count("stops").alias("stop_count"), "appointment", "arrival",
     )
 
 

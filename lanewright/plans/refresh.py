@@ -36,7 +36,7 @@ SEED_LABEL = "first-count"
 # A load that is no longer a delivery keeps a row without an arrival, so that an older update
 # which comes late cannot bring it back. The previous holder is kept in order to rescore them.
 OUTCOME_COLUMNS = (
-    *("movement_id", "user_id", "previous_user_id", "arrival", "on_time", "tracked"),
+    "movement_id", "user_id", "previous_user_id", "arrival", "on_time", "tracked",
     *UPDATE_ORDER,
 )
 
@@ -115,7 +115,7 @@ def _versions(updates: DataFrame, policy: Policy) -> DataFrame:
     """The latest accepted version of each load, reduced to what scoring needs."""
     counts = is_delivered(policy) & F.col("reason").isNull()
     narrow = check_loads(updates, policy).select(
-        *("id", "status_code", *UPDATE_ORDER),
+        "id", "status_code", *UPDATE_ORDER,
         F.col("dispatcher_user_id").alias("user_id"),
         F.when(counts, F.col("arrival")).alias("arrival"),
         (seconds_between("appointment", "arrival") <= policy.grace_seconds).alias("on_time"),

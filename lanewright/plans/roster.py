@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.times import weekdays_in_list, weekdays_in_text
+from lanewright.operators.reuse import keys_of, narrowed_to
 from lanewright.operators.roster import (
     PUT_ORDER,
     TOGGLE_ORDER,
+    exported_roster,
     latest_puts,
     latest_toggles,
     rejected_puts,
@@ -27,7 +29,11 @@ from lanewright.sources.tables import conform
 EXPORT_FIELDS = {"days": "work_days", "inOffice": "in_office"}
 
 
-def import_export(store: Store, export: DataFrame, label: str) -> DataFrame:
+def _typed_table(store: Store) -> KeyedTable:
+    return store.keyed("typed_roster", ["user_id"])
+
+
+def import_typed_roster(store: Store, export: DataFrame, label: str) -> DataFrame:
     """Check a raw roster export and write it as a typed table, which is returned.
 
     Missing optional columns are added as nulls and extra ones are kept. Work days may come as a
@@ -43,11 +49,17 @@ def import_export(store: Store, export: DataFrame, label: str) -> DataFrame:
     fault = reps.groupBy("user_id").count().where("user_id IS NULL OR count > 1").first()
     if fault:
         raise ValueError(f"user_id must be present and unique: {fault[0]!r} has {fault[1]} row(s)")
-    table = store.keyed("typed_roster", ["user_id"])
+    table = _typed_table(store)
     table.replace(typed_roster(reps).withColumn("work_days", weekdays_in_list("work_days")), label)
     return table.read()
 
 
+def export_typed_roster(store: Store, folder: str) -> None:
+    """Write the typed roster to a new folder as JSON lines, which import as the same table."""
+    raw_names = {column: field for field, column in EXPORT_FIELDS.items()}
+    exported_roster(_typed_table(store).read()).withColumnsRenamed(raw_names).write.json(folder)
+
+
 def toggle_journal(store: Store) -> KeyedTable:
     """The latest toggle that has been taken for each id."""
     return store.keyed("last_toggles", ["user_id"], schema=TABLES["toggles"])
@@ -66,7 +78,8 @@ def merge_toggles(store: Store, toggles: DataFrame, label: str) -> None:
         lambda: store.rejects.upsert(rejected_toggles(toggles), label),
     )
     for due, winners in outstanding(journal, store.roster):
-        store.roster.upsert(toggled_rows(store.roster.read(), winners), due)
+        reps = narrowed_to(store.roster.read(), keys_of(winners, "user_id"))
+        store.roster.upsert(toggled_rows(reps, winners), due)
 
 
 def put_journal(store: Store) -> KeyedTable:

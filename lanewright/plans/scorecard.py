@@ -5,9 +5,19 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.times import DAY, instant, utc_date
-from lanewright.operators.fetched import counted_from_responses, rejected_search_items, searches
-from lanewright.operators.loads import check_loads, is_delivered, judge_punctuality, rejected_loads
+from lanewright.functions.times import DAY, utc_date
+from lanewright.operators.fetched import (
+    check_searched,
+    counted_in_searches,
+    rejected_in_searches,
+    searches,
+)
+from lanewright.operators.loads import (
+    SCORED_FIELDS,
+    judge_punctuality,
+    recent_or_faulty,
+    rejected_loads,
+)
 from lanewright.operators.messages import digest, template_of
 from lanewright.operators.reuse import cached
 from lanewright.operators.rolling import scorecard_history
@@ -58,16 +68,8 @@ def run_daily_scorecard(
     """
     label = run_label("scorecard", run_at)
     roster = store.roster.read()
-    loads = store.loads.read().where(is_delivered(policy))
-    # The loads are read and parsed once for both outputs; only rejects keep their stops.
-    faulty = F.col("reason").isNotNull()
-    relevant = (
-        check_loads(loads.select("id", "dispatcher_user_id", "status", "stops"), policy)
-        .where(faulty | (F.col("arrival") > instant(policy.cutoff(run_at))))
-        .withColumn("stops", F.when(faulty, F.col("stops")))
-        .drop("final_stop")
-    )
-    with cached(relevant) as checked:
+    loads = store.loads.read().select(*SCORED_FIELDS)
+    with cached(recent_or_faulty(loads, policy.cutoff(run_at), policy)) as checked:
         delivered = judge_punctuality(checked, policy).dropDuplicates(["movement_id"])
         judged = with_tracking(delivered, last_positions(store.inputs.callins))
         scored = score_reps(roster, latest_per_rep(judged, policy), policy)
@@ -102,13 +104,15 @@ def run_scorecard_from_responses(
     """
     label = run_label("scorecard-from-responses", run_at)
     roster = store.roster.read()
-    with cached(checked_from(payloads, "search", "callins")) as checked:
-        found = searches(checked)
+    with (
+        cached(checked_from(payloads, "search", "callins")) as checked,
+        cached(check_searched(searches(checked), run_at, policy)) as searched,
+    ):
         positions = last_positions(callin_items(latest_good(checked, "callins")))
-        counted = with_tracking(counted_from_responses(found, run_at, policy), positions)
-        answered = roster.join(found.select("user_id"), "user_id", "left_semi")
+        counted = with_tracking(counted_in_searches(searched, policy), positions)
+        answered = roster.join(searches(checked), "user_id", "left_semi")
         scored = as_roster_rows(score_reps(answered, counted, policy), roster)
-        rejects = rejected_responses(checked).unionByName(rejected_search_items(found, policy))
+        rejects = rejected_responses(checked).unionByName(rejected_in_searches(searched))
         concurrently(
             store.spark,
             lambda: store.roster.upsert(scored, label),
@@ -159,7 +163,7 @@ def write_load_outcomes(store: Store, run_at: datetime, policy: Policy = STANDAR
     facts = outcomes(store.loads.read(), store.inputs.callins, policy).select(
         "movement_id",
         F.col("user_id").alias("dispatcher_user_id"),
-        *("appointment", "arrival", "delay_seconds", "on_time", "latitude", "longitude", "tracked"),
+        "appointment", "arrival", "delay_seconds", "on_time", "latitude", "longitude", "tracked",
         utc_date("arrival").alias("arrival_date"),
     )
     table = store.keyed(

@@ -1,7 +1,8 @@
 -- uses: queue, rotation
 -- Each step holds the rotation before a cycle and the number of loads given out until then.
 WITH RECURSIVE steps AS (
-    SELECT 1 AS cycle_no, TIMESTAMP '2024-01-31 12:00' AS run_at, 0::BIGINT AS given, * FROM rotation
+    SELECT 1 AS cycle_no, TIMESTAMP '2024-01-31 12:00' AS run_at,
+        0::BIGINT AS given, * FROM rotation
     UNION ALL
     SELECT
         cycle_no + 1, run_at + INTERVAL 5 MINUTE, given + count(*) OVER (), user_id, stamp,

@@ -9,12 +9,23 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.operators.fetched import counted_from_responses, searches
+from lanewright.operators.fetched import check_searched, counted_in_searches, searches
+from lanewright.operators.loads import with_final_stop
+from lanewright.operators.ordering import latest_per_key
 from lanewright.operators.rejects import passed
 from lanewright.operators.reuse import spread
 from lanewright.operators.scoring import of_reps
 from lanewright.policy import STANDARD, Policy
-from lanewright.sources.responses import RESPONSE_ORDER, check_responses, checked_from
+from lanewright.sources.responses import (
+    LOAD_ENDPOINTS,
+    RESPONSE_ORDER,
+    check_responses,
+    checked_from,
+    load_items,
+)
+
+# What scoring and dispatch depend on in a load.
+COMPARED_FIELDS = ("dispatcher_user_id", "status", "appointment", "arrival")
 
 JSON_TYPES = {
     dict: "object",
@@ -31,7 +42,8 @@ def missing_responses(
 ) -> DataFrame:
     """The requests that the scorecard needs and that never got a good response."""
     request = ["endpoint", "request_key"]
-    counted = counted_from_responses(searches(checked_from(payloads, "search")), run_at, policy)
+    searched = check_searched(searches(checked_from(payloads, "search")), run_at, policy)
+    counted = counted_in_searches(searched, policy)
     needed = (
         reps.select(F.lit("search"), "user_id")
         .union(of_reps(counted, reps).select(F.lit("callins"), "movement_id"))
@@ -59,6 +71,34 @@ def missing_responses(
     )
 
 
+def load_disagreements(loads: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Where the service's latest word on a load differs from the load table: one row per field.
+
+    These are the reasons why scores from responses and scores from the table can differ. A load
+    that the table lacks is reported once, as ``missing``.
+    """
+
+    def described(frame: DataFrame, name: str, *keep: str) -> DataFrame:
+        return with_final_stop(frame).select("id", *keep, F.struct(*COMPARED_FIELDS).alias(name))
+
+    order = (*RESPONSE_ORDER, "item_no")
+    items = load_items(passed(checked_from(payloads, *LOAD_ENDPOINTS)))
+    fetched = latest_per_key(described(items, "fetched", *order), ["id"], order)
+    stored = described(loads, "stored").dropDuplicates(["id"])
+    differing = (
+        F.when(~F.col("fetched")[field].eqNullSafe(F.col("stored")[field]), field)
+        for field in COMPARED_FIELDS
+    )
+    findings = F.when(F.col("stored").isNull(), F.lit(["missing"])).otherwise(F.array(*differing))
+    return (
+        fetched.join(stored, "id", "left")
+        .select(
+            F.col("id").alias("movement_id"), "response_id", F.explode(findings).alias("finding")
+        )
+        .where("finding IS NOT NULL")
+    )
+
+
 def field_profile(payloads: DataFrame) -> DataFrame:
     """How often each field, at any depth, has each JSON type in the items of good responses.
 
@@ -83,7 +123,9 @@ def field_profile(payloads: DataFrame) -> DataFrame:
                 occurrences.update(found)
                 responses.update(found.keys())
             if occurrences:
-                yield pd.DataFrame((*key, seen, responses[key]) for key, seen in occurrences.items())
+                yield pd.DataFrame(
+                    (*key, seen, responses[key]) for key, seen in occurrences.items()
+                )
 
     bodies = passed(check_responses(spread(payloads))).select("endpoint", "body")
     partial = "endpoint string, field_path string, json_type string, seen bigint, holders bigint"

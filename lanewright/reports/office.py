@@ -42,7 +42,7 @@ def presence_spells(toggles: DataFrame) -> DataFrame:
         ended_at=min_after(F.when(~present, F.col("ts"))),
     )
     return walked.where("present AND (last_in IS NULL OR last_out > last_in)").select(
-        *("user_id", F.col("ts").alias("started_at"), "ended_at"),
+        "user_id", F.col("ts").alias("started_at"), "ended_at",
         seconds_between("ts", "ended_at").alias("duration_seconds"),
     )
 

@@ -40,7 +40,7 @@ def carrier_scores(reps: DataFrame, counted: DataFrame, policy: Policy = STANDAR
             F.count_if(held_back).alias("reps_held_back"),
         )
         .select(
-            *("carrier_id", *LOAD_COUNTS, "rep_count"),
+            "carrier_id", *LOAD_COUNTS, "rep_count",
             qualifies(policy, LOAD_COUNTS).alias("meets_standard"),
             "reps_held_back",
         )
@@ -152,7 +152,7 @@ def overdue(
         late.join(positions, "movement_id", "left")
         .join(managers, "dispatcher_user_id", "left")
         .select(
-            *("movement_id", "dispatcher_user_id", "manager_email", "overdue_seconds"),
-            *("latitude", "longitude", "last_called_at"),
+            "movement_id", "dispatcher_user_id", "manager_email", "overdue_seconds",
+            "latitude", "longitude", "last_called_at",
         )
     )

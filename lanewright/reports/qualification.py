@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.documents import array_literal
 from lanewright.functions.numbers import ceil_div, floor_div
-from lanewright.functions.times import instant
+from lanewright.functions.times import daily_runs, date_of_day, instant
 from lanewright.operators.loads import deliveries
 from lanewright.operators.ordering import top_per_key
 from lanewright.operators.reuse import checkpointed, lookup_side, sized
+from lanewright.operators.rolling import last_run_in_reach
 from lanewright.operators.roster import is_qualified
 from lanewright.operators.scoring import (
     COUNTERS,
@@ -124,6 +125,34 @@ def shortfall(reps: DataFrame, counted: DataFrame, policy: Policy = STANDARD) ->
     )
 
 
+def lapse_dates(
+    reps: DataFrame, counted: DataFrame, run_at: datetime, policy: Policy = STANDARD
+) -> DataFrame:
+    """The daily run in which each qualified rep would first fail if nothing more were delivered.
+
+    Only the runs in which a load has aged out can change a verdict, so only those are judged.
+    """
+    runs = daily_runs(run_at)
+    by_expiry = counted.groupBy("user_id", last_run_in_reach(runs, policy).alias("last_run"))
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("last_run"))
+    outlasting = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    left = {f"{name}_left": F.zeroifnull(F.sum(name).over(outlasting)) for name in COUNTERS}
+    lapses_in = F.when(~qualifies(policy, list(left)), F.col("last_run") + 1)
+    lapses = (
+        by_expiry.agg(*count_outcomes())
+        .withColumns(left)
+        .groupBy("user_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in COUNTERS),
+            date_of_day(F.min(lapses_in)).alias("lapse_date"),
+            F.min_by("load_counter_left", lapses_in).alias("loads_left"),
+        )
+    )
+    return of_reps(lapses.where(qualifies(policy)), reps).select(
+        "user_id", "load_counter", "lapse_date", "loads_left"
+    )
+
+
 @dataclass(frozen=True)
 class PolicyGrid:
     """Values to try for each rule; every combination is one policy."""

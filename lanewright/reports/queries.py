@@ -49,6 +49,12 @@ def qualification_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return qualification.shortfall(data.reps, _counted(data))
 
 
+def qualification_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each qualified rep would drop out of the pool without further deliveries."""
+    data = Tables(spark, data_dir)
+    return qualification.lapse_dates(data.reps, _counted(data), RUN_AT)
+
+
 def qualification_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each verdict is luck."""
     data = Tables(spark, data_dir)
@@ -219,6 +225,12 @@ def roster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.roster_findings(Tables(spark, data_dir).reps)
 
 
+def unknown_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids in loads and toggles that no rep has, and who was likely meant."""
+    data = Tables(spark, data_dir)
+    return roster.strangers(data.reps, data.movements, data.toggles)
+
+
 def lookup_listed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads on each rep's stored scorecard, as they stand now."""
     data = Tables(spark, data_dir)
@@ -231,6 +243,12 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.missing_responses(data.reps, data.payloads, RUN_AT)
 
 
+def payload_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads on which the latest raw response and the load table disagree."""
+    data = Tables(spark, data_dir)
+    return feeds.load_disagreements(data.movements, data.payloads)
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that the load service really sends."""
     return feeds.field_profile(Tables(spark, data_dir).payloads)

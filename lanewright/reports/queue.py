@@ -105,7 +105,7 @@ def eligibility_audit(
     )
     present, qualified = F.col("last_toggle.present"), F.col("last_verdict.qualified")
     return known.where("change_id IS NOT NULL").select(
-        *("change_id", "movement_id", "user_id", "last_toggle.event_id"),
+        "change_id", "movement_id", "user_id", "last_toggle.event_id",
         F.when(present, "in").when(~present, "out").otherwise("unknown").alias("office_state"),
         qualified.alias("qualified_then"),
         F.coalesce(~present | ~qualified, F.lit(False)).alias("breach"),
@@ -185,7 +185,7 @@ def queue_timeline(
         .withColumn("oldest", F.min("leaver").over(later))
         .where(F.col("number") < after_last)
         .select(
-            *(ticks.time(F.col("number")).alias("tick"), "waiting_loads"),
+            ticks.time(F.col("number")).alias("tick"), "waiting_loads",
             F.when(F.col("waiting_loads") > 0, F.col("oldest")).alias("oldest_booked_at"),
         )
     )

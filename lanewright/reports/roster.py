@@ -1,4 +1,4 @@
-"""Views of the stored roster: work days, faults and the loads that it lists."""
+"""Views of the stored roster: work days, faults, missing ids and the loads that it lists."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +46,40 @@ def roster_findings(reps: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
+def strangers(
+    reps: DataFrame, loads: DataFrame, toggles: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
+    """The ids in loads and toggles that are on no roster row, and the rep who was likely meant.
+
+    Their loads count for nobody and their toggles create bare rows. A rep is suggested if they
+    alone have that id apart from case and surrounding white space.
+    """
+    held = loads.select("dispatcher_user_id", F.lit("loads"), "id")
+    sent = toggles.select("user_id", F.lit("toggles"), F.col("event_id").cast("string"))
+    mentions = held.union(sent).toDF("user_id", "kind", "record").distinct()
+    plain = F.lower(F.btrim("user_id", F.lit(" \t\r\n"))).alias("plain")
+    namesakes = reps.groupBy(plain).agg(F.count("*").alias("reps"), F.min("user_id").alias("meant"))
+    return (
+        mentions.where(~F.col("user_id").isin("", policy.queue_user))
+        .groupBy("user_id")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("loads", "toggles")))
+        .join(reps, "user_id", "left_anti")
+        .select("*", plain)
+        .join(namesakes.where("reps = 1"), "plain", "left")
+        .select("user_id", "loads", "toggles", F.col("meant").alias("likely_user_id"))
+    )
+
+
 def listed_loads(reps: DataFrame, loads: DataFrame) -> DataFrame:
     """Each entry of each rep's stored list of loads, with that load as it stands now."""
     entries = reps.select("user_id", F.posexplode("movements").alias("index", "movement_id"))
     # Merged on all columns, not the id: the join then has its own shuffle and can split a hot id.
     current = loads.select(
-        *(F.col("id").alias("movement_id"), F.lit(True).alias("found")),
-        *("status", "dispatcher_user_id", arrival_of(final_stop(F.col("stops"))).alias("arrival")),
+        F.col("id").alias("movement_id"), F.lit(True).alias("found"),
+        "status", "dispatcher_user_id", arrival_of(final_stop(F.col("stops"))).alias("arrival"),
     ).distinct()
     return entries.join(current, "movement_id", "left").select(
-        *("user_id", (F.col("index") + 1).alias("list_no"), "movement_id"),
-        *(F.col("found").isNotNull().alias("found"), "status", "dispatcher_user_id", "arrival"),
+        "user_id", (F.col("index") + 1).alias("list_no"), "movement_id",
+        F.col("found").isNotNull().alias("found"), "status", "dispatcher_user_id", "arrival",
         F.col("dispatcher_user_id").eqNullSafe(F.col("user_id")).alias("still_owned"),
     )

@@ -1,7 +1,8 @@
 -- uses: dispatched, history
 SELECT
     change_id, movement_id, d.user_id, event_id,
-    CASE WHEN event_id IS NULL THEN 'unknown' WHEN toggle = 'yes' THEN 'in' ELSE 'out' END AS office_state,
+    CASE WHEN event_id IS NULL THEN 'unknown' WHEN toggle = 'yes' THEN 'in'
+        ELSE 'out' END AS office_state,
     qualified AS qualified_then, office_state = 'out' OR qualified IS FALSE AS breach
 FROM dispatched d
 ASOF LEFT JOIN (

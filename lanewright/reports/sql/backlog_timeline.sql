@@ -6,6 +6,7 @@ WITH stays AS (
     GROUP BY id, booked_at
 )
 SELECT tick, count(booked_at) AS waiting_loads, min(booked_at) AS oldest_booked_at
-FROM generate_series(TIMESTAMP '2023-12-18', TIMESTAMP '2024-01-31 12:00', INTERVAL 5 MINUTE) t(tick)
+FROM generate_series(TIMESTAMP '2023-12-18', TIMESTAMP '2024-01-31 12:00',
+    INTERVAL 5 MINUTE) t(tick)
 LEFT JOIN stays ON booked_at <= tick AND tick < until
 GROUP BY tick

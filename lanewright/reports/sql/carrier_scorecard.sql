@@ -1,10 +1,13 @@
 -- uses: counted, scorecard
 WITH held_back AS (
     SELECT used.carrier_id, used.user_id
-    FROM (SELECT DISTINCT user_id, carrier_id FROM counted JOIN scorecard USING (user_id) WHERE NOT qualified) used
-    JOIN counted rest ON rest.user_id = used.user_id AND rest.carrier_id IS DISTINCT FROM used.carrier_id
+    FROM (SELECT DISTINCT user_id, carrier_id FROM counted JOIN scorecard USING (user_id)
+        WHERE NOT qualified) used
+    JOIN counted rest ON rest.user_id = used.user_id AND rest.carrier_id IS DISTINCT
+        FROM used.carrier_id
     GROUP BY ALL
-    HAVING 10 * count(*) FILTER (tracked) >= 8 * count(*) AND 10 * count(*) FILTER (on_time) >= 9 * count(*)
+    HAVING 10 * count(*) FILTER (tracked) >= 8 * count(*) AND 10 * count(*)
+        FILTER (on_time) >= 9 * count(*)
 )
 SELECT
     carrier_id, count(*) AS loads,

@@ -2,7 +2,8 @@
 WITH timed AS (
     SELECT
         id AS movement_id, movement_sequence AS origin_sequence, location_id,
-        date_diff('second', if(sched_arrive_late IS NULL, early, late), arrival) AS origin_delay_seconds
+        date_diff('second', if(sched_arrive_late IS NULL, early, late),
+            arrival) AS origin_delay_seconds
     FROM load_stops WHERE movement_sequence BETWEEN 1 AND stop_count
     QUALIFY row_number() OVER (PARTITION BY id, movement_sequence ORDER BY stop_no DESC) = 1
 )

@@ -10,6 +10,7 @@ SELECT
     manager_email, count(*) FILTER (distance = 1) AS direct_reps, count(*) AS all_reps,
     max(distance)::INT AS max_distance, count(*) FILTER (qualified) AS qualified_reps,
     sum(load_counter)::BIGINT AS loads
-FROM (SELECT user_id, path[-1] AS manager_email, min(len(path)) AS distance FROM chains GROUP BY ALL)
+FROM (SELECT user_id, path[-1] AS manager_email, min(len(path)) AS distance
+    FROM chains GROUP BY ALL)
 JOIN scorecard USING (user_id)
 GROUP BY manager_email

@@ -8,7 +8,8 @@ SELECT
         ELSE 'surplus'
     END AS finding
 FROM (
-    SELECT movement_id, count(*) FILTER (accepted) AS taken, count(*) FILTER (NOT accepted) AS failed
+    SELECT movement_id, count(*) FILTER (accepted) AS taken, count(*)
+        FILTER (NOT accepted) AS failed
     FROM changes WHERE from_user_id = 'unassigned' GROUP BY ALL
 )
 FULL JOIN (SELECT movement_id, count(*) AS sent FROM sent_notices GROUP BY ALL) USING (movement_id)

@@ -6,4 +6,5 @@ SELECT
 FROM loads
 LEFT JOIN positions ON id = movement_id
 LEFT JOIN reps ON user_id = dispatcher_user_id
-WHERE coalesce(status, '') NOT IN ('D', 'V') AND arrival IS NULL AND appointment < '2024-01-31 11:00'
+WHERE coalesce(status, '') NOT IN ('D', 'V') AND arrival IS NULL
+    AND appointment < '2024-01-31 11:00'

@@ -6,7 +6,8 @@ SELECT
     list_sort(list(wait))[ceil(0.95 * count(*))::BIGINT] AS p95_wait_seconds,
     max(wait) AS max_wait_seconds
 FROM (
-    SELECT min(changed_at) AS dispatched_at, (epoch_us(dispatched_at) - epoch_us(booked_at)) // 1000000 AS wait
+    SELECT min(changed_at) AS dispatched_at,
+        (epoch_us(dispatched_at) - epoch_us(booked_at)) // 1000000 AS wait
     FROM loads JOIN dispatched ON id = movement_id
     GROUP BY id, booked_at HAVING dispatched_at >= booked_at
 )

@@ -11,7 +11,8 @@ WITH spans AS (
 )
 SELECT user_id, coalesce(level, 0) AS peak_loads, moment AS peak_at, (
     SELECT count(*) FROM spans s
-    WHERE s.user_id = reps.user_id AND booked_at <= '2024-01-31 12:00' AND until > '2024-01-31 12:00'
+    WHERE s.user_id = reps.user_id AND booked_at <= '2024-01-31 12:00'
+        AND until > '2024-01-31 12:00'
 ) AS open_now
 FROM reps LEFT JOIN levels USING (user_id)
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY level DESC, moment) = 1

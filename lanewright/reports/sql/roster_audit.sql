@@ -3,9 +3,11 @@ SELECT user_id, 'no_email' AS finding FROM reps WHERE coalesce(email, '') = ''
 UNION ALL
 SELECT user_id, 'no_manager_email' FROM reps WHERE coalesce(manager_email, '') = ''
 UNION ALL
-SELECT user_id, 'shared_email' FROM reps WHERE email <> '' QUALIFY count(*) OVER (PARTITION BY email) > 1
+SELECT user_id, 'shared_email' FROM reps WHERE email <> '' QUALIFY count(*)
+    OVER (PARTITION BY email) > 1
 UNION ALL
-SELECT user_id, 'no_work_days' FROM reps ANTI JOIN weekdays ON list_contains(work_days, weekday_name)
+SELECT user_id, 'no_work_days' FROM reps ANTI JOIN weekdays
+    ON list_contains(work_days, weekday_name)
 UNION ALL
 SELECT user_id, 'odd_in_office' FROM reps WHERE coalesce(in_office, '') NOT IN ('yes', 'no')
 UNION ALL

@@ -3,7 +3,8 @@ SELECT
     user_id,
     CASE
         WHEN movement_id NOT IN (SELECT movement_id FROM calls) THEN 'no_callins'
-        WHEN movement_id NOT IN (SELECT movement_id FROM calls WHERE latitude + longitude IS NOT NULL)
+        WHEN movement_id NOT IN (SELECT movement_id FROM calls
+            WHERE latitude + longitude IS NOT NULL)
             THEN 'no_pair'
         WHEN movement_id IN (SELECT movement_id FROM calls WHERE latitude <> 0 AND longitude <> 0)
             THEN 'erased'

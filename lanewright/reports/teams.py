@@ -32,7 +32,7 @@ def team_totals(scores: DataFrame) -> DataFrame:
         *(F.zeroifnull(F.sum(value.cast("bigint"))).alias(name) for name, value in summed.items()),
     )
     return totals.where("grain = 'all' OR rep_count > 0").select(
-        *("grain", "manager_email", *summed),
+        "grain", "manager_email", *summed,
         whole_percent("tracked_loads", "loads").alias("tracking"),
         whole_percent("ontime_loads", "loads").alias("ontime"),
     )
@@ -92,13 +92,13 @@ def weekly_ranks(reps: DataFrame, outcomes: DataFrame) -> DataFrame:
         .withColumn("tracking", whole_percent("tracked_loads", "loads"))
         .withColumn("ontime", whole_percent("ontime_loads", "loads"))
         .select(
-            *("user_id", "week_start", F.struct("ontime", "tracking", "loads").alias("score")),
+            "user_id", "week_start", F.struct("ontime", "tracking", "loads").alias("score"),
             F.when(adjacent, F.col("ontime") - F.lag("ontime").over(by_week)).alias("change"),
         )
     )
     ranks = cumulative_counts(weekly, ["week_start"], "score")
     return weekly.join(ranks, ["week_start", "score"]).select(
-        *("user_id", "week_start", "score.loads", "score.tracking", "score.ontime"),
+        "user_id", "week_start", "score.loads", "score.tracking", "score.ontime",
         (F.col("total") - F.col("up_to") + 1).alias("week_rank"),
         F.col("change").alias("ontime_change"),
     )

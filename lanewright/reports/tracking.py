@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.geo import great_circle_km
 from lanewright.functions.numbers import floor_div
-from lanewright.functions.times import (
-    HOURS,
-    MICROSECOND,
-    daily_runs,
-    micros_between,
-    seconds_between,
-)
+from lanewright.functions.times import HOURS, MICROSECOND, daily_runs, micros_between
 from lanewright.operators.loads import deliveries
 from lanewright.operators.reuse import lookup_side, sized
 from lanewright.operators.scoring import latest_per_rep, of_reps
@@ -110,7 +104,8 @@ def legs(callins: DataFrame, piece_size: int = CALLINS_PER_PIECE) -> DataFrame:
     )
     route = F.col("route")
     steps = F.arrays_zip(route.alias("start"), F.slice(route, 2, piece_size).alias("end"))
-    left_off = F.lag(F.element_at(route, -1)).over(Window.partitionBy("movement_id").orderBy("piece"))
+    in_order = Window.partitionBy("movement_id").orderBy("piece")
+    left_off = F.lag(F.element_at(route, -1)).over(in_order)
     inside = pieces.select("movement_id", F.inline(steps))
     between = pieces.select("movement_id", left_off.alias("start"), route[0].alias("end"))
     return inside.unionByName(between).dropna(subset=["start", "end"])
@@ -120,7 +115,7 @@ def jumps(callins: DataFrame, top_speed_kmh: float = 130, slack_km: float = 20)
     """The fixes that lie further from the one before than a truck could have driven."""
     elapsed = floor_div(F.abs(micros_between("start.called_at", "end.called_at")), 1_000_000)
     measured = legs(callins).select(
-        *("movement_id", "end.callin_seq", F.col("start.callin_seq").alias("previous_seq")),
+        "movement_id", "end.callin_seq", F.col("start.callin_seq").alias("previous_seq"),
         great_circle_km(F.col("start"), F.col("end")).alias("distance_km"),
         elapsed.alias("elapsed_seconds"),
     )
@@ -151,7 +146,7 @@ def restatements(
         .groupBy("movement_id", "user_id", "scored_in")
         .agg(*positions)
         .select(
-            *("movement_id", "user_id", "scored_in"),
+            "movement_id", "user_id", "scored_in",
             is_tracked("latitude_then", "longitude_then").alias("tracked_then"),
             is_tracked("latitude_now", "longitude_now").alias("tracked_now"),
         )
@@ -161,8 +156,8 @@ def restatements(
         landed.join(lookup_side(sized(restated)), "movement_id")
         .where(~in_time)
         .groupBy(
-            *("movement_id", F.col("user_id").alias("dispatcher_user_id")),
-            *(runs.time(F.col("scored_in")).alias("first_run"), "tracked_then", "tracked_now"),
+            "movement_id", F.col("user_id").alias("dispatcher_user_id"),
+            runs.time(F.col("scored_in")).alias("first_run"), "tracked_then", "tracked_now",
         )
         .agg(F.count_distinct("callin_seq").alias("late_callins"))
     )

@@ -30,9 +30,9 @@ def ownership_versions(reassignments: DataFrame) -> DataFrame:
     )
     raced = F.col("from_user_id") != F.col("previous.to_user_id")
     return changes.select(
-        *("change_id", "movement_id", F.col("to_user_id").alias("user_id")),
+        "change_id", "movement_id", F.col("to_user_id").alias("user_id"),
         (F.col("earlier") + 1).alias("version_no"),
-        *(F.col("changed_at").alias("valid_from"), "valid_to"),
+        F.col("changed_at").alias("valid_from"), "valid_to",
         F.coalesce(raced, F.lit(False)).alias("chain_broken"),
     )
 

@@ -2,7 +2,8 @@
 -- The morning message of the daily run.
 WITH listed AS (
     SELECT count(*) AS reps, string_agg(
-        '<div>' || user_id.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;') || '</div>',
+        '<div>' || user_id.replace('&', '&amp;').replace('<', '&lt;').replace('>',
+            '&gt;') || '</div>',
         '' ORDER BY user_id) AS html
     FROM scorecard WHERE qualified
 )

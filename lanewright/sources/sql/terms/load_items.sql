@@ -6,7 +6,8 @@ SELECT
 FROM (
     SELECT
         *, item -> '$.stops[*]' AS stops, len(stops)::INT AS stop_count,
-        list_filter(stops, lambda s: (s ->> 'movement_sequence') = len(stops)::TEXT)[-1] AS final_stop
+        list_filter(stops,
+            lambda s: (s ->> 'movement_sequence') = len(stops)::TEXT)[-1] AS final_stop
     FROM items
     WHERE endpoint IN ('search', 'queue', 'movement') AND id IS NOT NULL
 ) i

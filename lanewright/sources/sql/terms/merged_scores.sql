@@ -7,7 +7,8 @@ SELECT
     count(*) FILTER (arrival <= appointment + INTERVAL 1 HOUR) AS ontime_counter,
     load_counter > 0 AND 10 * track_counter >= 8 * load_counter
         AND 10 * ontime_counter >= 9 * load_counter AS qualified
-FROM (SELECT user_id, unnest(['2024-01-17 12:00', '2024-01-18 12:00'])::TIMESTAMP AS cutoff FROM reps)
+FROM (SELECT user_id, unnest(['2024-01-17 12:00', '2024-01-18 12:00'])::TIMESTAMP AS cutoff
+    FROM reps)
 LEFT JOIN (
     SELECT * FROM merged_loads LEFT JOIN positions ON id = movement_id
     WHERE status = 'D' AND appointment IS NOT NULL AND arrival IS NOT NULL

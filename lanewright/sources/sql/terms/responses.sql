@@ -2,8 +2,10 @@
 SELECT *, reason IS NULL AND row_number() OVER latest_first = 1 AS is_latest
 FROM (
     SELECT
-        response_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, endpoint, request_key, status_code,
-        CASE json_type(doc) WHEN 'NULL' THEN [] WHEN 'ARRAY' THEN doc -> '$[*]' ELSE [doc] END AS docs,
+        response_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, endpoint,
+        request_key, status_code,
+        CASE json_type(doc) WHEN 'NULL' THEN [] WHEN 'ARRAY' THEN doc -> '$[*]'
+            ELSE [doc] END AS docs,
         CASE
             WHEN status_code IS NULL OR status_code NOT BETWEEN 200 AND 299 THEN 'http_status'
             WHEN len(list_filter(docs, lambda d: json_type(d) IS DISTINCT FROM 'OBJECT')) > 0

@@ -62,9 +62,8 @@ def start_dispatch(
     def handle(batch: Batch) -> None:
         _serve(store, batch.label, Ticks(clock(batch.number), CYCLE_INTERVAL), batch.rows)
 
-    arrivals = pending_ids(loads, policy)
-    stream = arrivals if interval is None else with_heartbeat(arrivals)
-    return start_job(store, "stream-dispatch", stream, handle, interval)
+    arrivals = with_heartbeat(pending_ids(loads, policy))
+    return start_job(store, "stream-dispatch", arrivals, handle, interval)
 
 
 def drain_backlog(

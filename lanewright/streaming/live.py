@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewright.operators.loads import UPDATE_ORDER, latest_updates
+from lanewright.operators.loads import UPDATE_ORDER, is_in_queue, latest_updates
 from lanewright.operators.roster import as_roster_rows
 from lanewright.operators.scoring import COUNTERS
 from lanewright.plans.dispatch import assignments_in, finish_cycles, plan_table, run_dispatch_cycle
@@ -37,7 +37,7 @@ def start_live_dispatch(
     so that a cycle sees all three at the same point and the roster has a single writer. The
     call-in feed must start with the call-ins of the stored loads.
     """
-    seed_scores(store, store.inputs.callins.limit(0), clock(0), policy)
+    seed_scores(store, store.inputs.callins.where("false"), clock(0), policy)
     feeds = {"update": updates, "callin": callins, "toggle": toggles}
 
     def handle(batch: Batch) -> None:
@@ -45,7 +45,7 @@ def start_live_dispatch(
             kind: batch.rows.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in feeds
         }
         now, label = clock(batch.number), batch.label
-        finish_cycles(store)
+        finish_cycles(store, policy)
         concurrently(
             store.spark,
             lambda: _take_updates(store, rows["update"], label, policy),
@@ -61,8 +61,7 @@ def start_live_dispatch(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (feed.select(F.struct("*").alias(kind)) for kind, feed in feeds.items()),
     )
-    stream = events if interval is None else with_heartbeat(events)
-    return start_job(store, "live", stream, handle, interval)
+    return start_job(store, "live", with_heartbeat(events), handle, interval)
 
 
 def _take_updates(store: Store, updates: DataFrame, label: str, policy: Policy) -> None:
@@ -78,8 +77,7 @@ def _take_updates(store: Store, updates: DataFrame, label: str, policy: Policy)
         .groupBy(F.col("movement_id").alias("id"))
         .agg(F.max_by("user_id", "assigned_at").alias("_given_to"))
     )
-    named = F.col("dispatcher_user_id")
-    holder = F.coalesce(F.when(named == policy.queue_user, F.col("_given_to")), named)
+    holder = F.coalesce(F.when(is_in_queue(policy), F.col("_given_to")), "dispatcher_user_id")
     for due, versions in outstanding(journal, store.loads):
         kept = versions.join(given, "id", "left").withColumn("dispatcher_user_id", holder)
         store.loads.upsert(kept.drop("_given_to", *UPDATE_ORDER), due)

@@ -31,7 +31,7 @@ def stream_toggles(spark: SparkSession, data_dir: str) -> DataFrame:
         store.roster.read()
         .join(toggle_journal(store).read(), "user_id", "left")
         .select(
-            *("user_id", "in_office", F.col("ts").alias("toggled_at"), "event_id"),
+            "user_id", "in_office", F.col("ts").alias("toggled_at"), "event_id",
             is_eligible().alias("eligible"),
         )
     )
@@ -116,12 +116,11 @@ def stream_live_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_in_order(store.inputs, feeds, start, cuts=[clock(0), clock(1)])
 
     plans = plan_table(store)
-    decided = assignments_in(plans.read())
-    for last in plans.labels()[-1:]:
-        decided = decided.unionByName(backlog_in(plans.written(last)))
+    left_waiting = backlog_in(plans.written(plans.labels()[-1]))
+    decided = assignments_in(plans.read()).unionByName(left_waiting)
     sent = store.outbox.read().groupBy("movement_id").count()
     return decided.join(sent, "movement_id", "left").select(
         "movement_id",
         F.when(F.col("user_id").isNotNull(), F.col("run_at")).alias("cycle_at"),
-        *("user_id", "assigned_at", F.zeroifnull("count").alias("notices")),
+        "user_id", "assigned_at", F.zeroifnull("count").alias("notices"),
     )

@@ -30,7 +30,9 @@ STRANGERS = ["ann ", "ANN", "", None]
 BAD_TIMES = [None, "", "TBD", "20240230120000Z", "20240130120000", "20240130120000+1900"]
 OFFSETS = {"Z": 0, "-0000": 0, "-0600": -360, "+05:30": 330, "+1800": 1080, "-18:00": -1080}
 STATUS_CODES = [200] * 8 + [204, 299, 199, 300, 500, None]
-BAD_BODIES = [None, "", " ", "<html>", '[{"id":"1"}', '{"id":"1"} x', '[{"id":"1"},null]', "[1]", "7"]
+BAD_BODIES = [
+    None, "", " ", "<html>", '[{"id":"1"}', '{"id":"1"} x', '[{"id":"1"},null]', "[1]", "7"
+]
 
 
 class Awkward:
@@ -45,7 +47,8 @@ class Awkward:
     def moment(self) -> datetime:
         """A whole second on or next to a noon, a midnight or the US Central cutoff."""
         days = self.pick([*range(-1, 15)] * 4 + [14, 14, 28, 30, 44, 45, *range(15, 44)])
-        return NOON - days * DAY + self.pick([0, 0, 4, 6, 12]) * HOUR + self.pick([0, 1, -1]) * SECOND
+        hours, seconds = self.pick([0, 0, 4, 6, 12]), self.pick([0, 1, -1])
+        return NOON - days * DAY + hours * HOUR + seconds * SECOND
 
     def log_time(self) -> datetime:
         around_the_run = NOON + self.pick(range(-13, 26)) * 5 * MINUTE
@@ -70,17 +73,23 @@ class Awkward:
             "user_id": REP_IDS[place],
             "email": self.pick([f"m{place}"] * 6 + ["m3", "", None]),
             "manager_email": self.pick([f"m{place - 1}"] * 5 + [f"m{place}", "m3", "m9", "", None]),
-            "work_days": self.often(self.random.choices([*WEEKDAYS, "wednesday", None], k=7), [], None),
+            "work_days": self.often(
+                self.random.choices([*WEEKDAYS, "wednesday", None], k=7), [], None
+            ),
             "in_office": self.pick(["yes"] * 5 + ["no", "YES", None]),
             "qualified": self.pick(["true"] * 5 + ["false", "True", None]),
             **{name: self.pick([100, 100, 90, 80, 29, 3, 0, -2, 301, None]) for name in counters},
-            "movements": self.often([self.often(self.load_id(), None, "?") for _ in "abcdef"], None),
+            "movements": self.often(
+                [self.often(self.load_id(), None, "?") for _ in "abcdef"], None
+            ),
             "last_used": self.pick([*used, *used, *never, "2024-01-31T12:07:00"]),
         }
 
     def load(self, load_id: str) -> dict:
         arrival = self.moment()
-        sequences = self.often(self.pick([[1], [1, 2], [3, 2, 1], [1, 2, 2, 4]]), [], [1, 3], [2, 2])
+        sequences = self.often(
+            self.pick([[1], [1, 2], [3, 2, 1], [1, 2, 2, 4]]), [], [1, 3], [2, 2]
+        )
         stops = []
         for sequence in sequences:
             reached = arrival - (len(sequences) - sequence) * DAY
@@ -89,7 +98,9 @@ class Awkward:
             window = self.pick([(due, None), (due - HOUR, due)])
             times = [moment and self.compact(moment) for moment in (*window, reached)]
             entry = stop(sequence, *times, self.pick(["A", "A", "B", "a", None]))
-            stops.append(self.often(entry, entry, entry, None, {**entry, "movement_sequence": None}))
+            stops.append(
+                self.often(entry, entry, entry, None, {**entry, "movement_sequence": None})
+            )
         holder = self.often(self.user(), "unassigned")
         return {
             "id": load_id,
@@ -113,7 +124,9 @@ class Awkward:
                 "received_at": start + self.pick([0, 1, -1, 86400, 86401, 900_000]) * SECOND,
                 "channel": self.pick(["app", "edi", "unknown", None]),
             }
-            rows.append(callin(load_id, sequence, latitude, longitude, self.often(start, None), **landing))
+            rows.append(
+                callin(load_id, sequence, latitude, longitude, self.often(start, None), **landing)
+            )
         return rows
 
     def load_item(self, load_id: str) -> dict:
@@ -151,11 +164,15 @@ class Awkward:
         fields = {
             "user_id": self.often(self.pick(REP_IDS[:12] + ["hire"]), 5, *STRANGERS),
             "email": self.pick(["new@example.com", None]),
-            "days": self.pick([["Sunday", "Monday", "Monday", "friday"], "Tuesdays & Monday", "Mon"]),
+            "days": self.pick(
+                [["Sunday", "Monday", "Monday", "friday"], "Tuesdays & Monday", "Mon"]
+            ),
             "inOffice": self.pick(["yes", "no"]),
             "qualified": self.pick(["true", "True", True]),
         }
-        item = json.dumps({name: value for name, value in fields.items() if self.often(True, False)})
+        item = json.dumps(
+            {name: value for name, value in fields.items() if self.often(True, False)}
+        )
         item = self.pick([item] * 6 + [item[:-1], f"[{item}]", f"{item}}}", "null", None])
         return {"put_id": number, "put_at": NOON + self.pick([0, 1]) * SECOND, "item": item}
 

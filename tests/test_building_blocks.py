@@ -65,7 +65,9 @@ def test_running_values_equal_windows_over_whole_keys(skewed, chunk_size):
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     after = ordered.rowsBetween(1, Window.unboundedFollowing)
     expected = skewed.select(
-        "*", F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before), F.min(value).over(after)
+        "*", F.zeroifnull(
+            F.sum(value).over(before)
+        ), F.max(value).over(before), F.min(value).over(after)
     )
     running = {"total": sum_before(value), "most": max_before(value), "least": min_after(value)}
     chunk = floor_div(F.col("place"), chunk_size)
@@ -86,7 +88,9 @@ def test_quantiles_take_the_place_rounded_up(skewed):
 
 def test_legs_continue_across_pieces_and_gaps(tables_of):
     sequences = [1, 2, 3, 4, 5, 40, 41, 900]
-    rows = [callin("a", sequence) for sequence in sequences * 2] + [callin("a", 6, 0.0), callin("b")]
+    rows = [callin("a", sequence) for sequence in sequences * 2] + [
+        callin("a", 6, 0.0), callin("b")
+    ]
     found = legs(tables_of(callins=rows).callins, piece_size=3)
     assert rows_of(found, "start.callin_seq", "end.callin_seq") == list(pairwise(sequences))
 
@@ -103,7 +107,9 @@ def test_distances_are_shortest_through_chains_loops_and_forks(spark):
     edges = [*pairwise("abcdefghijklmnopqrs"), ("s", "k"), ("b", "g"), ("x", "x"), ("a", "b")]
     found = shortest_distances(spark.createDataFrame(edges, "source string, target string"))
     sources = {source for source, _ in edges}
-    expected = [(source, *reach) for source in sources for reach in reachable(edges, source).items()]
+    expected = [
+        (source, *reach) for source in sources for reach in reachable(edges, source).items()
+    ]
     assert rows_of(found) == in_order(expected)
 
 

@@ -39,7 +39,9 @@ def test_commands_share_a_store_and_take_a_policy(desk, run):
 
 
 def test_a_query_writes_its_result(spark, desk, run, tmp_path):
-    cli.main(["query", "rep_scorecard", "--data", desk.inputs.folder, "--output", f"{tmp_path}/out"])
+    cli.main(
+        ["query", "rep_scorecard", "--data", desk.inputs.folder, "--output", f"{tmp_path}/out"]
+    )
     written = spark.read.parquet(f"{tmp_path}/out")
     assert mapping(written, "user_id", "load_counter") == {"ann": 1, "bo": 0}
 

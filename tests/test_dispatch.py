@@ -148,7 +148,9 @@ def catch_up_by_hand(data_dir):
     """The twelve cycles before noon with plain lists: each load's outcome, and the rotation."""
     reps = "SELECT user_id, in_office FROM roster WHERE qualified ORDER BY last_used NULLS FIRST, 1"
     stored = dict(sql_rows(data_dir, "roster", reps))
-    toggles = sql_rows(data_dir, "requests", "SELECT ts, user_id, toggle FROM requests ORDER BY 1, event_id")
+    toggles = sql_rows(
+        data_dir, "requests", "SELECT ts, user_id, toggle FROM requests ORDER BY 1, event_id"
+    )
     queue = dict(sql_rows(data_dir, "queue", "SELECT movement_id, booked_at FROM queue ORDER BY 1"))
     rotation, assigned = list(stored), []
     for now in (NOON - missed * 5 * MINUTE for missed in reversed(range(12))):

@@ -5,14 +5,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lanewright import Tables
 from lanewright.reports import queries
 from lanewright.reports.qualification import audit_sample
 from tests.builders import NOON, delivery, rep
 from tests.helpers import duck, rows_of, sql_rows
 
 RUNS = """
-    generate_series(TIMESTAMP '2024-01-01 12:00', TIMESTAMP '2024-01-31 12:00', INTERVAL 1 DAY) r(run)
+    generate_series(TIMESTAMP '2024-01-01 12:00', TIMESTAMP '2024-01-31 12:00',
+        INTERVAL 1 DAY) r(run)
 """
 
 
@@ -55,7 +55,8 @@ def test_lag_quantiles_are_within_a_fifth_of_a_percent(spark, data_dir):
 def test_reporting_loads_are_within_five_percent(spark, data_dir):
     exact = f"""
         SELECT run::DATE, coalesce(channel, 'unknown'), count(DISTINCT movement_id) FROM {RUNS}
-        JOIN fixes ON called_at <= run AND called_at > run - INTERVAL 14 DAY GROUP BY ALL ORDER BY ALL
+        JOIN fixes ON called_at <= run AND called_at > run - INTERVAL 14 DAY
+            GROUP BY ALL ORDER BY ALL
     """
     found = rows_of(queries.approx_reporting_loads(spark, data_dir))
     for row, (*key, loads) in zip(found, sql_rows(data_dir, "fixes", exact), strict=True):

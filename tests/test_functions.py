@@ -29,7 +29,9 @@ def apply(spark):
 
 
 def test_compact_times_are_read_in_every_form_of_offset(apply):
-    texts = ["20240131060000-0600", "20240131173000+05:30", "20240131120000Z", "20240201060000+1800"]
+    texts = [
+        "20240131060000-0600", "20240131173000+05:30", "20240131120000Z", "20240201060000+1800"
+    ]
     assert apply(times.parse_compact_time, texts) == [NOON] * 4
 
 
@@ -69,7 +71,9 @@ def test_roster_times_survive_a_round_trip(apply):
 def test_an_instant_belongs_to_the_first_run_at_or_after_it(apply):
     runs = times.daily_runs(NOON)
     moments = [(NOON + step * MICROSECOND).replace(tzinfo=UTC) for step in (-1, 0, 1)]
-    assert apply(lambda at: runs.time(runs.ceil(at)), moments, "timestamp") == [NOON, NOON, NOON + DAY]
+    assert apply(lambda at: runs.time(runs.ceil(at)), moments, "timestamp") == [
+        NOON, NOON, NOON + DAY
+    ]
 
 
 def test_weeks_start_on_monday_in_utc(apply):
@@ -85,7 +89,9 @@ def test_division_rounds_the_same_way_below_zero(apply):
 
 
 def test_percentages_are_cut_exactly(spark):
-    cases = {(29, 100): 29, (2, 3): 66, (-2, 3): -66, (5, 4): 125, (0, 0): None, (2**62, 2**62): 100}
+    cases = {
+        (29, 100): 29, (2, 3): 66, (-2, 3): -66, (5, 4): 125, (0, 0): None, (2**62, 2**62): 100
+    }
     frame = spark.createDataFrame(list(cases), "part bigint, total bigint")
     percentages = frame.select(whole_percent("part", "total")).collect()
     assert [row[0] for row in percentages] == list(cases.values())
@@ -94,7 +100,9 @@ def test_percentages_are_cut_exactly(spark):
 def test_the_final_stop_is_the_last_whose_sequence_is_the_length(apply):
     cases = {(2, 1): "0", (2, 2): "1", (1, 3): None, (): None, (None, 2): "1", (3, 9, 1): "0"}
     lists = [[stop(n, location=str(place)) for place, n in enumerate(case)] for case in cases]
-    picked = apply(lambda s: stops.final_stop(s).location_id, [*lists, None], f"array<struct<{STOP}>>")
+    picked = apply(
+        lambda s: stops.final_stop(s).location_id, [*lists, None], f"array<struct<{STOP}>>"
+    )
     assert picked == [*cases.values(), None]
 
 

@@ -76,7 +76,9 @@ def test_merging_updates_is_whole_or_nothing_and_ignores_older_ones(store_of):
     loads.merge_load_updates(reopened(store), updates.where("update_id != 2"), "second")
     assert store.loads.read().columns == store.inputs.movements.columns
     assert mapping(store.loads.read(), "id", "remarks") == {"1": None, "2": "kept", "3": "new"}
-    assert rows_of(store.rejects.read(), "source_table", "record_key") == [("movement_updates", "3")]
+    assert rows_of(store.rejects.read(), "source_table", "record_key") == [
+        ("movement_updates", "3")
+    ]
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -90,7 +92,8 @@ def test_patched_documents_differ_only_in_their_dispatcher(spark, data_root, awk
         FROM changes JOIN items ON request_key = movement_id AND id = movement_id
         WHERE accepted AND endpoint = 'movement' AND item_no = 1
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY id ORDER BY changed_at DESC, change_id DESC, fetched_at DESC, response_id DESC
+            PARTITION BY id ORDER BY changed_at DESC, change_id DESC,
+            fetched_at DESC, response_id DESC
         )
         """,
     )

@@ -39,16 +39,22 @@ def table_of(frame) -> pd.DataFrame:
 
 def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
     positives = truth.sum()
-    return (score.rank()[truth].sum() - positives * (positives + 1) / 2) / (positives * (~truth).sum())
+    ordered_pairs = score.rank()[truth].sum() - positives * (positives + 1) / 2
+    return ordered_pairs / (positives * (~truth).sum())
 
 
 @pytest.mark.parametrize(
     ("query", "flag", "bias"),
-    [(queries.late_delivery_model, "on_time", 0.03), (queries.tracking_loss_model, "tracked", 0.04)],
+    [
+        (queries.late_delivery_model, "on_time", 0.03),
+        (queries.tracking_loss_model, "tracked", 0.04),
+    ],
 )
 def test_risk_models_rank_later_deliveries(spark, sample_dir, query, flag, bias):
     found = table_of(query(spark, sample_dir).toDF("load", "truth", "chance"))
-    truths = sql_rows(sample_dir, "outcomes", f"SELECT movement_id, NOT {flag} FROM outcomes WHERE {LATER}")
+    truths = sql_rows(
+        sample_dir, "outcomes", f"SELECT movement_id, NOT {flag} FROM outcomes WHERE {LATER}"
+    )
     assert in_order(zip(found.load, found.truth, strict=True)) == in_order(truths)
     assert found.chance.between(0, 1).all()
     assert area_under_curve(found.truth, found.chance) >= 0.66
@@ -95,7 +101,8 @@ def history_with(future_goes_well: bool) -> dict[str, list[dict]]:
         carrier = None if number % 7 == 0 else f"carrier{number // 30}"
         loads.append(delivery(str(number), f"rep{number % 5}", stops=stops, carrier_id=carrier))
         callins += [callin(str(number))] * well
-    changes = [reassignment(1, NOON - 10 * DAY, "1")] + [reassignment(2, NOON - DAY, "2")] * future_goes_well
+    changes = [reassignment(1, NOON - 10 * DAY, "1")]
+    changes += [reassignment(2, NOON - DAY, "2")] * future_goes_well
     reps = [rep(f"rep{number}") for number in range(6)]
     return {"reps": reps, "movements": loads, "callins": callins, "reassignments": changes}
 
@@ -129,7 +136,9 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir):
     within = scaled - scaled.groupby(found.segment_no).transform("mean")
     assert set(found.segment_no) == {1, 2, 3, 4}
     assert (within**2).to_numpy().sum() <= 0.6 * (scaled**2).to_numpy().sum()
-    counters = (F.round(F.col(share) * F.col("load_counter")).cast("bigint") for share in traits.columns[:2])
+    counters = (
+        F.round(F.col(share) * F.col("load_counter")).cast("bigint") for share in traits.columns[:2]
+    )
     shuffled = segmented.select("user_id", "load_counter", *counters).repartition(5)
     assert table_of(segment_reps(shuffled.toDF("user_id", *COUNTERS))).equals(found)
 
@@ -138,7 +147,9 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir):
 def test_equal_reps_share_a_segment(spark, kinds):
     rows = [(f"rep{number}", 5 + number % kinds, 5, 0) for number in range(6)]
     found = segment_reps(spark.createDataFrame(rows, ["user_id", *COUNTERS]))
-    assert set(rows_of(found, "load_counter", "segment_no")) == {(5 + n, 1 + n) for n in range(kinds)}
+    assert set(rows_of(found, "load_counter", "segment_no")) == {
+        (5 + n, 1 + n) for n in range(kinds)
+    }
 
 
 def adjusted_by_hand(data_dir, penalty):
@@ -151,7 +162,9 @@ def adjusted_by_hand(data_dir, penalty):
     normal = design.T @ design + penalty * np.eye(design.shape[1])
     effects = np.linalg.solve(normal, design.T @ (loads.y - loads.y.mean()))
     rates = dict(zip(design.columns, loads.y.mean() + effects, strict=True))
-    return [(user, len(own), own.y.sum(), rates[f"rep_{user}"]) for user, own in loads.groupby("rep")]
+    return [
+        (user, len(own), own.y.sum(), rates[f"rep_{user}"]) for user, own in loads.groupby("rep")
+    ]
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])

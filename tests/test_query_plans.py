@@ -32,7 +32,9 @@ def test_the_scorecard_reads_little_and_cuts_reps_down_before_their_shuffle(plan
     plan = plan_for(steps.rep_scorecard)
     assert "EqualTo(status,D)" in plan
     assert not re.search("remark|carrier_id|called_at|email", plan)
-    assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*300, Partial", plan)
+    assert re.search(
+        r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*300, Partial", plan
+    )
     assert plan.count("Exchange") == 4
 
 

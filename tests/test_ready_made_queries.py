@@ -28,7 +28,9 @@ def results(request, spark, folders):
         frame = QUERIES[name](spark, folders[data])
         return frame.columns, frame.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(8)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewright import Store, Tables
-from lanewright.operators.roster import exported_roster, typed_roster
-from lanewright.plans.roster import import_export, merge_puts, merge_toggles, write_report
+from lanewright.plans.roster import (
+    export_typed_roster,
+    import_typed_roster,
+    merge_puts,
+    merge_toggles,
+    write_report,
+)
 from tests.builders import HOUR, NOON, rep, toggle
 from tests.helpers import mapping, reopened, rows_of, stop_before_writing
 
@@ -71,7 +76,7 @@ def test_unknown_fields_survive_toggles_and_reach_the_report(spark, desk, tmp_pa
 def test_a_sparse_export_is_completed(spark, desk):
     columns = "user_id string, days string, inOffice string, phone string"
     export = spark.createDataFrame([("ann", "Sunday and Monday", "yes", "unlisted")], columns)
-    row = import_export(desk, export, "import").first()
+    row = import_typed_roster(desk, export, "import").first()
     assert (row.work_days, row.in_office, row.phone) == (["Monday", "Sunday"], "yes", "unlisted")
     assert (row.qualified, row.last_used, row.load_counter) == (False, None, None)
 
@@ -79,9 +84,14 @@ def test_a_sparse_export_is_completed(spark, desk):
 @pytest.mark.parametrize("ids", [["ann", "ann"], ["ann", None]])
 def test_an_export_without_unique_ids_is_refused(spark, desk, ids):
     with pytest.raises(ValueError, match="present and unique"):
-        import_export(desk, spark.createDataFrame([(one,) for one in ids], "user_id string"), "x")
+        import_typed_roster(
+            desk, spark.createDataFrame([(one,) for one in ids], "user_id string"), "x"
+        )
 
 
-def test_a_typed_roster_survives_export_and_import(spark, awkward_dir):
-    typed = typed_roster(Tables(spark, awkward_dir).reps)
-    assert rows_of(typed_roster(exported_roster(typed))) == rows_of(typed)
+def test_a_typed_roster_survives_export_and_import(spark, awkward_dir, tmp_path):
+    store = Store.fresh(spark, awkward_dir)
+    typed = import_typed_roster(store, store.inputs.reps, "first")
+    export_typed_roster(store, f"{tmp_path}/export")
+    again = import_typed_roster(store, spark.read.json(f"{tmp_path}/export"), "second")
+    assert rows_of(again) == rows_of(typed)

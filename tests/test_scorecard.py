@@ -48,7 +48,9 @@ def test_the_cutoff_is_strict_and_there_is_no_upper_bound(tables_of):
 
 def test_the_grace_period_is_inclusive(tables_of):
     delays = {"early": -DAY, "limit": HOUR, "late": HOUR + SECOND}
-    data = tables_of(movements=[delivery(name, "ann", delay=delay) for name, delay in delays.items()])
+    data = tables_of(
+        movements=[delivery(name, "ann", delay=delay) for name, delay in delays.items()]
+    )
     verdicts = mapping(deliveries(data.movements), "movement_id", "on_time")
     assert verdicts == {"early": True, "limit": True, "late": False}
 
@@ -178,7 +180,9 @@ def test_a_rep_whose_searches_failed_keeps_their_row(store_of):
         ],
     )
     run_scorecard_from_responses(store, store.inputs.payloads, NOON)
-    assert rows_of(store.roster.read(), "user_id", *COUNTERS) == [("ann", 1, 1, 1), ("bo", 7, None, None)]
+    assert rows_of(store.roster.read(), "user_id", *COUNTERS) == [
+        ("ann", 1, 1, 1), ("bo", 7, None, None)
+    ]
     assert mapping(store.rejects.read(), "record_key", "reason") == {
         "1:2": "missing_key",
         "1:3": "no_final_stop",
@@ -225,4 +229,6 @@ def test_a_refresh_rescores_only_the_reps_whom_something_happened_to(store_of):
     assert refresh_scores(reopened(store), updates, NOON + DAY, "again", policy).isEmpty()
     changed = {"voided": ["waits"], "giver": [], "taker": ["moves"], "aged": []}
     assert mapping(score_table(store).written("first"), "user_id", "movements") == changed
-    assert mapping(score_table(store).read(), "user_id", "movements") == {**changed, "calm": ["stays"]}
+    assert mapping(score_table(store).read(), "user_id", "movements") == {
+        **changed, "calm": ["stays"]
+    }

@@ -98,7 +98,9 @@ def session_with(master, folder):
 
 
 def test_scratch_data_goes_to_the_folder_that_the_cluster_names():
-    assert new_folder(session_with("yarn", "hdfs:///shared/"), "step").startswith("hdfs:///shared/l")
+    assert new_folder(session_with("yarn", "hdfs:///shared/"), "step").startswith(
+        "hdfs:///shared/l"
+    )
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 
 from lanewright.plans.refresh import score_table
-from lanewright.streaming import dispatch, ingest, live, notices, roster, scorecard, tracking
+from lanewright.streaming import dispatch, ingest, notices, roster, scorecard, tracking
 from lanewright.streaming.feeds import read_feed
 from lanewright.streaming.queries import stream_live_dispatch
 from tests.builders import (
@@ -68,7 +68,9 @@ def test_a_late_callin_fills_in_but_does_not_replace(store_of, land):
         run(callin("1", 2, 32.0, -92.0))
     run(callin("1", 1, 31.0, -91.0))
     positions = tracking.live_position_table(store).read()
-    assert rows_of(positions, "last_seq", "latitude", "longitude", "tracked") == [(5, 35, -92, True)]
+    assert rows_of(positions, "last_seq", "latitude", "longitude", "tracked") == [
+        (5, 35, -92, True)
+    ]
 
 
 def test_a_late_fix_merges_two_sessions(store_of, land):
@@ -128,7 +130,9 @@ def test_a_restarted_ingest_doubles_no_output(store_of, land):
         )
     run(response(4, "queue", "unassigned", "null"))
     assert rows_of(store.log("decoded_loads").read(), "response_id", "item_no") == [(1, 1)]
-    assert rows_of(store.log("decoded_callins").read(), "callin_seq", "latitude") == [(1, None), (2, 3)]
+    assert rows_of(store.log("decoded_callins").read(), "callin_seq", "latitude") == [
+        (1, None), (2, 3)
+    ]
     assert rows_of(store.rejects.read(), "record_key") == [("1:2",), ("3",)]
     assert rows_of(ingest.feed_health(store)) == [
         ("callins", NOON, 1, 0, 0, 0, 2),
@@ -162,7 +166,9 @@ def test_a_restarted_dispatch_serves_the_backlog_first_and_nothing_twice(store_o
     with stop_before_writing("outbox"):
         run("7", "8", "9")
     run("7", "1", "2")
-    assert mapping(store.outbox.read(), "movement_id", "user_id") == dict(zip("7891", "abab", strict=True))
+    assert mapping(store.outbox.read(), "movement_id", "user_id") == dict(
+        zip("7891", "abab", strict=True)
+    )
     dispatch.drain_backlog(store, NOON)
     assert mapping(store.outbox.read(), "movement_id", "user_id")["2"] == "a"
     assert mapping(dispatch.rotation_table(store).read(), "user_id", "rep_rank") == {"b": 1, "a": 2}
@@ -189,7 +195,8 @@ def live_desk_by_hand(data_dir):
         SELECT updated_at AT TIME ZONE 'UTC', id, dispatcher_user_id, status, d.instant, a.instant
         FROM (
             SELECT *, list_filter(stops, lambda s: s.movement_sequence = len(stops))[-1] AS s
-            FROM (FROM movements UNION ALL BY NAME FROM movement_updates WHERE status_code // 100 = 2)
+            FROM (FROM movements UNION ALL BY NAME FROM movement_updates
+                WHERE status_code // 100 = 2)
         )
         LEFT JOIN instants d ON d.text = coalesce(s.sched_arrive_late, s.sched_arrive_early)
         LEFT JOIN instants a ON a.text = s.actual_arrival
@@ -218,7 +225,9 @@ def live_desk_by_hand(data_dir):
                 for load, (holder, state, due, came) in loads.items()
                 if (holder, state) == (user, "D") and due and came and came > now - 14 * DAY
             )[:300]
-            tracked = sum(bool(latitudes.get(load) and longitudes.get(load)) for _, load, _ in counted)
+            tracked = sum(
+                bool(latitudes.get(load) and longitudes.get(load)) for _, load, _ in counted
+            )
             on_time = sum(flag for *_, flag in counted)
             passes = 10 * tracked >= 8 * len(counted) and 10 * on_time >= 9 * len(counted)
             if counted and passes and status[user] == "yes":
@@ -231,7 +240,9 @@ def live_desk_by_hand(data_dir):
         for rank, (load, (_, user)) in enumerate(zip(queue, sorted(eligible), strict=False), 1):
             used[user] = now + rank * MICROSECOND
             given[load] = (load, now, user, used[user], 1)
-    return in_order([*given.values(), *((load, None, None, None, 0) for load in queue[len(eligible) :])])
+    return in_order(
+        [*given.values(), *((load, None, None, None, 0) for load in queue[len(eligible) :])]
+    )
 
 
 def test_the_live_desk_equals_a_recount_at_every_cycle(spark, data_root):
