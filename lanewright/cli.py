@@ -74,9 +74,11 @@ def rescore(store: Store, args: Namespace) -> DataFrame:
     refresh.seed_scores(store, store.inputs.callins, args.run_at, args.policy)
     updates = store.inputs.movement_updates
     callins = store.spark.read.parquet(args.new_callins) if args.new_callins else None
-    return refresh.refresh_scores(
+    changed = refresh.refresh_scores(
         store, updates, args.run_at, args.label, args.policy, new_callins=callins
     )
+    refresh.publish_scores(store)
+    return changed
 
 
 def outcomes(store: Store, args: Namespace) -> DataFrame:
@@ -153,7 +155,9 @@ def decode(store: Store, args: Namespace) -> DataFrame:
 
 def read_landed(store: Store, args: Namespace) -> DataFrame:
     """Read a folder of JSON lines that hold loads."""
-    landed = ingest.ingest_landed_files(store, args.folder, args.label)
+    landed = ingest.ingest_landed_files(
+        store, args.folder, args.label, whole_files=args.whole_files
+    )
     return ingest.count_copies(landed, args.policy)
 
 
@@ -225,7 +229,10 @@ def build_parser() -> ArgumentParser:
     importing.add_argument("export")
     importing.add_argument("--format", choices=["parquet", "json"], default="parquet")
     add(decode).add_argument("endpoint", choices=INGESTS)
-    for job in (read_landed, export_roster, export_stops, patch_documents):
+    landing = add(read_landed)
+    landing.add_argument("folder")
+    landing.add_argument("--whole-files", action="store_true", help="one body per file, not line")
+    for job in (export_roster, export_stops, patch_documents):
         add(job).add_argument("folder")
     for job in (toggle, put, report, outcomes, merge_updates, quarantine):
         add(job)

@@ -56,15 +56,21 @@ def ingest_queue(store: Store, payloads: DataFrame, label: str) -> DataFrame:
         return _store_with_rejects(store, "polled_queue", ["movement_id"], queue, rejects, label)
 
 
-def ingest_landed_files(store: Store, folder: str, label: str) -> DataFrame:
+def ingest_landed_files(
+    store: Store, folder: str, label: str, *, whole_files: bool = False
+) -> DataFrame:
     """Store the loads in a folder of text files, repeats included; returns the table.
 
     Each line is JSON ``null``, one load or an array of loads. Spark's JSON reader would take the
     start of a line that goes wrong later, so lines are checked before they are decoded. A corrupt
     line is rejected under the hash of its text, which does not depend on how files are split.
+
+    Args:
+        whole_files: Take each file as one body, which may then span lines.
     """
-    lines = store.spark.read.text(folder, recursiveFileLookup=True).toDF("body")
-    skimmed = evaluated_once(lines.where("body != ''"), item_ids=item_ids(F.col("body")))
+    lines = store.spark.read.text(folder, wholetext=whole_files, recursiveFileLookup=True)
+    bodies = lines.toDF("body").where("body != ''")
+    skimmed = evaluated_once(bodies, item_ids=item_ids(F.col("body")))
     checked = skimmed.withColumn("reason", F.when(F.col("item_ids").isNull(), "bad_json"))
     line_key = F.sha2("body", 256)
     rejects = rejected(checked.drop("item_ids"), "landed_files", line_key).unionByName(

@@ -19,7 +19,8 @@ from lanewright.operators.loads import (
 )
 from lanewright.operators.ordering import latest_per_key, newer_than
 from lanewright.operators.reuse import keys_of, narrowed_to, sized
-from lanewright.operators.scoring import latest_per_rep, score_reps
+from lanewright.operators.roster import as_roster_rows
+from lanewright.operators.scoring import COUNTERS, latest_per_rep, score_reps
 from lanewright.operators.tracking import (
     POSITION_SCHEMA,
     last_positions,
@@ -111,6 +112,14 @@ def refresh_scores(
     return scores.written(label)
 
 
+def publish_scores(store: Store) -> None:
+    """Copy the scores that the roster has not had yet into it, leaving its other fields alone."""
+    for label, scores in outstanding(score_table(store), store.roster):
+        roster = store.roster.read()
+        rescored = roster.drop(*COUNTERS, "movements", "qualified").join(scores, "user_id")
+        store.roster.upsert(as_roster_rows(rescored, roster), label)
+
+
 def _versions(updates: DataFrame, policy: Policy) -> DataFrame:
     """The latest accepted version of each load, reduced to what scoring needs."""
     counts = is_delivered(policy) & F.col("reason").isNull()

@@ -256,8 +256,10 @@ def pass_chances(reps: DataFrame, counted: DataFrame, policy: Policy = STANDARD)
     kinds = (F.count_if(F.expr(test)).alias(kind) for kind, test in LOAD_KINDS.items())
     per_rep = checkpointed(of_reps(counted.groupBy("user_id").agg(*count_outcomes(), *kinds), reps))
     mix = ["load_counter", *LOAD_KINDS]
+    # The mixes are few bytes but much work, so they are kept from being merged into one task.
+    cores = reps.sparkSession.sparkContext.defaultParallelism
     chances = (
-        _passing_draws(per_rep.select(*mix).distinct(), policy)
+        _passing_draws(per_rep.select(*mix).distinct().repartition(cores, *mix), policy)
         .groupBy(*mix)
         .agg(F.round(F.zeroifnull(F.sum(_chance_of_draw(policy))), 9).alias("pass_probability"))
     )

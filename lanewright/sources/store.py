@@ -1,7 +1,7 @@
 """The state that the jobs share and the outputs that they leave."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, cached_property
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -24,6 +24,9 @@ class Store:
         self.spark = inputs.spark
         self.folder = folder
         self._opened: dict[str, Any] = {}
+        # An upserted table is read as a union. Spark 4.1 can plan a join on the partitioning of a
+        # union and then run the union without it, when two parts of the plan share a shuffle.
+        self.spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
     @classmethod
     def fresh(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -48,24 +51,24 @@ class Store:
             self._opened[name] = kind(self.spark, self.path(name), **options)
         return self._opened[name]
 
-    @property
+    @cached_property
     def roster(self) -> KeyedTable:
         """One row per rep, with the export's text flags and times."""
         export = cache(lambda: self.inputs.read_whole("reps"))
         return self.keyed("roster", ["user_id"], start=export)
 
-    @property
+    @cached_property
     def loads(self) -> KeyedTable:
         """Every load. A dispatch writes only those it changes; a merge rewrites the table."""
         export = cache(lambda: self.inputs.read_whole("movements"))
         return self.keyed("loads", ["id"], start=export, compact_after=None)
 
-    @property
+    @cached_property
     def rejects(self) -> KeyedTable:
         """Bad records with their reasons, each once however many jobs met it."""
         return self.keyed("rejects", ["source_table", "record_key"], schema=REJECT)
 
-    @property
+    @cached_property
     def outbox(self) -> Log:
         """Messages for a mailer to send."""
         return self.log("outbox", schema=MESSAGE)

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewright.operators.loads import UPDATE_ORDER, is_in_queue, latest_updates
-from lanewright.operators.roster import as_roster_rows
-from lanewright.operators.scoring import COUNTERS
 from lanewright.plans.dispatch import assignments_in, finish_cycles, plan_table, run_dispatch_cycle
 from lanewright.plans.journal import outstanding, record_newer
 from lanewright.plans.loads import update_journal
-from lanewright.plans.refresh import refresh_scores, score_table, seed_scores
+from lanewright.plans.refresh import publish_scores, refresh_scores, seed_scores
 from lanewright.plans.roster import merge_toggles
 from lanewright.policy import CYCLE_INTERVAL, STANDARD, Policy
 from lanewright.session import concurrently
@@ -50,11 +48,9 @@ def start_live_dispatch(
             store.spark,
             lambda: _take_updates(store, rows["update"], label, policy),
             lambda: merge_toggles(store, rows["toggle"], f"{label}-toggles"),
-            lambda: refresh_scores(
-                store, rows["update"], now, label, policy, new_callins=rows["callin"]
-            ),
         )
-        _publish_scores(store)
+        refresh_scores(store, rows["update"], now, label, policy, new_callins=rows["callin"])
+        publish_scores(store)
         run_dispatch_cycle(store, now, policy)
 
     events = reduce(
@@ -81,11 +77,3 @@ def _take_updates(store: Store, updates: DataFrame, label: str, policy: Policy)
     for due, versions in outstanding(journal, store.loads):
         kept = versions.join(given, "id", "left").withColumn("dispatcher_user_id", holder)
         store.loads.upsert(kept.drop("_given_to", *UPDATE_ORDER), due)
-
-
-def _publish_scores(store: Store) -> None:
-    """Copy new scores into the roster, leaving its other fields alone."""
-    for label, scores in outstanding(score_table(store), store.roster):
-        roster = store.roster.read()
-        rescored = roster.drop(*COUNTERS, "movements", "qualified").join(scores, "user_id")
-        store.roster.upsert(as_roster_rows(rescored, roster), label)

@@ -1,15 +1,24 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from lanewright import Store, Tables
+from lanewright.catalog import ready_made_queries
 from lanewright.session import build_session
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import rep, write_tables
+from tests.helpers import Result, in_order
 
-pytest.register_assert_rewrite("tests.helpers")
+# Suits thousands of tiny Spark jobs better than the defaults, which are made for long ones.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms3g"
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that only look at a ``result`` come last, when their queries have long been running."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +32,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
@@ -45,6 +55,50 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    """The sets of tables that a ``data`` parameter can name."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "large": str(data_root / "sf0.1"),
+        "awkward": awkward_dir,
+        "bare": write_tables(tmp_path_factory.mktemp("bare"), reps=[rep("ann", in_office=None)]),
+    }
+
+
+@pytest.fixture
+def data_dir(folders, data) -> str:
+    return folders[data]
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request, spark, folders):
+    """Starts the queries of all selected tests side by side; each alone leaves most cores idle.
+
+    They get a session of their own, so that other tests can change settings meanwhile.
+    """
+    session, queries = spark.newSession(), ready_made_queries()
+
+    def run(name, data):
+        frame = queries[name](session, folders[data])
+        return frame.columns, frame.collect()
+
+    wanted = (
+        item.callspec.params for item in request.session.items if "result" in item.fixturenames
+    )
+    cases = dict.fromkeys((params["name"], params["data"]) for params in wanted)
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, name, data) -> Result:
+    """What the ready-made query in the ``name`` parameter returns for the ``data`` parameter."""
+    columns, rows = running_queries[name, data].result()
+    return Result(columns, in_order(rows))
+
+
 @pytest.fixture
 def tables_of(spark, tmp_path_factory):
     """Builds input tables from lists of rows; tables that are not given are empty."""

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
@@ -14,6 +16,22 @@ from lanewright.sources.schemas import TABLES
 from lanewright.sqlfiles import with_terms
 
 
+class Result(NamedTuple):
+    """The columns and sorted rows of a query."""
+
+    columns: list[str]
+    rows: list[tuple]
+
+    @property
+    def table(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=self.columns)
+
+
+def result_of(name: str, *data: str) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of a ready-made query for each named set of tables."""
+    return pytest.mark.parametrize(("name", "data"), [(name, tables) for tables in data])
+
+
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples, sorted with nulls last and without regard to rounding errors."""
 
@@ -31,7 +49,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def mapping(frame: DataFrame, key: str, value: str) -> dict:
     """One column by another, whose values must be unique."""
     pairs = rows_of(frame, key, value)
-    assert len(dict(pairs)) == len(pairs)
+    assert len(dict(pairs)) == len(pairs), f"{key} is not unique in {pairs}"
     return dict(pairs)
 
 
@@ -39,15 +57,15 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected, strict=False):
         close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
-        assert got == wanted or list(got) == close
-    assert len(actual) == len(expected)
+        assert got == wanted or list(got) == close, f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every input table."""
     connection = duckdb.connect()
     for table in TABLES:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
     return connection
 
 
@@ -62,12 +80,12 @@ def reopened(store: Store) -> Store:
 
 
 @contextmanager
-def stop_before_writing(table: str) -> Iterator[None]:
+def stop_before_writing(store: Store, table: str) -> Iterator[None]:
     """Expect the job inside the block to die when it is about to write the named table."""
     write = Table._write
 
     def failing(self, *arguments):
-        if self.path.endswith(f"/{table}"):
+        if self.path == store.path(table):
             raise OSError("stopped for the test")
         write(self, *arguments)
 

@@ -18,9 +18,16 @@ from lanewright.plans.dispatch import (
     run_dispatch_cycle,
     run_dispatch_from_responses,
 )
-from lanewright.plans.queries import dispatch_catch_up
 from tests.builders import HOUR, MINUTE, NOON, callin, delivery, rep, response, toggle, waiting
-from tests.helpers import in_order, mapping, reopened, rows_of, sql_rows, stop_before_writing
+from tests.helpers import (
+    in_order,
+    mapping,
+    reopened,
+    result_of,
+    rows_of,
+    sql_rows,
+    stop_before_writing,
+)
 
 
 @pytest.fixture
@@ -63,7 +70,7 @@ def test_a_cycle_gives_each_rep_one_load_and_changes_nothing_else(desk):
 
 @pytest.mark.parametrize("table", ["loads", "roster", "outbox"])
 def test_the_next_cycle_first_finishes_one_that_stopped(desk, table):
-    with stop_before_writing(table):
+    with stop_before_writing(desk, table):
         run_dispatch_cycle(desk, NOON)
     if table == "loads":
         assert desk.roster.labels() == desk.outbox.labels() == []
@@ -94,7 +101,7 @@ def test_without_eligible_reps_every_load_is_backlog(desk, drain):
 
 
 def test_a_stamp_does_not_undo_a_toggle_made_during_the_cycle(desk):
-    with stop_before_writing("loads"):
+    with stop_before_writing(desk, "loads"):
         run_dispatch_cycle(desk, NOON)
     left = desk.roster.read().where("user_id = 'b'").withColumn("in_office", F.lit("no"))
     desk.roster.upsert(left, "left")
@@ -136,7 +143,7 @@ def test_a_business_day_goes_on_from_where_it_stopped(store_of):
         toggles=[toggle(1, NOON, "ann", "no"), toggle(2, NOON + 2 * HOUR, "bo", "no")],
     )
     for table in ("last_toggles", "loads", "report"):
-        with stop_before_writing(table):
+        with stop_before_writing(store, table):
             run_business_day(reopened(store), NOON, NOON + 2 * HOUR)
     report = run_business_day(reopened(store), NOON, NOON + 2 * HOUR)
     assert mapping(report, "user_id", "in_office") == {"ann": "yes", "bo": "no"}
@@ -164,9 +171,9 @@ def catch_up_by_hand(data_dir):
     return in_order(assigned + [(load, None, None) for load in queue]), rotation
 
 
-def test_catching_up_on_the_sample_equals_cycles_by_hand(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    assert rows_of(dispatch_catch_up(spark, data_dir)) == catch_up_by_hand(data_dir)[0]
+@result_of("dispatch_catch_up", "sample")
+def test_catching_up_equals_cycles_by_hand(result, data_dir):
+    assert result.rows == catch_up_by_hand(data_dir)[0]
 
 
 def test_catching_up_follows_bookings_and_toggles_across_tasks(spark, awkward_dir, many_tasks):

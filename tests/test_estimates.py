@@ -5,10 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lanewright.reports import queries
 from lanewright.reports.qualification import audit_sample
 from tests.builders import NOON, delivery, rep
-from tests.helpers import duck, rows_of, sql_rows
+from tests.helpers import duck, result_of, rows_of, sql_rows
 
 RUNS = """
     generate_series(TIMESTAMP '2024-01-01 12:00', TIMESTAMP '2024-01-31 12:00',
@@ -16,60 +15,59 @@ RUNS = """
 """
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, data_root, awkward_dir):
-    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.1")
-
-
 def assert_near_quantile(estimate, values, share, error):
     below, up_to = bisect_left(values, estimate), bisect_right(values, estimate)
     assert below < up_to
     assert below / len(values) <= share + error and up_to / len(values) >= share - error
 
 
-def test_delay_quantiles_are_within_half_a_percent(spark, data_dir):
+@result_of("approx_delay_quantiles", "large", "awkward")
+def test_delay_quantiles_are_within_half_a_percent(result, data_dir):
     exact = f"""
         SELECT run::DATE, list(delay_seconds ORDER BY delay_seconds) FROM {RUNS}
         JOIN deliveries ON arrival <= run AND arrival > run - INTERVAL 14 DAY GROUP BY 1 ORDER BY 1
     """
-    found = rows_of(queries.approx_delay_quantiles(spark, data_dir))
+    found = result.rows
     for row, (day, delays) in zip(found, sql_rows(data_dir, "deliveries", exact), strict=True):
         assert row[:2] == (day, len(delays))
         for estimate, share in zip(row[2:], (0.5, 0.9, 0.99), strict=True):
             assert_near_quantile(estimate, delays, share, 0.005)
 
 
-def test_lag_quantiles_are_within_a_fifth_of_a_percent(spark, data_dir):
+@result_of("approx_callin_lag", "large", "awkward")
+def test_lag_quantiles_are_within_a_fifth_of_a_percent(result, data_dir):
     exact = """
         SELECT coalesce(channel, 'unknown'),
             list_sort(list(floor((epoch_us(received_at) - epoch_us(called_at)) / 1e6)::BIGINT))
         FROM callins WHERE called_at IS NOT NULL GROUP BY 1 ORDER BY 1
     """
-    found = rows_of(queries.approx_callin_lag(spark, data_dir))
+    found = result.rows
     for row, (channel, lags) in zip(found, duck(data_dir).sql(exact).fetchall(), strict=True):
         assert row[:4] == (channel, len(lags), sum(lag > 86400 for lag in lags), lags[-1])
         for estimate, share in zip(row[4:], (0.5, 0.95, 0.99), strict=True):
             assert_near_quantile(estimate, lags, share, 0.002)
 
 
-def test_reporting_loads_are_within_five_percent(spark, data_dir):
+@result_of("approx_reporting_loads", "large", "awkward")
+def test_reporting_loads_are_within_five_percent(result, data_dir):
     exact = f"""
         SELECT run::DATE, coalesce(channel, 'unknown'), count(DISTINCT movement_id) FROM {RUNS}
         JOIN fixes ON called_at <= run AND called_at > run - INTERVAL 14 DAY
             GROUP BY ALL ORDER BY ALL
     """
-    found = rows_of(queries.approx_reporting_loads(spark, data_dir))
+    found = result.rows
     for row, (*key, loads) in zip(found, sql_rows(data_dir, "fixes", exact), strict=True):
         assert row == (*key, pytest.approx(loads, rel=0.05, abs=2))
 
 
-def test_every_flooding_load_is_found_and_no_quiet_one(spark, data_dir):
+@result_of("approx_flooding_loads", "large", "awkward")
+def test_every_flooding_load_is_found_and_no_quiet_one(result, data_dir):
     exact = """
         SELECT (received_at AT TIME ZONE 'UTC')::DATE AS day, movement_id, count(*) AS sent,
             sum(sent) OVER (PARTITION BY day)
         FROM callins GROUP BY 1, 2
     """
-    found = {row[:2]: row[2:] for row in rows_of(queries.approx_flooding_loads(spark, data_dir))}
+    found = {row[:2]: row[2:] for row in result.rows}
     for day, load, sent, total in duck(data_dir).sql(exact).fetchall():
         if (day, load) in found:
             assert sent >= 0.01 * total
@@ -93,20 +91,22 @@ def pass_chance_by_hand(flags):
     return sum(chances.values())
 
 
-def test_pass_chances_are_exact(spark, data_dir):
+@result_of("qualification_confidence", "large", "awkward")
+def test_pass_chances_are_exact(result, data_dir):
     flags = "SELECT user_id, list((tracked, on_time)) FROM counted GROUP BY 1 ORDER BY 1"
     verdicts = dict(sql_rows(data_dir, "scorecard", "SELECT user_id, qualified FROM scorecard"))
-    found = rows_of(queries.qualification_confidence(spark, data_dir))
+    found = result.rows
     for row, (user, loads) in zip(found, sql_rows(data_dir, "counted", flags), strict=True):
         chance = pass_chance_by_hand(loads)
         close = chance if chance in (0, 1) else pytest.approx(chance, abs=1e-8)
         assert row == (user, len(loads), verdicts[user], close)
 
 
-def test_the_audit_sample_draws_from_each_reps_counted_loads(spark, data_dir):
+@result_of("scorecard_audit_sample", "large", "awkward")
+def test_the_audit_sample_draws_from_each_reps_counted_loads(result, data_dir):
     pools = "SELECT user_id, map(list(movement_id), list(on_time)) FROM counted GROUP BY 1"
     drawn = defaultdict(list)
-    for user, *draw in rows_of(queries.scorecard_audit_sample(spark, data_dir)):
+    for user, *draw in result.rows:
         drawn[user].append(draw)
     for user, pool in sql_rows(data_dir, "counted", pools):
         numbers, loads, flags, weights = zip(*drawn.pop(user), strict=True)

@@ -3,15 +3,21 @@
 import json
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from lanewright import Store
 from lanewright.plans import ingest, loads
 from lanewright.plans.quarantine import RECORD_KEYS, run_quarantine, sound_table
-from lanewright.plans.queries import patch_load_documents
 from tests.builders import HOUR, NOON, delivery, reassignment, response, update, waiting
-from tests.helpers import in_order, mapping, reopened, rows_of, sql_rows, stop_before_writing
+from tests.helpers import (
+    in_order,
+    mapping,
+    reopened,
+    result_of,
+    rows_of,
+    sql_rows,
+    stop_before_writing,
+)
 
 
 def test_searches_are_stored_with_their_stops(store_of):
@@ -45,6 +51,12 @@ def test_landed_lines_are_taken_whole_or_not_at_all(store_of, tmp_path):
     assert rejects == in_order([*expected, ("missing_key", "{}")])
 
 
+def test_a_landed_file_can_be_one_body_over_many_lines(store_of, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps([waiting("1"), waiting("2")], indent=2))
+    landed = ingest.ingest_landed_files(store_of(), str(tmp_path), "run", whole_files=True)
+    assert rows_of(landed, "id") == [("1",), ("2",)]
+
+
 def test_quarantine_puts_every_record_on_exactly_one_side(spark, awkward_dir):
     store = Store.fresh(spark, awkward_dir)
     rejects = rows_of(run_quarantine(store, "run"), "source_table", "record_key")
@@ -70,7 +82,7 @@ def test_merging_updates_is_whole_or_nothing_and_ignores_older_ones(store_of):
         ],
     )
     updates = store.inputs.movement_updates
-    with stop_before_writing("loads"):
+    with stop_before_writing(store, "loads"):
         loads.merge_load_updates(store, updates, "first")
     assert rows_of(store.loads.read()) == rows_of(store.inputs.movements)
     loads.merge_load_updates(reopened(store), updates.where("update_id != 2"), "second")
@@ -81,9 +93,8 @@ def test_merging_updates_is_whole_or_nothing_and_ignores_older_ones(store_of):
     ]
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_patched_documents_differ_only_in_their_dispatcher(spark, data_root, awkward_dir, data):
-    data_dir = awkward_dir if data == "awkward" else str(data_root / "sf0.01")
+@result_of("patch_load_documents", "sample", "awkward")
+def test_patched_documents_differ_only_in_their_dispatcher(result, data_dir):
     originals = sql_rows(
         data_dir,
         "changes, items",
@@ -97,9 +108,8 @@ def test_patched_documents_differ_only_in_their_dispatcher(spark, data_root, awk
         )
         """,
     )
-    patched = rows_of(patch_load_documents(spark, data_dir))
-    assert patched
-    for got, wanted in zip(patched, in_order(originals), strict=True):
+    assert originals
+    for got, wanted in zip(result.rows, in_order(originals), strict=True):
         assert got[:5] == wanted[:5]
         assert json.loads(got[5]) == {**json.loads(wanted[5]), "dispatcher_user_id": wanted[4]}
 

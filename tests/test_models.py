@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from lanewright import Tables
 from lanewright.models import queries
@@ -23,16 +22,11 @@ from tests.builders import (
     rep,
     stop,
 )
-from tests.helpers import assert_same_rows, in_order, rows_of, sql_rows
+from tests.helpers import assert_same_rows, in_order, result_of, rows_of, sql_rows
 
 LATER = "arrival > '2024-01-17 12:00'"
 
 
-@pytest.fixture
-def sample_dir(data_root):
-    return str(data_root / "sf0.1")
-
-
 def table_of(frame) -> pd.DataFrame:
     return pd.DataFrame(rows_of(frame), columns=frame.columns)
 
@@ -43,17 +37,15 @@ def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
     return ordered_pairs / (positives * (~truth).sum())
 
 
+@pytest.mark.parametrize("data", ["large"])
 @pytest.mark.parametrize(
-    ("query", "flag", "bias"),
-    [
-        (queries.late_delivery_model, "on_time", 0.03),
-        (queries.tracking_loss_model, "tracked", 0.04),
-    ],
+    ("name", "flag", "bias"),
+    [("late_delivery_model", "on_time", 0.03), ("tracking_loss_model", "tracked", 0.04)],
 )
-def test_risk_models_rank_later_deliveries(spark, sample_dir, query, flag, bias):
-    found = table_of(query(spark, sample_dir).toDF("load", "truth", "chance"))
+def test_risk_models_rank_later_deliveries(result, data_dir, flag, bias):
+    found = pd.DataFrame(result.rows, columns=["load", "truth", "chance"])
     truths = sql_rows(
-        sample_dir, "outcomes", f"SELECT movement_id, NOT {flag} FROM outcomes WHERE {LATER}"
+        data_dir, "outcomes", f"SELECT movement_id, NOT {flag} FROM outcomes WHERE {LATER}"
     )
     assert in_order(zip(found.load, found.truth, strict=True)) == in_order(truths)
     assert found.chance.between(0, 1).all()
@@ -61,27 +53,30 @@ def test_risk_models_rank_later_deliveries(spark, sample_dir, query, flag, bias)
     assert found.chance.mean() == pytest.approx(found.truth.mean(), abs=bias)
 
 
-def test_the_delay_model_beats_the_mean(spark, sample_dir):
-    found = table_of(queries.arrival_delay_model(spark, sample_dir))
+@result_of("arrival_delay_model", "large")
+def test_the_delay_model_beats_the_mean(result, data_dir):
+    found = result.table
     long_loads = "deliveries WHERE movement_id IN (SELECT id FROM movements WHERE len(stops) >= 2)"
     summary = f"SELECT avg(delay_seconds) FILTER (NOT {LATER}), count_if({LATER}) FROM {long_loads}"
-    ((mean, later),) = sql_rows(sample_dir, "deliveries", summary)
+    ((mean, later),) = sql_rows(data_dir, "deliveries", summary)
     assert len(found) == later and np.isfinite(found.predicted_seconds).all()
     error = np.linalg.norm(found.delay_seconds - found.predicted_seconds)
     assert error <= 0.95 * np.linalg.norm(found.delay_seconds - mean)
 
 
-def test_the_qualification_forecast_ranks_reps(spark, sample_dir):
-    found = table_of(queries.qualification_forecast(spark, sample_dir))
-    verdicts = sql_rows(sample_dir, "scorecard", "SELECT user_id, qualified FROM scorecard")
+@result_of("qualification_forecast", "large")
+def test_the_qualification_forecast_ranks_reps(result, data_dir):
+    found = result.table
+    verdicts = sql_rows(data_dir, "scorecard", "SELECT user_id, qualified FROM scorecard")
     assert in_order(zip(found.user_id, found.qualified, strict=True)) == in_order(verdicts)
     assert area_under_curve(found.qualified, found.qualify_probability) >= 0.6
 
 
-def test_the_volume_forecast_beats_the_mean(spark, sample_dir):
-    found = table_of(queries.queue_volume_forecast(spark, sample_dir))
+@result_of("queue_volume_forecast", "large")
+def test_the_volume_forecast_beats_the_mean(result, data_dir):
+    found = result.table
     hourly = "SELECT date_trunc('hour', changed_at), count(*) FROM dispatched GROUP BY 1"
-    counts = dict(sql_rows(sample_dir, "dispatched", hourly))
+    counts = dict(sql_rows(data_dir, "dispatched", hourly))
     week = pd.date_range("2024-01-24", periods=168, freq="h")
     assert list(found.hour_start) == list(week)
     assert list(found.dispatches) == [counts.get(hour, 0) for hour in week]
@@ -128,19 +123,20 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, tables_of, query)
     assert list(well.guess) == pytest.approx(list(badly.guess), rel=1e-6, abs=1e-9)
 
 
-def test_segments_are_tight_and_repeatable(spark, sample_dir):
-    segmented = queries.rep_segments(spark, sample_dir)
-    found = table_of(segmented)
+@result_of("rep_segments", "large")
+def test_segments_are_tight_and_repeatable(spark, result):
+    found = result.table
     traits = found[["tracked_share", "ontime_share"]].assign(volume=np.log(found.load_counter))
     scaled = (traits - traits.mean()) / traits.std()
     within = scaled - scaled.groupby(found.segment_no).transform("mean")
     assert set(found.segment_no) == {1, 2, 3, 4}
     assert (within**2).to_numpy().sum() <= 0.6 * (scaled**2).to_numpy().sum()
-    counters = (
-        F.round(F.col(share) * F.col("load_counter")).cast("bigint") for share in traits.columns[:2]
-    )
-    shuffled = segmented.select("user_id", "load_counter", *counters).repartition(5)
-    assert table_of(segment_reps(shuffled.toDF("user_id", *COUNTERS))).equals(found)
+    scores = [
+        (user, loads, round(loads * tracked), round(loads * on_time))
+        for user, loads, tracked, on_time, _ in reversed(result.rows)
+    ]
+    again = segment_reps(spark.createDataFrame(scores, ["user_id", *COUNTERS]))
+    assert rows_of(again) == result.rows
 
 
 @pytest.mark.parametrize("kinds", [1, 2])
@@ -167,11 +163,9 @@ def adjusted_by_hand(data_dir, penalty):
     ]
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_adjusted_rates_solve_the_least_squares_problem(spark, data_root, awkward_dir, data):
-    data_dir = awkward_dir if data == "awkward" else str(data_root / "sf0.01")
-    found = queries.carrier_adjusted_ontime(spark, data_dir)
-    assert_same_rows(found.collect(), adjusted_by_hand(data_dir, penalty=10))
+@result_of("carrier_adjusted_ontime", "sample", "awkward")
+def test_adjusted_rates_solve_the_least_squares_problem(result, data_dir):
+    assert_same_rows(result.rows, adjusted_by_hand(data_dir, penalty=10))
 
 
 def test_too_many_carriers_for_a_vector_give_the_same_rates(spark, awkward_dir):

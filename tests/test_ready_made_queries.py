@@ -1,12 +1,9 @@
 """Every ready-made query against its plain SQL, on sample, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from lanewright.catalog import ready_made_queries
 from lanewright.sqlfiles import has_sql, sql_of
-from tests.builders import rep, write_tables
 from tests.helpers import assert_same_rows, duck
 
 QUERIES = ready_made_queries()
@@ -14,41 +11,18 @@ WITH_SQL = [name for name, query in QUERIES.items() if has_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.fixture(scope="module")
-def folders(spark, data_root, awkward_dir, tmp_path_factory):
-    bare = write_tables(tmp_path_factory.mktemp("bare"), reps=[rep("ann", in_office=None)])
-    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "bare": bare}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """Runs the selected queries side by side, since each alone leaves most cores idle."""
-
-    def run(name, data):
-        frame = QUERIES[name](spark, folders[data])
-        return frame.columns, frame.collect()
-
-    cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(8)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", ["sample", "awkward", "bare"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_returns(results, folders, name, data):
-    columns, rows = results[name, data].result()
-    expected = duck(folders[data]).sql(sql_of(QUERIES[name]))
-    assert columns == expected.columns
-    assert_same_rows(rows, expected.fetchall())
-    assert rows or data == "bare"
+def test_query_returns_what_its_sql_returns(result, data_dir, name, data):
+    expected = duck(data_dir).sql(sql_of(QUERIES[name]))
+    assert result.columns == expected.columns
+    assert_same_rows(result.rows, expected.fetchall())
+    assert result.rows or data == "bare"
 
 
 @pytest.mark.parametrize("data", ["bare"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_query_copes_with_empty_tables(results, name, data):
-    _, rows = results[name, data].result()
-    assert len(rows) == {"queue_volume_forecast": 168, "qualification_forecast": 1}.get(name, 0)
-    assert all(value is not None for row in rows for value in row)
+def test_other_query_copes_with_empty_tables(result, name):
+    sizes = {"queue_volume_forecast": 168, "qualification_forecast": 1}
+    assert len(result.rows) == sizes.get(name, 0)
+    assert all(value is not None for row in result.rows for value in row)

@@ -45,7 +45,7 @@ def test_toggles_change_only_the_office_status(desk):
 
 
 def test_toggles_of_a_stopped_run_are_applied_by_the_next(desk):
-    with stop_before_writing("roster"):
+    with stop_before_writing(desk, "roster"):
         merge_toggles(desk, desk.inputs.toggles, "first")
     merge_toggles(reopened(desk), desk.inputs.toggles.where("event_id = 3"), "later")
     assert mapping(desk.roster.read(), "user_id", "in_office")["ann"] == "no"

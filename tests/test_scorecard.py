@@ -155,7 +155,7 @@ def test_the_daily_job_saves_scores_rejects_and_one_digest(desk):
 
 
 def test_no_digest_is_queued_before_the_roster_is_saved(desk):
-    with stop_before_writing("roster"):
+    with stop_before_writing(desk, "roster"):
         run_daily_scorecard(desk, NOON)
     assert desk.outbox.read().count() == 0
     run_daily_scorecard(reopened(desk), NOON, refresh_office=False, list_everyone=True)
@@ -197,7 +197,7 @@ def test_a_backfill_replaces_rerun_dates_and_completes_missing_ones(store_of):
     first, middle, last = (NOON.date() - days * DAY for days in (2, 1, 0))
     run_backfill(store, first, middle, dates_per_pass=1)
     run_backfill(store, middle, middle, Policy(max_loads=2))
-    with stop_before_writing("scorecard_history"):
+    with stop_before_writing(store, "scorecard_history"):
         run_backfill(store, first, last)
     assert history_table(store).dates() == [first, middle]
     history = run_backfill(reopened(store), first, last, Policy(max_loads=1), only_missing=True)
@@ -224,7 +224,7 @@ def test_a_refresh_rescores_only_the_reps_whom_something_happened_to(store_of):
     )
     updates = store.inputs.movement_updates
     seed_scores(store, store.inputs.callins, NOON, policy)
-    with stop_before_writing("scores"):
+    with stop_before_writing(store, "scores"):
         refresh_scores(store, updates.where("update_id > 1"), NOON + DAY, "first", policy)
     assert refresh_scores(reopened(store), updates, NOON + DAY, "again", policy).isEmpty()
     changed = {"voided": ["waits"], "giver": [], "taker": ["moves"], "aged": []}

@@ -60,6 +60,18 @@ def test_compaction_changes_neither_rows_nor_labels(spark, tmp_path, pairs):
     assert rows_of(table.written("n2")) == [("a", 2)]
 
 
+def test_upserted_tables_can_be_joined_without_a_broadcast(spark, store_of, pairs, many_tasks):
+    spark.conf.set("spark.sql.unionOutputPartitioning", "true")
+    store = store_of()
+    left, right = (store.keyed(name, ["key"]) for name in ("left", "right"))
+    for table, keys in ((left, "abcd"), (right, "abxy")):
+        table.replace(pairs(*((key, 0) for key in keys)), "whole")
+        for key in keys[1:3]:
+            table.upsert(pairs((key, 1)), key)
+    only_left = left.read().select("key").join(right.read(), "key", "left_anti")
+    assert rows_of(only_left) == [("c",), ("d",)]
+
+
 def test_writing_a_date_replaces_only_that_date(spark, tmp_path):
     schema, first, second = "day date, value int", date(2024, 1, 1), date(2024, 1, 2)
     table = DatedTable(spark, str(tmp_path), "day", schema)

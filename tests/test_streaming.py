@@ -8,7 +8,6 @@ import pytest
 from lanewright.plans.refresh import score_table
 from lanewright.streaming import dispatch, ingest, notices, roster, scorecard, tracking
 from lanewright.streaming.feeds import read_feed
-from lanewright.streaming.queries import stream_live_dispatch
 from tests.builders import (
     DAY,
     HOUR,
@@ -27,7 +26,15 @@ from tests.builders import (
     waiting,
     write_rows,
 )
-from tests.helpers import in_order, mapping, reopened, rows_of, sql_rows, stop_before_writing
+from tests.helpers import (
+    in_order,
+    mapping,
+    reopened,
+    result_of,
+    rows_of,
+    sql_rows,
+    stop_before_writing,
+)
 
 
 @pytest.fixture
@@ -50,7 +57,7 @@ def test_a_late_older_toggle_does_not_win(store_of, land):
     def run(*rows):
         roster.start_toggles(reopened(store), land("toggles", *rows)).awaitTermination()
 
-    with stop_before_writing("roster"):
+    with stop_before_writing(store, "roster"):
         run(toggle(2, NOON, "ann", "no"), toggle(3, NOON, None, "no"))
     run(toggle(1, NOON, "ann", "yes"), toggle(3, NOON, None, "no"))
     assert rows_of(store.roster.read(), "in_office", "email") == [("no", "ann@example.com")]
@@ -64,7 +71,7 @@ def test_a_late_callin_fills_in_but_does_not_replace(store_of, land):
         tracking.start_positions(reopened(store), land("callins", *rows)).awaitTermination()
 
     run(callin("1", 5, 35.0, None))
-    with stop_before_writing("positions"):
+    with stop_before_writing(store, "positions"):
         run(callin("1", 2, 32.0, -92.0))
     run(callin("1", 1, 31.0, -91.0))
     positions = tracking.live_position_table(store).read()
@@ -83,7 +90,7 @@ def test_a_late_fix_merges_two_sessions(store_of, land):
     start, end, apart = NOON, NOON + 8 * HOUR, NOON + 12 * HOUR + MICROSECOND
     first = [callin("1", sequence, at=at) for sequence, at in enumerate([start, end, apart])]
     assert len(run(*first)) == 3
-    with stop_before_writing("tracking_sessions"):
+    with stop_before_writing(store, "tracking_sessions"):
         run(callin("1", 9, at=NOON + 4 * HOUR), *first)
     assert run() == [(start, end, 3), (apart, apart, 1)]
 
@@ -95,7 +102,7 @@ def test_a_load_is_in_fourteen_windows_however_often_it_comes(store_of, land):
         feed = land("movements", *rows)
         scorecard.start_rolling_scorecard(reopened(store), feed, NOON).awaitTermination()
 
-    with stop_before_writing("scorecard_windows"):
+    with stop_before_writing(store, "scorecard_windows"):
         run(delivery("1", "ann", NOON), delivery("9", "stranger"))
     run(delivery("1", "ann", NOON), delivery("2", "ann", NOON + SECOND))
     counts = mapping(scorecard.window_table(store).read(), "window_end", "load_counter")
@@ -110,7 +117,7 @@ def test_a_late_older_update_does_not_bring_a_load_back(store_of, land):
         scorecard.start_corrected_scorecard(reopened(store), feed, NOON).awaitTermination()
 
     run(update(3, NOON, delivery("1", "ann", status="V")))
-    with stop_before_writing("scores"):
+    with stop_before_writing(store, "scores"):
         run(update(2, NOON, delivery("1", "ann")), update(4, NOON, delivery("2", "bo")))
     run()
     assert mapping(score_table(store).read(), "user_id", "movements") == {"ann": [], "bo": ["2"]}
@@ -122,7 +129,7 @@ def test_a_restarted_ingest_doubles_no_output(store_of, land):
     def run(*rows):
         ingest.start_ingest(reopened(store), land("payloads", *rows)).awaitTermination()
 
-    with stop_before_writing("decoded_callins"):
+    with stop_before_writing(store, "decoded_callins"):
         run(
             response(1, "queue", "unassigned", [waiting("1"), {}]),
             response(2, "callins", "1", [{}, {"latitude": "3"}]),
@@ -151,7 +158,7 @@ def test_a_notice_counts_whether_it_is_read_before_or_after(store_of, land):
     first = [reassignment(1, at, "after"), reassignment(2, at, "slow")]
     assert run(first, [notice(1, at, "before")]) == ["after", "slow"]
     late = [notice(2, at + 5 * MINUTE - MICROSECOND, "after"), notice(3, at + 5 * MINUTE, "slow")]
-    with stop_before_writing("unnotified_dispatches"):
+    with stop_before_writing(store, "unnotified_dispatches"):
         run([reassignment(3, at, "before"), *first], late)
     assert run() == ["slow"]
 
@@ -163,7 +170,7 @@ def test_a_restarted_dispatch_serves_the_backlog_first_and_nothing_twice(store_o
         feed = land("movements", *map(waiting, loads))
         dispatch.start_dispatch(reopened(store), feed, interval=None).awaitTermination()
 
-    with stop_before_writing("outbox"):
+    with stop_before_writing(store, "outbox"):
         run("7", "8", "9")
     run("7", "1", "2")
     assert mapping(store.outbox.read(), "movement_id", "user_id") == dict(
@@ -219,7 +226,7 @@ def live_desk_by_hand(data_dir):
         latitudes = {load: latitude for load, latitude, _ in heard}
         longitudes = {load: longitude for load, _, longitude in heard if longitude is not None}
         eligible = []
-        for user in stored:
+        for user in status:
             counted = sorted(
                 (now - came, load, came <= due + HOUR)
                 for load, (holder, state, due, came) in loads.items()
@@ -231,7 +238,7 @@ def live_desk_by_hand(data_dir):
             on_time = sum(flag for *_, flag in counted)
             passes = 10 * tracked >= 8 * len(counted) and 10 * on_time >= 9 * len(counted)
             if counted and passes and status[user] == "yes":
-                eligible.append((used[user] or now.min, user))
+                eligible.append((used.get(user) or now.min, user))
         queue = sorted(
             load
             for load, (holder, state, *_) in loads.items()
@@ -245,8 +252,8 @@ def live_desk_by_hand(data_dir):
     )
 
 
-def test_the_live_desk_equals_a_recount_at_every_cycle(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@result_of("stream_live_dispatch", "sample", "awkward")
+def test_the_live_desk_equals_a_recount_at_every_cycle(result, data_dir):
     expected = live_desk_by_hand(data_dir)
     assert len({cycle for _, cycle, *_ in expected}) > 2
-    assert rows_of(stream_live_dispatch(spark, data_dir)) == expected
+    assert result.rows == expected
