@@ -20,7 +20,7 @@ from lanewright.sources.commits import run_label
 from lanewright.sources.store import Store
 from lanewright.sources.tables import Tables
 from lanewright.streaming.dispatch import start_dispatch
-from lanewright.streaming.feeds import read_feed
+from lanewright.streaming.feeds import read_feed, replay_shuffled
 from lanewright.streaming.ingest import start_ingest
 from lanewright.streaming.live import start_live_dispatch
 from lanewright.streaming.notices import start_notice_watch
@@ -169,10 +169,13 @@ def quarantine(store: Store, args: Namespace) -> DataFrame:
 def stream(store: Store, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that land under FEEDS/TABLE."""
     start, tables, options = STREAMS[args.job]
+    job = partial(start, store, **{option: getattr(args, option) for option in options})
+    if args.replay:
+        replay_shuffled(store.inputs, tables, partial(job, interval=None))
+        return
     feeds = (read_feed(store.spark, table, f"{args.feeds}/{table}") for table in tables)
     interval = None if args.once else timedelta(seconds=args.interval_seconds)
-    chosen = {option: getattr(args, option) for option in options}
-    start(store, *feeds, interval=interval, **chosen).awaitTermination()
+    job(*feeds, interval=interval).awaitTermination()
 
 
 def _moment(text: str) -> datetime:
@@ -238,7 +241,9 @@ def build_parser() -> ArgumentParser:
         add(job)
     streaming = add(stream)
     streaming.add_argument("job", choices=STREAMS)
-    streaming.add_argument("--feeds", required=True)
+    source = streaming.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feeds")
+    source.add_argument("--replay", action="store_true", help="fill a new store from --data")
     streaming.add_argument("--once", action="store_true", help="take what has landed, then stop")
     streaming.add_argument("--interval-seconds", type=float, default=CYCLE_INTERVAL.total_seconds())
     return parser

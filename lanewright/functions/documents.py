@@ -79,12 +79,16 @@ def number_value(value: Column) -> Column:
 def set_field(document: Column | str, field: str, text: Column | str) -> Column:
     """A JSON object on one line, with one top-level field set and every other value kept.
 
-    Numbers keep up to 38 digits. Key order and spacing may change.
+    Numbers keep up to 38 digits. Key order and spacing may change. Spark cannot hold an object in
+    which a key repeats, so such a document gets the field appended, where it overrides any other.
     """
     fields = "map<string,variant>"
     others = F.map_filter(F.from_json(document, fields), lambda key, _: key != field)
     changed = F.create_map(F.lit(field), text).cast(fields)
-    return F.to_json(F.map_concat(others, changed))
+    unclosed = F.regexp_replace(document, r"\}\s*\z|[\r\n]", "")
+    appended = F.concat(unclosed, F.overlay(F.to_json(changed), F.lit(","), 1))
+    rebuilt = F.to_json(F.map_concat(others, changed))
+    return F.when(F.try_parse_json(document).isNull(), appended).otherwise(rebuilt)
 
 
 def array_literal(values: Sequence[float], element_type: str) -> Column:

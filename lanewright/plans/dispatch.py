@@ -46,10 +46,12 @@ def as_plan(paired: DataFrame) -> DataFrame:
 
 
 def assignments_in(plans: DataFrame) -> DataFrame:
+    """The loads that got a rep."""
     return plans.where("outcome = 'assigned'")
 
 
 def backlog_in(plans: DataFrame) -> DataFrame:
+    """The loads that were left waiting."""
     return plans.where("outcome = 'backlog'")
 
 

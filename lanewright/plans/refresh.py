@@ -43,14 +43,17 @@ OUTCOME_COLUMNS = (
 
 
 def position_table(store: Store) -> KeyedTable:
+    """The last position of every load with call-ins."""
     return store.keyed("scored_positions", ["movement_id"], schema=POSITION_SCHEMA)
 
 
 def outcome_table(store: Store) -> KeyedTable:
+    """``OUTCOME_COLUMNS`` for every recent or updated load."""
     return store.keyed("scored_outcomes", ["movement_id"])
 
 
 def score_table(store: Store) -> KeyedTable:
+    """The scores of every rep, as ``score_reps`` gives them."""
     return store.keyed("scores", ["user_id"])
 
 

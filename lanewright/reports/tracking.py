@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.geo import great_circle_km
 from lanewright.functions.numbers import floor_div
-from lanewright.functions.times import HOURS, MICROSECOND, daily_runs, micros_between
+from lanewright.functions.times import HOURS, MICROSECOND, Ticks, daily_runs, micros_between
 from lanewright.operators.loads import deliveries
-from lanewright.operators.reuse import lookup_side, sized
 from lanewright.operators.scoring import latest_per_rep, of_reps
 from lanewright.operators.tracking import (
     SILENCE,
@@ -123,41 +122,49 @@ def jumps(callins: DataFrame, top_speed_kmh: float = 130, slack_km: float = 20)
     return measured.where(F.col("distance_km") > within_reach)
 
 
+def _positions_by_run(callins: DataFrame, runs: Ticks) -> DataFrame:
+    """For each load and the run that first saw them: its call-ins' last position and ``calls``.
+
+    Repeats are merged by setting one bit per sequence number, which needs no distinct count.
+    """
+    word = floor_div(F.col("callin_seq"), 64)
+    bits = F.bit_or(F.expr("shiftleft(1L, int(pmod(callin_seq, 64)))"))
+    return (
+        as_positions(callins)
+        .groupBy("movement_id", runs.ceil("received_at").alias("seen_in"), word)
+        .agg(*latest_position(), F.bit_count(bits).alias("calls"))
+        .groupBy("movement_id", "seen_in")
+        .agg(*latest_position(), F.sum("calls").alias("calls"))
+    )
+
+
 def restatements(
     loads: DataFrame, callins: DataFrame, run_at: datetime, policy: Policy = STANDARD
 ) -> DataFrame:
     """Deliveries whose tracking verdict changed after the first daily run that scored them.
 
-    Call-ins are reduced to one position per load and run before they meet the deliveries. Only
-    the few restated loads then have their late call-ins counted one by one.
+    Call-ins are reduced to one row per load and run before they meet the deliveries.
     """
     runs = daily_runs(run_at)
-    landed = callins.withColumn("seen_in", runs.ceil("received_at"))
-    by_run = as_positions(landed).groupBy("movement_id", "seen_in").agg(*latest_position())
-    delivered = deliveries(loads, policy).withColumn("scored_in", runs.ceil("arrival"))
     in_time = F.col("seen_in") <= F.col("scored_in")
     positions = (
         F.max_by(axis, F.when(known, F.col(f"{axis}_seq"))).alias(f"{axis}_{moment}")
         for moment, known in (("then", in_time), ("now", F.lit(True)))
         for axis in ("latitude", "longitude")
     )
-    restated = (
-        delivered.join(by_run, "movement_id")
+    return (
+        deliveries(loads, policy)
+        .withColumn("scored_in", runs.ceil("arrival"))
+        .join(_positions_by_run(callins, runs), "movement_id")
         .groupBy("movement_id", "user_id", "scored_in")
-        .agg(*positions)
+        .agg(*positions, F.sum(F.when(~in_time, F.col("calls"))).alias("late_callins"))
         .select(
-            "movement_id", "user_id", "scored_in",
+            "movement_id",
+            F.col("user_id").alias("dispatcher_user_id"),
+            runs.time(F.col("scored_in")).alias("first_run"),
             is_tracked("latitude_then", "longitude_then").alias("tracked_then"),
             is_tracked("latitude_now", "longitude_now").alias("tracked_now"),
+            "late_callins",
         )
         .where("tracked_then != tracked_now")
     )
-    return (
-        landed.join(lookup_side(sized(restated)), "movement_id")
-        .where(~in_time)
-        .groupBy(
-            "movement_id", F.col("user_id").alias("dispatcher_user_id"),
-            runs.time(F.col("scored_in")).alias("first_run"), "tracked_then", "tracked_now",
-        )
-        .agg(F.count_distinct("callin_seq").alias("late_callins"))
-    )

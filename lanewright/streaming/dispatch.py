@@ -33,6 +33,7 @@ START_LABEL = "start"
 
 
 def stream_plan_table(store: Store) -> Log:
+    """The assignments and the backlog of every cycle of the stream."""
     return plan_table(store, "stream_plans")
 
 

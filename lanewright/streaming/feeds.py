@@ -25,6 +25,7 @@ LANDING_TIMES = {
     "callins": "received_at",
     "mail_log": "sent_at",
     "movement_updates": "updated_at",
+    "movements": "booked_at",
     "payloads": "fetched_at",
     "reassignments": "changed_at",
     "toggles": "ts",
@@ -51,6 +52,11 @@ def wall_clock(_number: int) -> datetime:
     return datetime.now(UTC)
 
 
+def steady_clock(first: datetime, step: timedelta) -> Clock:
+    """The ``Clock`` of a replay."""
+    return lambda number: first + number * step
+
+
 def read_feed(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """The Parquet files that land under ``folder``, as a stream with the table's schema."""
     return spark.readStream.schema(TABLES[table]).parquet(folder, recursiveFileLookup=True)
@@ -109,11 +115,15 @@ def replay_in_order(
     start: Callable[..., StreamingQuery],
     cuts: Sequence[datetime],
 ) -> None:
-    """Like ``replay_shuffled``, with one batch up to each cut in time and one for the rest."""
-    batch_of = {
-        table: sum((F.col(LANDING_TIMES[table]) > instant(cut)).cast("int") for cut in cuts)
-        for table in tables
-    }
+    """Like ``replay_shuffled``, with one batch up to each cut in time and one for the rest.
+
+    Rows without a time come in the first batch.
+    """
+
+    def cuts_before(time: str) -> Column:
+        return sum(F.when(F.col(time) > instant(cut), 1).otherwise(0) for cut in cuts)
+
+    batch_of = {table: cuts_before(LANDING_TIMES[table]) for table in tables}
     _replay(inputs, batch_of, len(cuts) + 1, start)
 
 

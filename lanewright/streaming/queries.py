@@ -4,7 +4,6 @@ Each replays whole tables through its job in several batches, stopping and resta
 between them, and returns what the job has stored at the end.
 """
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,12 @@ from lanewright.plans.roster import toggle_journal
 from lanewright.policy import CYCLE_INTERVAL
 from lanewright.sources.store import Store
 from lanewright.streaming import dispatch, ingest, live, notices, roster, scorecard, tracking
-from lanewright.streaming.feeds import REPLAY_BATCHES, replay_in_order, replay_shuffled
+from lanewright.streaming.feeds import (
+    REPLAY_BATCHES,
+    replay_in_order,
+    replay_shuffled,
+    steady_clock,
+)
 
 
 def stream_toggles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +88,7 @@ def stream_unnotified_dispatches(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible rep's place, loads and notices after the stream of loads has been served."""
-
-    def clock(cycle: int) -> datetime:
-        return RUN_AT + cycle * CYCLE_INTERVAL
-
+    clock = steady_clock(RUN_AT, CYCLE_INTERVAL)
     store = Store.fresh(spark, data_dir)
     start = partial(dispatch.start_dispatch, store, interval=None, clock=clock)
     replay_shuffled(store.inputs, ["movements"], start)
@@ -101,15 +102,26 @@ def stream_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.fillna(0)
 
 
+def stream_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gets each waiting load in which cycle, when loads stream in as they were booked.
+
+    The cycles start ten minutes before the daily run and go on until the queue is empty.
+    """
+    clock = steady_clock(RUN_AT - 2 * CYCLE_INTERVAL, CYCLE_INTERVAL)
+    store = Store.fresh(spark, data_dir)
+    start = partial(dispatch.start_dispatch, store, interval=None, clock=clock)
+    replay_in_order(store.inputs, ["movements"], start, cuts=[clock(0), clock(1)])
+    dispatch.drain_backlog(store, clock(3))
+    assignments = assignments_in(dispatch.stream_plan_table(store).read())
+    return assignments.select("movement_id", F.col("run_at").alias("cycle_at"), "user_id")
+
+
 def stream_live_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load that the live desk gave out, or left waiting, in the day after the daily run.
 
     The feeds are replayed in the order in which they landed, with a cycle every twelve hours.
     """
-
-    def clock(cycle: int) -> datetime:
-        return RUN_AT + cycle * 12 * HOUR
-
+    clock = steady_clock(RUN_AT, 12 * HOUR)
     store = Store.fresh(spark, data_dir)
     start = partial(live.start_live_dispatch, store, interval=None, clock=clock)
     feeds = ["movement_updates", "callins", "toggles"]

@@ -29,6 +29,7 @@ WINDOW_SCHEMA = (
 
 
 def window_table(store: Store) -> KeyedTable:
+    """Each rep's scores in every window that holds one of their deliveries."""
     return store.keyed("scorecard_windows", ["user_id", "window_end"], schema=WINDOW_SCHEMA)
 
 

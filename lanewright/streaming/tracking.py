@@ -22,6 +22,7 @@ SESSION_SCHEMA = "movement_id string, started_at timestamp, last_at timestamp, f
 
 
 def live_position_table(store: Store) -> KeyedTable:
+    """The last position of every load in the feed."""
     return store.keyed("positions", ["movement_id"], schema=f"{POSITION_SCHEMA}, tracked boolean")
 
 

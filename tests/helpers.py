@@ -1,17 +1,13 @@
-"""Comparing results, and stopping jobs halfway."""
+"""Collecting results and comparing them."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from typing import NamedTuple
-from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from lanewright import Store
-from lanewright.sources.commits import Table
 from lanewright.sources.schemas import TABLES
 from lanewright.sqlfiles import with_terms
 
@@ -72,22 +68,3 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def sql_rows(data_dir: str, uses: str, statement: str) -> list[tuple]:
     """The rows of a statement that builds on the named SQL terms."""
     return duck(data_dir).sql(with_terms(f"-- uses: {uses}\n{statement}")).fetchall()
-
-
-def reopened(store: Store) -> Store:
-    """The store as a new process would find it."""
-    return Store(store.inputs, store.folder)
-
-
-@contextmanager
-def stop_before_writing(store: Store, table: str) -> Iterator[None]:
-    """Expect the job inside the block to die when it is about to write the named table."""
-    write = Table._write
-
-    def failing(self, *arguments):
-        if self.path == store.path(table):
-            raise OSError("stopped for the test")
-        write(self, *arguments)
-
-    with patch.object(Table, "_write", failing), pytest.raises(Exception, match="stopped for the"):
-        yield

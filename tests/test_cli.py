@@ -52,6 +52,11 @@ def test_a_stream_can_take_what_has_landed_and_stop(desk, run, tmp_path):
     assert mapping(desk.roster.read(), "user_id", "in_office") == {"ann": "yes", "bo": "no"}
 
 
+def test_a_stream_can_fill_a_store_from_the_input_tables(desk, run):
+    run("stream", "dispatch", "--replay")
+    assert ("bo",) in rows_of(desk.outbox.read(), "user_id")
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [

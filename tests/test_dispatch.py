@@ -19,15 +19,8 @@ from lanewright.plans.dispatch import (
     run_dispatch_from_responses,
 )
 from tests.builders import HOUR, MINUTE, NOON, callin, delivery, rep, response, toggle, waiting
-from tests.helpers import (
-    in_order,
-    mapping,
-    reopened,
-    result_of,
-    rows_of,
-    sql_rows,
-    stop_before_writing,
-)
+from tests.helpers import in_order, mapping, result_of, rows_of, sql_rows
+from tests.restarts import reopened, stop_before_writing
 
 
 @pytest.fixture

@@ -175,6 +175,14 @@ def test_patching_a_document_keeps_every_other_value(apply):
     assert apply(patch, patched) == patched
 
 
+def test_a_document_with_repeated_keys_is_still_patched(apply):
+    originals = ['{"a": 1,\n"a": 2, "who": "old"}\n', '{"inner": {"a": 1, "a": 2}}']
+    patched = apply(lambda document: documents.set_field(document, "who", F.lit("new")), originals)
+    assert list(map(json.loads, "\n".join(patched).splitlines())) == [
+        {**json.loads(original), "who": "new"} for original in originals
+    ]
+
+
 def test_a_central_cutoff_is_six_hours_later_in_winter_and_five_in_summer():
     central = Policy(cutoff_zone="America/Chicago")
     assert Policy().cutoff(NOON) == datetime(2024, 1, 17, 12, tzinfo=UTC)

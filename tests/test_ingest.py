@@ -3,21 +3,17 @@
 import json
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from lanewright import Store
+from lanewright.operators.rejects import passed
 from lanewright.plans import ingest, loads
 from lanewright.plans.quarantine import RECORD_KEYS, run_quarantine, sound_table
+from lanewright.sources.responses import check_responses, load_items
 from tests.builders import HOUR, NOON, delivery, reassignment, response, update, waiting
-from tests.helpers import (
-    in_order,
-    mapping,
-    reopened,
-    result_of,
-    rows_of,
-    sql_rows,
-    stop_before_writing,
-)
+from tests.helpers import in_order, mapping, result_of, rows_of, sql_rows
+from tests.restarts import reopened, stop_before_writing
 
 
 def test_searches_are_stored_with_their_stops(store_of):
@@ -37,6 +33,23 @@ def test_searches_are_stored_with_their_stops(store_of):
     assert not records
 
 
+@pytest.mark.parametrize(
+    "drifted",
+    [
+        {"booked_at": "soon"},
+        {"distance_miles": {"id": "inner"}},
+        {"stops": "none"},
+        {"stops": [7, {"id": "inner"}]},
+        {"stops": [{"movement_sequence": "first"}]},
+    ],
+)
+def test_a_field_of_the_wrong_type_costs_no_other_field_or_item(tables_of, drifted):
+    items = [{"id": "1", **drifted, "status": "D"}, waiting("2")]
+    payloads = tables_of(payloads=[response(1, "queue", "unassigned", items)]).payloads
+    found = load_items(passed(check_responses(payloads)))
+    assert rows_of(found, "item_no", "id", "status") == [(1, "1", "D"), (2, "2", "A")]
+
+
 def test_landed_lines_are_taken_whole_or_not_at_all(store_of, tmp_path):
     one, many = json.dumps(delivery("1", "ann")), json.dumps([waiting("1"), {}, waiting("2")])
     corrupt = [many[:-1], f"{one} trailing", f"[{one}, 7]"]

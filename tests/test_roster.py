@@ -14,7 +14,8 @@ from lanewright.plans.roster import (
     write_report,
 )
 from tests.builders import HOUR, NOON, rep, toggle
-from tests.helpers import mapping, reopened, rows_of, stop_before_writing
+from tests.helpers import mapping, rows_of
+from tests.restarts import reopened, stop_before_writing
 
 
 @pytest.fixture

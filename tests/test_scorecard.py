@@ -32,7 +32,8 @@ from tests.builders import (
     stop,
     update,
 )
-from tests.helpers import mapping, reopened, rows_of, stop_before_writing
+from tests.helpers import mapping, rows_of
+from tests.restarts import reopened, stop_before_writing
 
 
 def scores_of(data: Tables):

@@ -26,15 +26,8 @@ from tests.builders import (
     waiting,
     write_rows,
 )
-from tests.helpers import (
-    in_order,
-    mapping,
-    reopened,
-    result_of,
-    rows_of,
-    sql_rows,
-    stop_before_writing,
-)
+from tests.helpers import in_order, mapping, result_of, rows_of, sql_rows
+from tests.restarts import reopened, stop_before_writing
 
 
 @pytest.fixture
