@@ -207,6 +207,9 @@ def build_parser() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder of the input tables")
     shared.add_argument("--output", help="new folder for the result, instead of showing its start")
+    shared.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     add_parser = partial(commands.add_parser, parents=[shared])
     add = partial(_add_job, add_parser)
 
@@ -255,7 +258,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in ready_made_queries().items():
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
         return
-    spark = build_session(f"lanewright {args.command}")
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = build_session(f"lanewright {args.command}", settings)
     if args.command == "query":
         result = ready_made_queries()[args.name](spark, args.data)
     else:

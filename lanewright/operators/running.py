@@ -1,8 +1,8 @@
 """Running values along each key's rows, for keys too large for one task.
 
-A window over a key sorts all of its rows in one task. Here a key is cut into *chunks*, such as
-the hours of its log. Windows run inside the chunks, and one summary row per chunk carries the
-value across their borders.
+A window over a key sorts all of its rows in one task. Here all rows are cut into ranges of equal
+size, so that a hot key spans many of them, however its rows crowd in time. Windows run inside the
+ranges, and one summary row for each piece of a key that was cut carries the value across.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lanewright.operators.reuse import checkpointed
+
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -37,42 +39,37 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, ahead=True)
 
 
-def with_running(
-    frame: DataFrame, key: Sequence[str], order: Sequence[str], chunk: Column, **running: Running
-) -> DataFrame:
+def with_running(frame: DataFrame, key: str, order: Sequence[str], **running: Running) -> DataFrame:
     """Add one column for each running value. Null values are skipped.
 
+    Both broadcasts hold at most two rows per range, since a range can cut only its first key and
+    its last.
+
     Args:
-        key: Columns without nulls; the values start anew for each key.
+        key: A column without nulls; the values start anew for each key.
         order: Columns that order a key's rows, ascending.
-        chunk: A coarse value, never null, that does not fall as the order rises.
     """
-    rows = frame.withColumn("_chunk", chunk)
-    chunk_key = [*key, "_chunk"]
-    summaries = rows.groupBy(*chunk_key).agg(
-        *(item.aggregate(item.value).alias(name) for name, item in running.items())
+    ranged = frame.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    rows, piece = checkpointed(ranged), [key, "_range"]
+    first_keys = rows.groupBy("_range").agg(F.min(key).alias(key)).select(key)
+    summaries = (
+        rows.join(F.broadcast(first_keys), key, "left_semi")
+        .groupBy(*piece)
+        .agg(*(item.aggregate(item.value).alias(name) for name, item in running.items()))
     )
-    carried = summaries.select(
-        *chunk_key,
-        *(
-            item.aggregate(name).over(_others(key, ["_chunk"], item.ahead)).alias(f"_far_{name}")
-            for name, item in running.items()
-        ),
-    )
-    far = [f"_far_{name}" for name in running]
-    near = {
-        name: item.aggregate(item.value).over(_others(chunk_key, order, item.ahead))
+    far = (
+        item.aggregate(name).over(_others([key], ["_range"], item.ahead)).alias(name)
         for name, item in running.items()
-    }
+    )
+    carried = summaries.select(*piece, F.struct(*far).alias("_far"))
     whole = {
-        name: item.combine(F.col(name), F.col(f"_far_{name}")) for name, item in running.items()
+        name: item.combine(
+            item.aggregate(item.value).over(_others(piece, order, item.ahead)), F.col("_far")[name]
+        )
+        for name, item in running.items()
     }
-    return (
-        rows.withColumns(near)
-        .join(carried.dropna(how="all", subset=far), chunk_key, "left")
-        .withColumns(whole)
-        .drop("_chunk", *far)
-    )
+    linked = rows.join(F.broadcast(carried), piece, "left")
+    return linked.withColumns(whole).select(*frame.columns, *running)
 
 
 def _others(key: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:

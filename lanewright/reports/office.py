@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.times import (
     HOUR,
-    HOURS,
     Ticks,
     instant,
     seconds_between,
@@ -34,9 +33,8 @@ def presence_spells(toggles: DataFrame) -> DataFrame:
     )
     walked = with_running(
         states,
-        ["user_id"],
+        "user_id",
         ["ts"],
-        HOURS.floor("ts"),
         last_in=max_before(F.when(present, F.col("ts"))),
         last_out=max_before(F.when(~present, F.col("ts"))),
         ended_at=min_after(F.when(~present, F.col("ts"))),

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewright.functions.times import (
-    HOURS,
     Ticks,
     daily_runs,
+    date_of_day,
     instant,
     seconds_between,
     utc_date,
@@ -18,7 +18,6 @@ from lanewright.operators.loads import is_pending
 from lanewright.operators.logs import dispatches, first_dispatches, is_from_queue, sent_notices
 from lanewright.operators.quantiles import cumulative_counts, nearest_rank
 from lanewright.operators.rejects import is_accepted
-from lanewright.operators.reuse import checkpointed
 from lanewright.operators.roster import is_present, is_qualified
 from lanewright.operators.running import max_before, with_running
 from lanewright.policy import CYCLE_INTERVAL, STANDARD, Policy
@@ -66,49 +65,39 @@ def eligibility_audit(
     reassignments: DataFrame,
     toggles: DataFrame,
     history: DataFrame,
-    run_at: datetime,
+    last_run_at: datetime,
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Each dispatch with its receiver's office state and verdict at that moment.
 
-    This is an as-of join. Dispatches, toggles and changes of verdict form one timeline per rep,
-    along which the latest toggle and verdict are carried forward, so no rows are ever paired.
+    The office state is an as-of join. Dispatches and toggles form one timeline per rep, along
+    which the latest toggle is carried forward, so no rows are ever paired.
 
     Args:
-        history: A scorecard history, whose runs are at the time of day of ``run_at``.
+        history: A scorecard history with a run on every day up to ``last_run_at``.
     """
-    by_date = Window.partitionBy("user_id").orderBy("run_date")
-    verdicts = (
-        history.withColumn("before", F.lag("qualified").over(by_date))
-        .where("before IS DISTINCT FROM qualified")
-        .withColumn("at", daily_runs(run_at).time(F.unix_date("run_date")))
-        .select("user_id", "at", F.struct("at", "qualified").alias("verdict"))
-    )
-    toggle = F.struct("ts", "event_id", is_present("toggle").alias("present"))
     requests = toggles.where("user_id IS NOT NULL").select(
-        "user_id", F.col("ts").alias("at"), toggle.alias("toggle")
-    )
-    handed_out = dispatches(reassignments, policy).withColumnRenamed("changed_at", "at")
-    timeline = (
-        handed_out.unionByName(requests, allowMissingColumns=True)
-        .distinct()
-        .unionByName(verdicts, allowMissingColumns=True)
-    )
-    # Only a dispatch has a change id, so at one instant it comes after toggles and verdicts.
-    known = with_running(
-        checkpointed(timeline),
-        ["user_id"],
-        ["at", "change_id"],
-        HOURS.floor("at"),
-        last_toggle=max_before(F.col("toggle")),
-        last_verdict=max_before(F.col("verdict")),
-    )
-    present, qualified = F.col("last_toggle.present"), F.col("last_verdict.qualified")
-    return known.where("change_id IS NOT NULL").select(
-        "change_id", "movement_id", "user_id", "last_toggle.event_id",
-        F.when(present, "in").when(~present, "out").otherwise("unknown").alias("office_state"),
-        qualified.alias("qualified_then"),
-        F.coalesce(~present | ~qualified, F.lit(False)).alias("breach"),
+        "user_id", "ts", "event_id", is_present("toggle").alias("present")
+    )
+    handed_out = dispatches(reassignments, policy).withColumnRenamed("changed_at", "ts")
+    timeline = handed_out.unionByName(requests, allowMissingColumns=True).distinct()
+    toggle = F.when(F.col("event_id").isNotNull(), F.struct("ts", "event_id", "present"))
+    # Only a dispatch has a change id, so at one instant it comes after the toggles.
+    order = ["ts", "change_id", "event_id"]
+    runs = daily_runs(last_run_at)
+    run = F.least(runs.floor("ts"), F.lit(runs.number(last_run_at)))
+    present, qualified = F.col("toggle.present"), F.col("qualified")
+    return (
+        with_running(timeline, "user_id", order, toggle=max_before(toggle))
+        .where("change_id IS NOT NULL")
+        .withColumn("run_date", date_of_day(run))
+        .join(history, ["user_id", "run_date"], "left")
+        .select(
+            "change_id", "movement_id", "user_id", "toggle.event_id",
+            F.when(present, "in").when(~present, "out").otherwise("unknown").alias("office_state"),
+            qualified.alias("qualified_then"),
+            F.coalesce(~present | ~qualified, F.lit(False)).alias("breach"),
+        )
     )
 
 

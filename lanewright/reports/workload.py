@@ -21,9 +21,8 @@ def ownership_versions(reassignments: DataFrame) -> DataFrame:
     order = ["changed_at", "change_id"]
     changes = with_running(
         reassignments.where(is_accepted()).drop("status_code").distinct(),
-        ["movement_id"],
+        "movement_id",
         order,
-        HOURS.floor("changed_at"),
         earlier=sum_before(F.lit(1)),
         previous=max_before(F.struct(*order, "to_user_id")),
         valid_to=min_after(F.col("changed_at")),

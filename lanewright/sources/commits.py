@@ -127,8 +127,8 @@ class KeyedTable(Table):
     Args:
         key: The columns by which an upsert replaces rows. They must not be null.
         start: Gives the rows that the table holds before its first write.
-        compact_after: Number of upserts after which the table is written whole again; ``None``
-            for a table too large for that to happen unasked.
+        compact_after: Number of upserts after which they are folded together.
+        keep_base: Fold upserts only into each other, for a table too large to rewrite unasked.
     """
 
     def __init__(
@@ -138,7 +138,8 @@ class KeyedTable(Table):
         key: Sequence[str],
         *,
         start: Callable[[], DataFrame] | None = None,
-        compact_after: int | None = COMPACT_AFTER,
+        compact_after: int = COMPACT_AFTER,
+        keep_base: bool = False,
         schema: str | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
@@ -146,6 +147,7 @@ class KeyedTable(Table):
         self.key = list(key)
         self._start = start
         self._compact_after = compact_after
+        self._keep_base = keep_base
 
     def replace(self, frame: DataFrame, label: str) -> None:
         """Make ``frame`` the table's whole content."""
@@ -154,38 +156,47 @@ class KeyedTable(Table):
     def upsert(self, frame: DataFrame, label: str) -> None:
         """Replace all rows of every key in ``frame`` by its rows there; only those are written."""
         self._write_once(frame, "changes", label)
-        if self._compact_after:
-            commits = self._commits()
-            if len(_in_force(commits)[1]) >= self._compact_after:
-                self._write(self.read(), "whole", label, commits)
+        commits = self._commits()
+        _, upserts = _in_force(commits)
+        if len(upserts) < self._compact_after:
+            return
+        if self._keep_base:
+            self._write(self._latest(upserts), "folded", label, commits)
+        else:
+            self._write(self.read(), "whole", label, commits)
 
     def read(self) -> DataFrame:
         """The table as it stands. Later writes do not change the returned rows."""
         whole, upserts = _in_force(self._commits())
-        if whole:
-            base = self._scan([whole.folder]).drop("commit")
-        else:
-            base = self._start() if self._start else None
-        if base is not None and not upserts:
+        if not (whole or self._start):
+            return self._latest(upserts)
+        base = self._scan([whole.folder]).drop("commit") if whole else self._start()
+        if not upserts:
             return base
-        changes = self._scan([commit.folder for commit in upserts])
-        latest = changes
+        changed = self._scan([commit.folder for commit in upserts]).select(*self.key)
+        untouched = base.join(changed, self.key, "left_anti")
+        return self._latest(upserts).unionByName(untouched, allowMissingColumns=True)
+
+    def _latest(self, upserts: list[Commit]) -> DataFrame:
+        """For each key, its rows in the last of the upserts that has any."""
+        rows = self._scan([commit.folder for commit in upserts])
         if len(upserts) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            latest = changes.withColumn("_age", age).where("_age = 1")
-        latest = latest.drop("_age", "commit")
-        if base is None:
-            return latest
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return latest.unionByName(untouched, allowMissingColumns=True)
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.drop("_age", "commit")
 
 
 def _in_force(commits: list[Commit]) -> tuple[Commit | None, list[Commit]]:
-    """The last write of the whole table, if any, and the upserts since."""
-    for place in reversed(range(len(commits))):
-        if commits[place].kind == "whole":
-            return commits[place], commits[place + 1 :]
-    return None, commits
+    """The last write of the whole table, if any, and the upserts that apply on top of it."""
+    whole, upserts = None, []
+    for commit in commits:
+        if commit.kind == "whole":
+            whole, upserts = commit, []
+        elif commit.kind == "folded":
+            upserts = [commit]
+        else:
+            upserts.append(commit)
+    return whole, upserts
 
 
 class DatedTable(Table):

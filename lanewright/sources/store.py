@@ -61,7 +61,7 @@ class Store:
     def loads(self) -> KeyedTable:
         """Every load. A dispatch writes only those it changes; a merge rewrites the table."""
         export = cache(lambda: self.inputs.read_whole("movements"))
-        return self.keyed("loads", ["id"], start=export, compact_after=None)
+        return self.keyed("loads", ["id"], start=export, keep_base=True)
 
     @cached_property
     def rejects(self) -> KeyedTable:

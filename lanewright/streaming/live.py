@@ -1,20 +1,24 @@
 """The whole desk as one stream: scores, toggles and dispatch, all current at every cycle."""
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewright.functions.times import DAY, as_utc
 from lanewright.operators.loads import UPDATE_ORDER, is_in_queue, latest_updates
+from lanewright.operators.roster import is_qualified, with_office_status
 from lanewright.plans.dispatch import assignments_in, finish_cycles, plan_table, run_dispatch_cycle
 from lanewright.plans.journal import outstanding, record_newer
 from lanewright.plans.loads import update_journal
 from lanewright.plans.refresh import publish_scores, refresh_scores, seed_scores
 from lanewright.plans.roster import merge_toggles
+from lanewright.plans.scorecard import DAILY_RUN_TIME, queue_digest
 from lanewright.policy import CYCLE_INTERVAL, STANDARD, Policy
 from lanewright.session import concurrently
+from lanewright.sources.commits import run_label
 from lanewright.sources.store import Store
 from lanewright.streaming.feeds import Batch, Clock, start_job, wall_clock, with_heartbeat
 
@@ -27,6 +31,7 @@ def start_live_dispatch(
     policy: Policy = STANDARD,
     interval: timedelta | None = CYCLE_INTERVAL,
     clock: Clock = wall_clock,
+    daily_run: time | None = DAILY_RUN_TIME,
 ) -> StreamingQuery:
     """Give each waiting load to whoever is qualified and present right then.
 
@@ -34,6 +39,10 @@ def start_live_dispatch(
     the passing of time affect, and then runs a dispatch cycle. The feeds are read by one query,
     so that a cycle sees all three at the same point and the roster has a single writer. The
     call-in feed must start with the call-ins of the stored loads.
+
+    Args:
+        daily_run: The first cycle after this time of day also resets everyone's office status from
+            their work days, before it takes its toggles, and queues the digest.
     """
     seed_scores(store, store.inputs.callins.where("false"), clock(0), policy)
     feeds = {"update": updates, "callin": callins, "toggle": toggles}
@@ -43,7 +52,11 @@ def start_live_dispatch(
             kind: batch.rows.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in feeds
         }
         now, label = clock(batch.number), batch.label
+        day_start = daily_run and _last_time_of_day(daily_run, now)
         finish_cycles(store, policy)
+        if day_start:
+            reset = with_office_status(store.roster.read(), day_start)
+            store.roster.replace(reset, run_label("office", day_start))
         concurrently(
             store.spark,
             lambda: _take_updates(store, rows["update"], label, policy),
@@ -51,6 +64,8 @@ def start_live_dispatch(
         )
         refresh_scores(store, rows["update"], now, label, policy, new_callins=rows["callin"])
         publish_scores(store)
+        if day_start:
+            queue_digest(store, store.roster.read().where(is_qualified()), day_start)
         run_dispatch_cycle(store, now, policy)
 
     events = reduce(
@@ -60,6 +75,11 @@ def start_live_dispatch(
     return start_job(store, "live", with_heartbeat(events), handle, interval)
 
 
+def _last_time_of_day(clock_time: time, now: datetime) -> datetime:
+    today = as_utc(datetime.combine(now.date(), clock_time))
+    return today + (as_utc(now) - today) // DAY * DAY
+
+
 def _take_updates(store: Store, updates: DataFrame, label: str, policy: Policy) -> None:
     """Store the newer versions of loads.
 

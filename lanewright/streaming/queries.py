@@ -120,10 +120,11 @@ def stream_live_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load that the live desk gave out, or left waiting, in the day after the daily run.
 
     The feeds are replayed in the order in which they landed, with a cycle every twelve hours.
+    Presence follows the toggles alone.
     """
     clock = steady_clock(RUN_AT, 12 * HOUR)
     store = Store.fresh(spark, data_dir)
-    start = partial(live.start_live_dispatch, store, interval=None, clock=clock)
+    start = partial(live.start_live_dispatch, store, interval=None, clock=clock, daily_run=None)
     feeds = ["movement_updates", "callins", "toggles"]
     replay_in_order(store.inputs, feeds, start, cuts=[clock(0), clock(1)])
 

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lanewright.functions.numbers import floor_div
 from lanewright.operators import reuse
 from lanewright.operators.graphs import component_roots, shortest_distances
 from lanewright.operators.ordering import number_rows, top_per_key
@@ -59,8 +58,9 @@ def test_top_rows_are_the_same_with_and_without_salting(skewed, configure, thres
     assert rows_of(top, "key", "number", "place") == expected
 
 
-@pytest.mark.parametrize("chunk_size", [1, 100, 10_000])
-def test_running_values_equal_windows_over_whole_keys(skewed, chunk_size):
+@pytest.mark.parametrize("ranges", ["1", "8", "50"])
+def test_running_values_equal_windows_over_whole_keys(skewed, configure, ranges):
+    configure({"spark.sql.shuffle.partitions": ranges})
     value, ordered = F.col("value"), Window.partitionBy("key").orderBy("place")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     after = ordered.rowsBetween(1, Window.unboundedFollowing)
@@ -70,8 +70,14 @@ def test_running_values_equal_windows_over_whole_keys(skewed, chunk_size):
         ), F.max(value).over(before), F.min(value).over(after)
     )
     running = {"total": sum_before(value), "most": max_before(value), "least": min_after(value)}
-    chunk = floor_div(F.col("place"), chunk_size)
-    assert rows_of(with_running(skewed, ["key"], ["place"], chunk, **running)) == rows_of(expected)
+    assert rows_of(with_running(skewed, "key", ["place"], **running)) == rows_of(expected)
+
+
+def test_running_values_spread_a_hot_key_over_tasks(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    numbered = with_running(skewed, "key", ["place"], earlier=sum_before(F.lit(1)))
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("earlier") >= 0))
+    assert max(size for _, size in per_task.collect()) < 100
 
 
 def test_quantiles_take_the_place_rounded_up(skewed):

@@ -18,7 +18,7 @@ def desk(store_of):
 
 @pytest.fixture
 def run(spark, desk, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     shared = ["--data", desk.inputs.folder, "--store", desk.folder]
     return lambda *words: cli.main([*words, *shared, "--run-at", "2024-01-31T06:00-06:00"])
 

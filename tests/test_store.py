@@ -50,13 +50,16 @@ def test_a_write_that_dies_leaves_the_earlier_table_readable(spark, tmp_path, pa
     assert rows_of(table.read()) == [("b", 2)]
 
 
-def test_compaction_changes_neither_rows_nor_labels(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
+@pytest.mark.parametrize(("keep_base", "kind"), [(False, "whole"), (True, "folded")])
+def test_compaction_changes_neither_rows_nor_labels(spark, tmp_path, pairs, keep_base, kind):
+    options = {"start": lambda: pairs(("a", 9), ("c", 9)), "keep_base": keep_base}
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3, **options)
     for number, key in enumerate("aba"):
         table.upsert(pairs((key, number)), f"n{number}")
-    assert all(".whole." in path for path in table.read().inputFiles())
-    assert rows_of(table.read()) == [("a", 2), ("b", 1)]
-    assert table.labels() == ["n0", "n1", "n2"]
+    assert all(f".{kind}." in path for path in table.read().inputFiles())
+    table.upsert(pairs(("b", 3)), "n3")
+    assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", 9)]
+    assert table.labels() == ["n0", "n1", "n2", "n3"]
     assert rows_of(table.written("n2")) == [("a", 2)]
 
 

@@ -6,8 +6,8 @@ from itertools import count
 import pytest
 
 from lanewright.plans.refresh import score_table
-from lanewright.streaming import dispatch, ingest, notices, roster, scorecard, tracking
-from lanewright.streaming.feeds import read_feed
+from lanewright.streaming import dispatch, ingest, live, notices, roster, scorecard, tracking
+from lanewright.streaming.feeds import read_feed, steady_clock
 from tests.builders import (
     DAY,
     HOUR,
@@ -186,6 +186,25 @@ def test_the_backlog_is_served_while_no_load_arrives(store_of, land):
     assert rows_of(store.outbox.read(), "movement_id") == [("1",), ("2",), ("3",)]
 
 
+def test_the_live_desk_starts_each_day_once_and_survives_a_stop(store_of, land):
+    store = store_of(
+        reps=[rep("ann", in_office="no", qualified="false"), rep("bo", work_days=["Monday"])],
+        movements=[delivery("1", "ann"), delivery("2", "bo"), waiting("3"), waiting("4")],
+    )
+
+    def run(callins=(), toggles=()):
+        feeds = land("movement_updates"), land("callins", *callins), land("toggles", *toggles)
+        options = {"interval": None, "clock": steady_clock(NOON + MINUTE, 5 * MINUTE)}
+        live.start_live_dispatch(reopened(store), *feeds, **options).awaitTermination()
+
+    with stop_before_writing(store, "dispatch_plans"):
+        run(callins=[callin("1"), callin("2")])
+    run(toggles=[toggle(1, NOON + 2 * MINUTE, "ann", "no")])
+    assert mapping(store.roster.read(), "user_id", "in_office") == {"ann": "no", "bo": "no"}
+    sent = rows_of(store.outbox.read(), "kind", "rep_count", "movement_id", "user_id")
+    assert sent == [("digest", 2, None, None), ("notice", None, "3", "ann")]
+
+
 def live_desk_by_hand(data_dir):
     """Three cycles twelve hours apart, each recounting everything that had landed by then."""
     versions = sql_rows(
