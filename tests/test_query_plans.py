@@ -46,6 +46,12 @@ def test_each_body_is_checked_once_and_decoded_once(plan_for):
     assert plan_for(read_movements).count("from_json") == 2
 
 
+def test_restatements_reduce_callins_in_one_pass_before_any_shuffle(plan_for):
+    plan = plan_for(reports.late_callin_restatements)
+    up_to_the_scan, _ = plan.split("callins.parquet")
+    assert "partial_bit_or" in up_to_the_scan.rpartition("Exchange")[2]
+
+
 def test_the_report_needs_no_shuffle(plan_for):
     assert "Exchange" not in plan_for(rep_report)
 
