@@ -134,7 +134,8 @@ def day(store: Store, args: Namespace) -> DataFrame:
 
 def merge_updates(store: Store, args: Namespace) -> None:
     """Merge accepted updates into the load table."""
-    loads.merge_load_updates(store, store.inputs.read_whole("movement_updates"), args.label)
+    updates = store.inputs.read_whole("movement_updates")
+    loads.merge_load_updates(store, updates, args.label, args.policy)
 
 
 def patch_documents(store: Store, args: Namespace) -> DataFrame:

@@ -9,7 +9,9 @@ from lanewright.operators.loads import UPDATE_ORDER, latest_updates, refused_upd
 from lanewright.operators.ordering import latest_per_key
 from lanewright.operators.rejects import is_accepted
 from lanewright.operators.reuse import checkpointed
+from lanewright.plans.dispatch import finish_cycles
 from lanewright.plans.journal import outstanding, record_newer
+from lanewright.policy import STANDARD, Policy
 from lanewright.session import concurrently
 from lanewright.sources.commits import KeyedTable
 from lanewright.sources.responses import checked_from, latest_good
@@ -28,12 +30,16 @@ def update_journal(store: Store) -> KeyedTable:
     return store.keyed("last_updates", ["id"])
 
 
-def merge_load_updates(store: Store, updates: DataFrame, label: str) -> None:
+def merge_load_updates(
+    store: Store, updates: DataFrame, label: str, policy: Policy = STANDARD
+) -> None:
     """Write the load table anew, one row per id, with the latest accepted write of each load.
 
     Refused writes go to the rejects. Readers see the earlier table until the new one is complete.
-    The rewrite also folds in the small writes of all dispatch cycles since the last one.
+    The rewrite also folds in the small writes of all dispatch cycles since the last one. A cycle
+    that was stopped is finished first, since its plan was made for the loads as they were.
     """
+    finish_cycles(store, policy)
     journal = update_journal(store)
     concurrently(
         store.spark,

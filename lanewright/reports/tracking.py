@@ -6,7 +6,7 @@ call-ins in one task.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewright.functions.geo import great_circle_km
@@ -53,25 +53,36 @@ def causes_of_untracked(
     return of_reps(causes, reps)
 
 
+def _block() -> Column:
+    """The block of 64 sequence numbers that a call-in is in."""
+    return floor_div(F.col("callin_seq"), 64)
+
+
+def _calls_in_block() -> Column:
+    """Counts the call-ins of a ``_block``, each once, by setting one bit per sequence number."""
+    return F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(pmod(callin_seq, 64)))")))
+
+
 def gaps(callins: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
     """Each load's number of fixes, their span, the longest gap and the number of silences.
 
-    Gaps are measured inside each hour of a load first, and then between its hours.
+    Fixes at one instant are merged, in case a clock is stuck too. Gaps are then measured inside
+    each hour of a load, and last between its hours.
     """
     limit = silence // MICROSECOND
     within_hour = Window.partitionBy("movement_id", "hour").orderBy("called_at")
     hours = (
         fixes(callins)
-        .select("movement_id", "callin_seq", "called_at")
-        .distinct()
+        .groupBy("movement_id", "called_at", _block())
+        .agg(_calls_in_block().alias("fixes"))
         .withColumn("hour", HOURS.floor("called_at"))
         .withColumn("gap", micros_between(F.lag("called_at").over(within_hour), "called_at"))
         .groupBy("movement_id", "hour")
         .agg(
-            F.count("*").alias("fixes"),
+            F.sum("fixes").alias("fixes"),
             F.min("called_at").alias("first_at"),
             F.max("called_at").alias("last_at"),
-            F.max("gap").alias("longest"),
+            F.when(F.sum("fixes") > 1, F.zeroifnull(F.max("gap"))).alias("longest"),
             F.count_if(F.col("gap") > limit).alias("silences"),
         )
     )
@@ -123,16 +134,11 @@ def jumps(callins: DataFrame, top_speed_kmh: float = 130, slack_km: float = 20)
 
 
 def _positions_by_run(callins: DataFrame, runs: Ticks) -> DataFrame:
-    """For each load and the run that first saw them: its call-ins' last position and ``calls``.
-
-    Repeats are merged by setting one bit per sequence number, which needs no distinct count.
-    """
-    word = floor_div(F.col("callin_seq"), 64)
-    bits = F.bit_or(F.expr("shiftleft(1L, int(pmod(callin_seq, 64)))"))
+    """For each load and the run that first saw them: its call-ins' last position and ``calls``."""
     return (
         as_positions(callins)
-        .groupBy("movement_id", runs.ceil("received_at").alias("seen_in"), word)
-        .agg(*latest_position(), F.bit_count(bits).alias("calls"))
+        .groupBy("movement_id", runs.ceil("received_at").alias("seen_in"), _block())
+        .agg(*latest_position(), _calls_in_block().alias("calls"))
         .groupBy("movement_id", "seen_in")
         .agg(*latest_position(), F.sum("calls").alias("calls"))
     )

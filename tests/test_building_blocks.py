@@ -13,7 +13,7 @@ from lanewright.operators.graphs import component_roots, shortest_distances
 from lanewright.operators.ordering import number_rows, top_per_key
 from lanewright.operators.quantiles import cumulative_counts, nearest_rank
 from lanewright.operators.running import max_before, min_after, sum_before, with_running
-from lanewright.reports.tracking import legs
+from lanewright.reports.tracking import gaps, legs
 from tests.builders import callin
 from tests.helpers import in_order, mapping, rows_of
 
@@ -101,6 +101,12 @@ def test_legs_continue_across_pieces_and_gaps(tables_of):
     assert rows_of(found, "start.callin_seq", "end.callin_seq") == list(pairwise(sequences))
 
 
+def test_fixes_at_one_instant_all_count_and_leave_no_gap(tables_of):
+    rows = [callin("stuck", sequence) for sequence in range(-70, 130)] * 2 + [callin("one")] * 2
+    found = gaps(tables_of(callins=rows).callins)
+    assert rows_of(found, "fixes", "longest_gap_seconds") == [(1, None), (200, 0)]
+
+
 def reachable(edges, start):
     distances, frontier = {}, [start]
     for distance in range(1, len(edges) + 1):

@@ -18,7 +18,19 @@ from lanewright.plans.dispatch import (
     run_dispatch_cycle,
     run_dispatch_from_responses,
 )
-from tests.builders import HOUR, MINUTE, NOON, callin, delivery, rep, response, toggle, waiting
+from lanewright.plans.loads import merge_load_updates
+from tests.builders import (
+    HOUR,
+    MINUTE,
+    NOON,
+    callin,
+    delivery,
+    rep,
+    response,
+    toggle,
+    update,
+    waiting,
+)
 from tests.helpers import in_order, mapping, result_of, rows_of, sql_rows
 from tests.restarts import reopened, stop_before_writing
 
@@ -103,6 +115,16 @@ def test_a_stamp_does_not_undo_a_toggle_made_during_the_cycle(desk):
     assert (row.in_office, row.last_used) == ("no", "2024-01-31T12:00:00.000001")
 
 
+def test_updates_are_merged_only_after_a_stopped_cycle_is_finished(desk, tables_of):
+    with stop_before_writing(desk, "loads"):
+        run_dispatch_cycle(desk, NOON)
+    voided = [update(1, NOON + MINUTE, waiting("1", status="V"))]
+    merge_load_updates(desk, tables_of(movement_updates=voided).movement_updates, "merge")
+    finish_cycles(desk)
+    assert desk.loads.labels()[-1] == "merge"
+    assert [holders(desk)[load] for load in "12"] == ["unassigned", "c"]
+
+
 def test_polls_set_the_order_and_the_load_table_decides_what_waits(store_of):
     store = store_of(
         reps=[rep("a"), rep("b"), rep("c")],
