@@ -38,7 +38,7 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 def component_roots(edges: DataFrame, local_links: int = LOCAL_LINKS) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``.
 
-    ``edges`` has text columns ``source`` and ``target``; direction does not matter. Roots have no
+    ``edges`` has ids in ``source`` and ``target``; direction does not matter. Roots have no
     row of their own. This is the alternating star algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), with the links in each task also contracted.
     The smallest neighbours are written out before they are joined back, so that the join is
@@ -107,4 +107,4 @@ def _contract_locally(links: DataFrame, most: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return links.mapInPandas(contract, "node string, root string")
+    return links.mapInPandas(contract, links.schema)

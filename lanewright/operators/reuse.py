@@ -91,11 +91,5 @@ def lookup_side(table: Sized) -> DataFrame:
 
 
 def narrowed_to(frame: DataFrame, keys: Sized) -> DataFrame:
-    """Skip the rows of other keys if that needs no shuffle; with many keys, keep all rows.
-
-    This lets a small batch meet a large table without shuffling the table. It only saves work:
-    the caller still has to pick the wanted keys from the result.
-    """
-    if keys.size > BROADCAST_ROWS:
-        return frame
-    return frame.join(F.broadcast(keys.rows), keys.rows.columns, "left_semi")
+    """The rows of the given keys. Few keys are broadcast, so the frame is then not shuffled."""
+    return frame.join(lookup_side(keys), keys.rows.columns, "left_semi")
