@@ -29,14 +29,16 @@ def salted_join(
     Args:
         spread_by: Columns of ``rows`` that differ among the rows of a key.
         how: ``inner`` or ``left``.
-        counted: A frame with the same keys as ``rows`` that is cheaper to read again.
+        counted: The key columns of ``rows`` and a ``count`` for each key, if that is to be had
+            more cheaply than by reading ``rows`` again. Rare keys may be left out.
         drop_copies: The table may hold a row several times; use one of them.
     """
-    keys = (rows if counted is None else counted).select(F.xxhash64(*key).alias("_hot"))
-    part = max(keys.count() // MOST_HOT_KEYS + 1, SMALLEST_PART)
-    hot = F.broadcast(
-        keys.groupBy("_hot").agg(F.ceil(F.count("*") / part).alias("_parts")).where("_parts > 1")
-    )
+    if counted is None:
+        counted = rows.select(*key, F.lit(1).alias("count"))
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    part = max(total // MOST_HOT_KEYS + 1, SMALLEST_PART)
+    sizes = counted.groupBy(F.xxhash64(*key).alias("_hot"))
+    hot = F.broadcast(sizes.agg(F.ceil(F.sum("count") / part).alias("_parts")).where("_parts > 1"))
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
