@@ -30,6 +30,7 @@ UNSEEN = _names(
     " template textarea title video"
 )
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+PROSE = HEADINGS | {"p"}
 CONTAINERS = _names("article body center div form main section td")
 FURNITURE = _names("aside dialog footer form header menu nav")
 BLOCKS = (
@@ -238,12 +239,19 @@ def _content_roots(nodes: list[_Node]) -> tuple[set[_Node], float]:
         or usable
     )
     best = max(candidates, key=lambda node: node.density_sum)
+    if not best.density:
+        return set(), 0.0
     threshold, path, step = math.inf, set(), best
     while step:
         threshold = min(threshold, step.density)
         path.add(step)
         step = step.parent
-    roots = {best.article or best}
+    # A container with paragraphs of its own around the densest part continues the same text.
+    with_prose = {node.parent for node in nodes if node.tag in PROSE and node.density}
+    top = best
+    while top.parent in with_prose and top.parent.parent:
+        top = top.parent
+    roots = {best.article or top}
     if not best.article:
         dense = set(path)
         for node in nodes[1:]:
