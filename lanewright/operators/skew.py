@@ -1,10 +1,14 @@
 """Joining rows that crowd on a few keys, without relying on adaptive execution to notice."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewright.operators import reuse
+from lanewright.sources.tables import quoted
+
 # A key is hot if it holds more than one in so many rows, so no more keys than this can be hot.
 MOST_HOT_KEYS = 10_000
 
@@ -24,7 +28,7 @@ def salted_join(
     """Join ``rows`` to a ``table`` with one row per key, dealing hot keys out to many tasks.
 
     The keys are counted first. Each hot one is cut into as many parts as it needs, and its row of
-    the table is repeated for each. Only the hashes of the hot keys are broadcast.
+    the table is repeated for each. Only the hashes of the hot keys are collected.
 
     Args:
         spread_by: Columns of ``rows`` that differ among the rows of a key.
@@ -37,16 +41,25 @@ def salted_join(
         counted = rows.select(*key, F.lit(1).alias("count"))
     total = counted.agg(F.sum("count")).first()[0] or 0
     part = max(total // MOST_HOT_KEYS + 1, SMALLEST_PART)
-    sizes = counted.groupBy(F.xxhash64(*key).alias("_hot"))
-    hot = F.broadcast(sizes.agg(F.ceil(F.sum("count") / part).alias("_parts")).where("_parts > 1"))
-    parts = F.coalesce("_parts", F.lit(1))
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_hot", F.xxhash64(*key)).join(hot, "_hot", "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_parts")
-
-    on = [*key, "_salt"]
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
-    if drop_copies:
-        repeated = repeated.dropDuplicates(on)
-    return salted(rows, F.pmod(F.xxhash64(*spread_by), parts)).join(repeated, on, how).drop("_salt")
+    sizes = counted.groupBy(F.xxhash64(*key)).agg(F.sum("count").alias("count"))
+    hot = defaultdict(list)
+    for digest, count in sizes.where(F.col("count") > part).collect():
+        hot[1 << (count // part).bit_length()].append(f"{digest}L")
+    on = list(key)
+    if hot:
+        digest = f"xxhash64({', '.join(map(quoted, key))})"
+        cases = (f"WHEN {digest} IN ({', '.join(keys)}) THEN {parts}" for parts, keys in hot.items())
+        parts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        on.append("_salt")
+    return rows.join(table.dropDuplicates(on) if drop_copies else table, on, how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, table: reuse.Sized, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left ``salted_join``, or a broadcast join if the counted table is small enough for one."""
+    if table.size <= reuse.BROADCAST_ROWS:
+        return rows.join(F.broadcast(table.rows), list(key), "left")
+    return salted_join(rows, table.rows, key, spread_by, "left")
