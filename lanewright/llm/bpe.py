@@ -23,6 +23,7 @@ from lanewright.llm.batches import Batches, as_lists, lengths_of, whole_groups
 from lanewright.llm.corpus import text_hash
 from lanewright.llm.steps import staged
 from lanewright.operators.skew import salted_join
+from lanewright.sources.tables import quoted
 
 # The broadcast holds at most so many words of at most so many bytes, and no more ids than bytes.
 FREQUENT_WORDS = 500_000
@@ -117,21 +118,21 @@ class ByteBpe:
         words = F.posexplode_outer(self.words(F.col("text"))).alias("place", "word")
         others = rows.select("key", words).join(frequent.select("word"), "word", "left_anti")
         looked_up = salted_join(staged(others), table.drop("uses"), ["word"], ["key", "place"])
-        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
+        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))
         rare = staged(looked_up.groupBy("key").agg(in_order.alias("rare")))
-        found = rows.join(rare.hint("shuffle_hash"), "key", "left").select("key", "rare", words)
-        stream = found.join(frequent, "word", "left").select(
-            _on_first_row(F.struct("key.doc_id", "rare")), "place", "ids"
+        stream = (
+            rows.join(rare.hint("shuffle_hash"), "key", "left")
+            .select("key.doc_id", "text", _at_their_places(F.col("rare")).alias("rare"))
+            .select("doc_id", "rare", words)
+            .join(frequent, "word", "left")
+            .select("doc_id", "place", F.coalesce("ids", F.get("rare", "place")).alias("ids"))
         )
 
         def gather_ids(batches: Batches) -> Batches:
-            for batch, starts, heads in _documents(batches):
-                missing = np.flatnonzero(batch["ids"].is_null().to_numpy(zero_copy_only=False))
-                sources = np.arange(len(batch))
-                sources[missing] = len(batch) + np.arange(len(missing))
-                ids = pa.concat_arrays([batch["ids"], heads.field("rare").flatten()]).take(sources)
-                joined = as_lists(ids.flatten(), np.add.reduceat(lengths_of(ids), starts))
-                yield pa.record_batch([heads.field("doc_id"), joined], ["doc_id", "ids"])
+            for batch, starts in _documents(batches):
+                lengths = np.add.reduceat(lengths_of(batch["ids"]), starts)
+                columns = [batch["doc_id"].take(starts), as_lists(batch["ids"].flatten(), lengths)]
+                yield pa.record_batch(columns, ["doc_id", "ids"])
 
         schema = StructType().add("doc_id", docs.schema["doc_id"].dataType)
         return stream.mapInArrow(gather_ids, schema.add("ids", ArrayType(IntegerType())))
@@ -143,20 +144,22 @@ class ByteBpe:
         are no UTF-8 become replacement characters. The vocabulary is broadcast; no row is moved.
         """
         others = [name for name in encoded.columns if name.lower() not in ("ids", "text")]
-        kept = encoded.select(F.struct("*", F.lit(0).alias("_none")).alias("head"), "ids")
-        kept = kept.withColumn("head", F.col("head").dropFields("ids", "text"))
+        # The other columns are carried by a document's first exploded row alone.
+        head = F.struct(*map(quoted, others)) if others else F.lit(0)
         stream = (
-            kept.select("head", F.posexplode_outer("ids").alias("place", "id"))
+            encoded.select(head.alias("head"), "ids")
+            .select("head", F.posexplode_outer("ids").alias("place", "id"))
             .join(F.broadcast(self.piece_table(encoded.sparkSession)), "id", "left")
-            .select(_on_first_row(F.col("head")), "place", "piece")
+            .select(F.when(F.zeroifnull("place") == 0, F.col("head")).alias("head"), "place", "piece")
         )
 
         def gather_text(batches: Batches) -> Batches:
-            for batch, starts, heads in _documents(batches):
+            for batch, starts in _documents(batches):
+                heads = batch["head"].take(starts).flatten() if others else []
                 pieces = as_lists(batch["piece"].fill_null(b""), np.diff(starts, append=len(batch)))
                 spelled = pc.binary_join(pieces, pa.scalar(b"", pieces.type.value_type)).to_pylist()
                 texts = pa.array([text.decode(errors="replace") for text in spelled], pa.string())
-                yield pa.record_batch([*map(heads.field, others), texts], [*others, "text"])
+                yield pa.record_batch([*heads, texts], [*others, "text"])
 
         schema = StructType([encoded.schema[name] for name in others]).add("text", StringType())
         return stream.mapInArrow(gather_text, schema.toNullable())
@@ -194,13 +197,19 @@ def _most_used(table: DataFrame, most: int) -> DataFrame:
     return short.where(level > lowest)
 
 
-def _on_first_row(head: Column) -> Column:
-    """What belongs to the whole document is carried by its first exploded row alone."""
-    return F.when(F.zeroifnull("place") == 0, head).alias("head")
+def _at_their_places(entries: Column) -> Column:
+    """Sorted entries of a ``place`` and its ``ids`` as a list of ids, with nulls at other places."""
+
+    def padded(entry: Column, number: Column) -> Column:
+        previous = F.coalesce(F.get(entries, number - 1)["place"], F.lit(-1))
+        gap = F.array_repeat(F.lit(None).cast("array<int>"), entry["place"] - previous - 1)
+        return F.array_append(gap, entry["ids"])
+
+    return F.flatten(F.transform(entries, padded))
 
 
-def _documents(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.StructArray]]:
-    """Batches of whole exploded documents, each with the rows where they start and their heads.
+def _documents(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of whole exploded documents, each with the rows at which they start.
 
     Exploding and a broadcast join leave the rows in order, so no shuffle or sort is needed to put
     them together again. The places are checked all the same.
@@ -212,5 +221,4 @@ def _documents(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, p
             raise RuntimeError("the rows of a document arrived out of order")
         return np.flatnonzero(places == 0)
 
-    for batch, starts in whole_groups(batches, starts_of, FOLD_ROWS):
-        yield batch, starts, batch["head"].take(starts)
+    return whole_groups(batches, starts_of, FOLD_ROWS)
