@@ -6,17 +6,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.numbers import floor_div
 from lanewright.functions.text import escape_html, fill_template
 from lanewright.functions.times import instant
-from lanewright.operators.ordering import number_rows
 
 # The placeholders in the digest and the notice template.
 REP_LIST_TOKEN = "{{user-list}}"
 LOAD_ID_TOKEN = "{{ order_id }}"
 
-# A message is a single value, built by one task. A longer list goes on in further messages.
-REPS_PER_DIGEST = 1_000_000
+# A message is a single value, and Spark cannot hold one of much more than this many bytes.
+LONGEST_LIST = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -38,30 +36,42 @@ def template_of(templates: DataFrame, kind: str) -> Template:
     return Template(kind, row.subject, row.body, recipients)
 
 
-def rep_lists(reps: DataFrame, per_page: int = REPS_PER_DIGEST) -> DataFrame:
-    """The reps' ids as HTML, in order: ``page``, ``rep_count`` and ``rep_list``.
+def rep_list(reps: DataFrame) -> DataFrame:
+    """One row with the ``rep_count`` and, as ``rep_list``, the reps' ids in order as HTML.
 
-    There is always a page 0, and no page holds more than ``per_page`` reps.
+    Tasks sort and escape ranges of the ids; only their finished fragments meet in the last one.
+    A list too long for one value fails the job.
     """
-    ids = F.sort_array(F.collect_list("user_id"))
-    entries = F.transform(
-        ids, lambda one: F.concat(F.lit("<div>"), escape_html(one), F.lit("</div>"))
+    entry = F.concat(F.lit("<div>"), escape_html(F.col("user_id")), F.lit("</div>"))
+
+    def in_order(piece: Column | str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct("user_id", piece)))
+        return F.array_join(pieces["html"], "")
+
+    fragments = (
+        reps.select("user_id")
+        .repartitionByRange("user_id")
+        .groupBy(F.spark_partition_id())
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.count("*").alias("reps"),
+            in_order(entry.alias("html")).alias("html"),
+        )
+    )
+    too_long = F.sum(F.octet_length("html")) > LONGEST_LIST
+    whole = F.when(too_long, F.raise_error("the list of reps does not fit into one message"))
+    return fragments.agg(
+        F.zeroifnull(F.sum("reps")).alias("rep_count"),
+        whole.otherwise(in_order("html")).alias("rep_list"),
     )
-    listing = [F.count("*").alias("rep_count"), F.array_join(entries, "").alias("rep_list")]
-    if reps.count() <= per_page:
-        return reps.agg(F.lit(0).cast("bigint").alias("page"), *listing)
-    numbered = number_rows(reps.select("user_id"), ["user_id"], "place").rows
-    return numbered.groupBy(floor_div(F.col("place") - 1, per_page).alias("page")).agg(*listing)
 
 
-def digest(
-    reps: DataFrame, template: Template, run_at: datetime, per_page: int = REPS_PER_DIGEST
-) -> DataFrame:
-    """The message that lists ``reps``; it is sent even if the list is empty."""
+def digest(reps: DataFrame, template: Template, run_at: datetime) -> DataFrame:
+    """The one message that lists ``reps``; it is sent even if the list is empty."""
     return _messages(
-        rep_lists(reps, per_page).withColumn("run_at", instant(run_at)),
+        rep_list(reps).withColumn("run_at", instant(run_at)),
         template,
-        about=F.col("page"),
+        about=F.lit(0),
         to_addresses=F.lit(list(template.recipients)),
         cc_addresses=F.array(),
         subject=F.lit(template.subject),

@@ -267,7 +267,7 @@ def assignment_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digest_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTML list of the reps whose stored flag says that they qualify."""
-    return messages.rep_lists(Tables(spark, data_dir).reps.where(roster.is_qualified()))
+    return messages.rep_list(Tables(spark, data_dir).reps.where(roster.is_qualified()))
 
 
 def digest_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

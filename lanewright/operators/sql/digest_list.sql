@@ -1,4 +1,4 @@
-SELECT 0::BIGINT AS page, count(*) AS rep_count, coalesce(string_agg(
+SELECT count(*) AS rep_count, coalesce(string_agg(
     '<div>' || user_id.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;') || '</div>',
     '' ORDER BY user_id), '') AS rep_list
 FROM reps
