@@ -1,8 +1,10 @@
 """Checking, decoding and patching JSON text."""
 
 import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ FAITHFUL = {
 # A JSON number, or a text that is nothing but a decimal number.
 NUMERIC_JSON = r'^(?:-?\d[^"]*|"[+-]?(?:\d+\.?\d*|\.\d+)")\z'
 
-_END_MARK = "end of the checked text"
-
 
 def opens_object(text: Column) -> Column:
     """Whether the text starts as a JSON object does."""
@@ -31,15 +31,17 @@ def item_ids(text: Column) -> Column:
 
     A sound body is strict JSON: ``null`` (no items), one object or an array of objects. An item
     without an id gives a null entry. Spark's parser stops after the first value and ignores the
-    rest, so the body is parsed in front of a mark that must come out as the second value.
+    rest, so the body is parsed in front of a mark that must come out as the second value. The mark
+    is the body's own digest, which no body can hold.
     """
     lone = opens_object(text)
     listed = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    marked = F.concat(F.lit("["), listed, F.lit(f',[{{"id":"{_END_MARK}"}}]]'))
+    end_mark = F.sha2(text, 256)
+    marked = F.concat(F.lit("["), listed, F.lit(',[{"id":"'), end_mark, F.lit('"}]]'))
 
     def ids_if_sound(parsed: Column) -> Column:
         items, mark = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)
-        ended = (F.array_size(parsed) == 2) & (mark["id"] == _END_MARK)
+        ended = (F.array_size(parsed) == 2) & (mark["id"] == end_mark)
         objects = F.array_size(F.array_compact(items))
         only_objects = (objects == F.array_size(items)) & (~lone | (objects == 1))
         return F.when(ended & (items.isNull() | only_objects), F.coalesce(items["id"], F.array()))
@@ -77,18 +79,35 @@ def number_value(value: Column) -> Column:
 
 
 def set_field(document: Column | str, field: str, text: Column | str) -> Column:
-    """A JSON object on one line, with one top-level field set and every other value kept.
+    """The first object in sound JSON text, on one line, with one top-level field set to a text.
 
-    Numbers keep up to 38 digits. Key order and spacing may change. Spark cannot hold an object in
-    which a key repeats, so such a document gets the field appended, where it overrides any other.
+    All other members keep their characters, so numbers of any length and repeated keys survive.
+    Spark's JSON functions cannot do that, hence Python finds the members, in Arrow batches.
     """
-    fields = "map<string,variant>"
-    others = F.map_filter(F.from_json(document, fields), lambda key, _: key != field)
-    changed = F.create_map(F.lit(field), text).cast(fields)
-    unclosed = F.regexp_replace(document, r"\}\s*\z|[\r\n]", "")
-    appended = F.concat(unclosed, F.overlay(F.to_json(changed), F.lit(","), 1))
-    rebuilt = F.to_json(F.map_concat(others, changed))
-    return F.when(F.try_parse_json(document).isNull(), appended).otherwise(rebuilt)
+    token = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[][{},]')
+
+    def members_of(source: str) -> list[str]:
+        members, depth, start = [], 1, source.index("{") + 1
+        for found in token.finditer(source, start):
+            depth += (found[0] in "[{") - (found[0] in "]}")
+            if depth == 0 or (depth == 1 and found[0] == ","):
+                members.append(source[start : found.start()])
+                start = found.end()
+            if depth == 0:
+                break
+        return [member for member in members if member.strip()]
+
+    def patched(source: str, value: str | None) -> str:
+        members = members_of(source.replace("\r", "").replace("\n", ""))
+        others = [member for member in members if json.loads(token.search(member)[0]) != field]
+        return "{" + ",".join([*others, json.dumps({field: value}, ensure_ascii=False)[1:]])
+
+    @F.arrow_udf("string")
+    def patch_documents(sources: pa.Array, values: pa.Array) -> pa.Array:
+        pairs = zip(sources.to_pylist(), values.to_pylist(), strict=True)
+        return pa.array([source and patched(source, value) for source, value in pairs], pa.string())
+
+    return patch_documents(document, text)
 
 
 def array_literal(values: Sequence[float], element_type: str) -> Column:

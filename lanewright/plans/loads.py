@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.documents import item_texts, set_field
+from lanewright.functions.documents import decode_items, set_field
 from lanewright.functions.times import format_compact_time, parse_compact_time
 from lanewright.operators.loads import UPDATE_ORDER, latest_updates, refused_updates, stop_rows
 from lanewright.operators.ordering import latest_per_key
@@ -62,17 +62,15 @@ def patched_documents(reassignments: DataFrame, payloads: DataFrame) -> DataFram
     shows_the_load = F.get("item_ids", 0) == F.col("request_key")
     fetched = latest_good(checked_from(payloads, "movement").where(shows_the_load), "movement")
     originals = fetched.select(
-        F.col("request_key").alias("movement_id"),
-        "response_id",
-        item_texts(F.col("body"))[0].alias("original"),
+        F.col("request_key").alias("movement_id"), "response_id", "body"
     )
     field = "dispatcher_user_id"
     return (
         changes.join(originals, "movement_id")
-        .withColumn("document", set_field("original", field, "to_user_id"))
+        .withColumn("document", set_field("body", field, "to_user_id"))
         .select(
             "movement_id", "change_id", "response_id",
-            F.from_json("original", f"{field} string")[field].alias("previous_user_id"),
+            decode_items("body", f"{field} string")[0][field].alias("previous_user_id"),
             F.from_json("document", f"{field} string")[field].alias("user_id"),
             "document",
         )

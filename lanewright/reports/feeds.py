@@ -106,6 +106,12 @@ def field_profile(payloads: DataFrame) -> DataFrame:
     batch comes back as one row per field and type, and Spark adds those up.
     """
 
+    def storable(path: str) -> str:
+        """JSON allows half a surrogate pair in a key; it becomes the replacement character."""
+        if path.isascii():
+            return path
+        return path.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decode = json.JSONDecoder(parse_int=float).decode
         for batch in batches:
@@ -119,7 +125,9 @@ def field_profile(payloads: DataFrame) -> DataFrame:
                         values += [(f"{path}.{key}", inner) for key, inner in value.items()]
                     elif type(value) is list:
                         values += [(f"{path}[]", inner) for inner in value]
-                found = Counter((endpoint, path, JSON_TYPES[type(value)]) for path, value in values)
+                found = Counter(
+                    (endpoint, storable(path), JSON_TYPES[type(value)]) for path, value in values
+                )
                 occurrences.update(found)
                 responses.update(found.keys())
             if occurrences:

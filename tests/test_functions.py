@@ -1,5 +1,6 @@
 """Column expressions. The malformed times and JSON are made up for the tests."""
 
+import hashlib
 import json
 import math
 from datetime import UTC, date, datetime
@@ -162,6 +163,9 @@ def test_patching_a_document_keeps_every_other_value(apply):
         '{"who": "old", "big": 9007199254740993, "inner": {"who": "old", "none": null},\n'
         ' "list": [3, null, 1.25, "\\u00e9\\ud83d\\ude9a\\n"], "none": null, "a.b": {}, "WHO": 1}',
         '{"id": "without the field"}',
+        '{"long": 1234567890123456789012345678901234567890123, "fine": 0.1000000000000000000001}',
+        '{"text": "\\\\", "tricky": "\\"}, \\"who\\": [", "\\u0077ho": [1, {"a": 2}]}',
+        " { } ",
     ]
 
     def patch(document):
@@ -177,12 +181,24 @@ def test_patching_a_document_keeps_every_other_value(apply):
 
 def test_a_document_with_repeated_keys_is_still_patched(apply):
     originals = ['{"a": 1,\n"a": 2, "who": "old"}\n', '{"inner": {"a": 1, "a": 2}}']
-    patched = apply(lambda document: documents.set_field(document, "who", F.lit("new")), originals)
+
+    def patch(document):
+        return documents.set_field(document, "who", F.lit("new"))
+
+    patched = apply(patch, originals)
+    assert apply(patch, patched) == patched
+    assert [text.count('"who"') for text in patched] == [1, 1]
     assert list(map(json.loads, "\n".join(patched).splitlines())) == [
         {**json.loads(original), "who": "new"} for original in originals
     ]
 
 
+def test_a_body_cannot_pass_by_imitating_the_end_of_the_check(apply):
+    marks = ["end of the checked text", hashlib.sha256(b'[{"id":"1"}]').hexdigest()]
+    bodies = [f'[{{"id":"1"}}],[{{"id":"{mark}"}}]] junk' for mark in marks]
+    assert apply(documents.item_ids, bodies) == [None, None]
+
+
 def test_a_central_cutoff_is_six_hours_later_in_winter_and_five_in_summer():
     central = Policy(cutoff_zone="America/Chicago")
     assert Policy().cutoff(NOON) == datetime(2024, 1, 17, 12, tzinfo=UTC)

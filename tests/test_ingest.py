@@ -10,6 +10,7 @@ from lanewright import Store
 from lanewright.operators.rejects import passed
 from lanewright.plans import ingest, loads
 from lanewright.plans.quarantine import RECORD_KEYS, run_quarantine, sound_table
+from lanewright.reports.feeds import field_profile
 from lanewright.sources.responses import check_responses, load_items
 from tests.builders import HOUR, NOON, delivery, reassignment, response, update, waiting
 from tests.helpers import in_order, mapping, result_of, rows_of, sql_rows
@@ -135,3 +136,11 @@ def test_patched_documents_are_written_one_per_line(tables_of, tmp_path):
     loads.write_patched_documents(data.reassignments, data.payloads, f"{tmp_path}/out")
     text = "".join(path.read_text() for path in Path(tmp_path, "out").glob("part-*"))
     assert list(map(json.loads, text.splitlines())) == [{"id": "1", "dispatcher_user_id": "ann"}]
+
+
+def test_half_a_surrogate_pair_in_a_key_does_not_stop_the_profile(tables_of):
+    body = '{"id":"1","\\ud83d":1,"\\ud83e":2}'
+    profile = field_profile(tables_of(payloads=[response(1, "queue", "q", body)]).payloads)
+    assert rows_of(profile, "field_path", "occurrences", "responses") == [
+        ("id", 1, 1), ("\ufffd", 2, 1)
+    ]
