@@ -5,112 +5,108 @@ The effects minimize the squared error plus a ridge penalty. Given the carriers'
 rep's follows from their own loads alone, so only the carriers' effects are searched for.
 """
 
-import numpy as np
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.documents import array_literal
 from lanewright.operators.loads import deliveries
-from lanewright.operators.ordering import number_rows
-from lanewright.operators.reuse import Sized, cached, lookup_side, written_out
+from lanewright.operators.reuse import Sized, written_out
 from lanewright.operators.scoring import of_reps
+from lanewright.operators.skew import look_up
 from lanewright.policy import STANDARD, Policy
 
-# Up to this many carriers, their effects travel to the tasks as one vector of under a megabyte.
-VECTOR_CARRIERS = 100_000
-
 # The search ends when no effect has further to go than this.
 TOLERANCE = 1e-10
 
+# It fails after so many steps in a row that bring it no closer.
+PATIENCE = 50
+
 
 def adjusted_rates(
-    reps: DataFrame,
-    loads: DataFrame,
-    policy: Policy = STANDARD,
-    *,
-    penalty: float = 10,
-    vector_carriers: int = VECTOR_CARRIERS,
+    reps: DataFrame, loads: DataFrame, policy: Policy = STANDARD, *, penalty: float = 10
 ) -> DataFrame:
-    """Each rep's deliveries with a carrier, and their on-time rate had the carrier been average."""
+    """Each rep's deliveries with a carrier, and their on-time rate had the carrier been average.
+
+    Raises:
+        ArithmeticError: If rounding keeps the search from reaching its ``TOLERANCE``.
+    """
     carried = deliveries(loads.where("carrier_id IS NOT NULL"), policy, "carrier_id")
     counts = carried.groupBy("user_id", "carrier_id").agg(
         F.count("*").alias("loads"), F.count_if("on_time").alias("ontime_loads")
     )
     pairs = written_out(of_reps(counts, reps))
-    mean = pairs.agg(F.zeroifnull(F.sum("ontime_loads") / F.sum("loads"))).first()[0]
-    pairs = pairs.withColumn("surplus", F.col("ontime_loads") - mean * F.col("loads"))
-    carriers = number_rows(_totals(pairs, "carrier_id"), ["carrier_id"], "carrier_no")
-    if carriers.size <= vector_carriers:
-        effects = _by_conjugate_gradients(pairs, carriers, penalty)
-    else:
-        effects = _by_alternating_joins(pairs, penalty)
-    rate = (mean + F.col("effect")).alias("adjusted_rate")
-    return effects.select("user_id", "loads", "ontime_loads", rate)
-
-
-def _totals(pairs: DataFrame, side: str, *extra: Column) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("loads", "ontime_loads", "surplus"))
-    return pairs.groupBy(side).agg(*sums, *extra)
-
-
-def _by_conjugate_gradients(pairs: DataFrame, carriers: Sized, penalty: float) -> DataFrame:
-    """Each step is one pass over the reps that brings back one number per carrier."""
-    numbered = pairs.join(lookup_side(carriers).select("carrier_id", "carrier_no"), "carrier_id")
-    used = F.collect_list(F.struct("carrier_no", F.col("loads").alias("shared"))).alias("used")
-    reps = _totals(numbered, "user_id", used)
-    damped_loads = F.col("loads") + penalty
-
-    def vector(frame: DataFrame, value: Column) -> np.ndarray:
-        sums = frame.groupBy("carrier_no").agg(F.sum(value)).collect()
-        return np.array([total for _, total in sorted(sums)], dtype=float)
-
-    def explained_by(effects: np.ndarray) -> Column:
-        table = array_literal(effects.tolist(), "double")
-        return F.aggregate(
-            "used",
-            F.lit(0.0),
-            lambda total, use: total + use["shared"] * table[use["carrier_no"] - 1],
-        )
+    mean, rep_count, carrier_count = pairs.agg(
+        F.zeroifnull(F.sum("ontime_loads") / F.sum("loads")),
+        F.count_distinct("user_id"),
+        F.count_distinct("carrier_id"),
+    ).first()
+    system = _System(pairs, rep_count, carrier_count, penalty)
+    surplus = F.col("ontime_loads") - mean * F.col("loads")
+    known = system.with_carriers(system.solve(surplus).select("carrier_id", "effect"))
+    own_effect = system.best_effect(surplus - F.col("loads") * F.col("effect"))
+    return known.groupBy("user_id").agg(
+        F.sum("loads").alias("loads"),
+        F.sum("ontime_loads").alias("ontime_loads"),
+        (mean + own_effect).alias("adjusted_rate"),
+    )
+
+
+class _System:
+    """The equations for the carriers' effects. A vector is a column of a table of carriers."""
 
-    def absorbed_by_reps(amount: Column) -> np.ndarray:
-        shares = reps.withColumn("share", amount / damped_loads).select("share", F.inline("used"))
-        return vector(shares, F.col("share") * F.col("shared"))
-
-    with cached(reps):
-        diagonal = vector(carriers.rows, damped_loads)
-        residual = vector(carriers.rows, F.col("surplus")) - absorbed_by_reps(F.col("surplus"))
-        effects, to_go = np.zeros(carriers.size), residual / diagonal
-        direction = to_go
-        while np.abs(to_go).max(initial=0) > TOLERANCE:
-            response = diagonal * direction - absorbed_by_reps(explained_by(direction))
-            energy = residual @ to_go
-            step = energy / (direction @ response)
-            effects += step * direction
-            residual -= step * response
-            to_go = residual / diagonal
-            direction = to_go + direction * (residual @ to_go) / energy
-    return reps.withColumn("effect", (F.col("surplus") - explained_by(effects)) / damped_loads)
-
-
-def _by_alternating_joins(pairs: DataFrame, penalty: float) -> DataFrame:
-    """For any number of carriers: fit reps to carriers and carriers to reps until neither moves."""
-
-    def best(side: str, others: DataFrame, other_side: str) -> DataFrame:
-        known = pairs.join(others.select(other_side, "effect"), other_side)
-        left_over = known.withColumn("surplus", F.expr("surplus - loads * effect"))
-        effect = F.col("surplus") / (F.col("loads") + penalty)
-        return written_out(_totals(left_over, side).withColumn("effect", effect))
-
-    carriers = written_out(pairs.select("carrier_id", F.lit(0.0).alias("effect")).distinct())
-    while True:
-        reps = best("user_id", carriers, "carrier_id")
-        fitted = best("carrier_id", reps, "user_id")
-        # Moving a constant from all reps to all carriers changes only the penalty, which is least
-        # when both sides have the same sum. Alternating alone would take long to find that.
-        signed = reps.select("effect").union(fitted.select(-F.col("effect")))
-        shift = signed.agg(F.avg("effect")).first()[0]
-        before = carriers.select("carrier_id", F.col("effect").alias("before"))
-        carriers = fitted.withColumn("effect", F.col("effect") + shift)
-        moved = F.abs(F.col("effect") - F.col("before")) > TOLERANCE
-        if carriers.join(before, "carrier_id").where(moved).isEmpty():
-            return reps
+    def __init__(self, pairs: DataFrame, reps: int, carriers: int, penalty: float) -> None:
+        self.pairs, self.reps, self.carriers, self.penalty = pairs, reps, carriers, penalty
+
+    def with_carriers(self, vectors: DataFrame) -> DataFrame:
+        """The pairs of a rep and a carrier, each with its carrier's values."""
+        return look_up(self.pairs, Sized(vectors, self.carriers), ["carrier_id"], ["user_id"])
+
+    def best_effect(self, amount: Column) -> Column:
+        """The aggregate that gives the penalized effect which best explains the pairs' amounts."""
+        return F.sum(amount) / (F.sum("loads") + self.penalty)
+
+    def unabsorbed(self, pairs: DataFrame, amount: Column) -> DataFrame:
+        """The pairs with what is ``left`` of their amounts once each rep has their best effect."""
+        shares = pairs.groupBy("user_id").agg(self.best_effect(amount).alias("share"))
+        shared = look_up(pairs, Sized(shares, self.reps), ["user_id"], ["carrier_id"])
+        return shared.withColumn("left", amount - F.col("loads") * F.col("share"))
+
+    def solve(self, surplus: Column) -> DataFrame:
+        """Each carrier's ``effect``, by conjugate gradients. Only sums come back from the tasks.
+
+        A step is one written table. It holds the ``response`` to its own direction, so the sums
+        over it give both the length of the step and the next direction.
+        """
+        effect, residual, direction, response, diagonal = map(
+            F.col, ("effect", "residual", "direction", "response", "diagonal")
+        )
+        state = written_out(
+            self.unabsorbed(self.pairs, surplus)
+            .groupBy("carrier_id")
+            .agg((F.sum("loads") + self.penalty).alias("diagonal"), F.sum("left").alias("residual"))
+            .withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+        )
+        closest, stalled = math.inf, 0
+        while stalled < PATIENCE:
+            tried = self.unabsorbed(self.with_carriers(state), F.col("loads") * direction)
+            answer = F.sum("left") + self.penalty * direction
+            state = written_out(tried.groupBy(*state.columns).agg(answer.alias("response")))
+            to_go, energy, curvature, overlap, strength = state.agg(
+                F.zeroifnull(F.max(F.abs(residual / diagonal))),
+                F.sum(residual * residual / diagonal),
+                F.sum(direction * response),
+                F.sum(residual * response / diagonal),
+                F.sum(response * response / diagonal),
+            ).first()
+            if to_go <= TOLERANCE:
+                return state
+            if not (energy > 0 and curvature > 0):
+                break
+            closest, stalled = min(closest, to_go), 0 if to_go < closest else stalled + 1
+            step = energy / curvature
+            carry = (energy - 2 * step * overlap + step**2 * strength) / energy
+            moved = {"effect": effect + step * direction, "residual": residual - step * response}
+            turned = residual / diagonal + carry * direction
+            state = state.withColumns(moved).withColumn("direction", turned).drop("response")
+        raise ArithmeticError(f"the carriers' effects stopped {closest:.1e} short of their minimum")

@@ -15,6 +15,8 @@ from lanewright.functions.stops import appointment_of, delay_of, first_stop, sto
 from lanewright.functions.times import seconds_between
 from lanewright.models.linear import AMOUNT, CHANCE, fit_linear, log_odds, predict_linear
 from lanewright.operators.loads import deliveries
+from lanewright.operators.reuse import Sized
+from lanewright.operators.skew import look_up
 from lanewright.policy import STANDARD, Policy
 
 # An effect is pulled toward the overall mean as if this many average loads had been seen too.
@@ -23,8 +25,8 @@ PRIOR_LOADS = 25
 # While fitting, a load gets the effects found in the other folds, so it never sees its own label.
 FOLDS = 5
 
-# Longer spans of time are data errors and are cut to this many hours.
-LONGEST_HOURS = 240
+# Delays count nearly in proportion up to so many hours, and by their logarithm beyond.
+PLAUSIBLE_HOURS = 24
 
 
 def load_facts(loads: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -42,8 +44,13 @@ def load_facts(loads: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
-def _hours(seconds: str, least: float) -> Column:
-    return F.least(F.greatest(F.zeroifnull(seconds) / 3600, F.lit(least)), F.lit(LONGEST_HOURS))
+def _hours(seconds: str) -> Column:
+    return F.zeroifnull(seconds) / 3600
+
+
+def _signed_log(value: Column) -> Column:
+    """Nearly the value itself around zero and a logarithm far from it, so errors weigh little."""
+    return F.signum(value) * F.asinh(F.abs(value))
 
 
 def planned_features() -> list[Column]:
@@ -51,7 +58,7 @@ def planned_features() -> list[Column]:
     return [
         F.log1p(F.greatest("distance_miles", F.lit(0))),
         F.zeroifnull("distance_miles") <= 0,
-        F.log1p(_hours("planned_seconds", least=0)),
+        _signed_log(_hours("planned_seconds")),
         F.zeroifnull("planned_seconds") <= 0,
         F.log1p("stop_count"),
     ]
@@ -59,8 +66,9 @@ def planned_features() -> list[Column]:
 
 def under_way_features() -> list[Column]:
     """What is known once the truck has reached its first stop. Lateness there tends to stay."""
-    behind = _hours("pickup_delay_seconds", least=0)
-    return [*planned_features(), _hours("pickup_delay_seconds", least=-3), behind, behind > 1]
+    delay = _hours("pickup_delay_seconds")
+    damped = PLAUSIBLE_HOURS * _signed_log(delay / PLAUSIBLE_HOURS)
+    return [*planned_features(), damped, F.abs(damped), _signed_log(delay), delay > 1]
 
 
 @dataclass(frozen=True)
@@ -116,9 +124,11 @@ class LoadModel:
     def _with_effects(self, facts: DataFrame, folder: str) -> DataFrame:
         schema = "factor string, level string, effects array<double>"
         saved = facts.sparkSession.read.schema(schema).parquet(f"{folder}/effects")
+        size = saved.count()
         for factor in self.factors:
             levels = saved.where(F.col("factor") == factor).select("level", "effects")
-            facts = facts.join(levels.toDF(factor, f"{factor}_effects"), factor, "left")
+            effects = Sized(levels.toDF(factor, f"{factor}_effects"), size)
+            facts = look_up(facts, effects, [factor], ["movement_id"])
         return facts
 
 

@@ -7,7 +7,7 @@ saved copy predicts for the later part beside what really happened.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewright.defaults import FORECAST_FROM, LOGS_START, RUN_AT, TRAINED_UNTIL
+from lanewright.defaults import FORECAST_FROM, RUN_AT, TRAINED_UNTIL
 from lanewright.functions.times import instant
 from lanewright.models.carrier_effects import adjusted_rates
 from lanewright.models.load_risk import (
@@ -86,4 +86,4 @@ def carrier_adjusted_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of hourly dispatch volume as forecast beforehand, and as it turned out."""
-    return hourly_volume(Tables(spark, data_dir).reassignments, LOGS_START, FORECAST_FROM)
+    return hourly_volume(Tables(spark, data_dir).reassignments, FORECAST_FROM)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.times import HOUR, Ticks, instant
 from lanewright.operators.logs import dispatches
+from lanewright.operators.reuse import checkpointed
 from lanewright.policy import STANDARD, Policy
 
 WEEK_HOURS = 168
@@ -14,7 +15,6 @@ WEEK_HOURS = 168
 
 def hourly_volume(
     reassignments: DataFrame,
-    history_from: datetime,
     week_from: datetime,
     policy: Policy = STANDARD,
     half_life_weeks: float = 4,
@@ -22,17 +22,17 @@ def hourly_volume(
     """The ``forecast`` for each hour of a week, beside the ``dispatches`` logged for it so far.
 
     An hour's forecast is the mean of the same hour in earlier weeks, with recent weeks weighing
-    more. Hours without a dispatch count as zero.
+    more. From the first logged dispatch on, hours without one count as zero.
     """
     hours, hour = Ticks(week_from, HOUR), F.col("hour")
-    logged = (
+    logged = checkpointed(
         dispatches(reassignments, policy)
-        .where(F.col("changed_at") >= instant(history_from))
         .where(F.col("changed_at") < instant(week_from + WEEK_HOURS * HOUR))
         .groupBy(hours.floor("changed_at").alias("hour"))
         .agg(F.count_distinct("change_id").alias("count"))
     )
-    calendar = reassignments.sparkSession.range(hours.number(history_from), WEEK_HOURS).toDF("hour")
+    first_hour = logged.agg(F.least(F.min(hour), F.lit(0))).first()[0]
+    calendar = reassignments.sparkSession.range(first_hour, WEEK_HOURS).toDF("hour")
     count = F.zeroifnull("count")
     weight = F.when(hour < 0, F.pow(2, hour / (half_life_weeks * WEEK_HOURS)))
     return (

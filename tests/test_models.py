@@ -3,11 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lanewright import Tables
-from lanewright.models import queries
+from lanewright.models import carrier_effects, queries
 from lanewright.models.carrier_effects import adjusted_rates
 from lanewright.models.segments import segment_reps
+from lanewright.operators import reuse
 from lanewright.operators.scoring import COUNTERS
 from lanewright.session import concurrently
 from tests.builders import (
@@ -168,7 +170,16 @@ def test_adjusted_rates_solve_the_least_squares_problem(result, data_dir):
     assert_same_rows(result.rows, adjusted_by_hand(data_dir, penalty=10))
 
 
-def test_too_many_carriers_for_a_vector_give_the_same_rates(spark, awkward_dir):
+def test_the_rates_are_the_same_without_broadcasts(spark, awkward_dir, many_tasks, monkeypatch):
+    monkeypatch.setattr(reuse, "BROADCAST_ROWS", 0)
     data = Tables(spark, awkward_dir)
-    found = adjusted_rates(data.reps, data.movements, vector_carriers=0)
+    found = adjusted_rates(data.reps, data.movements)
     assert_same_rows(found.collect(), adjusted_by_hand(awkward_dir, penalty=10))
+
+
+def test_a_search_that_stalls_fails_instead_of_running_on(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(carrier_effects, "TOLERANCE", -1)
+    monkeypatch.setattr(carrier_effects, "PATIENCE", 2)
+    data = Tables(spark, awkward_dir)
+    with pytest.raises(ArithmeticError, match="short of their minimum"):
+        adjusted_rates(data.reps, data.movements.withColumn("carrier_id", F.lit("one")))
