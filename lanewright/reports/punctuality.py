@@ -11,8 +11,9 @@ from lanewright.operators.loads import check_loads, deliveries, judge_punctualit
 from lanewright.operators.logs import is_from_queue
 from lanewright.operators.quantiles import cumulative_counts, nearest_rank
 from lanewright.operators.rejects import is_accepted
-from lanewright.operators.reuse import evaluated_once
+from lanewright.operators.reuse import evaluated_once, keys_of
 from lanewright.operators.scoring import count_outcomes, of_reps, qualifies
+from lanewright.operators.skew import look_up
 from lanewright.operators.tracking import last_positions
 from lanewright.policy import STANDARD, Policy
 
@@ -147,12 +148,9 @@ def overdue(
         .dropDuplicates(["movement_id"])
     )
     positions = last_positions(callins, F.max("called_at").alias("last_called_at"))
-    managers = reps.select(F.col("user_id").alias("dispatcher_user_id"), "manager_email")
-    return (
-        late.join(positions, "movement_id", "left")
-        .join(managers, "dispatcher_user_id", "left")
-        .select(
-            "movement_id", "dispatcher_user_id", "manager_email", "overdue_seconds",
-            "latitude", "longitude", "last_called_at",
-        )
+    managers = keys_of(reps, F.col("user_id").alias("dispatcher_user_id"), "manager_email")
+    located = late.join(positions, "movement_id", "left")
+    return look_up(located, managers, ["dispatcher_user_id"], ["movement_id"]).select(
+        "movement_id", "dispatcher_user_id", "manager_email", "overdue_seconds",
+        "latitude", "longitude", "last_called_at",
     )

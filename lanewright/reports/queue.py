@@ -18,8 +18,10 @@ from lanewright.operators.loads import is_pending
 from lanewright.operators.logs import dispatches, first_dispatches, is_from_queue, sent_notices
 from lanewright.operators.quantiles import cumulative_counts, nearest_rank
 from lanewright.operators.rejects import is_accepted
+from lanewright.operators.reuse import sized
 from lanewright.operators.roster import is_present, is_qualified
 from lanewright.operators.running import max_before, with_running
+from lanewright.operators.skew import look_up
 from lanewright.policy import CYCLE_INTERVAL, STANDARD, Policy
 
 
@@ -87,17 +89,17 @@ def eligibility_audit(
     runs = daily_runs(last_run_at)
     run = F.least(runs.floor("ts"), F.lit(runs.number(last_run_at)))
     present, qualified = F.col("toggle.present"), F.col("qualified")
-    return (
+    dated = (
         with_running(timeline, "user_id", order, toggle=max_before(toggle))
         .where("change_id IS NOT NULL")
         .withColumn("run_date", date_of_day(run))
-        .join(history, ["user_id", "run_date"], "left")
-        .select(
-            "change_id", "movement_id", "user_id", "toggle.event_id",
-            F.when(present, "in").when(~present, "out").otherwise("unknown").alias("office_state"),
-            qualified.alias("qualified_then"),
-            F.coalesce(~present | ~qualified, F.lit(False)).alias("breach"),
-        )
+    )
+    verdicts = sized(history.select("user_id", "run_date", "qualified"))
+    return look_up(dated, verdicts, ["user_id", "run_date"], ["change_id"]).select(
+        "change_id", "movement_id", "user_id", "toggle.event_id",
+        F.when(present, "in").when(~present, "out").otherwise("unknown").alias("office_state"),
+        qualified.alias("qualified_then"),
+        F.coalesce(~present | ~qualified, F.lit(False)).alias("breach"),
     )
 
 

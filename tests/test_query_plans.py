@@ -1,15 +1,18 @@
 """What the plans must look like for the jobs to hold at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from lanewright.models.queries import late_delivery_model
 from lanewright.operators import queries as steps
-from lanewright.operators import reuse
+from lanewright.operators import reuse, skew
 from lanewright.plans.queries import rep_report
 from lanewright.reports import queries as reports
 from lanewright.sources.queries import read_movements
+from tests.builders import CUTOFF, DAY, HOUR, NOON, compact, delivery, reassignment, rep, stop
 
 
 @pytest.fixture
@@ -92,3 +95,25 @@ def test_a_hot_key_is_split_in_a_lookup_too_large_to_broadcast(
     joined = rows.join(reuse.lookup_side(reuse.sized(rows.groupBy("key").count())), "key", "left")
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(
+    "query", [late_delivery_model, reports.overdue_loads, reports.assignment_eligibility_audit]
+)
+def test_a_rep_with_half_the_rows_gets_many_tasks(tables_of, many_tasks, monkeypatch, query):
+    monkeypatch.setattr(reuse, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "SMALLEST_PART", 10)
+    holders = {str(load): "hot" if load % 2 else f"r{load % 200}" for load in range(2000)}
+    stops = [stop(1, late=compact(NOON - DAY))]
+    data = tables_of(
+        reps=[rep(user) for user in set(holders.values())],
+        movements=[
+            *(delivery(f"d{load}", user, carrier_id=user) for load, user in holders.items()),
+            *(delivery(load, user, status="P", stops=stops) for load, user in holders.items()),
+            *(delivery(f"old{hours}", "hot", CUTOFF, hours * HOUR) for hours in range(4)),
+        ],
+        reassignments=[reassignment(int(n), NOON, n, taker=user) for n, user in holders.items()],
+    )
+    found = query(data.spark, data.folder).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 2000
+    assert max(Counter(row.task for row in found).values()) < 600
