@@ -16,22 +16,24 @@ LOCAL_LINKS = 1_000_000
 def shortest_distances(edges: DataFrame) -> DataFrame:
     """For every ``source`` of a directed graph, each ``target`` it reaches and the ``distance``.
 
-    A node on a loop reaches itself. Each pass doubles the known distance by extending only the
-    longest paths found so far, so in a hierarchy every path is built exactly once.
+    ``edges`` has the same three columns, with positive distances. A node on a loop reaches itself.
+    Each pass doubles the number of edges in a path by extending only the paths with the most, so in
+    a hierarchy every path is built exactly once.
     """
-    paths = written_out(
-        edges.select("source", "target").distinct().withColumn("distance", F.lit(1))
-    )
-    reach = 1
-    while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
+
+    def best(paths: DataFrame) -> DataFrame:
+        least = F.min(F.struct("distance", "hops")).alias("least")
+        pairs = paths.groupBy("source", "target").agg(least)
+        return written_out(pairs.select("source", "target", "least.*"))
+
+    paths, reach = best(edges.withColumn("hops", F.lit(1))), 1
+    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         extended = (
-            longest.select("source", F.col("target").alias("via"))
+            longest.selectExpr("source", "target AS via", "distance AS so_far")
             .join(paths.withColumnRenamed("source", "via"), "via")
-            .select("source", "target", (F.col("distance") + reach).alias("distance"))
+            .selectExpr("source", "target", "so_far + distance", f"hops + {reach}")
         )
-        known = paths.unionByName(extended).groupBy("source", "target")
-        paths = written_out(known.agg(F.min("distance").alias("distance")))
-        reach *= 2
+        paths, reach = best(paths.union(extended)), 2 * reach
     return paths
 
 
@@ -47,8 +49,10 @@ def component_roots(edges: DataFrame, local_links: int = LOCAL_LINKS) -> DataFra
     links = edges.select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
     )
+    # A task contracts only what it sees, so the links are dealt to no more tasks than they fill.
+    tasks = links.count() // local_links + 1
     while True:
-        distinct = links.where("node != root").distinct()
+        distinct = links.where("node != root").distinct().coalesce(tasks)
         links = written_out(_contract_locally(distinct, local_links).distinct())
         if _is_star_forest(links):
             return links

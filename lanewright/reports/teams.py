@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.numbers import whole_percent
 from lanewright.functions.times import week_start
-from lanewright.operators.graphs import component_roots, shortest_distances
+from lanewright.operators.graphs import component_roots
+from lanewright.operators.hierarchy import totals_below
 from lanewright.operators.quantiles import cumulative_counts
 from lanewright.operators.rejects import is_accepted
 from lanewright.operators.reuse import checkpointed, written_out
 from lanewright.operators.roster import is_present
 from lanewright.operators.scoring import count_outcomes, of_reps
 from lanewright.policy import STANDARD, Policy
-from lanewright.session import concurrently
 
 
 def team_totals(scores: DataFrame) -> DataFrame:
@@ -45,34 +45,21 @@ def chain_totals(reps: DataFrame, scores: DataFrame) -> DataFrame:
     Chains are followed between whole teams, so the reps at the bottom are never multiplied.
     """
     managed = reps.where("manager_email IS NOT NULL")
-    managers = managed.select(F.col("manager_email").alias("source")).distinct()
-    reports_to = managed.select(
-        F.col("email").alias("source"), F.col("manager_email").alias("target")
-    ).distinct()
-    by_team = scores.where("manager_email IS NOT NULL").groupBy(
-        F.col("manager_email").alias("source")
-    )
-    team_sums = by_team.agg(
-        F.count("*").alias("reps"),
-        F.count_if("qualified").alias("qualified_reps"),
-        F.sum("load_counter").alias("loads"),
-    )
-    above, teams = concurrently(
-        reps.sparkSession,
-        lambda: shortest_distances(reports_to.join(managers, "source")),
-        lambda: written_out(team_sums),
+    in_teams = scores.withColumnRenamed("manager_email", "node").where("node IS NOT NULL")
+    teams = written_out(
+        in_teams.groupBy("node").agg(
+            F.count("*").alias("all_reps"),
+            F.count_if("qualified").alias("qualified_reps"),
+            F.sum("load_counter").alias("loads"),
+        )
     )
-    direct = teams.withColumns({"target": F.col("source"), "distance": F.lit(0)})
-    indirect = teams.join(above.where("source != target"), "source")
+    reports_to = managed.selectExpr("email AS node", "manager_email AS parent")
     return (
-        direct.unionByName(indirect)
-        .groupBy(F.col("target").alias("manager_email"))
-        .agg(
-            F.sum(F.when(F.col("distance") == 0, F.col("reps"))).alias("direct_reps"),
-            F.sum("reps").alias("all_reps"),
-            (F.max("distance") + 1).alias("max_distance"),
-            F.sum("qualified_reps").alias("qualified_reps"),
-            F.sum("loads").alias("loads"),
+        totals_below(teams, reports_to.join(teams, "node", "left_semi"))
+        .join(teams.selectExpr("node", "all_reps AS direct_reps"), "node")
+        .selectExpr(
+            "node AS manager_email", "direct_reps", "all_reps", "height + 1 AS max_distance",
+            "qualified_reps", "loads",
         )
     )
 

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lanewright.operators import reuse
+from lanewright.operators import graphs, hierarchy, reuse
 from lanewright.operators.graphs import component_roots, shortest_distances
+from lanewright.operators.hierarchy import totals_below
 from lanewright.operators.ordering import number_rows, top_per_key
 from lanewright.operators.quantiles import cumulative_counts, nearest_rank
 from lanewright.operators.running import max_before, min_after, sum_before, with_running
+from lanewright.operators.skew import salted_join
 from lanewright.reports.tracking import gaps, legs
 from tests.builders import callin
 from tests.helpers import in_order, mapping, rows_of
@@ -117,7 +119,8 @@ def reachable(edges, start):
 
 def test_distances_are_shortest_through_chains_loops_and_forks(spark):
     edges = [*pairwise("abcdefghijklmnopqrs"), ("s", "k"), ("b", "g"), ("x", "x"), ("a", "b")]
-    found = shortest_distances(spark.createDataFrame(edges, "source string, target string"))
+    frame = spark.createDataFrame(edges, "source string, target string")
+    found = shortest_distances(frame.withColumn("distance", F.lit(1))).drop("hops")
     sources = {source for source, _ in edges}
     expected = [
         (source, *reach) for source in sources for reach in reachable(edges, source).items()
@@ -137,8 +140,51 @@ def test_components_are_found_when_no_task_sees_much_of_them(spark, configure):
     assert found == {node: root for node, root in roots.items() if node != root}
 
 
-def test_only_few_keys_narrow_a_table(skewed, monkeypatch):
+def test_narrowing_gives_the_same_rows_with_few_keys_and_many(skewed, monkeypatch):
     keys = reuse.keys_of(skewed.where("key = 'hot'"), "key")
     assert reuse.narrowed_to(skewed, keys).count() == keys.size
     monkeypatch.setattr(reuse, "BROADCAST_ROWS", keys.size - 1)
-    assert reuse.narrowed_to(skewed, keys).count() == 600
+    assert reuse.narrowed_to(skewed, keys).count() == keys.size
+
+
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
+    rows = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, nullif(id, 1))"))
+    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, table.union(table), ["key"], ["id"], "left", drop_copies=True)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("value"))
+    assert max(size for _, size in per_task.collect()) < 5000
+
+
+def test_totals_count_each_node_once_through_forks_and_loops(spark):
+    dice = random.Random(9)
+    links = [(node, dice.randrange(max(node - 5, 0), node)) for node in range(1, 60)]
+    links += [(dice.randrange(60), dice.randrange(60)) for _ in range(8)] + [(7, 7), links[3]]
+    links += [*pairwise(range(60, 70)), (69, 65), (70, 71), (71, 70), (72, 62), (72, 3)]
+    below = defaultdict(dict)
+    for node in range(74):
+        for above, distance in (reachable(links, node) | {node: 0}).items():
+            below[above][node] = distance
+    nodes = spark.range(74).selectExpr("id AS node", "id * id AS amount")
+    found = totals_below(nodes, spark.createDataFrame(links, "node bigint, parent bigint"))
+    assert rows_of(found) == in_order(
+        (node, sum(n * n for n in own), max(own.values())) for node, own in below.items()
+    )
+
+
+def test_a_deep_chain_never_takes_more_rows_than_it_has_nodes(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    depth, sizes = 20_000, []
+
+    def counting(frame):
+        written = reuse.written_out(frame)
+        sizes.append(written.count())
+        return written
+
+    for module in (graphs, hierarchy):
+        monkeypatch.setattr(module, "written_out", counting)
+    nodes = spark.range(depth).selectExpr("id AS node", "1 AS amount")
+    links = nodes.where("node > 0").selectExpr("node", "node - 1 AS parent")
+    expected = [(node, depth - node, depth - node - 1) for node in range(depth)]
+    assert rows_of(totals_below(nodes, links)) == expected
+    assert max(sizes) == depth
