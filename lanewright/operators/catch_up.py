@@ -1,25 +1,33 @@
 """Replaying missed dispatch cycles while loads keep arriving and reps come and go.
 
-Loads and reps stand in one table, the *line*. Each member has ``changes``: the cycles from which
-on it is ready or not. A cycle depends on the one before, so they run in order, and each is one
-distributed numbering of the line: ready loads first, then ready reps, then everyone else.
+How many loads a cycle serves follows from counts alone. Which loads and which reps they are can
+then be worked out apart, and the two meet by the ``ticket`` that each drew in a cycle. The loads
+are ranked once. Only the rotation, which depends on the cycle before, is numbered anew in each.
 """
 
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewright.functions.numbers import floor_div
 from lanewright.functions.times import Ticks, parse_iso_time
 from lanewright.operators.loads import is_pending
 from lanewright.operators.ordering import number_rows
 from lanewright.operators.reuse import checkpointed
 from lanewright.operators.roster import TOGGLE_ORDER, is_present, is_qualified
 from lanewright.policy import STANDARD, Policy
+from lanewright.session import concurrently
 
-# Nulls sort first: reps not served yet stand in front, and loads are ordered by id alone.
-_LINE_ORDER = ("served_in", "place", "member")
+# The queue is cut into so many stretches of equal length, unless those would be very short.
+MOST_STRETCHES = 2048
+SHORTEST_STRETCH = 50_000
+
+# Nulls sort first: reps not served yet stand in front, and among them those never used.
+_ROTATION_ORDER = ("served_in", "place", "user_id")
 
 
 class CatchUp(NamedTuple):
@@ -42,79 +50,57 @@ def replay_cycles(
     A load waits from its booking on. A rep is present as their latest toggle says, or else their
     stored status; an absent rep keeps their place in the rotation.
     """
-    line = checkpointed(
-        _reps_in_line(reps, toggles, cycles, count).unionByName(
-            _loads_in_line(loads, cycles, policy), allowMissingColumns=True
-        )
+    first_cycle = F.greatest(cycles.ceil("booked_at"), F.lit(0)).alias("first_cycle")
+    waiting = loads.where(is_pending(policy)).select(F.col("id").alias("movement_id"), first_cycle)
+    ranked, rotation = concurrently(
+        reps.sparkSession,
+        lambda: number_rows(waiting.distinct(), ["movement_id"], "rank"),
+        lambda: checkpointed(_with_changes(reps, toggles, cycles, count)),
+    )
+    length = max(-(-ranked.size // MOST_STRETCHES), SHORTEST_STRETCH)
+    queue = ranked.rows.withColumn("stretch", floor_div(F.col("rank") - 1, length))
+    served = _served_counts(queue, ranked.size // length + 1, _present_counts(rotation, count))
+    turns, rotation = _rep_tickets(rotation, served.sum(axis=0).tolist())
+    run_at = cycles.time(F.col("cycle"))
+    tickets = checkpointed(_load_tickets(queue, served))
+    assigned = tickets.join(turns, ["cycle", "ticket"]).select(
+        "movement_id", "user_id",
+        run_at.alias("run_at"),
+        F.col("ticket").alias("load_rank"),
+        F.lit(1).alias("round_no"),
+        F.timestamp_micros(F.unix_micros(run_at) + F.col("ticket")).alias("assigned_at"),
     )
-    is_rep, ticket = F.col("is_rep"), F.col("ticket")
-    turns = [line.where("false").withColumn("ticket", F.col("place"))]
-    assigned = 0
-    for cycle, booked, present in _ready_counts(line, count):
-        waiting = booked - assigned
-        pairs = min(waiting, present)
-        if pairs == 0:
-            continue
-        ready_first = [F.desc("ready"), "is_rep", *_LINE_ORDER]
-        numbered = number_rows(line.withColumn("ready", _is_ready(cycle)), ready_first, "ticket")
-        own_side = ticket - F.when(is_rep, waiting).otherwise(0)
-        served = F.col("ready") & (own_side <= pairs)
-        moved = numbered.rows.withColumns(
-            {
-                "served_in": F.when(served, cycle).otherwise(F.col("served_in")),
-                "place": F.when(served, own_side).otherwise(F.col("place")),
-                "ticket": F.when(served, own_side),
-            }
-        ).drop("ready")
-        turns.append(moved.where(ticket.isNotNull()))
-        line = moved.where(is_rep | ticket.isNull()).drop("ticket")
-        assigned += pairs
-
-    backlog = line.where(~is_rep).select(F.col("member").alias("movement_id"))
-    paired = _pair_tickets(reduce(DataFrame.unionByName, turns), cycles)
-    rotation = number_rows(line.where(is_rep), _LINE_ORDER, "rep_rank").rows
+    backlog = tickets.where("ticket = 0").select("movement_id")
     return CatchUp(
-        paired.unionByName(backlog, allowMissingColumns=True),
-        rotation.select(F.col("member").alias("user_id"), "rep_rank"),
+        assigned.unionByName(backlog, allowMissingColumns=True),
+        number_rows(rotation, _ROTATION_ORDER, "rep_rank").rows.select("user_id", "rep_rank"),
     )
 
 
-def _change(cycle: Column, ready: Column) -> Column:
-    return F.struct(cycle.cast("bigint").alias("cycle"), ready.alias("ready"))
+def _change(cycle: Column, present: Column) -> Column:
+    return F.struct(cycle.cast("bigint").alias("cycle"), present.alias("present"))
 
 
-def _is_ready(cycle: Column | int) -> Column:
-    in_force = F.array_max(F.filter("changes", lambda change: change["cycle"] <= cycle))
-    return F.coalesce(in_force["ready"], F.lit(False))
-
-
-def _loads_in_line(loads: DataFrame, cycles: Ticks, policy: Policy) -> DataFrame:
-    first_cycle = F.greatest(cycles.ceil("booked_at"), F.lit(0))
-    waiting = loads.where(is_pending(policy)).select("id", first_cycle.alias("cycle")).distinct()
-    return waiting.select(
-        F.col("id").alias("member"),
-        F.lit(False).alias("is_rep"),
-        F.array(_change(F.col("cycle"), F.lit(True))).alias("changes"),
-    )
+def _is_present_in(cycle: Column | int) -> Column:
+    return F.array_max(F.filter("changes", lambda change: change["cycle"] <= cycle))["present"]
 
 
-def _reps_in_line(reps: DataFrame, toggles: DataFrame, cycles: Ticks, count: int) -> DataFrame:
-    """Toggles are reduced to one per cycle before they are gathered for a rep."""
+def _with_changes(reps: DataFrame, toggles: DataFrame, cycles: Ticks, count: int) -> DataFrame:
+    """The qualified reps with the cycles in which they come or go, at most one change for each."""
     toggled = (
         toggles.withColumn("cycle", F.greatest(cycles.ceil("ts"), F.lit(0)))
         .where(F.col("cycle") < count)
         .groupBy("user_id", "cycle")
-        .agg(F.max_by(is_present("toggle"), F.struct(*TOGGLE_ORDER)).alias("ready"))
+        .agg(F.max_by(is_present("toggle"), F.struct(*TOGGLE_ORDER)).alias("present"))
         .groupBy("user_id")
-        .agg(F.collect_list(_change(F.col("cycle"), F.col("ready"))).alias("toggled"))
+        .agg(F.collect_list(_change(F.col("cycle"), F.col("present"))).alias("toggled"))
     )
     stored = _change(F.lit(-1), is_present())
     return (
         reps.where(is_qualified())
         .join(toggled, "user_id", "left")
         .select(
-            F.col("user_id").alias("member"),
-            F.lit(True).alias("is_rep"),
+            "user_id",
             F.concat(F.array(stored), F.coalesce("toggled", F.array())).alias("changes"),
             F.lit(None).cast("int").alias("served_in"),
             F.unix_micros(parse_iso_time("last_used")).alias("place"),
@@ -122,23 +108,57 @@ def _reps_in_line(reps: DataFrame, toggles: DataFrame, cycles: Ticks, count: int
     )
 
 
-def _ready_counts(line: DataFrame, count: int) -> list[tuple[int, int, int]]:
-    """For each cycle: its number, the loads booked by then and the reps present."""
-    by_cycle = line.withColumn("cycle", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    ready = by_cycle.where(_is_ready(F.col("cycle"))).groupBy("cycle")
-    return sorted(ready.agg(F.count_if(~F.col("is_rep")), F.count_if("is_rep")).collect())
-
-
-def _pair_tickets(turns: DataFrame, cycles: Ticks) -> DataFrame:
-    """Join the load and the rep that drew the same ticket in the same cycle."""
-    member, is_rep = F.col("member"), F.col("is_rep")
-    run_at = cycles.time(F.col("served_in"))
-    return (
-        turns.groupBy(run_at.alias("run_at"), F.col("ticket").alias("load_rank"))
-        .agg(
-            F.max(F.when(~is_rep, member)).alias("movement_id"),
-            F.max(F.when(is_rep, member)).alias("user_id"),
-        )
-        .withColumn("round_no", F.lit(1))
-        .withColumn("assigned_at", F.timestamp_micros(F.unix_micros("run_at") + F.col("load_rank")))
-    )
+def _present_counts(rotation: DataFrame, count: int) -> list[int]:
+    by_cycle = rotation.withColumn("cycle", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    found = dict(by_cycle.where(_is_present_in(F.col("cycle"))).groupBy("cycle").count().collect())
+    return [found.get(cycle, 0) for cycle in range(count)]
+
+
+def _served_counts(queue: DataFrame, stretches: int, present: list[int]) -> np.ndarray:
+    """How many loads of each stretch each cycle serves: it takes booked ones from the front."""
+    booked = np.zeros((stretches, len(present)), np.int64)
+    in_time = queue.where(F.col("first_cycle") < len(present))
+    counted = in_time.groupBy("stretch", "first_cycle").count().toArrow()
+    stretch, first_cycle, loads = (column.to_numpy() for column in counted.columns)
+    booked[stretch, first_cycle] = loads
+    served, waiting = np.zeros_like(booked), np.zeros(stretches, np.int64)
+    for cycle, seats in enumerate(present):
+        waiting += booked[:, cycle]
+        served[:, cycle] = np.diff(np.minimum(np.cumsum(waiting), seats), prepend=0)
+        waiting -= served[:, cycle]
+    return served
+
+
+def _load_tickets(queue: DataFrame, served: np.ndarray) -> DataFrame:
+    """Each load's ``cycle`` and ``ticket``, which is 0 if it is never served."""
+
+    def draw(stretch: pd.DataFrame) -> pd.DataFrame:
+        stretch, number = stretch.sort_values("rank"), stretch["stretch"].iloc[0]
+        cycles, tickets = np.zeros((2, len(stretch)), np.int64)
+        for cycle, quota in enumerate(served[number]):
+            ready = (stretch["first_cycle"].to_numpy() <= cycle) & (tickets == 0)
+            front = np.flatnonzero(ready)[:quota]
+            cycles[front] = cycle
+            tickets[front] = served[:number, cycle].sum() + np.arange(1, quota + 1)
+        return stretch[["movement_id"]].assign(cycle=cycles, ticket=tickets)
+
+    schema = "movement_id string, cycle bigint, ticket bigint"
+    return queue.groupBy("stretch").applyInPandas(draw, schema)
+
+
+def _rep_tickets(rotation: DataFrame, served: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Who draws which ``ticket`` in each ``cycle``, and the rotation after the last."""
+    ticket, turn = F.col("ticket"), ("user_id", "served_in AS cycle", "place AS ticket")
+    turns = [rotation.where("false").selectExpr(*turn)]
+    for cycle, loads in enumerate(served):
+        if loads:
+            marked = rotation.withColumn("absent", ~_is_present_in(cycle))
+            moved = number_rows(marked, ["absent", *_ROTATION_ORDER], "ticket").rows.withColumns(
+                {
+                    "served_in": F.when(ticket <= loads, cycle).otherwise(F.col("served_in")),
+                    "place": F.when(ticket <= loads, ticket).otherwise(F.col("place")),
+                }
+            )
+            turns.append(moved.where(ticket <= loads).selectExpr(*turn))
+            rotation = moved.drop("absent", "ticket")
+    return reduce(DataFrame.unionByName, turns), rotation

@@ -1,12 +1,13 @@
 """Dispatch cycles: the rotation, their effects, and recovery from a stop at every write."""
 
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from lanewright import Store
-from lanewright.operators import reuse
+from lanewright.operators import catch_up, messages, reuse
 from lanewright.operators.assignment import assign, rank_rotation
 from lanewright.operators.loads import pending_ids
 from lanewright.operators.messages import digest, template_of
@@ -141,13 +142,22 @@ def test_polls_set_the_order_and_the_load_table_decides_what_waits(store_of):
     assert rows_of(store.rejects.read(), "record_key") == [("2:2",), ("3",)]
 
 
-def test_a_long_digest_goes_on_in_further_messages(desk):
+def test_a_digest_of_any_length_is_one_message_in_order(spark, desk, many_tasks):
     template = template_of(desk.inputs.mail_templates, "digest")
-    messages = digest(desk.inputs.reps, template, NOON, per_page=3)
-    assert sorted(mapping(messages, "message_id", "body").values()) == [
-        "<p><div>a</div><div>away</div><div>b</div></p>{{ other }}",
-        "<p><div>c</div><div>weak</div></p>{{ other }}",
-    ]
+    odd = ["\U0001f69a", "ｚ", "<", "="]
+    reps = spark.range(1_000_001).selectExpr("string(id) AS user_id")
+    reps = reps.union(spark.createDataFrame(zip(odd), "user_id string"))
+    (message,) = digest(reps, template, NOON).collect()
+    ids = sorted([*map(str, range(1_000_001)), *odd])
+    listed = "".join(f"<div>{one.replace('<', '&lt;')}</div>" for one in ids)
+    assert message.rep_count == len(ids)
+    assert hash(message.body) == hash(f"<p>{listed}</p>" + "{{ other }}")
+
+
+def test_a_digest_that_cannot_fit_fails(desk, monkeypatch):
+    monkeypatch.setattr(messages, "LONGEST_LIST", 20)
+    with pytest.raises(Exception, match="does not fit"):
+        messages.rep_list(desk.inputs.reps).collect()
 
 
 def test_a_business_day_goes_on_from_where_it_stopped(store_of):
@@ -191,9 +201,15 @@ def test_catching_up_equals_cycles_by_hand(result, data_dir):
     assert result.rows == catch_up_by_hand(data_dir)[0]
 
 
-def test_catching_up_follows_bookings_and_toggles_across_tasks(spark, awkward_dir, many_tasks):
+def test_catching_up_follows_bookings_and_toggles_and_ranks_the_loads_once(
+    spark, awkward_dir, many_tasks, monkeypatch
+):
+    numbering = Mock(wraps=catch_up.number_rows)
+    monkeypatch.setattr(catch_up, "number_rows", numbering)
+    monkeypatch.setattr(catch_up, "SHORTEST_STRETCH", 3)
     store = Store.fresh(spark, awkward_dir)
     plan = plan_catch_up(store, NOON - 55 * MINUTE, NOON)
+    assert sum("movement_id" in call.args[0].columns for call in numbering.call_args_list) == 1
     outcomes, rotation = catch_up_by_hand(awkward_dir)
     assert len({cycle for _, cycle, _ in outcomes}) > 4
     assert rows_of(plan, "movement_id", "run_at", "user_id") == outcomes
