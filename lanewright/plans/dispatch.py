@@ -6,7 +6,7 @@ The last two steps work from the stored plan, so a cycle that was stopped is fin
 original run time and assignments, and always before another one is planned.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from lanewright.operators.reuse import cached
 from lanewright.plans.journal import outstanding
 from lanewright.policy import STANDARD, Policy
 from lanewright.session import concurrently
-from lanewright.sources.commits import Log, run_label
+from lanewright.sources.commits import Log, Table, run_label
 from lanewright.sources.responses import checked_from, queue_sightings, rejected_responses
 from lanewright.sources.store import Store
 from lanewright.sources.tables import conform
@@ -33,9 +33,19 @@ PLAN_SCHEMA = (
 )
 
 
-def plan_table(store: Store, name: str = "dispatch_plans") -> Log:
+def plan_table(store: Store) -> Log:
     """The plans of all cycles, each with one folder of assignments and one of backlog."""
-    return store.log(name, schema=PLAN_SCHEMA, partition_by=["outcome"])
+    return store.log("dispatch_plans", schema=PLAN_SCHEMA, partition_by=["outcome"])
+
+
+def stream_plan_table(store: Store) -> Log:
+    """The same for the stream that serves a fixed pool. Any job finishes the plans of both."""
+    return store.log("stream_plans", schema=PLAN_SCHEMA, partition_by=["outcome"])
+
+
+def _unfinished(store: Store, target: Table) -> Iterator[tuple[str, DataFrame]]:
+    for plans in (plan_table(store), stream_plan_table(store)):
+        yield from outstanding(plans, target)
 
 
 def as_plan(paired: DataFrame) -> DataFrame:
@@ -113,20 +123,20 @@ def write_reassigned_loads(store: Store, policy: Policy = STANDARD) -> None:
 
     Only the queue is read whole, and only the assigned loads are written.
     """
-    for label, plan in outstanding(plan_table(store), store.loads):
+    for label, plan in _unfinished(store, store.loads):
         queue = store.loads.read().where(is_in_queue(policy))
         store.loads.upsert(reassigned_loads(queue, assignments_in(plan)), label)
 
 
 def stamp_served_reps(store: Store) -> None:
     """Send the reps of every stored plan to the back of the rotation."""
-    for label, plan in outstanding(plan_table(store), store.roster):
+    for label, plan in _unfinished(store, store.roster):
         store.roster.upsert(stamped_reps(store.roster.read(), assignments_in(plan)), label)
 
 
-def queue_notices(store: Store, plans: Log) -> None:
+def queue_notices(store: Store) -> None:
     """Put one notice per assignment of every stored plan into the outbox."""
-    for label, plan in outstanding(plans, store.outbox):
+    for label, plan in _unfinished(store, store.outbox):
         template = template_of(store.inputs.mail_templates, "notice")
         store.outbox.append(notices(assignments_in(plan), store.roster.read(), template), label)
 
@@ -134,8 +144,4 @@ def queue_notices(store: Store, plans: Log) -> None:
 def finish_cycles(store: Store, policy: Policy = STANDARD) -> None:
     """Carry out whatever is left of the stored plans: the loads first, then stamps and notices."""
     write_reassigned_loads(store, policy)
-    concurrently(
-        store.spark,
-        lambda: stamp_served_reps(store),
-        lambda: queue_notices(store, plan_table(store)),
-    )
+    concurrently(store.spark, lambda: stamp_served_reps(store), lambda: queue_notices(store))

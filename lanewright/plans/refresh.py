@@ -17,8 +17,8 @@ from lanewright.operators.loads import (
     is_delivered,
     latest_updates,
 )
-from lanewright.operators.ordering import latest_per_key, newer_than
-from lanewright.operators.reuse import keys_of, narrowed_to, sized
+from lanewright.operators.ordering import newer_than
+from lanewright.operators.reuse import Sized, keys_of, narrowed_to, sized
 from lanewright.operators.roster import as_roster_rows
 from lanewright.operators.scoring import COUNTERS, latest_per_rep, score_reps
 from lanewright.operators.tracking import (
@@ -95,19 +95,59 @@ def refresh_scores(
     Refused updates, and those older than the version in force, change nothing. Run times must
     not go back, and the policy must be the one that the scores were seeded with.
     """
-    positions, outcomes, scores = position_table(store), outcome_table(store), score_table(store)
-    named = updates.select(F.col("id").alias("movement_id"))
+    accepted = _judged(updates, policy, "status_code", *UPDATE_ORDER)
+    versions = latest_updates(accepted).withColumnRenamed("id", "movement_id")
+    ids, stored = _stored_outcomes(store, updates, new_callins)
+    changed = newer_than(versions, stored, ["movement_id"], UPDATE_ORDER, "previous_user_id")
+    return _apply(store, changed, ids, stored, run_at, label, policy, new_callins)
+
+
+def rescore_loads(
+    store: Store,
+    loads: DataFrame,
+    run_at: datetime,
+    label: str,
+    policy: Policy = STANDARD,
+    *,
+    new_callins: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``refresh_scores``, from ``loads`` as they now stand in the store, one row for each."""
+    ids, stored = _stored_outcomes(store, loads, new_callins)
+    versions = _judged(loads, policy).withColumnRenamed("id", "movement_id")
+    before = stored.select("movement_id", "previous_user_id", *UPDATE_ORDER)
+    changed = versions.join(before, "movement_id", "left")
+    return _apply(store, changed, ids, stored, run_at, label, policy, new_callins)
+
+
+def _stored_outcomes(
+    store: Store, loads: DataFrame, new_callins: DataFrame | None
+) -> tuple[Sized, DataFrame]:
+    """The ids that a refresh concerns, and their outcomes so far."""
+    named = loads.select(F.col("id").alias("movement_id"))
     if new_callins is not None:
         named = named.union(new_callins.select("movement_id"))
     ids = keys_of(named, "movement_id")
-    stored = narrowed_to(outcomes.read(), ids).withColumn("previous_user_id", F.col("user_id"))
-    versions = _versions(updates, policy)
-    changed = newer_than(versions, stored, outcomes.key, UPDATE_ORDER, "previous_user_id")
+    stored = narrowed_to(outcome_table(store).read(), ids)
+    return ids, stored.withColumn("previous_user_id", F.col("user_id"))
+
+
+def _apply(
+    store: Store,
+    changed: DataFrame,
+    ids: Sized,
+    stored: DataFrame,
+    run_at: datetime,
+    label: str,
+    policy: Policy,
+    new_callins: DataFrame | None,
+) -> DataFrame:
+    """Store the new positions, then the outcomes that changed or moved, then their reps' scores."""
+    positions, outcomes, scores = position_table(store), outcome_table(store), score_table(store)
     if new_callins is not None:
         positions.upsert(_moved_positions(narrowed_to(positions.read(), ids), new_callins), label)
         moved = stored.join(positions.written(label), "movement_id", "left_semi")
-        either = changed.unionByName(moved.select(*changed.columns))
-        changed = latest_per_key(either, outcomes.key, UPDATE_ORDER)
+        only_moved = moved.join(changed.select("movement_id"), "movement_id", "left_anti")
+        changed = changed.unionByName(only_moved.select(*changed.columns))
     judged = with_tracking(changed, narrowed_to(positions.read(), ids))
     outcomes.upsert(judged.select(*OUTCOME_COLUMNS), label)
     for due, changes in outstanding(outcomes, scores):
@@ -123,16 +163,15 @@ def publish_scores(store: Store) -> None:
         store.roster.upsert(as_roster_rows(rescored, roster), label)
 
 
-def _versions(updates: DataFrame, policy: Policy) -> DataFrame:
-    """The latest accepted version of each load, reduced to what scoring needs."""
+def _judged(loads: DataFrame, policy: Policy, *keep: str) -> DataFrame:
+    """Versions of loads, reduced to what scoring needs."""
     counts = is_delivered(policy) & F.col("reason").isNull()
-    narrow = check_loads(updates, policy).select(
-        "id", "status_code", *UPDATE_ORDER,
+    return check_loads(loads, policy).select(
+        "id", *keep,
         F.col("dispatcher_user_id").alias("user_id"),
         F.when(counts, F.col("arrival")).alias("arrival"),
         (seconds_between("appointment", "arrival") <= policy.grace_seconds).alias("on_time"),
     )
-    return latest_updates(narrow).withColumnRenamed("id", "movement_id")
 
 
 def _moved_positions(stored: DataFrame, callins: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ from lanewright.sources.store import Store
 
 DAILY_RUN_TIME = time(12, tzinfo=UTC)
 
+_FROM_RESPONSES = "scorecard-from-responses"
+
 HISTORY_SCHEMA = (
     "user_id string, run_date date, load_counter bigint, track_counter bigint, "
     "ontime_counter bigint, qualified boolean"
@@ -102,7 +104,7 @@ def run_scorecard_from_responses(
     A rep whose every search failed keeps their stored row. A load whose call-ins could not be
     fetched counts as untracked.
     """
-    label = run_label("scorecard-from-responses", run_at)
+    label = run_label(_FROM_RESPONSES, run_at)
     roster = store.roster.read()
     with (
         cached(checked_from(payloads, "search", "callins")) as checked,
@@ -118,7 +120,40 @@ def run_scorecard_from_responses(
             lambda: store.roster.upsert(scored, label),
             lambda: store.rejects.upsert(rejects, label),
         )
-    return store.roster.written(label)
+    return scored_from_responses(store, run_at)
+
+
+def scored_from_responses(store: Store, run_at: datetime) -> DataFrame:
+    """The roster rows that a run on raw responses has saved."""
+    return store.roster.written(run_label(_FROM_RESPONSES, run_at))
+
+
+def run_daily_from_responses(
+    store: Store,
+    payloads: DataFrame,
+    run_at: datetime,
+    policy: Policy = STANDARD,
+    *,
+    refresh_office: bool = True,
+    list_everyone: bool = False,
+) -> DataFrame:
+    """``run_daily_scorecard`` on raw responses, with the same options. Returns the saved roster.
+
+    The digest names only reps who qualify in this run. One who could not be scored keeps their
+    stored verdict without being listed.
+    """
+    scored = run_scorecard_from_responses(store, payloads, run_at, policy)
+    if refresh_office:
+        refresh_office_status(store, run_at)
+    saved = store.roster.read()
+    queue_digest(store, saved if list_everyone else scored.where(is_qualified()), run_at)
+    return saved
+
+
+def refresh_office_status(store: Store, run_at: datetime) -> None:
+    """Set everyone's office status from the run's weekday, once per run time."""
+    reset = with_office_status(store.roster.read(), run_at)
+    store.roster.replace(reset, run_label("office", run_at))
 
 
 def history_table(store: Store) -> DatedTable:

@@ -21,7 +21,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams drop nothing for lateness, so their state belongs on disk, not on the heap.
+}
+
+# The streams drop nothing for lateness, so their state belongs on disk, not on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -63,6 +63,11 @@ class Table:
         self.path = path
         self._schema = StructType.fromDDL(schema) if schema else None
         self._partition_by = list(partition_by)
+        self._remembered: list[Commit] | None = None
+
+    def remember_commits(self) -> None:
+        """List the folder now and never again. Only for a job that is the table's one writer."""
+        self._remembered = self._commits()
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
@@ -80,6 +85,8 @@ class Table:
         raise LookupError(f"{self.path} has no write labelled {label}")
 
     def _commits(self) -> list[Commit]:
+        if self._remembered is not None:
+            return self._remembered
         markers = find(self.spark, self.path, "commit=*/_SUCCESS")
         names = (marker.removeprefix("commit=").removesuffix("/_SUCCESS") for marker in markers)
         return [Commit(*name.split(".")) for name in names]
@@ -97,6 +104,8 @@ class Table:
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{commit.folder}", partitionBy=self._partition_by)
         self._schema = frame.schema.toNullable()
+        if self._remembered is not None:
+            self._remembered = [*earlier, commit]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, with the name of their ``commit``."""

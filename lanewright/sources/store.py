@@ -17,12 +17,17 @@ class Store:
 
     The roster and the loads read as the inputs until a job changes them. The tables that several
     jobs use are properties; a job opens its own with ``keyed``, ``log`` and ``dated``.
+
+    Args:
+        sole_writer: Nothing else writes to the folder while this object is in use, so each table
+            is listed only once.
     """
 
-    def __init__(self, inputs: Tables, folder: str) -> None:
+    def __init__(self, inputs: Tables, folder: str, *, sole_writer: bool = False) -> None:
         self.inputs = inputs
         self.spark = inputs.spark
         self.folder = folder
+        self._sole_writer = sole_writer
         self._opened: dict[str, Any] = {}
         # An upserted table is read as a union. Spark 4.1 can plan a join on the partitioning of a
         # union and then run the union without it, when two parts of the plan share a shuffle.
@@ -49,6 +54,8 @@ class Store:
         """Open a table once, so that it remembers its schema between reads."""
         if name not in self._opened:
             self._opened[name] = kind(self.spark, self.path(name), **options)
+            if self._sole_writer:
+                self._opened[name].remember_commits()
         return self._opened[name]
 
     @cached_property

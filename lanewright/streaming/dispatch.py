@@ -1,27 +1,23 @@
 """Dispatching a stream of loads to a fixed pool of reps.
 
-The rotation is one order over all reps, so it does not fit Spark's per-key state. It is kept in a
-table instead, beside the plans, and every batch is one cycle that reads what the last one left.
+The rotation is one order over all reps, so it does not fit Spark's per-key state. But served reps
+go to the back in their order, so the rotation only ever turns: it is stored once, and every cycle
+records how many loads have been served by its end. A cycle has the effects of a batch cycle, and
+the stored loads decide what still waits.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewright.functions.times import Ticks
+from lanewright.functions.times import Ticks, instant
 from lanewright.operators.assignment import pair_off, rank_queue, rank_rotation
-from lanewright.operators.loads import pending_ids
+from lanewright.operators.loads import is_pending, pending_ids
 from lanewright.operators.reuse import Sized
 from lanewright.operators.roster import is_eligible
-from lanewright.plans.dispatch import (
-    as_plan,
-    assignments_in,
-    backlog_in,
-    plan_table,
-    queue_notices,
-)
+from lanewright.plans.dispatch import as_plan, backlog_in, finish_cycles, stream_plan_table
 from lanewright.plans.journal import outstanding
 from lanewright.policy import CYCLE_INTERVAL, STANDARD, Policy
 from lanewright.session import concurrently
@@ -31,15 +27,49 @@ from lanewright.streaming.feeds import Batch, Clock, start_job, wall_clock, with
 
 START_LABEL = "start"
 
+CYCLE_SCHEMA = "run_at timestamp, plan string, last_rank bigint, served bigint"
 
-def stream_plan_table(store: Store) -> Log:
-    """The assignments and the backlog of every cycle of the stream."""
-    return plan_table(store, "stream_plans")
 
+def pool_table(store: Store) -> KeyedTable:
+    """Each rep's ``start_rank`` in the rotation when the stream began."""
+    return store.keyed("stream_pool", ["user_id"])
 
-def rotation_table(store: Store) -> KeyedTable:
-    """Each rep's ``rep_rank`` now and ``start_rank`` when the stream began."""
-    return store.keyed("stream_rotation", ["user_id"])
+
+def cycle_table(store: Store) -> Log:
+    """The state after each cycle in which a load waited.
+
+    The rotation has turned by all loads ``served`` so far. The backlog is what follows
+    ``last_rank`` in the cycle's ``plan``.
+    """
+    return store.log("stream_cycles", schema=CYCLE_SCHEMA)
+
+
+def rotation_after(store: Store, run_at: datetime | None = None) -> DataFrame:
+    """Each rep's ``start_rank`` and ``rep_rank`` after the cycles up to a time, or after all."""
+    pool, cycle = pool_table(store).read(), _last_cycle(store, run_at)
+    turned = F.col("start_rank") - 1 - (cycle.served if cycle else 0)
+    return pool.withColumn("rep_rank", F.pmod(turned, F.lit(max(pool.count(), 1))) + 1)
+
+
+def backlog_after(store: Store, run_at: datetime | None = None) -> DataFrame:
+    """The ``movement_id`` and ``load_rank`` of the loads that those cycles left waiting."""
+    plans, cycle = stream_plan_table(store), _last_cycle(store, run_at)
+    if cycle is None:
+        return plans.read().where("false").select("movement_id", "load_rank")
+    rank = (F.col("load_rank") - cycle.last_rank).alias("load_rank")
+    plan = plans.written(cycle.plan)
+    return (plan if run_at else backlog_in(plan)).select("movement_id", rank).where("load_rank > 0")
+
+
+def _last_cycle(store: Store, run_at: datetime | None) -> Row | None:
+    """Every write repeats the cycle before it if it has none, so the last one is enough to read."""
+    cycles = cycle_table(store)
+    if not (labels := cycles.labels()):
+        return None
+    if run_at is None:
+        return cycles.written(labels[-1]).orderBy(F.desc("served")).first()
+    earlier = cycles.read().where(F.col("run_at") <= instant(run_at))
+    return earlier.orderBy(F.desc("run_at"), F.desc("served")).first()
 
 
 def start_dispatch(
@@ -51,62 +81,87 @@ def start_dispatch(
 ) -> StreamingQuery:
     """Run a cycle at every interval, whether or not loads came, serving the backlog first.
 
-    The pool is the reps who are eligible when the job first starts. A load whose row comes again
-    is not assigned again.
+    The pool is the reps who are eligible when the job first starts. A load that the store lacks is
+    added to it. One that it does not show as waiting is passed over, however often its row comes.
     """
-    rotation = rotation_table(store)
-    if not rotation.has(START_LABEL):
+    pool = pool_table(store)
+    if not pool.has(START_LABEL):
+        finish_cycles(store, policy)
         ranked = rank_rotation(store.roster.read().where(is_eligible())).rows
-        start_rank = F.col("rep_rank").alias("start_rank")
-        rotation.replace(ranked.select("user_id", start_rank, "rep_rank"), START_LABEL)
+        pool.replace(ranked.select("user_id", F.col("rep_rank").alias("start_rank")), START_LABEL)
 
     def handle(batch: Batch) -> None:
-        _serve(store, batch.label, Ticks(clock(batch.number), CYCLE_INTERVAL), batch.rows)
+        stored = store.loads.read()
+        unknown = batch.rows.join(batch.narrow(stored.select("id"), "id"), "id", "left_anti")
+        if not unknown.isEmpty():
+            whole = stored.where("false").unionByName(unknown, allowMissingColumns=True)
+            store.loads.upsert(whole.dropDuplicates(["id"]), f"{batch.label}-arrivals")
+        arrivals = batch.rows.select(F.col("id").alias("movement_id"))
+        _serve(store, batch.label, Ticks(clock(batch.number), CYCLE_INTERVAL), arrivals, policy)
 
-    arrivals = with_heartbeat(pending_ids(loads, policy))
-    return start_job(store, "stream-dispatch", arrivals, handle, interval)
+    waiting = with_heartbeat(loads.where(is_pending(policy)))
+    return start_job(store, "stream-dispatch", waiting, handle, interval)
 
 
 def drain_backlog(
-    store: Store, first_cycle_at: datetime, interval: timedelta = CYCLE_INTERVAL
+    store: Store,
+    first_cycle_at: datetime,
+    interval: timedelta = CYCLE_INTERVAL,
+    policy: Policy = STANDARD,
 ) -> None:
     """After the stream has stopped, run the cycles that the backlog still needs.
 
-    Nothing changes between them, so all of them are worked out in one pass.
+    Nothing changes between them, so all are worked out in one pass; each is recorded by itself.
     """
-    _serve(store, run_label("drain", first_cycle_at), Ticks(first_cycle_at, interval), None)
+    _serve(store, run_label("drain", first_cycle_at), Ticks(first_cycle_at, interval), None, policy)
 
 
-def _serve(store: Store, label: str, cycles: Ticks, arrivals: DataFrame | None) -> None:
+def _serve(
+    store: Store, label: str, cycles: Ticks, arrivals: DataFrame | None, policy: Policy
+) -> None:
     """Run one cycle with ``arrivals`` or, without any, as many as it takes to empty the queue."""
     plans = stream_plan_table(store)
-    _publish(store)
-    earlier = plans.labels()
-    if label in earlier:
+    _publish(store, policy)
+    if plans.has(label):
         return
-    last_plan = plans.written(earlier[-1]) if earlier else plans.read()
-    waiting = backlog_in(last_plan).select("movement_id", F.col("load_rank").alias("waited_as"))
+    named = backlog_after(store)
     if arrivals is not None:
-        waiting = waiting.unionByName(arrivals, allowMissingColumns=True)
-    queue = rank_queue(waiting, [F.asc_nulls_last("waited_as"), "movement_id"])
-    reps = rotation_table(store).read()
+        named = named.unionByName(arrivals, allowMissingColumns=True)
+    waiting = (
+        named.groupBy("movement_id")
+        .agg(F.min("load_rank").alias("waited_as"))
+        .join(pending_ids(store.loads.read(), policy), "movement_id")
+    )
+    queue, reps = concurrently(
+        store.spark,
+        lambda: rank_queue(waiting, [F.asc_nulls_last("waited_as"), "movement_id"]),
+        lambda: rotation_after(store),
+    )
     paired = pair_off(queue.rows, Sized(reps, reps.count()), cycles.origin, drain=arrivals is None)
     timed = paired.withColumn("run_at", cycles.time(F.zeroifnull(F.col("round_no") - 1)))
     stamp = F.timestamp_micros(F.unix_micros("run_at") + F.col("load_rank"))
     plan = timed.withColumn("assigned_at", F.when(F.col("user_id").isNotNull(), stamp))
     plans.append(as_plan(plan), label)
-    _publish(store)
+    _publish(store, policy)
+
+
+def _publish(store: Store, policy: Policy) -> None:
+    """Record the cycles, and write the loads, stamps and notices, of every plan that lacks them."""
 
+    def record() -> None:
+        for label, plan in outstanding(stream_plan_table(store), cycle_table(store)):
+            cycle_table(store).append(_cycles_of(store, plan, label), label)
 
-def _publish(store: Store) -> None:
-    """Turn the rotation and queue the notices for every stored plan that still lacks them."""
-    plans, rotation = stream_plan_table(store), rotation_table(store)
+    concurrently(store.spark, record, lambda: finish_cycles(store, policy))
 
-    def turn() -> None:
-        for label, plan in outstanding(plans, rotation):
-            reps = rotation.read()
-            places_on = F.col("rep_rank") - 1 - assignments_in(plan).count()
-            turned = F.pmod(places_on, F.lit(max(reps.count(), 1))) + 1
-            rotation.replace(reps.withColumn("rep_rank", turned), label)
 
-    concurrently(store.spark, turn, lambda: queue_notices(store, plans))
+def _cycles_of(store: Store, plan: DataFrame, label: str) -> DataFrame:
+    cycles, before = cycle_table(store), _last_cycle(store, None)
+    if before and plan.isEmpty():
+        return cycles.written(cycles.labels()[-1]).where(F.col("served") == before.served)
+    last_rank = F.zeroifnull(F.max(F.when(F.col("user_id").isNotNull(), F.col("load_rank"))))
+    return plan.groupBy("run_at").agg(
+        F.lit(label).alias("plan"),
+        last_rank.alias("last_rank"),
+        (last_rank + (before.served if before else 0)).alias("served"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanewright.functions.times import instant
 from lanewright.operators.reuse import Sized, cached, narrowed_to
-from lanewright.session import concurrently
+from lanewright.session import STATE_SETTINGS, concurrently
 from lanewright.sources.folders import find, make_folder, move, new_folder
 from lanewright.sources.schemas import TABLES
 from lanewright.sources.store import Store
@@ -78,6 +78,8 @@ def start_job(
 ) -> StreamingQuery:
     """Hand every batch of a stream to ``handle``, going on from the job's checkpoint in the store.
 
+    State is kept in RocksDB unless the session names another provider.
+
     Args:
         interval: Time between batches. ``None`` takes what has landed and then stops.
     """
@@ -87,6 +89,8 @@ def start_job(
             # Counting also makes Spark save the batch's state when no write is left to do.
             handle(Batch(rows, rows.count(), number, f"{name}-{number}"))
 
+    for setting, value in STATE_SETTINGS.items():
+        store.spark.conf.set(setting, store.spark.conf.get(setting, value))
     if interval is None:
         writer = stream.writeStream.trigger(availableNow=True)
     else:

@@ -1,27 +1,32 @@
 """The whole desk as one stream: scores, toggles and dispatch, all current at every cycle."""
 
+from collections.abc import Iterable
 from datetime import datetime, time, timedelta
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewright.functions.times import DAY, as_utc
-from lanewright.operators.loads import UPDATE_ORDER, is_in_queue, latest_updates
-from lanewright.operators.roster import is_qualified, with_office_status
-from lanewright.plans.dispatch import assignments_in, finish_cycles, plan_table, run_dispatch_cycle
-from lanewright.plans.journal import outstanding, record_newer
+from lanewright.functions.times import DAY, as_utc, instant
+from lanewright.operators.loads import UPDATE_ORDER, is_delivered, is_in_queue, latest_updates
+from lanewright.operators.ordering import latest_per_key, newer_than
+from lanewright.operators.reuse import keys_of, narrowed_to
+from lanewright.operators.roster import is_qualified
+from lanewright.plans.dispatch import finish_cycles, run_dispatch_cycle
 from lanewright.plans.loads import update_journal
-from lanewright.plans.refresh import publish_scores, refresh_scores, seed_scores
+from lanewright.plans.refresh import outcome_table, publish_scores, rescore_loads, seed_scores
 from lanewright.plans.roster import merge_toggles
-from lanewright.plans.scorecard import DAILY_RUN_TIME, queue_digest
+from lanewright.plans.scorecard import DAILY_RUN_TIME, queue_digest, refresh_office_status
 from lanewright.policy import CYCLE_INTERVAL, STANDARD, Policy
 from lanewright.session import concurrently
-from lanewright.sources.commits import run_label
 from lanewright.sources.store import Store
 from lanewright.streaming.feeds import Batch, Clock, start_job, wall_clock, with_heartbeat
 
+# Ends the label of the scores that follow a cycle's write; the cycle's own is used for its stamps.
+SCORED = "-scored"
+
 
 def start_live_dispatch(
     store: Store,
@@ -38,12 +43,15 @@ def start_live_dispatch(
     Every batch takes in its load updates, call-ins and toggles, rescores the reps whom they or
     the passing of time affect, and then runs a dispatch cycle. The feeds are read by one query,
     so that a cycle sees all three at the same point and the roster has a single writer. The
-    call-in feed must start with the call-ins of the stored loads.
+    call-in feed must start with the call-ins of the stored loads. Nothing else may write to the
+    store while the stream runs.
 
     Args:
         daily_run: The first cycle after this time of day also resets everyone's office status from
-            their work days, before it takes its toggles, and queues the digest.
+            their work days, and queues the digest. A toggle sent until that time changes nothing,
+            however late it comes.
     """
+    store = Store(store.inputs, store.folder, sole_writer=True)
     seed_scores(store, store.inputs.callins.where("false"), clock(0), policy)
     feeds = {"update": updates, "callin": callins, "toggle": toggles}
 
@@ -55,45 +63,72 @@ def start_live_dispatch(
         day_start = daily_run and _last_time_of_day(daily_run, now)
         finish_cycles(store, policy)
         if day_start:
-            reset = with_office_status(store.roster.read(), day_start)
-            store.roster.replace(reset, run_label("office", day_start))
+            refresh_office_status(store, day_start)
+            rows["toggle"] = rows["toggle"].where(F.col("ts") > instant(day_start))
         concurrently(
             store.spark,
             lambda: _take_updates(store, rows["update"], label, policy),
             lambda: merge_toggles(store, rows["toggle"], f"{label}-toggles"),
         )
-        refresh_scores(store, rows["update"], now, label, policy, new_callins=rows["callin"])
+        rescore_loads(store, _unscored_loads(store), now, label, policy, new_callins=rows["callin"])
         publish_scores(store)
         if day_start:
             queue_digest(store, store.roster.read().where(is_qualified()), day_start)
         run_dispatch_cycle(store, now, policy)
+        given_out = _unscored_loads(store)
+        if not given_out.where(is_delivered(policy)).isEmpty():
+            rescore_loads(store, given_out, now, store.loads.labels()[-1] + SCORED, policy)
+            publish_scores(store)
 
-    events = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (feed.select(F.struct("*").alias(kind)) for kind, feed in feeds.items()),
-    )
+    events = _stacked(feed.select(F.struct("*").alias(kind)) for kind, feed in feeds.items())
     return start_job(store, "live", with_heartbeat(events), handle, interval)
 
 
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def _last_time_of_day(clock_time: time, now: datetime) -> datetime:
     today = as_utc(datetime.combine(now.date(), clock_time))
     return today + (as_utc(now) - today) // DAY * DAY
 
 
+def _unscored_loads(store: Store) -> DataFrame:
+    """The loads written, by updates or by cycles, after the last write that the scores know."""
+    scored = {label.removesuffix(SCORED) for label in outcome_table(store).labels()}
+    newest_first = takewhile(lambda label: label not in scored, reversed(store.loads.labels()))
+    writes = [store.loads.written(label) for label in newest_first]
+    if len(writes) < 2:
+        return writes[0] if writes else store.inputs.movements.where("false")
+    aged = (rows.withColumn("_recency", F.lit(-age)) for age, rows in enumerate(writes))
+    return latest_per_key(_stacked(aged), ["id"], ["_recency"]).drop("_recency")
+
+
 def _take_updates(store: Store, updates: DataFrame, label: str, policy: Policy) -> None:
-    """Store the newer versions of loads.
+    """Store the newer versions of loads, looking at the stored rows of their ids only.
 
-    An update may have been written before its sender knew of an assignment. If it shows a load in
-    the queue that a cycle has given out, the load keeps its rep.
+    The sender of an update may not know of the desk's assignments. If a load that it showed in the
+    queue before is still shown there, the load keeps whoever holds it now.
     """
-    journal = update_journal(store)
-    record_newer(journal, latest_updates(updates), UPDATE_ORDER, label)
-    given = (
-        assignments_in(plan_table(store).read())
-        .groupBy(F.col("movement_id").alias("id"))
-        .agg(F.max_by("user_id", "assigned_at").alias("_given_to"))
+    journal, ids = update_journal(store), keys_of(updates, "id")
+
+    def holders(loads: DataFrame, name: str) -> DataFrame:
+        named = narrowed_to(loads, ids).select("id", F.col("dispatcher_user_id").alias(name))
+        return named.distinct()
+
+    versions, shown = latest_updates(updates), holders(store.inputs.movements, "_shown")
+    if journal.labels():
+        known = narrowed_to(journal.read(), ids)
+        versions = newer_than(versions, known, journal.key, UPDATE_ORDER)
+        updated = known.select("id", F.col("dispatcher_user_id").alias("_shown"))
+        shown = shown.join(updated, "id", "left_anti").unionByName(updated)
+    still_waits = is_in_queue(policy) & (F.col("_shown") == policy.queue_user)
+    holder = F.coalesce(F.when(still_waits, F.col("_holder")), "dispatcher_user_id")
+    kept = (
+        versions.join(shown, "id", "left")
+        .join(holders(store.loads.read(), "_holder"), "id", "left")
+        .withColumn("dispatcher_user_id", holder)
     )
-    holder = F.coalesce(F.when(is_in_queue(policy), F.col("_given_to")), "dispatcher_user_id")
-    for due, versions in outstanding(journal, store.loads):
-        kept = versions.join(given, "id", "left").withColumn("dispatcher_user_id", holder)
-        store.loads.upsert(kept.drop("_given_to", *UPDATE_ORDER), due)
+    # The loads come first: a restart would take versions that the journal has for old ones.
+    store.loads.upsert(kept.drop("_shown", "_holder", *UPDATE_ORDER), label)
+    journal.upsert(versions, label)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.defaults import RUN_AT
-from lanewright.functions.times import HOUR
+from lanewright.functions.times import DAY
 from lanewright.operators.roster import is_eligible
 from lanewright.operators.scoring import COUNTERS
-from lanewright.plans.dispatch import assignments_in, backlog_in, plan_table
+from lanewright.plans.dispatch import assignments_in, backlog_in, plan_table, stream_plan_table
 from lanewright.plans.refresh import score_table
 from lanewright.plans.roster import toggle_journal
 from lanewright.policy import CYCLE_INTERVAL
@@ -94,8 +94,8 @@ def stream_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_shuffled(store.inputs, ["movements"], start)
     dispatch.drain_backlog(store, clock(REPLAY_BATCHES))
 
-    result = dispatch.rotation_table(store).read().withColumnRenamed("rep_rank", "next_rank")
-    assignments = assignments_in(dispatch.stream_plan_table(store).read())
+    result = dispatch.rotation_after(store).withColumnRenamed("rep_rank", "next_rank")
+    assignments = assignments_in(stream_plan_table(store).read())
     for name, rows in (("loads", assignments), ("notices", store.outbox.read())):
         counts = rows.groupBy("user_id").agg(F.count("*").alias(name))
         result = result.join(counts, "user_id", "left")
@@ -112,21 +112,21 @@ def stream_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     start = partial(dispatch.start_dispatch, store, interval=None, clock=clock)
     replay_in_order(store.inputs, ["movements"], start, cuts=[clock(0), clock(1)])
     dispatch.drain_backlog(store, clock(3))
-    assignments = assignments_in(dispatch.stream_plan_table(store).read())
+    assignments = assignments_in(stream_plan_table(store).read())
     return assignments.select("movement_id", F.col("run_at").alias("cycle_at"), "user_id")
 
 
 def stream_live_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load that the live desk gave out, or left waiting, in the day after the daily run.
 
-    The feeds are replayed in the order in which they landed, with a cycle every twelve hours.
-    Presence follows the toggles alone.
+    The feeds are replayed in the order in which they landed. The desk runs the day's first two
+    cycles, is down until its last one, and then starts the next day with all that is left.
     """
-    clock = steady_clock(RUN_AT, 12 * HOUR)
+    times = [RUN_AT, RUN_AT + CYCLE_INTERVAL, RUN_AT + DAY - CYCLE_INTERVAL, RUN_AT + DAY]
     store = Store.fresh(spark, data_dir)
-    start = partial(live.start_live_dispatch, store, interval=None, clock=clock, daily_run=None)
+    start = partial(live.start_live_dispatch, store, interval=None, clock=times.__getitem__)
     feeds = ["movement_updates", "callins", "toggles"]
-    replay_in_order(store.inputs, feeds, start, cuts=[clock(0), clock(1)])
+    replay_in_order(store.inputs, feeds, start, cuts=times[:-1])
 
     plans = plan_table(store)
     left_waiting = backlog_in(plans.written(plans.labels()[-1]))

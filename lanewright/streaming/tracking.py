@@ -19,6 +19,7 @@ from lanewright.sources.store import Store
 from lanewright.streaming.feeds import Batch, start_job
 
 SESSION_SCHEMA = "movement_id string, started_at timestamp, last_at timestamp, fixes bigint"
+SEEN_SCHEMA = "movement_id string, block bigint, seen bigint"
 
 
 def live_position_table(store: Store) -> KeyedTable:
@@ -31,6 +32,11 @@ def session_table(store: Store) -> KeyedTable:
     return store.keyed("tracking_sessions", ["movement_id"], schema=SESSION_SCHEMA)
 
 
+def seen_fix_table(store: Store) -> KeyedTable:
+    """The fixes that the sessions hold: one bit for each, per load and 64 sequence numbers."""
+    return store.keyed("seen_fixes", ["movement_id", "block"], schema=SEEN_SCHEMA)
+
+
 def start_positions(
     store: Store, callins: DataFrame, interval: timedelta | None = None
 ) -> StreamingQuery:
@@ -54,37 +60,54 @@ def start_sessions(
     Spark's session windows need a watermark and sort a whole load in one task. Here the fixes in
     each stretch of that length, which surely belong together, are reduced to one span first.
     """
-    sessions = session_table(store)
+    sessions, seen = session_table(store), seen_fix_table(store)
 
     def handle(batch: Batch) -> None:
-        stretch = Ticks(EPOCH, silence).floor("called_at").alias("stretch")
-        spans = batch.rows.groupBy("movement_id", stretch).agg(
-            F.min("called_at").alias("started_at"),
-            F.max("called_at").alias("last_at"),
-            F.count("*").alias("fixes"),
+        before = batch.narrow(seen.read(), *seen.key)
+        unseen = F.zeroifnull("seen").bitwiseAND(F.col("bit")) == 0
+        spans = (
+            batch.rows.join(before, seen.key, "left")
+            .where(unseen)
+            .groupBy(*seen.key, Ticks(EPOCH, silence).floor("called_at").alias("stretch"))
+            .agg(
+                F.min("called_at").alias("started_at"),
+                F.max("called_at").alias("last_at"),
+                F.bit_count(F.bit_or("bit")).alias("fixes"),
+            )
         )
-        reporting = batch.rows.select("movement_id").distinct()
-        stored = batch.narrow(sessions.read(), "movement_id")
-        known = stored.join(reporting, "movement_id", "left_semi")
-        sessions.upsert(merge_spans(known.unionByName(spans.drop("stretch")), silence), batch.label)
-
-    located = fixes(callins).select("movement_id", "callin_seq", "called_at")
-    once = located.dropDuplicates(["movement_id", "callin_seq"])
-    return start_job(store, "sessions", once, handle, interval)
+        known = batch.narrow(sessions.read(), "movement_id")
+        merged = merge_spans(known.unionByName(_joined(spans, "stretch")), silence)
+        # The sessions come first: fixes that are marked as seen would be missed by a restart.
+        sessions.upsert(merged, batch.label)
+        bits = before.unionByName(batch.rows.select(*seen.key, F.col("bit").alias("seen")))
+        seen.upsert(bits.groupBy(*seen.key).agg(F.bit_or("seen").alias("seen")), batch.label)
+
+    located = fixes(callins).selectExpr(
+        "movement_id",
+        "called_at",
+        "shiftright(callin_seq, 6) AS block",
+        "shiftleft(1L, int(callin_seq & 63)) AS bit",
+    )
+    return start_job(store, "sessions", located, handle, interval)
 
 
 def merge_spans(spans: DataFrame, silence: timedelta) -> DataFrame:
     """Join each load's spans, in ``SESSION_SCHEMA``, that overlap or lie within ``silence``."""
     in_order = Window.partitionBy("movement_id").orderBy("started_at", "last_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = micros_between(reached, "started_at") > silence // MICROSECOND
+    marked = spans.withColumn("breaks", breaks)
+    return _joined(marked.withColumn("session", F.count_if("breaks").over(in_order)), "session")
+
+
+def _joined(spans: DataFrame, group: str) -> DataFrame:
+    """One span for each load's spans with the same value of ``group``."""
     return (
-        spans.withColumn("breaks", micros_between(reached, "started_at") > silence // MICROSECOND)
-        .withColumn("session", F.count_if("breaks").over(in_order))
-        .groupBy("movement_id", "session")
+        spans.groupBy("movement_id", group)
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("last_at").alias("last_at"),
             F.sum("fixes").alias("fixes"),
         )
-        .drop("session")
+        .drop(group)
     )

@@ -2,10 +2,17 @@
 
 import time
 from itertools import count
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from lanewright.operators.loads import pending_ids
+from lanewright.operators.scoring import COUNTERS
+from lanewright.operators.scoring import scorecard as recount
+from lanewright.plans.dispatch import run_dispatch_cycle
 from lanewright.plans.refresh import score_table
+from lanewright.sources import commits
 from lanewright.streaming import dispatch, ingest, live, notices, roster, scorecard, tracking
 from lanewright.streaming.feeds import read_feed, steady_clock
 from tests.builders import (
@@ -71,6 +78,7 @@ def test_a_late_callin_fills_in_but_does_not_replace(store_of, land):
     assert rows_of(positions, "last_seq", "latitude", "longitude", "tracked") == [
         (5, 35, -92, True)
     ]
+    assert list(Path(store.folder).rglob("*.changelog")), "the state is not in RocksDB"
 
 
 def test_a_late_fix_merges_two_sessions(store_of, land):
@@ -85,7 +93,10 @@ def test_a_late_fix_merges_two_sessions(store_of, land):
     assert len(run(*first)) == 3
     with stop_before_writing(store, "tracking_sessions"):
         run(callin("1", 9, at=NOON + 4 * HOUR), *first)
-    assert run() == [(start, end, 3), (apart, apart, 1)]
+    with stop_before_writing(store, "seen_fixes"):
+        run()
+    assert run(*first) == [(start, end, 3), (apart, apart, 1)]
+    assert rows_of(tracking.seen_fix_table(store).read()) == [("1", 0, 0b1000000111)]
 
 
 def test_a_load_is_in_fourteen_windows_however_often_it_comes(store_of, land):
@@ -171,7 +182,29 @@ def test_a_restarted_dispatch_serves_the_backlog_first_and_nothing_twice(store_o
     )
     dispatch.drain_backlog(store, NOON)
     assert mapping(store.outbox.read(), "movement_id", "user_id")["2"] == "a"
-    assert mapping(dispatch.rotation_table(store).read(), "user_id", "rep_rank") == {"b": 1, "a": 2}
+    assert mapping(dispatch.rotation_after(store), "user_id", "rep_rank") == {"b": 1, "a": 2}
+
+
+def test_stream_and_batch_cycles_share_their_effects(store_of, land):
+    store = store_of(reps=[rep("a"), rep("b")], movements=list(map(waiting, "1234")))
+    run_dispatch_cycle(store, NOON)
+    feed, clock = land("movements", *map(waiting, "1234567")), steady_clock(NOON + HOUR, HOUR)
+    with stop_before_writing(store, "outbox"):
+        dispatch.start_dispatch(store, feed, interval=None, clock=clock).awaitTermination()
+    dispatch.drain_backlog(store, clock(1), HOUR)
+    assert pending_ids(store.loads.read()).isEmpty()
+    assert mapping(store.roster.read(), "user_id", "last_used") == {
+        "a": "2024-01-31T15:00:00.000003", "b": "2024-01-31T14:00:00.000002"
+    }
+    run_dispatch_cycle(reopened(store), clock(3))
+    holders = dict(zip("1234567", "abababa", strict=True))
+    assert mapping(store.loads.read(), "id", "dispatcher_user_id") == holders
+    assert mapping(store.outbox.read(), "movement_id", "user_id") == holders
+    for cycle, (backlog, first_rep) in enumerate([("567", "a"), ("7", "a"), ("", "b")]):
+        waited = rows_of(dispatch.backlog_after(store, clock(cycle)))
+        assert waited == list(zip(backlog, count(1)))
+        rotation = dispatch.rotation_after(store, clock(cycle))
+        assert mapping(rotation, "rep_rank", "user_id")[1] == first_rep
 
 
 def test_the_backlog_is_served_while_no_load_arrives(store_of, land):
@@ -198,15 +231,43 @@ def test_the_live_desk_starts_each_day_once_and_survives_a_stop(store_of, land):
         live.start_live_dispatch(reopened(store), *feeds, **options).awaitTermination()
 
     with stop_before_writing(store, "dispatch_plans"):
-        run(callins=[callin("1"), callin("2")])
+        run([callin("1"), callin("2")], [toggle(0, NOON - 2 * DAY, "bo", "yes")])
     run(toggles=[toggle(1, NOON + 2 * MINUTE, "ann", "no")])
     assert mapping(store.roster.read(), "user_id", "in_office") == {"ann": "no", "bo": "no"}
     sent = rows_of(store.outbox.read(), "kind", "rep_count", "movement_id", "user_id")
     assert sent == [("digest", 2, None, None), ("notice", None, "3", "ann")]
 
 
+def test_live_scores_count_the_desks_own_assignments_and_cycles_read_no_history(
+    store_of, land, monkeypatch
+):
+    untracked = delivery("2", "unassigned")
+    store = store_of(reps=[rep("ann")], movements=[delivery("1", "ann"), untracked, waiting("3")])
+    # With a fold after every upsert, a table in its steady state is as small as it gets.
+    monkeypatch.setitem(commits.KeyedTable.__init__.__kwdefaults__, "compact_after", 1)
+    listing, scanning = Mock(wraps=commits.find), Mock(wraps=commits.Table._scan)
+    monkeypatch.setattr(commits, "find", listing)
+    monkeypatch.setattr(commits.Table, "_scan", lambda *arguments: scanning(*arguments))
+    callins, folders_read = land("callins", callin("1")), []
+    for cycle in range(4):
+        listing.reset_mock()
+        scanning.reset_mock()
+        feeds = land("movement_updates", update(cycle, NOON, untracked)), callins, land("toggles")
+        options = {"interval": None, "clock": steady_clock(NOON, 5 * MINUTE)}
+        live.start_live_dispatch(store, *feeds, **options).awaitTermination()
+        listed = [call.args[1] for call in listing.call_args_list]
+        assert len(listed) == len(set(listed))
+        folders_read.append(sum(len(call.args[1]) for call in scanning.call_args_list))
+        heard = store_of(callins=[callin("1")]).inputs.callins
+        expected = recount(store.inputs.reps, store.loads.read(), heard, NOON)
+        scores = "user_id", *COUNTERS, "qualified"
+        assert rows_of(score_table(store).read(), *scores) == rows_of(expected, *scores)
+    assert rows_of(store.outbox.read().where("kind = 'notice'"), "movement_id") == [("2",)]
+    assert folders_read[3] == folders_read[2]
+
+
 def live_desk_by_hand(data_dir):
-    """Three cycles twelve hours apart, each recounting everything that had landed by then."""
+    """Four cycles over a day, each recounting everything that had landed by then."""
     versions = sql_rows(
         data_dir,
         "instants",
@@ -226,14 +287,21 @@ def live_desk_by_hand(data_dir):
     calls = sql_rows(data_dir, "calls", calls)
     toggles = "SELECT ts, user_id, toggle FROM requests ORDER BY ts, event_id"
     toggles = sql_rows(data_dir, "requests", toggles)
-    stored = dict(sql_rows(data_dir, "roster", "SELECT user_id, in_office FROM roster"))
+    work_days = dict(sql_rows(data_dir, "roster", "SELECT user_id, work_days FROM roster"))
     used = dict(sql_rows(data_dir, "roster", "SELECT user_id, last_used FROM roster"))
-    given = {}
-    for cycle in range(3):
-        now = NOON + cycle * 12 * HOUR
-        known = now if cycle < 2 else now.max
-        loads = {load: rest for at, load, *rest in versions if at is None or at <= known}
-        status = stored | {user: value for at, user, value in toggles if at <= known}
+    given, shown, loads = [], {}, {}
+    for now in (NOON, NOON + 5 * MINUTE, NOON + DAY - 5 * MINUTE, NOON + DAY):
+        known, day_start = (now, NOON) if now < NOON + DAY else (now.max, now)
+        latest = {row[1]: row for row in versions if row[0] is None or row[0] <= known}
+        for load, row in latest.items():
+            before, shown[load] = shown.get(load), row
+            if before is not row:
+                still_waits = before and before[2] == row[2] == "unassigned"
+                loads[load] = [loads[load][0] if still_waits else row[2], *row[3:]]
+        today = f"{day_start:%A}"
+        status = {user: "yes" for user, days in work_days.items() if today in (days or ())}
+        sent = [(user, value) for at, user, value in toggles if day_start < at <= known]
+        status.update(sent)
         heard = [call for at, *call in calls if at <= known and call[1] is not None]
         latitudes = {load: latitude for load, latitude, _ in heard}
         longitudes = {load: longitude for load, _, longitude in heard if longitude is not None}
@@ -254,14 +322,14 @@ def live_desk_by_hand(data_dir):
         queue = sorted(
             load
             for load, (holder, state, *_) in loads.items()
-            if holder == "unassigned" and state not in (None, "V") and load not in given
+            if holder == "unassigned" and state not in (None, "V")
         )
         for rank, (load, (_, user)) in enumerate(zip(queue, sorted(eligible), strict=False), 1):
             used[user] = now + rank * MICROSECOND
-            given[load] = (load, now, user, used[user], 1)
-    return in_order(
-        [*given.values(), *((load, None, None, None, 0) for load in queue[len(eligible) :])]
-    )
+            loads[load][0] = user
+            given.append((load, now, user, used[user]))
+    decided = given + [(load, None, None, None) for load in queue[len(eligible) :]]
+    return in_order((*row, sum(load == row[0] for load, *_ in given)) for row in decided)
 
 
 @result_of("stream_live_dispatch", "sample", "awkward")
