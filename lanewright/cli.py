@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from lanewright.catalog import ready_made_queries
 from lanewright.functions.times import as_utc
 from lanewright.plans import dispatch, ingest, loads, refresh, roster, scorecard
+from lanewright.plans.archive import LiveTables, archive_expired, tier_sizes
 from lanewright.plans.business_day import run_business_day
 from lanewright.plans.catch_up import plan_catch_up
+from lanewright.plans.history import write_load_changes, write_roster_history
 from lanewright.plans.quarantine import run_quarantine
 from lanewright.policy import CYCLE_INTERVAL, Policy
 from lanewright.session import build_session
@@ -50,16 +52,12 @@ INGESTS = {
 
 def score(store: Store, args: Namespace) -> DataFrame:
     """Score every rep, refresh office status, save the roster and queue the digest."""
+    options = {"refresh_office": not args.keep_office_status, "list_everyone": args.list_everyone}
     if args.from_responses:
-        payloads = store.inputs.payloads
-        return scorecard.run_scorecard_from_responses(store, payloads, args.run_at, args.policy)
-    return scorecard.run_daily_scorecard(
-        store,
-        args.run_at,
-        args.policy,
-        refresh_office=not args.keep_office_status,
-        list_everyone=args.list_everyone,
-    )
+        return scorecard.run_daily_from_responses(
+            store, store.inputs.payloads, args.run_at, args.policy, **options
+        )
+    return scorecard.run_daily_scorecard(store, args.run_at, args.policy, **options)
 
 
 def backfill(store: Store, args: Namespace) -> DataFrame:
@@ -138,6 +136,22 @@ def merge_updates(store: Store, args: Namespace) -> None:
     loads.merge_load_updates(store, updates, args.label, args.policy)
 
 
+def roster_history(store: Store, args: Namespace) -> DataFrame:
+    """Write every version that the puts and toggles gave each roster row."""
+    return write_roster_history(store, args.label)
+
+
+def load_changes(store: Store, args: Namespace) -> DataFrame:
+    """Write what each accepted update changed in its load."""
+    return write_load_changes(store, args.label, args.policy)
+
+
+def archive(store: Store, args: Namespace) -> DataFrame:
+    """Archive the deliveries that have left the scoring window, with all records of them."""
+    archive_expired(store, args.cutoff or args.policy.cutoff(args.run_at), args.policy)
+    return tier_sizes(store)
+
+
 def patch_documents(store: Store, args: Namespace) -> DataFrame:
     """Write the raw document of each reassigned load with its new dispatcher."""
     inputs = store.inputs
@@ -198,7 +212,7 @@ def _add_job(add_parser: Callable[..., ArgumentParser], job: Callable) -> Argume
         rules.add_argument(
             option, type=rule.type, default=rule.default, help="default: %(default)s"
         )
-    parser.set_defaults(run=job)
+    parser.set_defaults(run=job, live_tier=False)
     return parser
 
 
@@ -222,7 +236,10 @@ def build_parser() -> ArgumentParser:
     scoring.add_argument("--from-responses", action="store_true", help="score from raw responses")
     scoring.add_argument("--keep-office-status", action="store_true")
     scoring.add_argument("--list-everyone", action="store_true", help="name all reps in the digest")
-    serving = add(cycle).add_mutually_exclusive_group()
+    dispatching = add(cycle)
+    for daily in (scoring, dispatching):
+        daily.add_argument("--live-tier", action="store_true", help="skip what has been archived")
+    serving = dispatching.add_mutually_exclusive_group()
     serving.add_argument("--from-responses", action="store_true", help="serve in the polls' order")
     serving.add_argument("--drain", action="store_true", help="go round until no load waits")
     history = add(backfill)
@@ -243,6 +260,9 @@ def build_parser() -> ArgumentParser:
         add(job).add_argument("folder")
     for job in (toggle, put, report, outcomes, merge_updates, quarantine):
         add(job)
+    add(roster_history)
+    add(load_changes)
+    add(archive).add_argument("--cutoff", type=_moment, help="default: that of the run time")
     streaming = add(stream)
     streaming.add_argument("job", choices=STREAMS)
     source = streaming.add_mutually_exclusive_group(required=True)
@@ -266,7 +286,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         args.policy = Policy(**{rule.name: getattr(args, rule.name) for rule in fields(Policy)})
         args.label = run_label(f"{args.command}{getattr(args, 'endpoint', '')}", args.run_at)
-        result = args.run(Store(Tables(spark, args.data), args.store), args)
+        inputs = Tables(spark, args.data)
+        if args.live_tier:
+            inputs = LiveTables(spark, args.data, args.store)
+        result = args.run(Store(inputs, args.store), args)
     if result is None:
         return
     if args.output:

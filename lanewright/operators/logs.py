@@ -28,9 +28,15 @@ def first_dispatches(reassignments: DataFrame, policy: Policy = STANDARD) -> Dat
     return by_load.agg(F.min("changed_at").alias("dispatched_at"))
 
 
+def announced_load() -> Column:
+    """The id of the load that a sent mail announces; null if it is no notice."""
+    subject = F.col("subject")
+    load_id = F.substr(subject, F.lit(len(NOTICE_SUBJECT) + 1))
+    return F.when(subject.startswith(NOTICE_SUBJECT), load_id)
+
+
 def sent_notices(mail_log: DataFrame) -> DataFrame:
     """The notices among the sent mails, with the ``movement_id`` that each announces."""
-    load_id = F.substr("subject", F.lit(len(NOTICE_SUBJECT) + 1))
     return mail_log.where(F.col("subject").startswith(NOTICE_SUBJECT)).select(
-        "mail_id", load_id.alias("movement_id"), "sent_at"
+        "mail_id", announced_load().alias("movement_id"), "sent_at"
     )

@@ -146,7 +146,12 @@ def rejected_puts(puts: DataFrame) -> DataFrame:
 
 
 def latest_puts(puts: DataFrame) -> DataFrame:
-    """The winning write of every id, as a whole roster row followed by ``PUT_ORDER``.
+    """The winning one of every id's ``decoded_puts``."""
+    return latest_per_key(decoded_puts(puts), ["user_id"], PUT_ORDER)
+
+
+def decoded_puts(puts: DataFrame) -> DataFrame:
+    """Every valid write as a whole roster row followed by ``PUT_ORDER``.
 
     A field that the write lacks is null. Days given as one text become the names it contains.
     """
@@ -158,7 +163,7 @@ def latest_puts(puts: DataFrame) -> DataFrame:
     decoded = evaluated_once(
         passed(check_puts(puts)), fields=F.from_json("item", ROSTER_ITEM, STRICT)
     )
-    rows = decoded.select(
+    return decoded.select(
         *(text_value(fields[name]).alias(name) for name in ("user_id", "email", "manager_email")),
         days.alias("work_days"),
         text_value(fields["inOffice"]).alias("in_office"),
@@ -168,4 +173,3 @@ def latest_puts(puts: DataFrame) -> DataFrame:
         text_value(fields["last_used"]).alias("last_used"),
         *PUT_ORDER,
     )
-    return latest_per_key(rows, ["user_id"], PUT_ORDER)

@@ -48,7 +48,7 @@ def salted_join(
     on = list(key)
     if hot:
         digest = f"xxhash64({', '.join(map(quoted, key))})"
-        cases = (f"WHEN {digest} IN ({', '.join(keys)}) THEN {parts}" for parts, keys in hot.items())
+        cases = (f"WHEN {digest} IN ({', '.join(keys)}) THEN {n}" for n, keys in hot.items())
         parts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
         rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -11,21 +11,24 @@ from lanewright.defaults import FIRST_RUN_AT, RUN_AT
 from lanewright.functions.stops import arrival_of, final_stop, stop_count
 from lanewright.functions.times import DAY, HOUR, Ticks, format_iso_time, weekdays_in_list
 from lanewright.operators.loads import pending_ids, with_final_stop
+from lanewright.operators.ordering import number_rows
 from lanewright.operators.reuse import checkpointed
 from lanewright.operators.roster import is_qualified, roster_report
 from lanewright.operators.scoring import COUNTERS, scorecard
-from lanewright.plans import dispatch, ingest, loads, refresh, roster
+from lanewright.plans import archive, dispatch, history, ingest, loads, refresh, roster
 from lanewright.plans.business_day import run_business_day
 from lanewright.plans.catch_up import plan_catch_up
 from lanewright.plans.quarantine import run_quarantine
 from lanewright.plans.scorecard import (
     queue_digest,
     run_backfill,
+    run_daily_from_responses,
     run_daily_scorecard,
     run_scorecard_from_responses,
+    scored_from_responses,
     write_load_outcomes,
 )
-from lanewright.policy import CYCLE_INTERVAL
+from lanewright.policy import CYCLE_INTERVAL, STANDARD
 from lanewright.sources.commits import run_label
 from lanewright.sources.store import Store
 
@@ -50,6 +53,24 @@ def daily_scorecard_from_payloads(spark: SparkSession, data_dir: str) -> DataFra
     return everyone.select("user_id", scored, *COUNTERS, "qualified")
 
 
+def daily_run_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster after the daily run on raw responses, with each rep's place in the digest."""
+    store = Store.fresh(spark, data_dir)
+    saved = run_daily_from_responses(store, store.inputs.payloads, RUN_AT)
+    scored = scored_from_responses(store, RUN_AT)
+    listed = scored.where(is_qualified()).select("user_id")
+    return (
+        saved.join(scored.select("user_id", F.lit(True).alias("scored")), "user_id", "left")
+        .join(number_rows(listed, ["user_id"], "digest_place").rows, "user_id", "left")
+        .select(
+            "user_id", F.col("scored").isNotNull().alias("scored"), *COUNTERS,
+            is_qualified().alias("qualified"),
+            F.concat_ws(",", "movements").alias("movement_ids"),
+            "in_office", "digest_place",
+        )
+    )
+
+
 def scorecard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's scores in each daily run of the month."""
     return run_backfill(Store.fresh(spark, data_dir), FIRST_RUN_AT.date(), RUN_AT.date())
@@ -215,6 +236,23 @@ def upsert_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every roster row, and the toggles that a whole-row write undid."""
+    return history.write_roster_history(Store.fresh(spark, data_dir), run_label("history", RUN_AT))
+
+
+def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each accepted update changed in its load, and in that load's part in the scores."""
+    return history.write_load_changes(Store.fresh(spark, data_dir), run_label("changes", RUN_AT))
+
+
+def archive_expired_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table stay live, and how many are archived under each arrival date."""
+    store = Store.fresh(spark, data_dir)
+    archive.archive_expired(store, STANDARD.cutoff(RUN_AT))
+    return archive.tier_sizes(store)
+
+
 def merge_movement_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads after all accepted updates, with the update that won for each."""
     store = Store.fresh(spark, data_dir)

@@ -4,14 +4,15 @@ import pytest
 
 from lanewright import cli
 from lanewright.catalog import ready_made_queries
-from tests.builders import HOUR, NOON, delivery, rep, toggle, waiting, write_rows
+from tests.builders import HOUR, NOON, delivery, rep, response, toggle, waiting, write_rows
 from tests.helpers import mapping, rows_of
 
 
 @pytest.fixture
 def desk(store_of):
     return store_of(
-        reps=[rep("ann", qualified="false"), rep("bo")],
+        reps=[rep("ann", qualified="false"), rep("bo", work_days=[])],
+        payloads=[response(1, "search", "ann", [delivery("1", "ann")])],
         movements=[delivery("1", "ann", delay=2 * HOUR), waiting("2"), waiting("3")],
     )
 
@@ -38,6 +39,19 @@ def test_commands_share_a_store_and_take_a_policy(desk, run):
     ]
 
 
+@pytest.mark.parametrize(
+    ("options", "in_office", "listed"),
+    [([], "no", 1), (["--keep-office-status", "--list-everyone"], "yes", 2)],
+)
+def test_scoring_from_responses_is_the_whole_daily_run(desk, run, options, in_office, listed):
+    for _ in range(2):
+        run("score", "--from-responses", "--min-tracked-pct", "0", *options)
+    assert rows_of(desk.roster.read(), "user_id", "load_counter", "qualified", "in_office") == [
+        ("ann", 1, "true", "yes"), ("bo", None, "true", in_office)
+    ]
+    assert rows_of(desk.outbox.read(), "kind", "rep_count") == [("digest", listed)]
+
+
 def test_a_query_writes_its_result(spark, desk, run, tmp_path):
     cli.main(
         ["query", "rep_scorecard", "--data", desk.inputs.folder, "--output", f"{tmp_path}/out"]
@@ -60,11 +74,13 @@ def test_a_stream_can_fill_a_store_from_the_input_tables(desk, run):
 @pytest.mark.parametrize(
     ("command", "table"),
     [
+        ("archive --cutoff 2024-01-31T00:00", "tiered_movements"),
         ("backfill 2024-01-30 2024-01-31", "scorecard_history"),
         ("catch-up 2024-01-31T11:55", "outbox"),
         ("day 2024-01-31T14:00", "report"),
         ("decode queue", "polled_queue"),
         ("import-roster {data}/reps.parquet", "typed_roster"),
+        ("load-changes", "load_changes"),
         ("merge-updates", "loads"),
         ("outcomes", "load_outcomes"),
         ("put", "roster"),
@@ -72,6 +88,8 @@ def test_a_stream_can_fill_a_store_from_the_input_tables(desk, run):
         ("read-landed {empty}", "landed_loads"),
         ("report", "report"),
         ("rescore", "scores"),
+        ("roster-history", "roster_history"),
+        ("score --live-tier", "roster"),
         ("toggle", "roster"),
     ],
 )
