@@ -97,7 +97,9 @@ def as_lists(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
 
 
-def map_rows(frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+def map_rows(
+    frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str
+) -> DataFrame:
     """Replace each row by those that a function yields for it, moving rows in Arrow batches."""
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)

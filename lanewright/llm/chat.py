@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -98,9 +99,10 @@ class RoleAutomaton:
         return routes
 
     def fillers(self, state: str, role: str) -> tuple[str, ...] | None:
-        """The fewest empty turns after which a new turn of ``role`` is legal; None if it never is."""
+        """The fewest empty turns after which a new turn of ``role`` is legal, if it ever is."""
         routes = self.routes[state]
-        return min((routes[s] for s in routes if role in self.chat.follows[s]), key=len, default=None)
+        leading_there = (route for end, route in routes.items() if role in self.chat.follows[end])
+        return min(leading_there, key=len, default=None)
 
     def ending(self, state: str) -> tuple[str, ...]:
         """The fewest empty turns that end a conversation."""
@@ -154,15 +156,15 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render conversations given as rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
-    Turns are ordered by ``turn``, null last, then by role and text. Repeated rows count once. A null
-    text is empty, and no text is dropped or shortened. Rows without an id form one conversation. Of
-    equally cheap repairs, the one whose last turns have the roles listed first is taken. An empty
-    table gives no rows, and other columns are ignored.
+    Turns are ordered by ``turn``, null last, then by role and text. Repeated rows count once. A
+    null text is empty, and no text is dropped or shortened. Rows without an id form one
+    conversation. Of equally cheap repairs, the one whose last turns have the roles listed first is
+    taken. An empty table gives no rows, and other columns are ignored.
 
     Returns:
-        One row per ``conv_id`` and ``part`` of up to ``part_turns`` given turns. The parts' ``text``
-        in order is the conversation, and their ``cost`` adds up to the least possible. ``turns``
-        lists each turn's ``role``, its ``edit`` (``kept``, ``relabelled``, ``merged``,
+        One row per ``conv_id`` and ``part`` of up to ``part_turns`` given turns. The parts'
+        ``text`` in order is the conversation, and their ``cost`` adds up to the least possible.
+        ``turns`` lists each turn's ``role``, its ``edit`` (``kept``, ``relabelled``, ``merged``,
         ``relabelled and merged`` or ``inserted``) and the span of its text, for loss masks.
     """
     if part_turns < 2:
@@ -219,19 +221,20 @@ def _rendered(part: dict, automaton: RoleAutomaton) -> dict:
     """A part's text. A turn is closed by the next one, since that may be merged into it."""
     chat, items = automaton.chat, part["items"]
     path = automaton.cheapest_path(items, part["entry"], part["leave"])
-    cost = sum(automaton.matrix(item)[a, b] for item, a, b in zip(items, path, path[1:], strict=False))
+    steps = zip(items, pairwise(path), strict=True)
+    cost = sum(automaton.matrix(item)[step] for item, step in steps)
     states = [automaton.states[state] for state in path]
     empty, repaired = {"turn": None, "role": None, "text": ""}, []
-    for item, before, role in zip(items, states, states[1:], strict=False):
+    for item, (before, role) in zip(items, pairwise(states), strict=True):
         edits = ["relabelled"] * (automaton.role_of(item["role"]) != role)
         if automaton.merges(before, role):
             edits.append("merged")
         else:
-            repaired += [(empty, filler, ["inserted"]) for filler in automaton.fillers(before, role)]
+            repaired += [(empty, own, ["inserted"]) for own in automaton.fillers(before, role)]
         repaired.append((item, role, edits or ["kept"]))
     if part["leave"] is None:
         ending = automaton.ending(states[-1])
-        repaired += [(empty, filler, ["inserted"]) for filler in ending]
+        repaired += [(empty, own, ["inserted"]) for own in ending]
         cost += chat.insert_cost * len(ending)
 
     marker = re.compile("|".join(map(re.escape, chat.markers)) or r"(?!)")

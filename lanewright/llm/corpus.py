@@ -43,5 +43,5 @@ def select_rows(docs: DataFrame, chosen: DataFrame, copies: Column | None = None
     rows = docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
     other_columns = F.col("row").dropFields("text").cast("string")
     single = top_per_key(rows, ["key"], [other_columns], 1, "place")
-    repeated = single.join(wanted, "key").select("row", F.explode(F.array_repeat(F.lit(0), "copies")))
-    return repeated.select("row.*")
+    repeats = F.explode(F.array_repeat(F.lit(0), "copies"))
+    return single.join(wanted, "key").select("row", repeats).select("row.*")

@@ -53,7 +53,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, normalized: Column | None =
     """
     compared = ascii_lower(F.col("text")) if normalized is None else normalized
     identity = F.struct("doc_id", text_hash(), F.monotonically_increasing_id().alias("serial"))
-    rows = staged(docs.select(identity.alias("row"), F.unhex(F.sha2(compared, 256)).alias("digest")))
+    digest = F.unhex(F.sha2(compared, 256))
+    rows = staged(docs.select(identity.alias("row"), digest.alias("digest")))
     groups = staged(
         rows.groupBy("digest").agg(F.max("row").alias("best"), F.count("*").alias("group_size"))
     )

@@ -3,7 +3,8 @@
 The measure is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011):
 characters per tag, discounted by links. The content is the subtree whose children's densities have
 the largest sum, and the least density on its path to the body is the threshold for all other parts.
-Parts that a page itself marks as furniture, such as ``<nav>``, count as links and are never content.
+Parts that a page itself marks as furniture, such as ``<nav>``, count as links and are never
+content.
 """
 
 import math
@@ -56,11 +57,11 @@ ENDED_BY = {
 
 # Words in a class, id or role that mark page furniture, and those that mark readers' comments.
 FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb"
-    " breadcrumbs complementary consent contentinfo cookie cookies copyright dialog footer gdpr"
-    " header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget"
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner"
+    " breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog"
+    " footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager"
+    " pagination popup promo related share sharing sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar widget"
 )
 COMMENT_WORDS = _names("comment commentlist comments discussion disqus replies reply respond")
 

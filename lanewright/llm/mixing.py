@@ -97,7 +97,8 @@ def _weight(weights: Weights) -> Column:
     if not isinstance(weights, Mapping):
         return F.lit([float(w) for w in weights])[((F.col("source_no") - 1) % len(weights))]
     name = F.col("origin.source")
-    return F.coalesce(*(F.when(name.eqNullSafe(s), float(w)) for s, w in weights.items()), F.lit(0.0))
+    named = (F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items())
+    return F.coalesce(*named, F.lit(0.0))
 
 
 def _with_targets(sources: DataFrame, share: float, most_epochs: int) -> DataFrame:

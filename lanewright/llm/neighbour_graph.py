@@ -6,11 +6,12 @@ The nodes that meet at one such pivot are compared, and each keeps the best it h
 travel as 8-bit codes, and a pivot's company is bounded however many nodes list it.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.llm.batches import (
@@ -28,7 +29,9 @@ from lanewright.operators.skew import salted_join
 
 # A ranked list of an owner, a node or a query. Entries are fresh until they have been followed. The
 # row that holds the owner's vector is its present list; rows without are proposals for it.
-LISTS = "owner bigint, vector binary, nodes array<bigint>, scores array<float>, fresh array<boolean>"
+LISTS = (
+    "owner bigint, vector binary, nodes array<bigint>, scores array<float>, fresh array<boolean>"
+)
 
 # A task works on about so many vector components at a time.
 WORKING_VALUES = 1 << 21
@@ -51,6 +54,11 @@ class GraphBuild:
     settled: float = 0.1
     seed: int = 0
 
+    @property
+    def company(self) -> int:
+        """The most nodes that meet at a pivot."""
+        return 2 * self.neighbours + 1
+
 
 def code_type(dimensions: int) -> np.dtype:
     """A node with its vector, which is proportional to ``scale`` times ``code``."""
@@ -86,7 +94,9 @@ def proposals(
     return _lists(owners[some], pa.nulls(some.sum(), pa.binary()), entries, counts[some])
 
 
-def _lists(owners, vectors: pa.Array, entries, lengths: np.ndarray) -> pa.RecordBatch:
+def _lists(
+    owners: np.ndarray, vectors: pa.Array, entries: Sequence[np.ndarray], lengths: np.ndarray
+) -> pa.RecordBatch:
     columns = [owners, vectors, *(as_lists(values, lengths) for values in entries)]
     return pa.record_batch(columns, ["owner", "vector", "nodes", "scores", "fresh"])
 
@@ -109,7 +119,7 @@ def merged(lists: DataFrame, proposed: DataFrame, width: int) -> DataFrame:
             order = order[np.lexsort((-scores[order], owners[order]))]
             order = order[places_in_runs(owners[order]) < width]
             yield _lists(
-                batch["owner"].take(starts),
+                batch["owner"].to_numpy()[starts],
                 batch["vector"].drop_null(),
                 (nodes[order], scores[order], fresh[order]),
                 np.bincount(owners[order], minlength=len(starts)),
@@ -130,7 +140,15 @@ def with_floor(lists: DataFrame, width: int) -> DataFrame:
     return lists.withColumn("floor", floor)
 
 
-def empty_lists(vectors: DataFrame, dimensions: int, packed) -> DataFrame:
+def entries_of(lists: DataFrame, width: int) -> DataFrame:
+    """One row per entry: ``place``, ``node`` and ``fresh``, beside its owner's vector and floor."""
+    listed = with_floor(lists, width).select("*", F.posexplode("nodes").alias("place", "node"))
+    return listed.withColumn("fresh", F.col("fresh")[F.col("place")]).drop("nodes", "scores")
+
+
+def empty_lists(
+    vectors: DataFrame, dimensions: int, packed: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
     """A list without entries for each ``id``, holding ``packed(ids, matrix of the vectors)``."""
 
     def start(batches: Batches) -> Batches:
@@ -153,13 +171,13 @@ def descend(vectors: DataFrame, dimensions: int, count: int, build: GraphBuild)
         codes["scale"] = np.minimum(peaks, np.finfo(np.float32).max) / (2 * 127**2 * dimensions)
         return codes
 
-    company = 2 * build.neighbours + 1
     lists = staged(empty_lists(vectors, dimensions, encoded))
-    nearby = _compared(_spatial_order(lists, dimensions, build), dimensions, 2 * company, build)
+    ordered = _spatial_order(lists, dimensions, build)
+    nearby = _compared(ordered, dimensions, 2 * build.company, build)
     lists = merged(lists, nearby, build.neighbours)
     for step in range(build.most_passes):
-        met = _company(with_floor(lists, build.neighbours), company, F.xxhash64(F.lit(step), "pivot", "owner"))
-        lists = merged(lists, _compared(met, dimensions, company, build), build.neighbours)
+        met = _company(lists, build, F.xxhash64(F.lit(step), "pivot", "owner"))
+        lists = merged(lists, _compared(met, dimensions, build.company, build), build.neighbours)
         if fresh_entries(lists) <= build.settled * count * build.neighbours:
             break
     return lists
@@ -170,15 +188,14 @@ def link_records(lists: DataFrame, dimensions: int, build: GraphBuild) -> DataFr
 
     With the codes in place, one join scores all neighbours of a node. Short records are padded.
     """
-    company = 2 * build.neighbours + 1
 
     def record(batches: Batches) -> Batches:
-        for batch, rows, _ in _meetings(batches, dimensions, company):
+        for batch, rows, _ in _meetings(batches, dimensions, build.company):
             codes = unpack(batch["vector"], code_type(dimensions))[:, 0]
             columns = [batch["pivot"].take(rows[:, 0]), pack(codes[rows])]
             yield pa.record_batch(columns, ["node", "links"])
 
-    met = _company(with_floor(lists, build.neighbours), company, F.col("place"))
+    met = _company(lists, build, F.col("place"))
     return met.mapInArrow(record, "node bigint, links binary")
 
 
@@ -204,22 +221,24 @@ def _spatial_order(lists: DataFrame, dimensions: int, build: GraphBuild) -> Data
     )
 
 
-def _company(lists: DataFrame, most: int, preference) -> DataFrame:
+def _company(lists: DataFrame, build: GraphBuild, preference: Column) -> DataFrame:
     """Per ``pivot``, in adjacent rows: itself, its list, then by preference those that list it."""
-    entries = lists.select("owner", "vector", "floor", "fresh", F.posexplode("nodes").alias("place", "node"))
-    entries = entries.withColumn("fresh", F.col("fresh")[F.col("place")])
-    listed = entries.select(F.col("owner").alias("pivot"), F.col("node").alias("owner"), "place", "fresh")
-    own = lists.select("owner", "vector", "floor")
+    entries = entries_of(lists, build.neighbours)
+    listed = entries.selectExpr("owner AS pivot", "node AS owner", "place", "fresh")
+    own = with_floor(lists, build.neighbours).select("owner", "vector", "floor")
     itself = own.withColumns({"pivot": F.col("owner"), "place": F.lit(0), "fresh": F.lit(True)})
     near = salted_join(listed, own, ["owner"], ["pivot"]).unionByName(itself)
     everyone = near.withColumn("reverse", F.lit(False)).unionByName(
         entries.withColumnRenamed("node", "pivot").withColumn("reverse", F.lit(True))
     )
-    chosen = top_per_key(everyone, ["pivot"], ["reverse", preference, "owner"], most, "seat")
+    order = ["reverse", preference, "owner"]
+    chosen = top_per_key(everyone, ["pivot"], order, build.company, "seat")
     return chosen.sortWithinPartitions("pivot").select("pivot", "vector", "floor", "fresh")
 
 
-def _meetings(batches: Batches, dimensions: int, seats: int):
+def _meetings(
+    batches: Batches, dimensions: int, seats: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut the rows into meetings of up to ``seats`` adjacent rows of one pivot.
 
     Yields batches with the row on each seat of each meeting, and whether that seat is really taken.

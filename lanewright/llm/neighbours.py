@@ -21,6 +21,7 @@ from lanewright.llm.neighbour_graph import (
     code_type,
     descend,
     empty_lists,
+    entries_of,
     fresh_entries,
     link_records,
     matrix_of,
@@ -67,12 +68,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     sound = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    named = rows.where(sound).select(F.col("vec_id").cast("bigint").alias("id"), vector.alias("vector"))
+    named = rows.where(sound).select(F.col("vec_id").cast("bigint"), vector).toDF("id", "vector")
     return top_per_key(named, ["id"], [F.desc("vector")], 1, "version").drop("version")
 
 
 def _fitted(dimensions: int) -> Column:
-    """``vector`` padded with zeros or cut to a length; neither changes its products in the index."""
+    """``vector`` padded with zeros or cut to a length; neither changes its scores."""
     zeros = F.array_repeat(F.lit(0.0), dimensions - F.size("vector"))
     return F.slice(F.concat("vector", zeros), 1, dimensions)
 
@@ -80,10 +81,10 @@ def _fitted(dimensions: int) -> Column:
 class NeighbourIndex:
     """A searchable graph over all rows of ``embeddings``, which has ``vec_id`` and ``embedding``.
 
-    Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, nor do
-    null ids. Of several rows with one id, the greatest vector counts. Short vectors are padded with
-    zeros. Equal vectors share one node, so copies cannot crowd a list. Other columns are ignored.
-    The tables of the index lie in the shared folder.
+    Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, nor
+    do null ids. Of several rows with one id, the greatest vector counts. Short vectors are padded
+    with zeros. Equal vectors share one node, so copies cannot crowd a list. Other columns are
+    ignored. The tables of the index lie in the shared folder.
     """
 
     def __init__(self, embeddings: DataFrame, build: GraphBuild = GraphBuild()) -> None:
@@ -111,8 +112,8 @@ class NeighbourIndex:
     def search(self, queries: DataFrame, k: int, search: Search = Search()) -> DataFrame:
         """The ``k`` nearest rows found for each query, other than the row with its own id.
 
-        ``queries`` has the columns of the index and is read by the same rules. With fewer candidates
-        than ``k`` all are returned, and without queries or candidates there are no rows.
+        ``queries`` has the columns of the index and is read by the same rules. With fewer
+        candidates than ``k`` all are returned, and without queries or candidates there are no rows.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product as ``score``, in double
@@ -137,7 +138,7 @@ class NeighbourIndex:
             beams = beams.withColumn("fresh", F.array_repeat(F.lit(True), F.size("nodes")))
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
-        """The share of their true ``k`` nearest that some queries have ``found``, by brute force."""
+        """The share of the true ``k`` nearest, by brute force, that some queries ``found``."""
         dimensions = self.dimensions
         drawn = _usable(queries).orderBy(F.xxhash64("id"), "id").limit(PROBE_QUERIES)
         probes = drawn.select("id", _fitted(dimensions)).collect()
@@ -153,11 +154,11 @@ class NeighbourIndex:
             some = best > -np.inf
             yield pa.record_batch([ids[some.nonzero()[0]], best[some]], ["query_id", "score"])
 
-        exact = self.rows.select("id", "vector").mapInArrow(nearest, "query_id bigint, score double")
+        exact = self.rows.drop("digest").mapInArrow(nearest, "query_id bigint, score double")
         bars = top_per_key(exact, ["query_id"], [F.desc("score")], k, "rank").groupBy("query_id")
         true = {row[0]: row[1:] for row in bars.agg(F.min("score"), F.count("*")).collect()}
-        answers = found.where(F.col("query_id").isin(list(true))).select("query_id", "score")
-        hits = sum(score + 1e-12 * abs(score) >= true[query][0] for query, score in answers.collect())
+        answers = found.where(F.col("query_id").isin(list(true))).collect()
+        hits = sum(score + 1e-12 * abs(score) >= true[query][0] for query, _, _, score in answers)
         return hits / sum(count for _, count in true.values()) if true else 1.0
 
     def _first_beams(self, asked: DataFrame, width: int) -> DataFrame:
@@ -176,18 +177,13 @@ class NeighbourIndex:
                 yield proposals(batch["owner"].to_numpy(), entries["node"], scores, wanted)
 
         beams = staged(empty_lists(asked, dimensions, scaled))
-        at_home = with_floor(beams, width).select("owner", "vector", "floor", F.col("owner").alias("node"))
+        at_home = with_floor(beams, width).withColumn("node", F.col("owner"))
         own = self._scored(self._joined_in_place(at_home))
         return merged(beams, beams.mapInArrow(enter, LISTS).union(own), width)
 
     def _followed(self, beams: DataFrame, count: int, width: int) -> DataFrame:
         """Proposals from the links of the ``count`` fresh entries of the beams."""
-        visits = (
-            with_floor(beams, width)
-            .select("owner", "vector", "floor", "fresh", F.posexplode("nodes").alias("place", "node"))
-            .where(F.col("fresh")[F.col("place")])
-            .drop("fresh", "place")
-        )
+        visits = entries_of(beams, width).where("fresh").drop("fresh", "place")
         most = max(count // MOST_BUSY_NODES, FEWEST_BUSY_VISITS)
         crowds = visits.groupBy("node").count().where(F.col("count") > most)
         busy = [row["node"] for row in crowds.collect()] if count > most else []
@@ -221,7 +217,7 @@ class NeighbourIndex:
         firsts = top_per_key(self.rows.select("id", "digest"), ["digest"], ["id"], k + 1, "copy")
         copies = firsts.groupBy("digest").agg(F.collect_list("id").alias("ids"))
         nodes = self.nodes.join(copies, "digest").select(F.col("id").alias("node"), "vector", "ids")
-        best = beams.select(F.col("owner").alias("query_id"), F.explode(F.slice("nodes", 1, depth)).alias("node"))
+        best = beams.selectExpr("owner AS query_id", f"explode(slice(nodes, 1, {depth})) AS node")
         pairs = salted_join(best, nodes, ["node"], ["query_id"])
         products = F.zip_with("asked", "vector", lambda one, other: one * other)
         score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

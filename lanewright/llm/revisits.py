@@ -95,13 +95,14 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
     Returns:
         One row per revisit with its ``outcome``: ``resolved``, ``validator_mismatch``,
         ``no_validator``, ``no_original``, or ``unusable`` if its URL or date is null or unreadable.
-        A resolved one has the ``status`` and ``payload`` of the response and the merged ``headers``.
+        A resolved one has the ``status`` and ``payload`` of the response and the merged
+        ``headers``.
     """
     kind, status = F.col("record_type"), F.col("status")
-    is_full = (
-        (kind == "response") & (status == 200) & F.col("truncated").isNull() & F.col("payload").isNotNull()
-    )
-    is_revisit = (kind == "revisit") & (F.col("profile").endswith("/server-not-modified") | (status == 304))
+    is_whole = F.col("truncated").isNull() & F.col("payload").isNotNull()
+    is_full = (kind == "response") & (status == 200) & is_whole
+    not_modified = F.col("profile").endswith("/server-not-modified") | (status == 304)
+    is_revisit = (kind == "revisit") & not_modified
     record = F.struct("date", "record_id", "target_uri").alias("record")
     validators = F.struct(
         F.lower("payload_digest").alias("digest"),
@@ -146,8 +147,11 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
         )
     )
     responses = records.where(is_full).select(record, "status", "headers", "payload")
-    joined = salted_join(judged, responses, ["record"], ["record_id", "date"], "left", drop_copies=True)
-    headers = F.when(F.col("outcome") == "resolved", merged_headers(F.col("headers"), F.col("fresh")))
+    joined = salted_join(
+        judged, responses, ["record"], ["record_id", "date"], "left", drop_copies=True
+    )
+    merged = merged_headers(F.col("headers"), F.col("fresh"))
+    headers = F.when(F.col("outcome") == "resolved", merged)
     return joined.withColumn("headers", headers).drop("record", "fresh")
 
 
@@ -157,9 +161,10 @@ def _validation(stored: Column, fresh: Column) -> tuple[Column, Column]:
     def algorithm(validators: Column) -> Column:
         return F.substring_index(validators["digest"], ":", 1)
 
+    comparable = algorithm(stored) == algorithm(fresh)
     weakened = F.concat(F.lit("W/"), stored["etag"])
     checks = {
-        "digest": F.when(algorithm(stored) == algorithm(fresh), stored["digest"] == fresh["digest"]),
+        "digest": F.when(comparable, stored["digest"] == fresh["digest"]),
         "etag": (fresh["etag"] == stored["etag"]) | (fresh["etag"] == weakened),
         "last_modified": stored["modified"] == fresh["modified"],
     }

@@ -38,7 +38,7 @@ class Similarity:
             raise ValueError("words and most_matches must be positive, and percent 1 to 100")
 
     def allows(self, overlap, sizes):
-        """Whether so many shared shingles link two sets of these summed sizes; arrays or columns."""
+        """Whether so many shared shingles link two sets of these summed sizes."""
         return (100 + self.percent) * overlap >= self.percent * sizes
 
 

@@ -7,11 +7,13 @@ WITH RECURSIVE split AS (
     FROM documents
 ),
 placed AS (
-    SELECT doc_id, len(words) AS length, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS length,
+           unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
     FROM placed
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(length - 2, 1)

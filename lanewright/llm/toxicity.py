@@ -1,8 +1,8 @@
 """Toxicity scores from gradient-boosted trees over a few dense features, calibrated isotonically.
 
-The lexicon behind the features is mined from the labelled rows, so it covers whatever languages they
-do. A training row's features come from a lexicon mined without its fold. The trees therefore learn
-how far the lexicon can be trusted on unseen text, and not that it fits its own sources.
+The lexicon behind the features is mined from the labelled rows, so it covers whatever languages
+they do. A training row's features come from a lexicon mined without its fold. The trees therefore
+learn how far the lexicon can be trusted on unseen text, and not that it fits its own sources.
 """
 
 from collections.abc import Sequence
@@ -36,7 +36,9 @@ SECOND_PERSON = (
 ).split()
 
 # Signs that stand in for letters in disguised words.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOKALIKES = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i",
+}
 
 # A term is a word or, to cover inflections and compounds, its first so many letters and a star.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -87,7 +89,7 @@ class ToxicityTraining:
 
 
 class Lexicon(NamedTuple):
-    """Terms that mark toxic texts, with the ``evidence`` for each and its smoothed ``precision``."""
+    """Terms that mark toxic texts, each with its ``evidence`` and smoothed ``precision``."""
 
     terms: pa.Array
     evidence: np.ndarray
@@ -287,7 +289,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: ToxicityTrain
     order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
     drawn = Sized(staged(present.orderBy(*order).limit(training.most_rows)), training.most_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.join(lookup_side(drawn), "doc_id").groupBy("text").agg(F.max("label").alias("label"))
+    labelled = texts.join(lookup_side(drawn), "doc_id")
+    rows = labelled.groupBy("text").agg(F.max("label").alias("label"))
     draw = F.xxhash64(F.lit(training.seed), "text")
     return staged(rows.withColumns({"draw": draw, "fold": F.pmod(draw, F.lit(FOLDS))}))
 

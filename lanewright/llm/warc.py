@@ -25,7 +25,8 @@ FIELDS = {
 
 _SCHEMA = (
     ", ".join(f"{name} string" for name in ("archive", *FIELDS.values()))
-    + ", status int, headers array<struct<name: string, value: string>>, payload binary, error string"
+    + ", status int, headers array<struct<name: string, value: string>>"
+    + ", payload binary, error string"
 )
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b[^\r\n]*")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
@@ -33,7 +34,7 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the plain or gzipped archives under a path; a task holds one file at a time."""
+    """The records of the plain or gzipped archives under a path. A task holds whole files."""
     files = spark.read.format("binaryFile").load(path)
     return parse_archives(files.select(F.col("path").alias("archive"), "content"))
 
@@ -41,9 +42,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def parse_archives(archives: DataFrame) -> DataFrame:
     """One row per record in the ``content`` of each named ``archive``; none for null or empty.
 
-    Beside the ``FIELDS``, a row has the ``status``, ``headers`` and ``payload`` of its HTTP response,
-    or its whole block as payload if it holds none. A ``date`` that cannot be read is null. Damage
-    gives a row with an ``error``, and reading goes on at the next record where that is possible.
+    Beside the ``FIELDS``, a row has the ``status``, ``headers`` and ``payload`` of its HTTP
+    response, or its whole block as payload if it holds none. A ``date`` that cannot be read is
+    null. Damage gives a row with an ``error``, and reading goes on at the next record where that is
+    possible.
     """
     records = map_rows(archives.select("archive", "content"), _archive_records, _SCHEMA)
     return records.withColumn("date", F.try_to_timestamp("date"))

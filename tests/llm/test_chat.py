@@ -66,7 +66,8 @@ def test_every_repair_is_legal_complete_and_cheapest(spark, part_turns):
         for turn, role in enumerate(roles)
     ]
     dice.shuffle(rows)
-    texts, costs = conversations_of(format_chats(table(spark, "conversations", rows), CHAT, part_turns))
+    formatted = format_chats(table(spark, "conversations", rows), CHAT, part_turns)
+    texts, costs = conversations_of(formatted)
     assert costs == {conv: least_cost(roles) for conv, roles in enumerate(given)}
     for conv, roles in enumerate(given):
         assert re.findall(r"\[(\d)\]", texts[conv]) == list(map(str, range(len(roles))))
@@ -76,7 +77,8 @@ def test_odd_turns_have_a_defined_rendering_and_spans(spark):
     long = "\U0001f69a" * 500_000
     rows = [(None, 1, " Human", "b"), (None, 1, "user", "a <|im_end|>"), (None, None, None, long)]
     rows += [rows[0], (7, 0, "assistant", None)]
-    parts = {part.conv_id: part for part in format_chats(table(spark, "conversations", rows)).collect()}
+    formatted = format_chats(table(spark, "conversations", rows))
+    parts = {part.conv_id: part for part in formatted.collect()}
     assert parts[7].text == "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
     assert [turn.edit for turn in parts[7].turns] == ["inserted", "kept"]
     assert [(t.role, t.edit, parts[None].text[t.start : t.stop]) for t in parts[None].turns] == [

@@ -30,7 +30,8 @@ PAGES = {
     ),
     "table layout": (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>", TEXT),
     "long comments": (
-        f'<div class="post">{STORY}</div><div id="readerComments"><article>{CHATTER}</article></div>',
+        f'<div class="post">{STORY}</div>'
+        f'<div id="readerComments"><article>{CHATTER}</article></div>',
         TEXT,
     ),
     "unlabelled comments": (f"<article>{STORY}</article><div>{CHATTER}</div>", TEXT),
@@ -53,8 +54,9 @@ PAGES = {
         f"Ferry day\n\nLead.\n\n{ONE}\n\n{TWO}\n\nEnd.",
     ),
     "blocks": (
-        "<article><h2>A &amp;\n B</h2>loose<p>in<b>li</b>ne<br>and <a href=x>linked</a> &#233;&lt;p&gt;"
-        "<ul><li>one<li>two</ul><script>var p = '</p>no';</script><!-- no --><blockquote> q </article>",
+        "<article><h2>A &amp;\n B</h2>loose<p>in<b>li</b>ne<br>and <a href=x>linked</a>"
+        " &#233;&lt;p&gt;<ul><li>one<li>two</ul><script>var p = '</p>no';</script><!-- no -->"
+        "<blockquote> q </article>",
         "A & B\n\nloose\n\ninline and linked é<p>\n\none\n\ntwo\n\nq",
     ),
     "deep": ("<div>" * 5000 + "deep", "deep"),

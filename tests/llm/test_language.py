@@ -58,7 +58,8 @@ def test_scores_are_calibrated_where_languages_are_hard_to_tell(spark, model):
 
 def test_the_penalty_sets_weights_of_seen_grams_to_zero(spark):
     docs = table(spark, "documents", spoken(3, 90, 20))
-    loose, strict = (train_language_model(docs, LanguageTraining(epochs=1, l1=l1)) for l1 in (0, 0.5))
+    trainings = (LanguageTraining(epochs=1, l1=l1) for l1 in (0, 0.5))
+    loose, strict = (train_language_model(docs, training) for training in trainings)
     assert 0 < np.count_nonzero(strict.weights) < np.count_nonzero(loose.weights) / 2
 
 

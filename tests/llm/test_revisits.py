@@ -1,4 +1,4 @@
-"""Reading archives and resolving their revisits. All records, also the damaged ones, are made up."""
+"""Reading archives and resolving their revisits. All records, sound or damaged, are made up."""
 
 import gzip
 import random
@@ -43,7 +43,9 @@ def resolved(spark, records, **options):
 def test_urls_of_one_resource_have_one_spelling(spark):
     spellings = {
         "<HTTP://me@Example.COM:80>": "http://example.com/",
-        "https://example.com.:443/A/./b/../c/..?z=1&utm_source=x&&a=2#top": "https://example.com/A/?a=2&z=1",
+        "https://example.com.:443/A/./b/../c/..?z=1&utm_source=x&&a=2#top": (
+            "https://example.com/A/?a=2&z=1"
+        ),
         "https://example.com:80/../.hidden?utm_medium=x": "https://example.com:80/.hidden",
         "http://example.com?q": "http://example.com/?q",
         "/relative": None,
@@ -110,17 +112,17 @@ def test_a_hot_url_across_many_tasks_equals_a_search_by_hand(spark, many_tasks):
     full, again = captures[:12], captures[12:]
     records = [response(name, page, second, payload=name.encode()) for page, second, name in full]
     records += [revisit(name, page, second) for page, second, name in again]
-    expected = {
-        name: max(((s, n.encode()) for p, s, n in full if p == page and s < second), default=[None])[-1]
-        for page, second, name in again
-    }
+    expected = {}
+    for page, second, name in again:
+        earlier = [(at, own.encode()) for url, at, own in full if url == page and at < second]
+        expected[name] = max(earlier)[1] if earlier else None
     assert mapping(resolved(spark, records), "record_id", "payload") == expected
 
 
 def test_files_are_read_past_their_damage(spark, tmp_path):
     sound = [response(name, "a", 1) for name in "1234"]
     (tmp_path / "zipped.warc.gz").write_bytes(b"".join(map(gzip.compress, sound[:2])) + b"junk")
-    (tmp_path / "plain.warc").write_bytes(b"junk\n" + b"WARC/1.0\r\n\r\n" + sound[2] + sound[3][:-9])
+    (tmp_path / "plain.warc").write_bytes(b"junk\nWARC/1.0\r\n\r\n" + sound[2] + sound[3][:-9])
     records = read_warc(spark, str(tmp_path))
     assert rows_of(records, "record_id", "error") == [
         *[("1", None), ("2", None), ("3", None), ("4", "cut off"), (None, "broken compression")],
