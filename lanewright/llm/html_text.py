@@ -65,6 +65,9 @@ FURNITURE_WORDS = _names(
 )
 COMMENT_WORDS = _names("comment commentlist comments discussion disqus replies reply respond")
 
+# Words that make a header the article's own, as in "post-header".
+ARTICLE_WORDS = _names("article content entry post story")
+
 # A part beside the densest one is content too if it reaches this share of its density sum.
 SIBLING_SHARE = 0.5
 
@@ -85,6 +88,7 @@ class _Node:
     linked: bool = False
     article: "_Node | None" = None
     in_main: bool = False
+    in_own_header: bool = False
     furniture: bool = False
     wraps_content: bool = False
     has_title: bool = False
@@ -128,6 +132,7 @@ class _Page(HTMLParser):
         node = _Node(tag, parent, linked=parent.linked, unseen=parent.unseen or tag in UNSEEN)
         node.article = node if tag == "article" else parent.article
         node.in_main = parent.in_main or tag == "main"
+        node.in_own_header = parent.in_own_header
         if attrs:
             self._read_attributes(node, {name: value or "" for name, value in attrs})
         if tag in FURNITURE:
@@ -172,6 +177,7 @@ class _Page(HTMLParser):
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             words = {word.lower() for word in _LABEL_WORD.findall(_STATE_LABEL.sub("", names))}
             node.marks = (FURNITURE_WORDS & words) | (COMMENT_WORDS & words)
+            node.in_own_header |= "header" in words and bool(ARTICLE_WORDS & words)
 
 
 def _find_furniture(nodes: list[_Node]) -> None:
@@ -191,7 +197,8 @@ def _find_furniture(nodes: list[_Node]) -> None:
             if node.wraps_content or (may_wrap and titled and 2 * text[node] > text[body]):
                 node.marks = frozenset()
         node.marks |= node.parent.marks
-        if node.tag in HEADINGS and node.marks == {"header"} and (node.article or node.in_main):
+        heads_article = node.article or node.in_main or node.in_own_header
+        if node.tag in HEADINGS and node.marks == {"header"} and heads_article:
             node.marks = frozenset()
         node.furniture = bool(node.marks)
 

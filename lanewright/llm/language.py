@@ -154,6 +154,11 @@ class LanguageModel:
         return pc.index_in(languages, pa.array(self.languages)).to_numpy()
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter of any script."""
+    return F.rlike(text, F.lit(r"\p{L}"))
+
+
 def train_language_model(
     docs: DataFrame, training: LanguageTraining = LanguageTraining()
 ) -> LanguageModel:
@@ -163,22 +168,22 @@ def train_language_model(
     document frequencies each time and in the fit once. Without any usable row, the model knows no
     language.
     """
-    labelled = docs.select("text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    sizes = dict(labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
+    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & has_letter("text"))
+    counted = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+    counts = counted.limit(MOST_LANGUAGES + 1).collect()
+    sizes = {lang: texts for lang, _, texts in counts}
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
     buckets = 1 << training.bucket_bits
 
     def frequencies(batches: Batches) -> np.ndarray:
-        counts = np.zeros(buckets)
+        found = np.zeros(buckets)
         for chunk in text_chunks(batches):
-            counts += np.bincount(_gram_counts(chunk["text"], training).buckets, minlength=buckets)
-        return counts
+            found += np.bincount(_gram_counts(chunk["text"], training).buckets, minlength=buckets)
+        return found
 
     holders = sum_over_tasks(labelled.select("text"), frequencies, (buckets,))
-    idf = 1 + np.log((1 + sum(sizes.values())) / (1 + holders))
+    idf = 1 + np.log((1 + sum(rows for _, rows, _ in counts)) / (1 + holders))
     model = LanguageModel(tuple(sorted(sizes)), training, idf, np.zeros((len(sizes), buckets)))
     if not sizes:
         return model
@@ -203,7 +208,9 @@ def _leader(linear: np.ndarray, squares: np.ndarray, training: LanguageTraining)
     return -shrunk / ((training.beta + np.sqrt(squares)) / training.alpha + training.l2)
 
 
-def _update(state: np.ndarray, batch: _Vectors, labels: np.ndarray, training: LanguageTraining):
+def _update(
+    state: np.ndarray, batch: _Vectors, labels: np.ndarray, training: LanguageTraining
+) -> None:
     """One step for a few rows, which touches only the buckets that they hold."""
     touched, columns = np.unique(batch.buckets, return_inverse=True)
     linear, squares = state[:, :, touched]

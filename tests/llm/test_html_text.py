@@ -43,6 +43,11 @@ PAGES = {
     ),
     "wrappers": (f'<form><div class="layout-sidebar"><nav>{LINKS}</nav><div>{STORY}</div>', TEXT),
     "title apart": (f"<div>{LINKS}</div><h1>Ferry day</h1><div><p>{ONE}<p>{TWO}</div>", TEXT),
+    "own header": (
+        '<div id="header"><h1>Site</h1></div><div><div class="post-header"><h1>Ferry day</h1></div>'
+        f"<div><p>{ONE}</p><p>{TWO}</p></div></div>",
+        TEXT,
+    ),
     "split": (
         f'<div>{LINKS}</div><div class="part">{STORY}</div><div>Buy</div>'
         f'<div class="part"><p>{ONE}</p></div>',
