@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lanewright.llm.bpe import ByteBpe
 from lanewright.llm.corpus import read_table, select_rows
 from lanewright.llm.exact_dedup import DigestIndex, deduplicate
-from lanewright.llm.language import train_language_model
+from lanewright.llm.language import has_letter, train_language_model
 from lanewright.llm.mixing import mix_sources
 from lanewright.llm.near_dedup import similar_groups
 from lanewright.llm.queries import SOURCE_WEIGHTS, TOKENIZER_FILE
@@ -24,9 +24,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages in ``lang``."""
-    guess = train_language_model(docs).identify("text")
-    return docs.where(guess["score"] >= LEAST_LANGUAGE_SCORE)
+    """Drop texts that are null, have no letter, or resemble none of the languages in ``lang``.
+
+    If no row names its language, there is nothing to resemble, and every text with a letter stays.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    return docs.where(model.identify("text")["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
