@@ -1,8 +1,9 @@
 """Byte-level BPE through a table of distinct words.
 
-Spark splits the texts into words, each distinct word is encoded once, and joins bring the ids back
-to their positions. The most frequent words, a bounded number, are joined by broadcast: they are the
-hot keys and nearly all occurrences. Only occurrences of the other words are shuffled.
+Spark splits the texts into words, once, and stores them in blocks: a block's distinct words, and
+for every position in its documents which of them stands there. Each distinct word of the corpus is
+encoded once, and joins bring the ids back to the blocks. The most frequent words, a bounded number,
+are joined by broadcast; only the others are shuffled. Neither the texts nor the blocks ever are.
 """
 
 import json
@@ -19,18 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
-from lanewright.llm.batches import Batches, as_lists, lengths_of, whole_groups
-from lanewright.llm.corpus import text_hash
-from lanewright.llm.steps import staged
+from lanewright.llm.batches import Batches, as_lists, cuts, lengths_of, whole_groups
+from lanewright.llm.steps import BucketedTable, staged
 from lanewright.operators.skew import salted_join
+from lanewright.sources.folders import new_folder
 from lanewright.sources.tables import quoted
 
 # The broadcast holds at most so many words of at most so many bytes, and no more ids than bytes.
 FREQUENT_WORDS = 500_000
 FREQUENT_WORD_BYTES = 24
 
+# A block holds whole documents with about so many words.
+BLOCK_WORDS = 1 << 20
+BLOCK_SCHEMA = "words array<string>, layout binary"
+
 # Exploded rows are put together again about so many at a time.
-FOLD_ROWS = 200_000
+FOLD_ROWS = 100_000
 
 # Unicode's white space, and the split pattern of byte-level BPE.
 _SPACE = r"\x09-\x0D\x85\p{Z}"
@@ -73,21 +78,20 @@ class ByteBpe:
         pattern = F.when(unsure, _PHRASES).otherwise(_WORDS)
         return F.regexp_extract_all(F.coalesce(text, F.lit("")), pattern, 0)
 
-    def word_table(self, docs: DataFrame) -> DataFrame:
-        """Each distinct ``word`` of the texts with its number of ``uses`` and its ``ids``."""
-        source = docs.sparkSession.sparkContext.broadcast(self._source)
+    def word_table(self, words: DataFrame) -> DataFrame:
+        """Each distinct ``word`` of a frame with its number of rows, ``uses``, and its ``ids``."""
+        source = words.sparkSession.sparkContext.broadcast(self._source)
 
         def encode_words(batches: Batches) -> Batches:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             tokenizer = None
             for batch in batches:
                 tokenizer = tokenizer or Tokenizer.from_str(source.value)
-                words = batch["word"].to_pylist()
-                ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+                some = batch["word"].to_pylist()
+                ids = [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
                 yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
-        words = docs.select(F.explode_outer(self.words(F.col("text"))).alias("word"))
-        counted = words.groupBy("word").agg(F.count("word").alias("uses")).where("uses > 0")
+        counted = words.groupBy("word").agg(F.count("*").alias("uses"))
         return counted.mapInArrow(encode_words, "word string, uses bigint, ids array<int>")
 
     def piece_table(self, spark: SparkSession) -> DataFrame:
@@ -96,11 +100,11 @@ class ByteBpe:
         hidden = sorted(set(range(0x100)).difference(shown))
         byte_of = {chr(byte): byte for byte in shown}
         byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
-        pieces = {
-            number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-            for token, number in self._vocabulary.items()
-        }
-        columns = {"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())}
+        pieces = [
+            bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+            for token in self._vocabulary
+        ]
+        columns = {"id": pa.array(self._vocabulary.values(), pa.int32()), "piece": pieces}
         return spark.createDataFrame(pa.table(columns))
 
     def encode(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -112,27 +116,37 @@ class ByteBpe:
         Args:
             frequent_words: The most words to broadcast. It changes the plan, never the result.
         """
-        rows = docs.select(F.struct("doc_id", text_hash()).alias("key"), "text")
-        table = staged(self.word_table(rows))
+        spark = docs.sparkSession
+        split = docs.select("doc_id", self.words(F.col("text")).alias("words"))
+        folder, block_id = new_folder(spark, "word-blocks"), F.monotonically_increasing_id()
+        blocks = BucketedTable(spark, folder, f"{BLOCK_SCHEMA}, block bigint", "block")
+        blocks.append(split.mapInArrow(_into_blocks, BLOCK_SCHEMA).withColumn("block", block_id))
+        words = blocks.read().select("block", F.posexplode("words").alias("place", "word"))
+        table = staged(self.word_table(words))
         frequent = F.broadcast(_most_used(table, frequent_words).select("word", "ids"))
-        words = F.posexplode_outer(self.words(F.col("text"))).alias("place", "word")
-        others = rows.select("key", words).join(frequent.select("word"), "word", "left_anti")
-        looked_up = salted_join(staged(others), table.drop("uses"), ["word"], ["key", "place"])
-        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))
-        rare = staged(looked_up.groupBy("key").agg(in_order.alias("rare")))
-        stream = (
-            rows.join(rare.hint("shuffle_hash"), "key", "left")
-            .select("key.doc_id", "text", _at_their_places(F.col("rare")).alias("rare"))
-            .select("doc_id", "rare", words)
-            .join(frequent, "word", "left")
-            .select("doc_id", "place", F.coalesce("ids", F.get("rare", "place")).alias("ids"))
+        others = words.join(frequent.select("word"), "word", "left_anti")
+        counted = table.select("word", F.col("uses").alias("count"))
+        looked_up = salted_join(others, table, ["word"], ["block"], counted=counted)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("rare")
+        rare = staged(looked_up.repartition("block").groupBy("block").agg(in_order))
+        listed = _side_by_side(
+            blocks.read().join(rare, "block", "left"),
+            word=F.col("words"),
+            rare=_at_their_places(F.col("rare")),
+            layout=F.array("layout"),
+        )
+        stream = listed.join(frequent, "word", "left").select(
+            "place", "layout", F.coalesce("ids", "rare").alias("ids")
         )
 
         def gather_ids(batches: Batches) -> Batches:
-            for batch, starts in _documents(batches):
-                lengths = np.add.reduceat(lengths_of(batch["ids"]), starts)
-                columns = [batch["doc_id"].take(starts), as_lists(batch["ids"].flatten(), lengths)]
-                yield pa.record_batch(columns, ["doc_id", "ids"])
+            for batch, starts in _put_together(batches):
+                for start in starts:
+                    doc_ids, counts, positions = _unpacked(batch["layout"][start].as_py())
+                    ids = batch["ids"].take(positions + start)
+                    ends = np.append(0, np.cumsum(lengths_of(ids)))[np.cumsum(counts)]
+                    lists = as_lists(ids.flatten(), np.diff(ends, prepend=0))
+                    yield pa.record_batch([doc_ids, lists], ["doc_id", "ids"])
 
         schema = StructType().add("doc_id", docs.schema["doc_id"].dataType)
         return stream.mapInArrow(gather_ids, schema.add("ids", ArrayType(IntegerType())))
@@ -144,22 +158,23 @@ class ByteBpe:
         are no UTF-8 become replacement characters. The vocabulary is broadcast; no row is moved.
         """
         others = [name for name in encoded.columns if name.lower() not in ("ids", "text")]
-        # The other columns are carried by a document's first exploded row alone.
-        head = F.struct(*map(quoted, others)) if others else F.lit(0)
+        # A document joins each of its distinct ids once, and its first row carries all the rest.
+        carried = {f"other{number}": quoted(name) for number, name in enumerate(others)}
+        once = {alias: F.array(name) for alias, name in {**carried, "ids": "ids"}.items()}
         stream = (
-            encoded.select(head.alias("head"), "ids")
-            .select("head", F.posexplode_outer("ids").alias("place", "id"))
+            _side_by_side(encoded, id=F.array_distinct("ids"), **once)
             .join(F.broadcast(self.piece_table(encoded.sparkSession)), "id", "left")
-            .select(F.when(F.zeroifnull("place") == 0, F.col("head")).alias("head"), "place", "piece")
+            .withColumn("ids", F.coalesce("ids", F.array()))
         )
 
         def gather_text(batches: Batches) -> Batches:
-            for batch, starts in _documents(batches):
-                heads = batch["head"].take(starts).flatten() if others else []
-                pieces = as_lists(batch["piece"].fill_null(b""), np.diff(starts, append=len(batch)))
-                spelled = pc.binary_join(pieces, pa.scalar(b"", pieces.type.value_type)).to_pylist()
+            for batch, starts in _put_together(batches):
+                heads = batch.take(starts)
+                pieces = batch["piece"].take(pc.index_in(heads["ids"].flatten(), batch["id"]))
+                lists = as_lists(pieces.fill_null(b""), lengths_of(heads["ids"]))
+                spelled = pc.binary_join(lists, pa.scalar(b"", pieces.type)).to_pylist()
                 texts = pa.array([text.decode(errors="replace") for text in spelled], pa.string())
-                yield pa.record_batch([*heads, texts], [*others, "text"])
+                yield pa.record_batch([*heads.select([*carried]).columns, texts], [*others, "text"])
 
         schema = StructType([encoded.schema[name] for name in others]).add("text", StringType())
         return stream.mapInArrow(gather_text, schema.toNullable())
@@ -198,7 +213,7 @@ def _most_used(table: DataFrame, most: int) -> DataFrame:
 
 
 def _at_their_places(entries: Column) -> Column:
-    """Sorted entries of a ``place`` and its ``ids`` as a list of ids, with nulls at other places."""
+    """Sorted entries of a ``place`` and its ``ids`` as one list, with nulls at other places."""
 
     def padded(entry: Column, number: Column) -> Column:
         previous = F.coalesce(F.get(entries, number - 1)["place"], F.lit(-1))
@@ -208,8 +223,52 @@ def _at_their_places(entries: Column) -> Column:
     return F.flatten(F.transform(entries, padded))
 
 
-def _documents(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches of whole exploded documents, each with the rows at which they start.
+def _into_blocks(batches: Batches) -> Batches:
+    """Gather rows of ``doc_id`` and ``words`` into rows of ``BLOCK_SCHEMA``."""
+    held, size = [], 0
+    for batch in batches:
+        weights = lengths_of(batch["words"]) + 1
+        for cut in cuts(weights, max(BLOCK_WORDS // 8, 1)):
+            held.append(batch[cut])
+            size += weights[cut].sum()
+            if size >= BLOCK_WORDS:
+                yield _block(pa.concat_batches(held))
+                held, size = [], 0
+    if held:
+        yield _block(pa.concat_batches(held))
+
+
+def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Words are numbered by frequency and the numbers stored byte by byte, which packs well."""
+    words = docs["words"].flatten().dictionary_encode()
+    order = np.argsort(-np.bincount(words.indices), kind="stable")
+    positions = np.argsort(order).astype("<i4")[words.indices.to_numpy()]
+    planes = positions.view(np.uint8).reshape(-1, 4).T.ravel()
+    parts = {"doc_id": docs["doc_id"], "counts": lengths_of(docs["words"]), "planes": planes}
+    layout = pa.record_batch({name: as_lists(part, [len(part)]) for name, part in parts.items()})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, layout.schema, options=options) as writer:
+        writer.write_batch(layout)
+    listed = as_lists(words.dictionary.take(order), [len(order)])
+    return pa.record_batch({"words": listed, "layout": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(layout: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A block's document ids, their numbers of words, and which word stands at each position."""
+    parts = pa.ipc.open_stream(layout).read_next_batch().columns
+    doc_ids, counts, planes = (part.flatten() for part in parts)
+    return doc_ids, counts.to_numpy(), planes.to_numpy().reshape(4, -1).T.ravel().view("<i4")
+
+
+def _side_by_side(frame: DataFrame, **lists: Column) -> DataFrame:
+    """One row for each ``place`` of a row's longest list, with what each list has there."""
+    filled = (F.coalesce(items, F.array()).alias(name) for name, items in lists.items())
+    entries = F.posexplode_outer(F.arrays_zip(*lists)).alias("place", "entry")
+    return frame.select(*filled).select(entries).select("place", "entry.*")
+
+
+def _put_together(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches with all that ``_side_by_side`` made of some rows, and where each of those starts.
 
     Exploding and a broadcast join leave the rows in order, so no shuffle or sort is needed to put
     them together again. The places are checked all the same.
@@ -218,7 +277,7 @@ def _documents(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     def starts_of(batch: pa.RecordBatch) -> np.ndarray:
         places = batch["place"].fill_null(0).to_numpy()
         if ((places != 0) & (np.diff(places, prepend=-1) != 1)).any():
-            raise RuntimeError("the rows of a document arrived out of order")
+            raise RuntimeError("exploded rows arrived out of order")
         return np.flatnonzero(places == 0)
 
     return whole_groups(batches, starts_of, FOLD_ROWS)

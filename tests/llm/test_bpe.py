@@ -51,6 +51,7 @@ def test_odd_texts_are_encoded_exactly_and_come_back(
     spark, bpe, library, many_tasks, monkeypatch, frequent_words
 ):
     monkeypatch.setattr(bpe_module, "FOLD_ROWS", 500)
+    monkeypatch.setattr(bpe_module, "BLOCK_WORDS", 700)
     dice = random.Random(frequent_words)
     texts = [None, "", prose(dice, 60_000), "x" * 20_000]
     texts += ["".join(dice.choices(PIECES, k=dice.randint(1, 12))) for _ in range(1500)]
@@ -68,8 +69,9 @@ def test_any_ids_decode_as_in_the_library(spark, bpe, library):
     assert rows_of(bpe.decode(frame)) == in_order((text,) for text in expected)
 
 
-def test_an_empty_table_gives_no_rows(spark, bpe):
-    assert bpe.decode(bpe.encode(table(spark, "documents", []))).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, "")]])
+def test_a_table_without_words_comes_back_as_it_is(spark, bpe, rows):
+    assert rows_of(bpe.decode(bpe.encode(table(spark, "documents", rows)))) == rows
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
