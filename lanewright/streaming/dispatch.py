@@ -36,7 +36,7 @@ def pool_table(store: Store) -> KeyedTable:
 
 
 def cycle_table(store: Store) -> Log:
-    """The state after each cycle in which a load waited.
+    """The state after each cycle.
 
     The rotation has turned by all loads ``served`` so far. The backlog is what follows
     ``last_rank`` in the cycle's ``plan``.
@@ -62,7 +62,6 @@ def backlog_after(store: Store, run_at: datetime | None = None) -> DataFrame:
 
 
 def _last_cycle(store: Store, run_at: datetime | None) -> Row | None:
-    """Every write repeats the cycle before it if it has none, so the last one is enough to read."""
     cycles = cycle_table(store)
     if not (labels := cycles.labels()):
         return None
@@ -121,7 +120,7 @@ def _serve(
 ) -> None:
     """Run one cycle with ``arrivals`` or, without any, as many as it takes to empty the queue."""
     plans = stream_plan_table(store)
-    _publish(store, policy)
+    _publish(store, cycles.origin, policy)
     if plans.has(label):
         return
     named = backlog_after(store)
@@ -132,33 +131,32 @@ def _serve(
         .agg(F.min("load_rank").alias("waited_as"))
         .join(pending_ids(store.loads.read(), policy), "movement_id")
     )
-    queue, reps = concurrently(
-        store.spark,
-        lambda: rank_queue(waiting, [F.asc_nulls_last("waited_as"), "movement_id"]),
-        lambda: rotation_after(store),
-    )
+    queue = rank_queue(waiting, [F.asc_nulls_last("waited_as"), "movement_id"])
+    reps = rotation_after(store)
     paired = pair_off(queue.rows, Sized(reps, reps.count()), cycles.origin, drain=arrivals is None)
     timed = paired.withColumn("run_at", cycles.time(F.zeroifnull(F.col("round_no") - 1)))
     stamp = F.timestamp_micros(F.unix_micros("run_at") + F.col("load_rank"))
     plan = timed.withColumn("assigned_at", F.when(F.col("user_id").isNotNull(), stamp))
     plans.append(as_plan(plan), label)
-    _publish(store, policy)
+    _publish(store, cycles.origin, policy)
 
 
-def _publish(store: Store, policy: Policy) -> None:
+def _publish(store: Store, now: datetime, policy: Policy) -> None:
     """Record the cycles, and write the loads, stamps and notices, of every plan that lacks them."""
 
     def record() -> None:
         for label, plan in outstanding(stream_plan_table(store), cycle_table(store)):
-            cycle_table(store).append(_cycles_of(store, plan, label), label)
+            cycle_table(store).append(_cycles_of(store, plan, label, now), label)
 
     concurrently(store.spark, record, lambda: finish_cycles(store, policy))
 
 
-def _cycles_of(store: Store, plan: DataFrame, label: str) -> DataFrame:
-    cycles, before = cycle_table(store), _last_cycle(store, None)
-    if before and plan.isEmpty():
-        return cycles.written(cycles.labels()[-1]).where(F.col("served") == before.served)
+def _cycles_of(store: Store, plan: DataFrame, label: str, now: datetime) -> DataFrame:
+    """A row of ``cycle_table`` for each run time in a plan, or for ``now`` if no load waited."""
+    before = _last_cycle(store, None)
+    if plan.isEmpty():
+        idle = store.spark.range(1).select(instant(now).alias("run_at"))
+        plan = plan.unionByName(idle, allowMissingColumns=True)
     last_rank = F.zeroifnull(F.max(F.when(F.col("user_id").isNotNull(), F.col("load_rank"))))
     return plan.groupBy("run_at").agg(
         F.lit(label).alias("plan"),
