@@ -17,7 +17,7 @@ def _file_of(query: Callable) -> Traversable:
 
 def has_sql(query: Callable) -> bool:
     """Whether SQL can state the query's result; it cannot for estimates and fitted models."""
-    return _file_of(query).is_file()
+    return "." in query.__module__ and _file_of(query).is_file()
 
 
 def sql_of(query: Callable) -> str:
