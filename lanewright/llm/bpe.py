@@ -127,8 +127,9 @@ class ByteBpe:
         others = words.join(frequent.select("word"), "word", "left_anti")
         counted = table.select("word", F.col("uses").alias("count"))
         looked_up = salted_join(others, table, ["word"], ["block"], counted=counted)
+        placed = staged(looked_up.select("block", "place", "ids"))
         in_order = F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("rare")
-        rare = staged(looked_up.repartition("block").groupBy("block").agg(in_order))
+        rare = staged(placed.repartition("block").groupBy("block").agg(in_order))
         listed = _side_by_side(
             blocks.read().join(rare, "block", "left"),
             word=F.col("words"),
@@ -143,10 +144,12 @@ class ByteBpe:
             for batch, starts in _put_together(batches):
                 for start in starts:
                     doc_ids, counts, positions = _unpacked(batch["layout"][start].as_py())
-                    ids = batch["ids"].take(positions + start)
-                    ends = np.append(0, np.cumsum(lengths_of(ids)))[np.cumsum(counts)]
-                    lists = as_lists(ids.flatten(), np.diff(ends, prepend=0))
-                    yield pa.record_batch([doc_ids, lists], ["doc_id", "ids"])
+                    texts = as_lists(positions, counts)
+                    for cut in cuts(counts + 1, FOLD_ROWS):
+                        ids = batch["ids"][start:].take(texts[cut].flatten())
+                        ends = np.append(0, np.cumsum(lengths_of(ids)))[np.cumsum(counts[cut])]
+                        lists = as_lists(ids.flatten(), np.diff(ends, prepend=0))
+                        yield pa.record_batch([doc_ids[cut], lists], ["doc_id", "ids"])
 
         schema = StructType().add("doc_id", docs.schema["doc_id"].dataType)
         return stream.mapInArrow(gather_ids, schema.add("ids", ArrayType(IntegerType())))
@@ -234,8 +237,16 @@ def _into_blocks(batches: Batches) -> Batches:
             if size >= BLOCK_WORDS:
                 yield _block(pa.concat_batches(held))
                 held, size = [], 0
+                _release_memory()
     if held:
         yield _block(pa.concat_batches(held))
+        held.clear()
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Arrow would keep what a block took, in each of the two Python workers of a task."""
+    pa.default_memory_pool().release_unused()
 
 
 def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -280,4 +291,6 @@ def _put_together(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray
             raise RuntimeError("exploded rows arrived out of order")
         return np.flatnonzero(places == 0)
 
-    return whole_groups(batches, starts_of, FOLD_ROWS)
+    for whole in whole_groups(batches, starts_of, FOLD_ROWS):
+        _release_memory()
+        yield whole
