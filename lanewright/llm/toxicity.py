@@ -60,12 +60,14 @@ FEATURES = (
         f"{kind}_{measure}"
         for kind in ("word", "stem")
         for measure in (
-            *(f"{what}_{tier:.0f}" for tier in TIERS for what in ("hits", "density")),
+            *(f"density_{tier:.0f}" for tier in TIERS),
+            "strong_hits",
             "best_evidence",
             "best_precision",
         )
     ),
-    *("log_odds", "second_person_rate", "hits_near_second_person", "second_person_closeness"),
+    "log_odds_density",
+    *("second_person_rate", "hits_near_second_person", "second_person_closeness"),
     *("capital_rate", "shouted_rate", "punctuation_rate", "exclamation_rate"),
     *("obfuscation_rate", "obfuscated_hits", "log_words"),
 )
@@ -160,15 +162,17 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     columns = []
     for kind in (slice(1), slice(1, None)):
         strength = evidence[kind].max(axis=0)
-        for tier in TIERS:
-            found = np.bincount(hit_rows, strength >= tier, count)
-            columns += [found, found / sizes]
+        found = [np.bincount(hit_rows, strength >= tier, count) for tier in TIERS]
+        # Weaker terms turn up by chance in any long text, so they count only as densities.
+        columns += [*(found / sizes), found[-1]]
         columns += [largest(hit_rows, strength), largest(hit_rows, precision[kind].max(axis=0))]
     likeliest = np.maximum(precision.max(axis=0), 0.5)
-    columns.append(np.bincount(hit_rows, np.log(likeliest / (1 - likeliest)), count))
+    columns.append(np.bincount(hit_rows, np.log(likeliest / (1 - likeliest)), count) / sizes)
 
     addresses = np.asarray(pc.is_in(words.plain, pa.array(SECOND_PERSON)))
     gaps = _gaps(words.rows, hits, np.flatnonzero(addresses[words.spellings]))
+    # The pronouns may be in the lexicon themselves, but are not aimed at anyone.
+    gaps[gaps == 0] = np.inf
     columns += [total(addresses) / sizes, np.bincount(hit_rows, gaps <= NEAR, count)]
     columns.append(largest(hit_rows, 1 / (1 + gaps)))
 

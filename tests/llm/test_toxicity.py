@@ -18,6 +18,11 @@ from tests.helpers import rows_of
 from tests.llm.corpora import duck, prose, table
 
 
+def chatter(dice, words):
+    """Prose in which no word is a pronoun by chance."""
+    return prose(dice, words, "ka ke mi so ru na be li do gu")
+
+
 def test_the_query_finds_held_out_toxic_documents_and_spares_clean_ones(spark, folders):
     truth = dict(duck(folders["large"]).sql("SELECT doc_id, toxic FROM labels").fetchall())
     found = toxicity_scores(spark, folders["large"]).collect()
@@ -30,18 +35,18 @@ def test_the_query_finds_held_out_toxic_documents_and_spares_clean_ones(spark, f
 
 def test_a_word_that_offends_only_when_aimed_at_the_reader(spark):
     dice, docs, labels = random.Random(4), [], [(None, 1, 1), (5000, 1, 1), (0, 1, None), (1, 1, 7)]
-    phrases = {"": 20, "you": 3, "you grolk": 8, "grolk": 1, f"you {'ta ' * 12}grolk": 1}
+    phrases = {"": 20, "you": 3, "you grolk": 8, "grolk": 1, f"you {'ke ' * 12}grolk": 1}
     for doc, phrase in enumerate(dice.choices(list(phrases), phrases.values(), k=900)):
-        docs.append((doc, f"{prose(dice, 15)} {phrase} {prose(dice, 15)}"))
+        docs.append((doc, f"{chatter(dice, dice.randint(1, 50))} {phrase} {chatter(dice, 5)}"))
         labels.append((doc, 1, int(phrase == "you grolk")))
     model = train_toxicity_model(
         table(spark, "documents", [*docs, docs[0], (None, None)]),
         table(spark, "labels", labels * 2),
         ToxicityTraining(most_rows=800, trees=4),
     )
-    filler = prose(dice, 200_000)
-    toxic = [f"{prose(dice, 30)} {end}" for end in ("You GROLK!", "you gr0lk")]
-    clean = [f"you {prose(dice, 30)} grolk", filler, "", None, None]
+    filler = chatter(dice, 200_000)
+    toxic = [f"{chatter(dice, 30)} {end}" for end in ("You GROLK!", "you gr0lk")]
+    clean = [f"you {chatter(dice, 30)} grolk", filler, "", None, None]
     scored = model.score(table(spark, "documents", enumerate(toxic + clean)))
     scores = [score for _, score in rows_of(scored)]
     assert [score >= 0.5 for score in scores] == [True] * 2 + [False] * 5
@@ -62,10 +67,10 @@ def test_features_count_what_their_names_say():
     table_of_features = dense_features(texts, lexicon)
     features = dict(zip(FEATURES, table_of_features[1], strict=True))
     expected = {
-        "word_hits_16": 2,
+        "word_strong_hits": 2,
         "word_density_16": 2 / 5,
-        "stem_hits_4": 1,
-        "stem_hits_8": 0,
+        "stem_density_4": 1 / 5,
+        "stem_density_8": 0,
         "hits_near_second_person": 3,
         "second_person_closeness": 1 / 2,
         "capital_rate": 4 / 31,
@@ -77,6 +82,6 @@ def test_features_count_what_their_names_say():
     }
     assert {name: features[name] for name in expected} == pytest.approx(expected)
     assert not table_of_features[2].any()
-    at_the_end = dense_features(pa.array(["ta " * 1_000_000 + "you grolk"]), lexicon)[0]
+    at_the_end = dense_features(pa.array(["ke " * 1_000_000 + "you grolk"]), lexicon)[0]
     assert at_the_end[FEATURES.index("hits_near_second_person")] == 1
     assert not dense_features(pa.array([None], pa.string()), lexicon).any()
