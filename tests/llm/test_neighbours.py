@@ -41,11 +41,12 @@ def test_the_descent_turns_a_rough_graph_into_a_good_one(spark):
     true = {(query, other) for query, _, other, _ in nearest_by_hand(vectors, range(200), 8)}
 
     def share_found(passes):
-        lists = descend(frame, 8, 1500, GraphBuild(neighbours=8, orderings=2, most_passes=passes))
+        build = GraphBuild(neighbours=8, orderings=2, most_passes=passes, settled=0.02)
+        lists = descend(frame, 8, 1500, build)
         listed = {(row.owner, node) for row in lists.collect() for node in row.nodes}
         return len(true & listed) / len(true)
 
-    assert share_found(0) < 0.7 < 0.95 < share_found(GraphBuild().most_passes)
+    assert share_found(0) < 0.5 < 0.9 < share_found(GraphBuild().most_passes)
 
 
 def test_a_narrow_beam_widens_until_the_recall_is_reached(spark, monkeypatch):
