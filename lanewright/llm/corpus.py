@@ -27,8 +27,12 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def text_hash() -> Column:
-    """Tells apart rows that share a ``doc_id``, or have none, without carrying their texts."""
-    return F.xxhash64("text").alias("text_hash")
+    """Tells apart rows that share a ``doc_id``, or have none, without carrying their texts.
+
+    It is nullable, as it will be once stored. A join on keys that differ in that casts one of them,
+    which costs a shuffle.
+    """
+    return F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")
 
 
 def select_rows(docs: DataFrame, chosen: DataFrame, copies: Column | None = None) -> DataFrame:
