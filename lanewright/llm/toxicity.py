@@ -276,6 +276,7 @@ def train_toxicity_model(
         maxIter=training.trees,
         maxDepth=training.depth,
         stepSize=training.learning_rate,
+        minInstancesPerNode=5,
         minWeightFractionPerNode=0.002,
         maxBins=64,
         checkpointInterval=-1,
