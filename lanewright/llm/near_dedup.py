@@ -11,52 +11,36 @@ A group of near copies may hold a third of the corpus, so its pairs are never li
 2. Every shared prefix shingle has a hub, the node in whose prefix it comes first. All holders of a
    hub's shingles are its neighbourhood. They are compared with the hub, which joins most of them.
 3. What is left are pairs within a neighbourhood that lie in different components. They are searched
-   in tiles of bounded size. A node's likeliest partners are verified first, and more in each pass
-   until no node has any left, so a pair is skipped only if other links have joined it already.
+   in tiles of bounded size, and a node's few likeliest partners are verified.
+4. A pair is still open only if both its nodes had more candidates than that. Those nodes take their
+   whole sets into the tiles, which compare them there and return only a spanning forest.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewright.llm.batches import (
-    Batches,
-    as_lists,
-    cuts,
-    distinct,
-    lengths_of,
-    places_in_runs,
-    ragged,
-    run_starts,
-    text_chunks,
-    whole_groups,
-)
+from lanewright.llm.batches import Batches, as_lists, text_chunks
 from lanewright.llm.corpus import text_hash
 from lanewright.llm.shingles import Similarity, profiles, shingle_sets
 from lanewright.llm.steps import staged
+from lanewright.llm.tiles import likeliest_partners, spanning_links
 from lanewright.operators.graphs import component_roots
 from lanewright.operators.ordering import top_per_key
 from lanewright.operators.reuse import Sized, lookup_side
 from lanewright.operators.skew import salted_join
 
-# A tile meets two blocks of about so many nodes, and filters about so many values at a time.
-BLOCK_NODES = 1024
-WORKING_VALUES = 1 << 19
-
-# The partners per node in the first search, and the factor by which each further one takes more.
-FIRST_PARTNERS = 8
-PARTNER_GROWTH = 8
+# So many of a node's candidates are verified pair by pair; all others are compared in tiles.
+PARTNERS = 4
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that a chain of links connects. A pair just at the threshold is linked.
 
     A text that is null or has no word is linked with nothing. Texts of any length are compared
-    whole. Repeated rows are linked like other copies, null ids come after all others, an empty table
-    gives no rows, and columns other than ``doc_id`` and ``text`` are ignored.
+    whole. Repeated rows are linked like other copies, null ids come after all others, an empty
+    table gives no rows, and columns other than ``doc_id`` and ``text`` are ignored.
 
     Returns:
         One row for each of ``docs``: ``doc_id``, ``n_shingles``, the smallest id in its group as
@@ -91,11 +75,12 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``hub`` and ``node``: the node's filters, and the ``slots`` of the hub's prefix it holds.
 
     A node is left out if too few of its shingles follow its first shared one, its ``room``, for a
-    link with even the smallest of the holders that it meets there.
+    link with even the ``smallest`` of the holders that it meets there.
     """
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
     shared = staged(postings.groupBy("shingle").count().where("count > 1"))
-    held = staged(salted_join(postings, shared.select("shingle"), ["shingle"], ["node"], counted=shared))
+    held = salted_join(postings, shared, ["shingle"], ["node"], counted=shared)
+    held = staged(held.drop("count"))
     hubs = held.groupBy("shingle").agg(
         F.min(F.struct("place", "node")).alias("first"), F.min("size").alias("smallest")
     )
@@ -112,170 +97,67 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("room", F.col("size") - F.min("place").over(Window.partitionBy("node")))
     )
     viable = similarity.allows(F.col("room"), F.col("size") + F.col("smallest"))
-    return staged(members.where(viable).drop("place", "smallest"))
+    return staged(members.where(viable))
 
 
 def _components(
     members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The ``root`` of every linked ``node``: first by the hubs, then by all pairs left open."""
-    roots = members.sparkSession.createDataFrame([], "node bigint, root bigint")
-    sides = members.withColumn("component", (F.col("node") == F.col("hub")).cast("bigint"))
-    partners, by_hubs = FIRST_PARTNERS, True
-    while True:
-        candidates = staged(_candidates(_tiles(sides), similarity, partners + 1))
-        pairs = candidates.where("shared >= needed").select(
-            F.least("node", "other").alias("source"), F.greatest("node", "other").alias("target")
-        )
-        if not pairs.isEmpty():
-            links = _verified(staged(pairs.distinct()), nodes, texts, similarity)
-            if not links.isEmpty():
-                roots = component_roots(links.union(roots))
-        if not by_hubs:
-            if candidates.where(F.col("choice") > partners).isEmpty():
-                return roots
-            partners *= PARTNER_GROWTH
-        sides, by_hubs = staged(_with_component(members, roots)), False
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal each neighbourhood into tiles so that nodes of different components meet exactly once.
-
-    The blocks of a neighbourhood's largest component meet only the blocks of the other nodes.
-    """
-    sizes = members.groupBy("hub", "component").count()
-    layouts = sizes.groupBy("hub").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total")
-    )
-    layouts = layouts.where("total > largest.count").select(
-        "hub",
-        F.col("largest.component").alias("main"),
-        F.ceil(F.expr("total - largest.count") / BLOCK_NODES).alias("outer"),
-        F.ceil(F.col("largest.count") / BLOCK_NODES).alias("inner"),
-    )
-    inside, outer, inner = F.col("component") == F.col("main"), F.col("outer"), F.col("inner")
-
-    def dealt(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
-
-    last_met = F.when(inside, outer).otherwise(outer + inner) - 1
-    return (
-        salted_join(members, layouts, ["hub"], ["node"])
-        .withColumn("block", F.when(inside, outer + dealt(inner)).otherwise(dealt(outer)))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), last_met)))
-        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .drop("main", "outer", "inner", "met")
-        .repartition("hub", "low", "high")
-        .sortWithinPartitions("hub", "low", "high", "block", "component")
-    )
-
-
-def _candidates(tiles: DataFrame, similarity: Similarity, most: int) -> DataFrame:
-    """Each ``node``'s ``most`` likeliest partners, with the prefix shingles ``shared`` and ``needed``.
-
-    Tiles and the final ranking order partners alike. So a pair that is kept in the end was kept by
-    every tile in which it met, and its count is complete.
-    """
-
-    def search(batches: Batches) -> Batches:
-        def starts_of(batch: pa.RecordBatch) -> np.ndarray:
-            return run_starts(*(batch[name].to_numpy() for name in ("hub", "low", "high")))
-
-        for batch, starts in whole_groups(batches, starts_of, 4 * BLOCK_NODES):
-            yield _search_tiles(batch, starts, similarity, most)
-
-    schema = "node bigint, other bigint, distance bigint, needed int, shared bigint"
-    met = tiles.mapInArrow(search, schema).groupBy("node", "other", "distance", "needed")
-    summed = met.agg(F.sum("shared").alias("shared"))
-    return top_per_key(summed, ["node"], ["distance", "other"], most, "choice")
-
-
-def _search_tiles(
-    batch: pa.RecordBatch, starts: np.ndarray, similarity: Similarity, most: int
-) -> pa.RecordBatch:
-    node, size, room, matches = (batch[n].to_numpy() for n in ("node", "size", "room", "matches"))
-    kept = np.zeros((3, 0), np.int64)
-    for left, right in _open_pairs(batch, starts):
-        fits = similarity.allows(np.minimum(room[left], room[right]), size[left] + size[right])
-        left, right = left[fits], right[fits]
-        distance, sizes = _bitmap_distances(batch["bitmap"], left, right), size[left] + size[right]
-        close = np.stack([left, right, distance])[:, similarity.allows((sizes - distance) // 2, sizes)]
-        kept = np.concatenate([kept, close, close[[1, 0, 2]]], axis=1)
-        kept = kept[:, np.lexsort((node[kept[1]], kept[0] << 32 | kept[2]))]
-        kept = kept[:, places_in_runs(kept[0]) < most]
-    left, right, distance = kept
-    needed, shared = np.minimum(matches[left], matches[right]), _shared(batch["slots"], left, right)
-    names = ["node", "other", "distance", "needed", "shared"]
-    return pa.record_batch([node[left], node[right], distance, needed, shared], names)
-
-
-def _open_pairs(batch: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The pairs of rows that meet in these tiles and lie in different components, in portions."""
-    block, low, high, component = (
-        batch[name].to_numpy() for name in ("block", "low", "high", "component")
-    )
-    lengths = np.diff(starts, append=len(batch))
-    tile = ragged(lengths)[0]
-    # A row meets the rest of its tile after its own block or, within one block, its own component.
-    runs = run_starts(tile, np.where(low == high, component, block))
-    run_lengths = np.diff(runs, append=len(batch))
-    first_met = np.repeat(runs + run_lengths, run_lengths)
-    counts = (starts + lengths)[tile] - first_met
-    for cut in cuts(counts, WORKING_VALUES):
-        left, steps = ragged(counts[cut])
-        left += cut.start
-        right = first_met[left] + steps
-        apart = component[left] != component[right]
-        yield left[apart], right[apart]
-
-
-def _bitmap_distances(bitmaps: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each pair of rows, a lower bound of the shingles that only one of the two has."""
-    widths, distances = lengths_of(bitmaps), np.zeros(len(left), np.int64)
-    common = np.minimum(widths[left], widths[right])
-    for width in distinct(common):
-        wide = np.flatnonzero(widths >= width)
-        folds = widths[wide] // width
-        words = bitmaps.take(wide).flatten().to_numpy().view(np.uint64).reshape(-1, width)
-        folded = np.bitwise_xor.reduceat(words, np.cumsum(folds) - folds)
-        place, pairs = np.cumsum(widths >= width) - 1, np.flatnonzero(common == width)
-        for cut in cuts(common[pairs], WORKING_VALUES):
-            differing = folded[place[left[pairs[cut]]]] ^ folded[place[right[pairs[cut]]]]
-            distances[pairs[cut]] = np.bitwise_count(differing).sum(axis=1)
-    return distances
-
-
-def _shared(slots: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each pair of rows, how many values their sorted lists have in common."""
-    lengths, counts = lengths_of(slots), np.zeros(len(left), np.int64)
-    held = ragged(lengths)[0] << 32 | slots.flatten().to_numpy()
-    for cut in cuts(lengths[left], WORKING_VALUES):
-        pairs = ragged(lengths[left[cut]])[0]
-        sought = right[cut][pairs] << 32 | slots.take(left[cut]).flatten().to_numpy()
-        found = held[np.searchsorted(held, sought) % len(held)] == sought
-        counts[cut] = np.bincount(pairs[found], minlength=cut.stop - cut.start)
-    return counts
-
-
-def _verified(
-    pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+    """The ``root`` of every linked ``node``."""
+
+    def with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+        return roots if links.isEmpty() else component_roots(links.union(roots))
+
+    def with_verified(roots: DataFrame, candidates: DataFrame) -> DataFrame:
+        ends = F.least("node", "other").alias("source"), F.greatest("node", "other").alias("target")
+        pairs = staged(candidates.where("shared >= needed").select(*ends).distinct())
+        if pairs.isEmpty():
+            return roots
+        named = pairs.select(F.explode(F.array("source", "target")).alias("node"))
+        sets = _sets_of(named, nodes, texts, similarity)
+        return with_links(roots, staged(_verified(pairs, sets, similarity)))
+
+    roots = members.select("node", F.col("node").alias("root")).where("false")
+    hub_or_not = members.withColumn("component", (F.col("node") == F.col("hub")).cast("bigint"))
+    roots = with_verified(roots, likeliest_partners(hub_or_not, similarity, PARTNERS))
+
+    placed = staged(_with_component(members, roots))
+    candidates = staged(likeliest_partners(placed, similarity, PARTNERS))
+    roots = with_verified(roots, candidates)
+
+    crowded = candidates.where(F.col("choice") == PARTNERS).select("node")
+    if crowded.isEmpty():
+        return roots
+    # Shared shingles are no longer counted, so a pair need only meet at the first of them.
+    early = members.withColumn("room", F.col("size") - F.col("place")).drop("slots")
+    early = early.where(similarity.allows(F.col("room"), F.col("size") + F.col("smallest")))
+    sets = _with_component(_sets_of(crowded, nodes, texts, similarity), roots)
+    return with_links(roots, staged(spanning_links(early.join(sets, "node"), similarity)))
+
+
+def _sets_of(
+    named: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs whose whole sets are similar enough. Only their nodes' sets are made again."""
+    """The ``shingles`` of each named ``node``. Making a few again is cheaper than storing all."""
 
-    def sets_of(batches: Batches) -> Batches:
+    def shingle(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], similarity.words)
             lists = as_lists(np.concatenate(sets), map(len, sets))
             yield pa.record_batch([chunk["node"], lists], ["node", "shingles"])
 
-    ends = pairs.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    wanted = staged(nodes.select("node", "key").join(ends, "node"))
+    wanted = staged(nodes.select("node", "key").join(named.distinct(), "node"))
     own_texts = texts.join(lookup_side(Sized(wanted, wanted.count())), "key").select("node", "text")
-    sets = staged(own_texts.mapInArrow(sets_of, "node bigint, shingles array<bigint>"))
+    sets = staged(own_texts.mapInArrow(shingle, "node bigint, shingles array<bigint>"))
+    return sets if sets.count() == wanted.count() else staged(sets.dropDuplicates(["node"]))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
     both = pairs
     for end, other in (("source", "target"), ("target", "source")):
-        table, counted = sets.toDF(end, f"{end}_set"), pairs.select(end, F.lit(1).alias("count"))
-        both = salted_join(both, table, [end], [other], counted=counted, drop_copies=True)
+        counted = pairs.select(end, F.lit(1).alias("count"))
+        both = salted_join(both, sets.toDF(end, f"{end}_set"), [end], [other], counted=counted)
     overlap = F.size(F.array_intersect("source_set", "target_set")).cast("bigint")
     sizes = F.size("source_set").cast("bigint") + F.size("target_set")
-    return staged(both.where(similarity.allows(overlap, sizes)).select("source", "target"))
+    return both.where(similarity.allows(overlap, sizes)).select("source", "target")
