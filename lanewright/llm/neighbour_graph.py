@@ -101,29 +101,45 @@ def _lists(
     return pa.record_batch(columns, ["owner", "vector", "nodes", "scores", "fresh"])
 
 
+def _best_per_owner(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """One row per owner with its best ``width`` distinct entries; those only proposed are fresh."""
+    ids, owners = np.unique(batch["owner"].to_numpy(), return_inverse=True)
+    proposed, rows = np.asarray(batch["vector"].is_null()), ragged(lengths_of(batch["nodes"]))[0]
+    listed_first = np.lexsort((proposed, owners))
+    vectors = batch["vector"].take(listed_first[run_starts(owners[listed_first])])
+    nodes, scores = (batch[name].flatten().to_numpy() for name in ("nodes", "scores"))
+    owners, fresh = owners[rows], proposed[rows]
+    entries = owners << 32 | np.unique(nodes, return_inverse=True)[1]
+    order = np.argsort(entries << 1 | fresh)
+    order = order[run_starts(entries[order])]
+    order = order[np.lexsort((-scores[order], owners[order]))]
+    order = order[places_in_runs(owners[order]) < width]
+    lengths = np.bincount(owners[order], minlength=len(ids))
+    return _lists(ids, vectors, (nodes[order], scores[order], fresh[order]), lengths)
+
+
+def combined(proposed: Batches, width: int) -> Batches:
+    """A task's proposals cut down to each owner's best ``width``, a bounded number at a time."""
+    held, size = [], 0
+    for batch in proposed:
+        held.append(batch)
+        size += len(batch["nodes"].values)
+        if size >= WORKING_VALUES // 2:
+            yield _best_per_owner(pa.concat_batches(held), width)
+            held, size = [], 0
+    if size:
+        yield _best_per_owner(pa.concat_batches(held), width)
+
+
 def merged(lists: DataFrame, proposed: DataFrame, width: int) -> DataFrame:
     """Each owner's best ``width`` distinct entries. Those that came as proposals are fresh."""
 
+    def starts_of(batch: pa.RecordBatch) -> np.ndarray:
+        return run_starts(batch["owner"].to_numpy())
+
     def merge(batches: Batches) -> Batches:
-        def starts_of(batch: pa.RecordBatch) -> np.ndarray:
-            return run_starts(batch["owner"].to_numpy())
-
-        for batch, starts in whole_groups(batches, starts_of, 20_000):
-            rows = ragged(lengths_of(batch["nodes"]))[0]
-            owners = ragged(np.diff(starts, append=len(batch)))[0][rows]
-            nodes, scores = (batch[name].flatten().to_numpy() for name in ("nodes", "scores"))
-            fresh = np.asarray(batch["vector"].is_null())[rows]
-            entries = owners << 32 | np.unique(nodes, return_inverse=True)[1]
-            order = np.argsort(entries << 1 | fresh)
-            order = order[run_starts(entries[order])]
-            order = order[np.lexsort((-scores[order], owners[order]))]
-            order = order[places_in_runs(owners[order]) < width]
-            yield _lists(
-                batch["owner"].to_numpy()[starts],
-                batch["vector"].drop_null(),
-                (nodes[order], scores[order], fresh[order]),
-                np.bincount(owners[order], minlength=len(starts)),
-            )
+        for batch, _ in whole_groups(batches, starts_of, 10_000):
+            yield _best_per_owner(batch, width)
 
     together = lists.unionByName(proposed).repartition("owner").sortWithinPartitions("owner")
     return staged(together.mapInArrow(merge, LISTS))

@@ -19,6 +19,7 @@ from lanewright.llm.neighbour_graph import (
     WORKING_VALUES,
     GraphBuild,
     code_type,
+    combined,
     descend,
     empty_lists,
     entries_of,
@@ -178,7 +179,7 @@ class NeighbourIndex:
 
         beams = staged(empty_lists(asked, dimensions, scaled))
         at_home = with_floor(beams, width).withColumn("node", F.col("owner"))
-        own = self._scored(self._joined_in_place(at_home))
+        own = self._scored(self._joined_in_place(at_home), width)
         return merged(beams, beams.mapInArrow(enter, LISTS).union(own), width)
 
     def _followed(self, beams: DataFrame, count: int, width: int) -> DataFrame:
@@ -192,12 +193,12 @@ class NeighbourIndex:
         if busy:
             copied = F.broadcast(self.links.read().where(is_busy))
             joined = joined.unionByName(visits.join(copied, "node"))
-        return self._scored(joined)
+        return self._scored(joined, width)
 
     def _joined_in_place(self, visits: DataFrame) -> DataFrame:
         return self.links.dealt(visits).join(self.links.read().hint("merge"), "node")
 
-    def _scored(self, visits: DataFrame) -> DataFrame:
+    def _scored(self, visits: DataFrame, width: int) -> DataFrame:
         record = code_type(self.dimensions)
 
         def score(batches: Batches) -> Batches:
@@ -210,7 +211,8 @@ class NeighbourIndex:
                     wanted = scores > batch["floor"].to_numpy()[:, None]
                     yield proposals(batch["owner"].to_numpy(), links["node"], scores, wanted)
 
-        return visits.select("owner", "vector", "floor", "links").mapInArrow(score, LISTS)
+        rows = visits.select("owner", "vector", "floor", "links")
+        return rows.mapInArrow(lambda batches: combined(score(batches), width), LISTS)
 
     def _ranked(self, beams: DataFrame, asked: DataFrame, k: int, depth: int) -> DataFrame:
         """Score the best ``depth`` nodes of each beam exactly, and rank the rows they stand for."""
