@@ -16,6 +16,8 @@ A group of near copies may hold a third of the corpus, so its pairs are never li
    whole sets into the tiles, which compare them there and return only a spanning forest.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -74,18 +76,30 @@ def _with_component(frame: DataFrame, roots: DataFrame) -> DataFrame:
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``hub`` and ``node``: the node's filters, and the ``slots`` of the hub's prefix it holds.
 
-    A node is left out if too few of its shingles follow its first shared one, its ``room``, for a
-    link with even the ``smallest`` of the holders that it meets there.
+    A shingle counts as shared only among nodes of similar size. A node is left out if too few of
+    its shingles follow its first shared one, its ``room``, for a link with even the ``smallest`` of
+    the holders that it meets there.
     """
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
     shared = staged(postings.groupBy("shingle").count().where("count > 1"))
     held = salted_join(postings, shared, ["shingle"], ["node"], counted=shared)
-    held = staged(held.drop("count"))
-    hubs = held.groupBy("shingle").agg(
-        F.min(F.struct("place", "node")).alias("first"), F.min("size").alias("smallest")
+    # Linked sets differ so little in size that they lie in the same band or in adjacent ones.
+    band = F.floor(F.log("size") / math.log(100.1 / similarity.percent))
+    held = staged(held.drop("count").withColumn("band", band))
+    holders = Window.partitionBy("shingle")
+    similar_size = holders.orderBy("band").rangeBetween(-1, 1)
+    hubs = (
+        held.groupBy("shingle", "band")
+        .agg(
+            F.min(F.struct("place", "node")).alias("first"),
+            F.min(F.min("size")).over(similar_size).alias("smallest"),
+            F.sum(F.count("*")).over(similar_size).alias("meeting"),
+        )
+        .where("meeting > 1")
+        .withColumn("first", F.min("first").over(holders))
     )
     members = (
-        salted_join(held, hubs, ["shingle"], ["node"], counted=shared)
+        salted_join(held, hubs, ["shingle", "band"], ["node"])
         .repartition("node")
         .groupBy("node", F.col("first.node").alias("hub"))
         .agg(

@@ -97,13 +97,15 @@ def choose_matches(holders: np.ndarray, size: int, shortest: int) -> int:
     return int(cost.argmin()) + 1
 
 
-def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Two to four bits per shingle, each flipped by the shingles that fall on it.
+def parity_bitmap(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Bits that are flipped by each shingle that falls on them.
 
-    Two bitmaps differ in no more bits than the sets differ in shingles. The widths are powers of
-    two, so a wider bitmap can be folded onto a narrower one.
+    Two bitmaps differ in no more bits than the sets differ in shingles. A small set gets two bits
+    or more per shingle, a large one four for each in which a linked set may differ. The widths are
+    powers of two, so a wider bitmap can be folded onto a narrower one.
     """
-    bits = max(1 << (2 * len(shingles)).bit_length(), 64)
+    leeway = len(shingles) * (100 - similarity.percent) // similarity.percent
+    bits = 1 << max(min(2 * len(shingles), 1023), 4 * leeway, 63).bit_length()
     flips = np.bincount((shingles >> 24) & (bits - 1), minlength=bits).astype(np.uint8)
     return np.packbits(flips & 1).view(np.int64)
 
@@ -134,7 +136,7 @@ def profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], similarity.words)
             prefixes, matches = zip(*map(prefix_of, sets), strict=True)
-            bitmaps = list(map(parity_bitmap, sets))
+            bitmaps = [parity_bitmap(own, similarity) for own in sets]
             prints = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
             columns = {name: chunk[name] for name in chunk.column_names if name != "text"} | {
                 "size": pa.array(map(len, sets), pa.int64()),
