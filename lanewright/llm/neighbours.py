@@ -3,17 +3,19 @@
 All queries walk the graph together. In each hop, the unvisited entries of a query's beam are joined
 to their nodes' links, and the beam keeps the best of what is found there. The links are a bucketed
 table, so a hop shuffles only the queries. The best of the final beam are ranked exactly.
+Where no beam reaches the recall, as among near copies that the codes cannot tell apart, every query
+is compared with every node instead.
 """
 
-import warnings
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.llm.batches import Batches
+from lanewright.llm.batches import Batches, places_in_runs
 from lanewright.llm.neighbour_graph import (
     LISTS,
     WORKING_VALUES,
@@ -48,6 +50,9 @@ PROBE_QUERIES = 200
 MOST_BUSY_NODES = 500
 FEWEST_BUSY_VISITS = 1000
 
+# The exact scan compares at most so many queries with as many nodes at a time.
+SCAN_BLOCK = 1024
+
 
 @dataclass(frozen=True)
 class Search:
@@ -56,7 +61,7 @@ class Search:
     Attributes:
         beam: A query keeps and follows its best so many nodes, or four times those it asks for.
         recall: While the measured recall is lower, the beam is doubled and the walk goes on.
-        widest_beam: Beyond this beam the search ends with a warning that states the recall.
+        widest_beam: Beyond this beam all queries are answered by an exact scan of all nodes.
     """
 
     beam: int = 128
@@ -79,6 +84,15 @@ def _fitted(dimensions: int) -> Column:
     return F.slice(F.concat("vector", zeros), 1, dimensions)
 
 
+def _best_per_row(nodes: np.ndarray, scores: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Both matrices cut down to each row's ``most`` best scores. Ties go to the smaller node."""
+    most = min(most, scores.shape[1])
+    rows, columns = np.nonzero(~(scores < np.partition(scores, -most)[:, -most, None]))
+    nodes, scores = nodes[rows, columns], scores[rows, columns]
+    order = np.lexsort((nodes, -scores, rows))[places_in_runs(rows) < most]
+    return nodes[order].reshape(-1, most), scores[order].reshape(-1, most)
+
+
 class NeighbourIndex:
     """A searchable graph over all rows of ``embeddings``, which has ``vec_id`` and ``embedding``.
 
@@ -128,13 +142,13 @@ class NeighbourIndex:
         while True:
             while visits := fresh_entries(beams):
                 beams = merged(beams, self._followed(beams, visits, width), width)
-            found = staged(self._ranked(beams, asked, k, width // 2))
-            recall = self.recall(queries, found, k)
-            if recall >= search.recall:
+            best = beams.select("owner", F.explode(F.slice("nodes", 1, width // 2)))
+            found = staged(self._ranked(best.toDF("query_id", "node"), asked, k))
+            if self.recall(queries, found, k) >= search.recall:
                 return found
             if 2 * width > search.widest_beam:
-                warnings.warn(f"recall is {recall:.3f} with a beam of {width}", stacklevel=2)
-                return found
+                # One more than k, since a node may stand for nothing but the query's own row.
+                return staged(self._ranked(self._scanned(asked, k + 1), asked, k))
             width *= 2
             beams = beams.withColumn("fresh", F.array_repeat(F.lit(True), F.size("nodes")))
 
@@ -214,12 +228,50 @@ class NeighbourIndex:
         rows = visits.select("owner", "vector", "floor", "links")
         return rows.mapInArrow(lambda batches: combined(score(batches), width), LISTS)
 
-    def _ranked(self, beams: DataFrame, asked: DataFrame, k: int, depth: int) -> DataFrame:
-        """Score the best ``depth`` nodes of each beam exactly, and rank the rows they stand for."""
+    def _scanned(self, asked: DataFrame, most: int) -> DataFrame:
+        """Each ``query_id`` with every ``node`` of its ``most`` nearest, in double precision.
+
+        Every block of queries meets every block of nodes. A task keeps only the best so far for
+        the block of queries at hand, so the pairs are neither stored nor shuffled.
+        """
+        dimensions, size = self.dimensions, SCAN_BLOCK
+        record = np.dtype([("id", "<i8"), ("vector", "<f8", (dimensions,))])
+
+        def into_blocks(batches: Batches) -> Batches:
+            for batch in batches:
+                rows = np.zeros(len(batch), record)
+                rows["id"] = batch["id"].to_numpy()
+                rows["vector"] = matrix_of(batch["vector"], dimensions)
+                for start in range(0, len(rows), size):
+                    yield pa.record_batch({"block": [rows[start : start + size].tobytes()]})
+
+        def nearest(batches: Batches) -> Batches:
+            pairs = (pair for batch in batches for pair in batch.to_pylist())
+            for block, met in groupby(pairs, key=lambda pair: pair["queries"]):
+                queries = np.frombuffer(block, record)
+                nodes, scores = np.zeros((len(queries), 0), np.int64), np.zeros((len(queries), 0))
+                for pair in met:
+                    others = np.frombuffer(pair["nodes"], record)
+                    nodes = np.hstack([nodes, np.tile(others["id"], (len(queries), 1))])
+                    scores = np.hstack([scores, queries["vector"] @ others["vector"].T])
+                    nodes, scores = _best_per_row(nodes, scores, most)
+                columns = [queries["id"].repeat(nodes.shape[1]), nodes.ravel(), scores.ravel()]
+                yield pa.record_batch(columns, ["query_id", "node", "score"])
+
+        query_blocks, node_blocks = (
+            staged(frame.select("id", "vector").mapInArrow(into_blocks, "block binary")).toDF(name)
+            for name, frame in (("queries", asked), ("nodes", self.nodes))
+        )
+        paired = query_blocks.crossJoin(node_blocks.hint("shuffle_replicate_nl"))
+        scored = paired.mapInArrow(nearest, "query_id bigint, node bigint, score double")
+        best = top_per_key(scored, ["query_id"], [F.desc("score"), "node"], most, "rank")
+        return staged(best.select("query_id", "node"))
+
+    def _ranked(self, best: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+        """Score each ``query_id`` and ``node`` exactly, and rank the rows the nodes stand for."""
         firsts = top_per_key(self.rows.select("id", "digest"), ["digest"], ["id"], k + 1, "copy")
         copies = firsts.groupBy("digest").agg(F.collect_list("id").alias("ids"))
         nodes = self.nodes.join(copies, "digest").select(F.col("id").alias("node"), "vector", "ids")
-        best = beams.selectExpr("owner AS query_id", f"explode(slice(nodes, 1, {depth})) AS node")
         pairs = salted_join(best, nodes, ["node"], ["query_id"])
         products = F.zip_with("asked", "vector", lambda one, other: one * other)
         score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

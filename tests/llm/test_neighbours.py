@@ -62,6 +62,22 @@ def test_a_narrow_beam_widens_until_the_recall_is_reached(spark, monkeypatch):
     assert recall_of(found.collect(), nearest_by_hand(vectors, range(0, 1500, 20), 3)) >= 0.97
 
 
+def test_near_copies_that_no_beam_can_order_are_ranked_exactly(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SCAN_BLOCK", 16)
+    dice = np.random.default_rng(3)
+    matrix = dice.standard_normal((1500, 64))
+    matrix[::3] = matrix[0] + 0.002 * dice.standard_normal((500, 64))
+    matrix[1:150:3] = matrix[1]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    frame = table(spark, "embeddings", vectors.items())
+    index = NeighbourIndex(frame, GraphBuild(most_passes=1))
+    found = index.search(frame.where("vec_id % 20 = 0"), 20, Search(widest_beam=128)).collect()
+    expected = list(nearest_by_hand(vectors, range(0, 1500, 20), 20))
+    assert recall_of(found, expected) == 1
+    assert sorted(row[:3] for row in found) == [row[:3] for row in expected]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     sound = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [1.0, 5.0], 4: [-1e30, 1.0], 5: [1e-30, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
