@@ -4,7 +4,7 @@ The measure is that of Sun, Song and Liao, "DOM Based Content Extraction via Tex
 characters per tag, discounted by links. The content is the subtree whose children's densities have
 the largest sum, and the least density on its path to the body is the threshold for all other parts.
 Parts that a page itself marks as furniture, such as ``<nav>``, count as links and are never
-content.
+content. ``<article>`` and ``<main>`` are hints: parts outside them compete all the same.
 """
 
 import math
@@ -71,6 +71,9 @@ ARTICLE_WORDS = _names("article content entry post story")
 # A part beside the densest one is content too if it reaches this share of its density sum.
 SIBLING_SHARE = 0.5
 
+# From this share of the largest density sum, a part in an <article> or <main> may be the story.
+HINTED_SHARE = 0.25
+
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_LABEL = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -92,6 +95,7 @@ class _Node:
     furniture: bool = False
     wraps_content: bool = False
     has_title: bool = False
+    has_heading: bool = False
     own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -185,9 +189,11 @@ def _find_furniture(nodes: list[_Node]) -> None:
     text = {node: 0 if node.linked else node.own_chars for node in nodes}
     for node in reversed(nodes[1:]):
         node.has_title |= node.tag == "h1"
+        node.has_heading |= node.tag in HEADINGS
         node.wraps_content |= node.tag == "main" or (node.tag == "article" and node.has_title)
         text[node.parent] += text[node]
         node.parent.has_title |= node.has_title
+        node.parent.has_heading |= node.has_heading
         node.parent.wraps_content |= node.wraps_content
     body = nodes[0]
     for node in nodes[1:]:
@@ -238,15 +244,35 @@ def _measure(nodes: list[_Node]) -> None:
             node.density_sum += composite_density(node.own_chars, 0, 0, 0, share)
 
 
+def _leading_parts(candidates: list[_Node]) -> list[_Node]:
+    """The part with the largest density sum, then the one that the page marks as its story."""
+    best = max(candidates, key=lambda node: node.density_sum)
+    marked = [node for node in candidates if node.density and (node.article or node.in_main)]
+    titled = [node for node in marked if node.article and node.article.has_title]
+    if not titled and any(node.has_title for node in marked):
+        titled = [node for node in marked if node.in_main]
+    story = max(titled or marked, key=lambda node: node.density_sum, default=best)
+    sizeable = story.density_sum >= HINTED_SHARE * best.density_sum
+    # Thinner text without class or heading after a titled story may be comments, so it has to pass
+    # the story's threshold like any other part.
+    trails = candidates.index(story) < candidates.index(best) and best.density < story.density
+    if titled and sizeable and trails and not (best.label or best.has_heading or best in marked):
+        return [story]
+    return [best, story] if (titled or sizeable) and not best.has_title else [best]
+
+
+def _continues(node: _Node, best: _Node) -> bool:
+    """Whether a part is marked up as one more piece of the text that ``best`` belongs to."""
+    if node.tag == "article" and best.article and node.parent is best.article.parent:
+        return node.label == best.article.label
+    alike = (node.tag, node.label) == (best.tag, best.label)
+    return alike and bool(best.label or best.tag == "section")
+
+
 def _content_roots(nodes: list[_Node]) -> tuple[set[_Node], float]:
     """The subtrees that hold the content, and the threshold of density."""
-    usable = [node for node in nodes if node.tag in CONTAINERS and not node.furniture]
-    candidates = (
-        [node for node in usable if node.article and node.article.has_title]
-        or [node for node in usable if node.article or node.in_main]
-        or usable
-    )
-    best = max(candidates, key=lambda node: node.density_sum)
+    candidates = [node for node in nodes if node.tag in CONTAINERS and not node.furniture]
+    best, *hinted = _leading_parts(candidates)
     if not best.density:
         return set(), 0.0
     threshold, path, step = math.inf, set(), best
@@ -259,17 +285,14 @@ def _content_roots(nodes: list[_Node]) -> tuple[set[_Node], float]:
     top = best
     while top.parent in with_prose and top.parent.parent:
         top = top.parent
-    roots = {best.article or top}
-    if not best.article:
-        dense = set(path)
-        for node in nodes[1:]:
-            if node.density >= threshold and node.parent in dense:
-                dense.add(node)
-        for node in dense.intersection(candidates) - path:
-            alike = (node.tag, node.label) == (best.tag, best.label)
-            continues = alike and (best.label or best.tag == "section")
-            if continues or node.density_sum >= SIBLING_SHARE * best.density_sum:
-                roots.add(node)
+    roots, dense = {top, *hinted}, set(path)
+    for node in nodes[1:]:
+        if node.density >= threshold and node.parent in dense:
+            dense.add(node)
+    for node in dense.intersection(candidates) - path:
+        if _continues(node, best) or node.density_sum >= SIBLING_SHARE * best.density_sum:
+            roots.add(node)
+    roots = {root.article or root for root in roots}
     if not any(root.has_title for root in roots):
         before = nodes[: nodes.index(best)]
         roots.update([node for node in before if node.tag == "h1" and not node.furniture][-1:])

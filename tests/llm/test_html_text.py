@@ -16,6 +16,7 @@ STORY = f"<h1>Ferry day</h1><p>{ONE}</p><p>{TWO}</p>"
 TEXT = f"Ferry day\n\n{ONE}\n\n{TWO}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 CHATTER = "<p>What a fine story, I once took that ferry myself and have a lot to say.</p>" * 30
+TEASER = "<article><h3>Also today</h3><p>The bridge is closed.</p></article>"
 
 PAGES = {
     "semantic": (
@@ -35,6 +36,22 @@ PAGES = {
         TEXT,
     ),
     "unlabelled comments": (f"<article>{STORY}</article><div>{CHATTER}</div>", TEXT),
+    "beside a teaser": (f'<nav>{LINKS}</nav><div class="post">{STORY}</div>{TEASER}', TEXT),
+    "after a titled teaser": (f"{TEASER.replace('h3', 'h1')}<div>{STORY}</div>", TEXT),
+    "outside main": (f"<main><p>Welcome.</p></main><div>{STORY}</div>", TEXT),
+    "sibling articles": (
+        f"<nav>{LINKS}</nav><article>{STORY}</article><article><p>{TWO}</p></article>"
+        f"<article><h2>Later</h2><p>{ONE}</p></article>",
+        f"{TEXT}\n\n{TWO}\n\nLater\n\n{ONE}",
+    ),
+    "only the lead in an article": (
+        f"<article><h1>Ferry day</h1><p>Lead.</p></article><div><p>{ONE}</p><p>{TWO}</p></div>",
+        f"Ferry day\n\nLead.\n\n{ONE}\n\n{TWO}",
+    ),
+    "continued after the article": (
+        f"<nav>{LINKS}</nav><article>{STORY}</article><div><p>{TWO}</p><p>{ONE}</p></div>",
+        f"{TEXT}\n\n{TWO}\n\n{ONE}",
+    ),
     "furniture inside": (
         f'<article><header><h1>Ferry day</h1><a href="/s">Share</a></header><p>{ONE}</p>'
         f'<div class="ad-slot">Buy</div><p hidden>No</p><div>{LINKS}</div><p>{TWO}</p>'
