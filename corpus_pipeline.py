@@ -51,9 +51,21 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, its token ``ids`` and their number, ``n_tokens``."""
-    encoded = ByteBpe(TOKENIZER_FILE).encode(docs)
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Encode every text and decode it again.
+
+    Returns:
+        Each row's ``doc_id``, its token ``ids``, their number, ``n_tokens``, and the digest of the
+        text that they decode to, ``decoded_sha256``.
+    """
+    bpe = ByteBpe(TOKENIZER_FILE)
+    # Decoding replaces ``ids``, so a copy of them is carried along.
+    decoded = bpe.decode(bpe.encode(docs).withColumn("tokens", F.col("ids")))
+    return decoded.select(
+        "doc_id",
+        F.col("tokens").alias("ids"),
+        F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -41,6 +42,9 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
     texts = {doc: text for doc, text, *_ in clean + odd}
     assert all(library.decode(row.ids) == texts[row.doc_id] for row in docs.collect())
+    for row in docs.collect():
+        assert row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest()
+        assert row.n_tokens == len(row.ids)
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
