@@ -86,8 +86,11 @@ def lookup_side(table: Sized) -> DataFrame:
     A small table is broadcast. A large one comes straight from its checkpoint, so both sides of
     the join are plain shuffles, whose hot partitions adaptive execution splits. It cannot do that
     for a side that is aggregated in the same stage as the join.
+
+    The count decides both ways. Left to itself, Spark goes by the size of compressed files, in
+    which millions of similar ids look small enough to broadcast.
     """
-    return F.broadcast(table.rows) if table.size <= BROADCAST_ROWS else table.rows
+    return table.rows.hint("broadcast" if table.size <= BROADCAST_ROWS else "merge")
 
 
 def narrowed_to(frame: DataFrame, keys: Sized) -> DataFrame:

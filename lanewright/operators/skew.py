@@ -60,6 +60,7 @@ def look_up(
     rows: DataFrame, table: reuse.Sized, key: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """A left ``salted_join``, or a broadcast join if the counted table is small enough for one."""
+    side = reuse.lookup_side(table)
     if table.size <= reuse.BROADCAST_ROWS:
-        return rows.join(F.broadcast(table.rows), list(key), "left")
-    return salted_join(rows, table.rows, key, spread_by, "left")
+        return rows.join(side, list(key), "left")
+    return salted_join(rows, side, key, spread_by, "left")

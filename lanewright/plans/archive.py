@@ -16,7 +16,7 @@ from lanewright.functions.times import instant, utc_date
 from lanewright.operators.loads import deliveries, is_pending
 from lanewright.operators.logs import announced_load
 from lanewright.operators.rejects import is_accepted
-from lanewright.operators.reuse import keys_of
+from lanewright.operators.reuse import keys_of, lookup_side
 from lanewright.operators.skew import look_up
 from lanewright.policy import STANDARD, Policy
 from lanewright.session import concurrently
@@ -49,12 +49,12 @@ def tier_table(store: Store, table: str) -> KeyedTable:
 def archive_expired(store: Store, cutoff: datetime, policy: Policy = STANDARD) -> None:
     """Archive the deliveries that arrived by ``cutoff``, unless they wait or have been updated."""
     inputs, label = store.inputs, run_label("archive", cutoff)
-    updated = inputs.movement_updates.where(is_accepted()).selectExpr("id AS movement_id")
+    updated = keys_of(inputs.movement_updates.where(is_accepted()), F.expr("id AS movement_id"))
     expired = (
         deliveries(inputs.movements.where(~is_pending(policy).eqNullSafe(True)), policy)
         .where(F.col("arrival") <= instant(cutoff))
         .select("movement_id", utc_date("arrival").alias("arrival_date"))
-        .join(updated, "movement_id", "left_anti")
+        .join(lookup_side(updated), "movement_id", "left_anti")
     )
     decided = store.keyed("expired_loads", ["movement_id"])
     decided.replace(expired, label)

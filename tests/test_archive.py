@@ -1,10 +1,12 @@
 """Archiving expired loads: no row is lost or doubled, and the daily jobs do not notice."""
 
 from lanewright import Store
+from lanewright.operators import reuse
 from lanewright.operators.loads import pending_ids
 from lanewright.operators.scoring import scorecard
 from lanewright.plans.archive import ROW_KEYS, LiveTables, archive_expired, tier_table
-from tests.builders import CUTOFF, NOON
+from lanewright.sources.commits import KeyedTable
+from tests.builders import CUTOFF, DAY, NOON, callin, delivery, update
 from tests.restarts import reopened, stop_before_writing
 
 
@@ -27,3 +29,26 @@ def test_a_stopped_archive_ends_with_each_row_in_one_tier_and_the_same_scores(sp
         lambda data: pending_ids(data.movements),
     ):
         assert as_texts(job(live)) == as_texts(job(whole))
+
+
+def test_too_many_ids_are_not_broadcast_however_small_their_files(store_of, monkeypatch, capsys):
+    monkeypatch.setattr(reuse, "BROADCAST_ROWS", 2)
+    loads = [delivery(str(number), "ann", CUTOFF - DAY) for number in range(6)]
+    store = store_of(
+        movements=loads,
+        movement_updates=[update(number, NOON, load) for number, load in enumerate(loads[3:])],
+        callins=[callin("0", sequence) for sequence in range(300)],
+    )
+    replace = KeyedTable.replace
+
+    def explained(table, frame, label):
+        frame.explain()
+        replace(table, frame, label)
+
+    monkeypatch.setattr(KeyedTable, "replace", explained)
+    archive_expired(store, CUTOFF)
+    plans = capsys.readouterr().out
+    assert "Broadcast" not in plans
+    assert plans.count("SortMergeJoin") == 1 + len(ROW_KEYS)
+    for table, archived in (("movements", 3), ("callins", 300)):
+        assert tier_table(store, table).read().where("tier = 'archive'").count() == archived
