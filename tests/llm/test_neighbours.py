@@ -62,6 +62,31 @@ def test_a_narrow_beam_widens_until_the_recall_is_reached(spark, monkeypatch):
     assert recall_of(found.collect(), nearest_by_hand(vectors, range(0, 1500, 20), 3)) >= 0.97
 
 
+@pytest.fixture(scope="module")
+def scattered(spark):
+    matrix = np.random.default_rng(4).standard_normal((400, 12))
+    frame = table(spark, "embeddings", list(enumerate(matrix.tolist())))
+    return frame, NeighbourIndex(frame, GraphBuild(neighbours=6, most_passes=1))
+
+
+def test_a_widened_beam_follows_no_node_again(scattered, monkeypatch):
+    frame, index = scattered
+    join, hops, recalls = index._joined_in_place, [], iter([0.0, 1.0])
+    monkeypatch.setattr(index, "_joined_in_place", lambda rows: hops.append(rows) or join(rows))
+    monkeypatch.setattr(index, "recall", lambda *_: next(recalls))
+    index.search(frame.where("vec_id = 0"), 3, Search(beam=12))
+    followed = [row.node for visits in hops[1:] for row in visits.collect()]
+    assert len(followed) == len(set(followed)) >= 24
+
+
+def test_queries_at_one_node_share_its_links_in_bounded_parties(scattered, spark):
+    visits = spark.range(600).selectExpr("if(id < 590, 0L, 1L) AS node", "id AS visitor")
+    joined = scattered[1]._joined_in_place(visits).collect()
+    assert len(joined) == 4
+    assert sorted(len(row.party) for row in joined) == [10, 78, 256, 256]
+    assert sorted(visitor for row in joined for visitor in row.party) == list(range(600))
+
+
 def test_near_copies_that_no_beam_can_order_are_ranked_exactly(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SCAN_BLOCK", 16)
     dice = np.random.default_rng(3)
