@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A load that sends no fix for longer than this has gone silent.
 SILENCE = timedelta(hours=4)
 
+# The fields of a call-in that its load's position is made from.
+POSITION_FIELDS = ("movement_id", "callin_seq", "latitude", "longitude")
+
 POSITION_SCHEMA = (
     "movement_id string, last_seq bigint, latitude double, latitude_seq bigint, "
     "longitude double, longitude_seq bigint"

@@ -65,16 +65,30 @@ def backlog_in(plans: DataFrame) -> DataFrame:
     return plans.where("outcome = 'backlog'")
 
 
+def queued_loads(store: Store, policy: Policy = STANDARD) -> DataFrame:
+    """The whole stored rows of the loads that no rep holds."""
+    return store.loads.read().where(is_in_queue(policy))
+
+
 def run_dispatch_cycle(
-    store: Store, run_at: datetime, policy: Policy = STANDARD, *, drain: bool = False
+    store: Store,
+    run_at: datetime,
+    policy: Policy = STANDARD,
+    *,
+    drain: bool = False,
+    queue: DataFrame | None = None,
 ) -> DataFrame:
     """Run one cycle over the stored loads, in the order of their ids, and return its plan.
 
     Args:
         drain: Go round the reps until no load waits, instead of giving each at most one.
+        queue: The ``queued_loads``, if they have been read since all earlier cycles were finished.
     """
     finish_cycles(store, policy)
-    plan = plan_cycle(store, pending_ids(store.loads.read(), policy), run_at, drain=drain)
+    if queue is None:
+        queue = queued_loads(store, policy)
+    plan = plan_cycle(store, pending_ids(queue, policy), run_at, drain=drain)
+    write_reassigned_loads(store, policy, queue)
     finish_cycles(store, policy)
     return plan
 
@@ -118,14 +132,16 @@ def plan_cycle(
     return plans.written(label)
 
 
-def write_reassigned_loads(store: Store, policy: Policy = STANDARD) -> None:
+def write_reassigned_loads(
+    store: Store, policy: Policy = STANDARD, queue: DataFrame | None = None
+) -> None:
     """Give the loads of every stored plan their new dispatchers.
 
-    Only the queue is read whole, and only the assigned loads are written.
+    Only the ``queue`` is read whole, unless it is given, and only the assigned loads are written.
     """
     for label, plan in _unfinished(store, store.loads):
-        queue = store.loads.read().where(is_in_queue(policy))
-        store.loads.upsert(reassigned_loads(queue, assignments_in(plan)), label)
+        loads = queued_loads(store, policy) if queue is None else queue
+        store.loads.upsert(reassigned_loads(loads, assignments_in(plan)), label)
 
 
 def stamp_served_reps(store: Store) -> None:

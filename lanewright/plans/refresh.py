@@ -18,11 +18,13 @@ from lanewright.operators.loads import (
     latest_updates,
 )
 from lanewright.operators.ordering import newer_than
-from lanewright.operators.reuse import Sized, keys_of, narrowed_to, sized
+from lanewright.operators.reuse import Sized, keys_of, lookup_side, narrowed_to, sized
 from lanewright.operators.roster import as_roster_rows
 from lanewright.operators.scoring import COUNTERS, latest_per_rep, score_reps
 from lanewright.operators.tracking import (
     POSITION_SCHEMA,
+    as_positions,
+    is_tracked,
     last_positions,
     latest_position,
     with_tracking,
@@ -97,9 +99,10 @@ def refresh_scores(
     """
     accepted = _judged(updates, policy, "status_code", *UPDATE_ORDER)
     versions = latest_updates(accepted).withColumnRenamed("id", "movement_id")
-    ids, stored = _stored_outcomes(store, updates, new_callins)
-    changed = newer_than(versions, stored, ["movement_id"], UPDATE_ORDER, "previous_user_id")
-    return _apply(store, changed, ids, stored, run_at, label, policy, new_callins)
+    stored = _stored_outcomes(store, updates)
+    kept = "previous_user_id", "tracked"
+    changed = newer_than(versions, stored, ["movement_id"], UPDATE_ORDER, *kept)
+    return _apply(store, changed, run_at, label, policy, new_callins)
 
 
 def rescore_loads(
@@ -111,45 +114,52 @@ def rescore_loads(
     *,
     new_callins: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``refresh_scores``, from ``loads`` as they now stand in the store, one row for each."""
-    ids, stored = _stored_outcomes(store, loads, new_callins)
+    """Like ``refresh_scores``, from ``loads`` as they now stand in the store, one row for each.
+
+    A load that counts just as it did, or counts in neither version, rescores nobody.
+    """
+    recent = F.col("arrival") > instant(policy.cutoff(run_at))
+    counts_as = F.when(recent, F.struct("user_id", "arrival", "on_time"))
     versions = _judged(loads, policy).withColumnRenamed("id", "movement_id")
-    before = stored.select("movement_id", "previous_user_id", *UPDATE_ORDER)
-    changed = versions.join(before, "movement_id", "left")
-    return _apply(store, changed, ids, stored, run_at, label, policy, new_callins)
+    before = _stored_outcomes(store, loads).select(
+        "movement_id", "previous_user_id", "tracked", *UPDATE_ORDER, counts_as.alias("_counted_as")
+    )
+    differs = ~counts_as.eqNullSafe(F.col("_counted_as"))
+    changed = versions.join(before, "movement_id", "left").where(differs).drop("_counted_as")
+    return _apply(store, changed, run_at, label, policy, new_callins)
 
 
-def _stored_outcomes(
-    store: Store, loads: DataFrame, new_callins: DataFrame | None
-) -> tuple[Sized, DataFrame]:
-    """The ids that a refresh concerns, and their outcomes so far."""
-    named = loads.select(F.col("id").alias("movement_id"))
-    if new_callins is not None:
-        named = named.union(new_callins.select("movement_id"))
-    ids = keys_of(named, "movement_id")
+def _stored_outcomes(store: Store, loads: DataFrame) -> DataFrame:
+    """The outcomes that ``loads`` have had so far."""
+    ids = keys_of(loads, F.col("id").alias("movement_id"))
     stored = narrowed_to(outcome_table(store).read(), ids)
-    return ids, stored.withColumn("previous_user_id", F.col("user_id"))
+    return stored.withColumn("previous_user_id", F.col("user_id"))
 
 
 def _apply(
     store: Store,
     changed: DataFrame,
-    ids: Sized,
-    stored: DataFrame,
     run_at: datetime,
     label: str,
     policy: Policy,
     new_callins: DataFrame | None,
 ) -> DataFrame:
-    """Store the new positions, then the outcomes that changed or moved, then their reps' scores."""
+    """Store the new positions, then the outcomes that changed, then their reps' scores."""
     positions, outcomes, scores = position_table(store), outcome_table(store), score_table(store)
     if new_callins is not None:
-        positions.upsert(_moved_positions(narrowed_to(positions.read(), ids), new_callins), label)
-        moved = stored.join(positions.written(label), "movement_id", "left_semi")
-        only_moved = moved.join(changed.select("movement_id"), "movement_id", "left_anti")
-        changed = changed.unionByName(only_moved.select(*changed.columns))
-    judged = with_tracking(changed, narrowed_to(positions.read(), ids))
-    outcomes.upsert(judged.select(*OUTCOME_COLUMNS), label)
+        move_positions(store, new_callins, label)
+    versions, count = sized(changed)
+    # Without new call-ins, a stored outcome still says whether its load is tracked.
+    is_known = F.col("tracked").isNotNull() & F.lit(new_callins is None)
+    judged, unknown = versions.where(is_known).select(*OUTCOME_COLUMNS), versions.where(~is_known)
+    ids = Sized(unknown.select("movement_id"), count)
+    if not unknown.isEmpty():
+        located = with_tracking(unknown, narrowed_to(positions.read(), ids))
+        judged = judged.unionByName(located.select(*OUTCOME_COLUMNS))
+    if new_callins is not None:
+        retracked = _retracked(outcomes.read(), positions.written(label))
+        judged = judged.unionByName(retracked.join(lookup_side(ids), "movement_id", "left_anti"))
+    outcomes.upsert(judged, label)
     for due, changes in outstanding(outcomes, scores):
         scores.upsert(_rescored(store, changes, run_at, policy), due)
     return scores.written(label)
@@ -174,11 +184,25 @@ def _judged(loads: DataFrame, policy: Policy, *keep: str) -> DataFrame:
     )
 
 
-def _moved_positions(stored: DataFrame, callins: DataFrame) -> DataFrame:
-    """The positions of the loads in ``callins``, merged with their stored ones."""
-    reported = last_positions(callins)
-    known = stored.join(reported, "movement_id", "left_semi")
-    return known.unionByName(reported).groupBy("movement_id").agg(*latest_position())
+def move_positions(store: Store, callins: DataFrame, label: str) -> None:
+    """Merge ``callins`` into the stored positions of their loads, once per label."""
+    positions = position_table(store)
+    if not positions.has(label):
+        heard = Sized(callins.select("movement_id").distinct(), callins.count())
+        known = narrowed_to(positions.read(), heard)
+        both = known.unionByName(as_positions(callins).select(*known.columns))
+        positions.upsert(both.groupBy("movement_id").agg(*latest_position()), label)
+
+
+def _retracked(outcomes: DataFrame, moved: DataFrame) -> DataFrame:
+    """The outcomes whose ``tracked`` flag the ``moved`` positions turn over, with the new flag."""
+    flags = keys_of(moved, "movement_id", is_tracked().alias("_tracked"))
+    return (
+        outcomes.join(lookup_side(flags), "movement_id")
+        .where("tracked != _tracked")
+        .withColumns({"tracked": F.col("_tracked"), "previous_user_id": F.col("user_id")})
+        .drop("_tracked")
+    )
 
 
 def _rescored(store: Store, changes: DataFrame, run_at: datetime, policy: Policy) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewright.functions.times import as_utc
-from lanewright.sources.folders import find
+from lanewright.sources.folders import find, size_of
 from lanewright.sources.tables import quoted
 
 # Reading a keyed table costs more with every upsert; after this many they are folded together.
 COMPACT_AFTER = 48
 
+# Every read shuffles the upserts, so those over this size are folded in as soon as they are half as
+# large as the last whole write. That rewrites at most three times the bytes that were upserted.
+COMPACT_BYTES = 1 << 20
+
 
 def run_label(job: str, run_at: datetime) -> str:
     """The label of a job's run. The same job at the same run time is the same run."""
@@ -157,6 +162,7 @@ class KeyedTable(Table):
         self._start = start
         self._compact_after = compact_after
         self._keep_base = keep_base
+        self._size = cache(lambda commit: size_of(spark, f"{path}/{commit.folder}"))
 
     def replace(self, frame: DataFrame, label: str) -> None:
         """Make ``frame`` the table's whole content."""
@@ -166,8 +172,8 @@ class KeyedTable(Table):
         """Replace all rows of every key in ``frame`` by its rows there; only those are written."""
         self._write_once(frame, "changes", label)
         commits = self._commits()
-        _, upserts = _in_force(commits)
-        if len(upserts) < self._compact_after:
+        whole, upserts = _in_force(commits)
+        if len(upserts) < self._compact_after and not self._outgrown(whole, upserts):
             return
         if self._keep_base:
             self._write(self._latest(upserts), "folded", label, commits)
@@ -186,6 +192,12 @@ class KeyedTable(Table):
         untouched = base.join(changed, self.key, "left_anti")
         return self._latest(upserts).unionByName(untouched, allowMissingColumns=True)
 
+    def _outgrown(self, whole: Commit | None, upserts: list[Commit]) -> bool:
+        """Whether the upserts are so large that writing the whole table again pays off."""
+        if whole is None or self._keep_base:
+            return False
+        return sum(map(self._size, upserts)) > max(COMPACT_BYTES, self._size(whole) // 2)
+
     def _latest(self, upserts: list[Commit]) -> DataFrame:
         """For each key, its rows in the last of the upserts that has any."""
         rows = self._scan([commit.folder for commit in upserts])

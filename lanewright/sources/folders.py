@@ -42,6 +42,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(f",{listing}".split(f",{root}/")[1:])
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    files, path = _locate(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     files, path = _locate(spark, folder)

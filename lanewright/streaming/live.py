@@ -12,11 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from lanewright.functions.times import DAY, as_utc, instant
 from lanewright.operators.loads import UPDATE_ORDER, is_delivered, is_in_queue, latest_updates
 from lanewright.operators.ordering import latest_per_key, newer_than
-from lanewright.operators.reuse import keys_of, narrowed_to
+from lanewright.operators.reuse import checkpointed, keys_of, narrowed_to
 from lanewright.operators.roster import is_qualified
-from lanewright.plans.dispatch import finish_cycles, run_dispatch_cycle
+from lanewright.operators.tracking import POSITION_FIELDS
+from lanewright.plans.dispatch import finish_cycles, queued_loads, run_dispatch_cycle
 from lanewright.plans.loads import update_journal
-from lanewright.plans.refresh import outcome_table, publish_scores, rescore_loads, seed_scores
+from lanewright.plans.refresh import (
+    move_positions,
+    outcome_table,
+    publish_scores,
+    rescore_loads,
+    seed_scores,
+)
 from lanewright.plans.roster import merge_toggles
 from lanewright.plans.scorecard import DAILY_RUN_TIME, queue_digest, refresh_office_status
 from lanewright.policy import CYCLE_INTERVAL, STANDARD, Policy
@@ -53,34 +60,48 @@ def start_live_dispatch(
     """
     store = Store(store.inputs, store.folder, sole_writer=True)
     seed_scores(store, store.inputs.callins.where("false"), clock(0), policy)
-    feeds = {"update": updates, "callin": callins, "toggle": toggles}
+    feeds = {"update": updates, "toggle": toggles}
 
     def handle(batch: Batch) -> None:
         rows = {
             kind: batch.rows.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in feeds
         }
+        rows["callin"] = batch.rows.where("callin").select(*POSITION_FIELDS)
         now, label = clock(batch.number), batch.label
         day_start = daily_run and _last_time_of_day(daily_run, now)
+
+        def take_toggles() -> None:
+            if day_start:
+                refresh_office_status(store, day_start)
+                rows["toggle"] = rows["toggle"].where(F.col("ts") > instant(day_start))
+            merge_toggles(store, rows["toggle"], f"{label}-toggles")
+
+        def score() -> None:
+            changed = _unscored_loads(store)
+            rescore_loads(store, changed, now, label, policy, new_callins=rows["callin"])
+            publish_scores(store)
+            if day_start:
+                queue_digest(store, store.roster.read().where(is_qualified()), day_start)
+
         finish_cycles(store, policy)
-        if day_start:
-            refresh_office_status(store, day_start)
-            rows["toggle"] = rows["toggle"].where(F.col("ts") > instant(day_start))
         concurrently(
             store.spark,
             lambda: _take_updates(store, rows["update"], label, policy),
-            lambda: merge_toggles(store, rows["toggle"], f"{label}-toggles"),
+            lambda: move_positions(store, rows["callin"], label),
+            take_toggles,
         )
-        rescore_loads(store, _unscored_loads(store), now, label, policy, new_callins=rows["callin"])
-        publish_scores(store)
-        if day_start:
-            queue_digest(store, store.roster.read().where(is_qualified()), day_start)
-        run_dispatch_cycle(store, now, policy)
+        waiting = queued_loads(store, policy)
+        _, queue = concurrently(store.spark, score, lambda: checkpointed(waiting))
+        run_dispatch_cycle(store, now, policy, queue=queue)
         given_out = _unscored_loads(store)
         if not given_out.where(is_delivered(policy)).isEmpty():
             rescore_loads(store, given_out, now, store.loads.labels()[-1] + SCORED, policy)
             publish_scores(store)
 
-    events = _stacked(feed.select(F.struct("*").alias(kind)) for kind, feed in feeds.items())
+    # Call-ins are most of a batch. As plain columns they are cached compressed; structs are not.
+    heard = callins.select(*POSITION_FIELDS, F.lit(True).alias("callin"))
+    updated, toggled = (feed.select(F.struct("*").alias(kind)) for kind, feed in feeds.items())
+    events = _stacked([updated, heard, toggled])
     return start_job(store, "live", with_heartbeat(events), handle, interval)
 
 

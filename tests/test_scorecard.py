@@ -9,7 +9,13 @@ from lanewright.operators.loads import deliveries
 from lanewright.operators.rolling import scorecard_history
 from lanewright.operators.scoring import COUNTERS, counted_loads, scorecard
 from lanewright.operators.tracking import is_tracked, last_positions
-from lanewright.plans.refresh import refresh_scores, score_table, seed_scores
+from lanewright.plans.refresh import (
+    outcome_table,
+    refresh_scores,
+    rescore_loads,
+    score_table,
+    seed_scores,
+)
 from lanewright.plans.scorecard import (
     history_table,
     run_backfill,
@@ -233,3 +239,28 @@ def test_a_refresh_rescores_only_the_reps_whom_something_happened_to(store_of):
     assert mapping(score_table(store).read(), "user_id", "movements") == {
         **changed, "calm": ["stays"]
     }
+
+
+def test_loads_and_callins_that_change_no_outcome_rescore_nobody(store_of, tables_of):
+    names = ("calm", "found", "lost", "giver")
+    store = store_of(
+        reps=[rep(name) for name in (*names, "taker")],
+        movements=[delivery(name, name) for name in names],
+        callins=[callin("calm"), callin("lost")],
+    )
+    news = tables_of(
+        movements=[
+            delivery("calm", "calm"),
+            delivery("open", "calm", status="P"),
+            delivery("found", "found"),
+            delivery("giver", "taker"),
+        ],
+        callins=[callin("calm", 2, 33.0), callin("found"), callin("lost", 2, 0.0), callin("giver")],
+    )
+    seed_scores(store, store.inputs.callins, NOON)
+    rescored = rescore_loads(store, news.movements, NOON, "news", new_callins=news.callins)
+    tracked = {"found": 1, "lost": 0, "giver": 0, "taker": 1}
+    assert mapping(rescored, "user_id", "track_counter") == tracked
+    assert mapping(score_table(store).read(), "user_id", "track_counter") == {**tracked, "calm": 1}
+    written = rows_of(outcome_table(store).written("news"), "movement_id")
+    assert written == [("found",), ("giver",), ("lost",)]

@@ -63,6 +63,21 @@ def test_compaction_changes_neither_rows_nor_labels(spark, tmp_path, pairs, keep
     assert rows_of(table.written("n2")) == [("a", 2)]
 
 
+def test_a_large_upsert_is_folded_in_at_once_and_a_small_one_is_not(spark, tmp_path):
+    def rows(count, version):
+        keys = spark.range(count).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+        return keys.withColumn("version", F.lit(version))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(rows(40_000, 0), "start")
+    table.upsert(rows(30_000, 1), "large")
+    assert all(".whole.large." in path for path in table.read().inputFiles())
+    table.upsert(rows(10, 2), "small")
+    assert any(".changes.small." in path for path in table.read().inputFiles())
+    assert rows_of(table.read().groupBy("version").count()) == [(0, 10_000), (1, 29_990), (2, 10)]
+    assert table.written("large").count() == 30_000
+
+
 def test_upserted_tables_can_be_joined_without_a_broadcast(spark, store_of, pairs, many_tasks):
     spark.conf.set("spark.sql.unionOutputPartitioning", "true")
     store = store_of()
