stream_tracking_sessions: read the seen fixes once per batch

Symptom: Every batch read, ranked and narrowed the stored bitmaps of seen fixes twice, once to find its new fixes and once to write the bitmaps back.
Evidence: On 2.3 million call-ins the query read 10,245,216 rows in 45 stages, scanned its cached batches 15 times and wrote 278 MB of shuffle (264 MB read); the largest task held 121 MB.
Fix: A batch stores only its own bits, which are merged on reading or compaction, and finds new fixes with one anti join; the bitmaps are narrowed first only if the batch's keys can be broadcast.
Effect: at 1 GB of input CPU 1104 -> 877 s, shuffle 2.98 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.07 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3890 -> 3056 s, shuffle 16.62 -> 14.16 GB, spill 2.14 -> 1.54 GB, read 28.44 -> 22.96 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1208 -> 1342 MB; with hot keys, at 1 GB of input CPU 1077 -> 774 s, shuffle 2.93 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.07 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -15,7 +15,7 @@ from datetime import date, datetime
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -220,6 +220,28 @@ def _in_force(commits: list[Commit]) -> tuple[Commit | None, list[Commit]]:
     return whole, upserts
 
 
+class MergingTable(KeyedTable):
+    """A keyed table in which an upsert adds to a key's row, so a writer need not read it first.
+
+    Args:
+        merge: The aggregate that makes one value of a key's values, or of its own earlier results.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], merge: Column, schema: str
+    ) -> None:
+        super().__init__(spark, path, key, schema=schema, compact_after=COMPACT_AFTER)
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        return self.unmerged().groupBy(*self.key).agg(self._merge)
+
+    def unmerged(self) -> DataFrame:
+        """The rows as they are stored, up to ``COMPACT_AFTER`` for a key. Needs no shuffle."""
+        whole, upserts = _in_force(self._commits())
+        return self._scan([commit.folder for commit in (whole, *upserts) if commit]).drop("commit")
+
+
 class DatedTable(Table):
     """A table divided by a date column, in which writing a date replaces only that date."""
 

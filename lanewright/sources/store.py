@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from functools import cache, cached_property
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
-from lanewright.sources.commits import DatedTable, KeyedTable, Log
+from lanewright.sources.commits import DatedTable, KeyedTable, Log, MergingTable
 from lanewright.sources.folders import new_folder
 from lanewright.sources.schemas import MESSAGE, REJECT
 from lanewright.sources.tables import Tables
@@ -16,7 +16,7 @@ class Store:
     """A folder of tables laid over the input tables, which stay untouched.
 
     The roster and the loads read as the inputs until a job changes them. The tables that several
-    jobs use are properties; a job opens its own with ``keyed``, ``log`` and ``dated``.
+    jobs use are properties; a job opens its own with ``keyed``, ``merging``, ``log`` and ``dated``.
 
     Args:
         sole_writer: Nothing else writes to the folder while this object is in use, so each table
@@ -44,6 +44,9 @@ class Store:
     def keyed(self, name: str, key: Sequence[str], **options: Any) -> KeyedTable:
         return self._open(KeyedTable, name, key=key, **options)
 
+    def merging(self, name: str, key: Sequence[str], merge: Column, schema: str) -> MergingTable:
+        return self._open(MergingTable, name, key=key, merge=merge, schema=schema)
+
     def log(self, name: str, **options: Any) -> Log:
         return self._open(Log, name, **options)
 

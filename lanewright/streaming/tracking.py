@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewright.functions.times import EPOCH, MICROSECOND, Ticks, micros_between
+from lanewright.operators import reuse
 from lanewright.operators.tracking import (
     POSITION_SCHEMA,
     SILENCE,
@@ -14,7 +15,7 @@ from lanewright.operators.tracking import (
     is_tracked,
     last_positions,
 )
-from lanewright.sources.commits import KeyedTable
+from lanewright.sources.commits import KeyedTable, MergingTable
 from lanewright.sources.store import Store
 from lanewright.streaming.feeds import Batch, start_job
 
@@ -32,9 +33,10 @@ def session_table(store: Store) -> KeyedTable:
     return store.keyed("tracking_sessions", ["movement_id"], schema=SESSION_SCHEMA)
 
 
-def seen_fix_table(store: Store) -> KeyedTable:
+def seen_fix_table(store: Store) -> MergingTable:
     """The fixes that the sessions hold: one bit for each, per load and 64 sequence numbers."""
-    return store.keyed("seen_fixes", ["movement_id", "block"], schema=SEEN_SCHEMA)
+    all_bits = F.bit_or("seen").alias("seen")
+    return store.merging("seen_fixes", ["movement_id", "block"], all_bits, SEEN_SCHEMA)
 
 
 def start_positions(
@@ -63,11 +65,17 @@ def start_sessions(
     sessions, seen = session_table(store), seen_fix_table(store)
 
     def handle(batch: Batch) -> None:
-        before = batch.narrow(seen.read(), *seen.key)
-        unseen = F.zeroifnull("seen").bitwiseAND(F.col("bit")) == 0
+        before = seen.unmerged()
+        # The join ignores other keys anyway; narrowing first pays only where it needs no shuffle.
+        if batch.size <= reuse.BROADCAST_ROWS:
+            before = batch.narrow(before, *seen.key)
+        is_seen = F.expr(
+            "new.movement_id = old.movement_id AND new.block = old.block AND (bit & seen) != 0"
+        )
         spans = (
-            batch.rows.join(before, seen.key, "left")
-            .where(unseen)
+            batch.rows.alias("new")
+            .where("bit IS NOT NULL")
+            .join(before.alias("old"), is_seen, "left_anti")
             .groupBy(*seen.key, Ticks(EPOCH, silence).floor("called_at").alias("stretch"))
             .agg(
                 F.min("called_at").alias("started_at"),
@@ -79,8 +87,7 @@ def start_sessions(
         merged = merge_spans(known.unionByName(_joined(spans, "stretch")), silence)
         # The sessions come first: fixes that are marked as seen would be missed by a restart.
         sessions.upsert(merged, batch.label)
-        bits = before.unionByName(batch.rows.select(*seen.key, F.col("bit").alias("seen")))
-        seen.upsert(bits.groupBy(*seen.key).agg(F.bit_or("seen").alias("seen")), batch.label)
+        seen.upsert(batch.rows.groupBy(*seen.key).agg(F.bit_or("bit").alias("seen")), batch.label)
 
     located = fixes(callins).selectExpr(
         "movement_id",

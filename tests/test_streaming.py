@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from lanewright.operators import reuse
 from lanewright.operators.loads import pending_ids
 from lanewright.operators.scoring import COUNTERS
 from lanewright.operators.scoring import scorecard as recount
@@ -99,6 +100,47 @@ def test_a_late_fix_merges_two_sessions(store_of, land):
     assert rows_of(tracking.seen_fix_table(store).read()) == [("1", 0, 0b1000000111)]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_batch_reads_the_seen_fixes_once(store_of, land, monkeypatch, capsys, broadcast):
+    monkeypatch.setattr(reuse, "BROADCAST_ROWS", 10 if broadcast else 0)
+    store, plans, upsert = store_of(), {}, commits.KeyedTable.upsert
+
+    def explained(table, frame, label):
+        frame.explain()
+        plans[Path(table.path).name] = capsys.readouterr().out
+        upsert(table, frame, label)
+
+    monkeypatch.setattr(commits.KeyedTable, "upsert", explained)
+    for sequence in range(3):
+        tracking.start_sessions(store, land("callins", callin("1", sequence))).awaitTermination()
+    assert "seen:bigint" not in plans["seen_fixes"]
+    up_to_the_scan, _ = plans["tracking_sessions"].split("seen:bigint")
+    # A small batch picks its keys from the stored ones before they are shuffled.
+    assert ("LeftSemi" in up_to_the_scan.rpartition("Exchange")[2]) == broadcast
+    assert plans["tracking_sessions"].count("LeftSemi") == 1 + broadcast
+    assert rows_of(tracking.session_table(store).read(), "fixes") == [(3,)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_repeated_and_incomplete_callins_add_no_fix(store_of, land, monkeypatch, broadcast):
+    monkeypatch.setattr(reuse, "BROADCAST_ROWS", 100 if broadcast else 0)
+    monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
+    store = store_of()
+    first = [callin("1", sequence, at=NOON) for sequence in (-1, 0, 0, 63, 64)]
+    second = [callin("1", 1, at=NOON + HOUR)]
+    incomplete = [callin("1", None), callin("1", 1, at=None), callin("2", latitude=None)]
+    for rows in (
+        [*first, *incomplete, callin(None, at=NOON)],
+        incomplete[1:],
+        second,
+        [*first, *second, *incomplete, callin("1", 0, at=NOON + DAY)],
+    ):
+        tracking.start_sessions(reopened(store), land("callins", *rows)).awaitTermination()
+    assert rows_of(tracking.session_table(store).read()) == [
+        ("1", NOON, NOON + HOUR, 5), (None, NOON, NOON, 1)
+    ]
+
+
 def test_a_load_is_in_fourteen_windows_however_often_it_comes(store_of, land):
     store = store_of(reps=[rep("ann")], callins=[callin("1")])
 
