archive_expired_loads: drop repeats without a shuffle of their own

Symptom: Whole loads and call-ins were shuffled once to drop repeated rows and again to gather them by arrival date.
Evidence: On 0.08 GB of input the job wrote and read 396 MB of shuffle, 356 MB of it in those two steps; the sort ahead of the first held 126 MB in a task.
Fix: Repeats share their load and date, so they are dropped in one range shuffle by date and key or, when the expired loads are too many to broadcast, in the salted join's own shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 982 -> 816 s, shuffle 6.52 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 478 -> 440 MB; at 6 GB of input CPU 3273 -> 2504 s, shuffle 39.16 -> 25.32 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 6.77 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 419 -> 440 MB; with hot keys, at 1 GB of input CPU 908 -> 899 s, shuffle 6.52 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.16 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 478 -> 440 MB.

@@ -24,6 +24,7 @@ def salted_join(
     how: str = "inner",
     counted: DataFrame | None = None,
     drop_copies: bool = False,
+    rows_once: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, dealing hot keys out to many tasks.
 
@@ -36,6 +37,8 @@ def salted_join(
         counted: The key columns of ``rows`` and a ``count`` for each key, if that is to be had
             more cheaply than by reading ``rows`` again. Rare keys may be left out.
         drop_copies: The table may hold a row several times; use one of them.
+        rows_once: Keep one of the ``rows`` that are equal in ``key`` and ``spread_by``. They meet
+            in the join's own shuffle.
     """
     if counted is None:
         counted = rows.select(*key, F.lit(1).alias("count"))
@@ -53,7 +56,8 @@ def salted_join(
         rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         on.append("_salt")
-    return rows.join(table.dropDuplicates(on) if drop_copies else table, on, how).drop("_salt")
+    joined = rows.join(table.dropDuplicates(on) if drop_copies else table, on, how)
+    return (joined.dropDuplicates([*on, *spread_by]) if rows_once else joined).drop("_salt")
 
 
 def look_up(

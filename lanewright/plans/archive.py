@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewright.functions.times import instant, utc_date
+from lanewright.operators import reuse
 from lanewright.operators.loads import deliveries, is_pending
 from lanewright.operators.logs import announced_load
 from lanewright.operators.rejects import is_accepted
-from lanewright.operators.reuse import keys_of, lookup_side
-from lanewright.operators.skew import look_up
+from lanewright.operators.reuse import Sized, keys_of, lookup_side
+from lanewright.operators.skew import look_up, salted_join
 from lanewright.policy import STANDARD, Policy
 from lanewright.session import concurrently
 from lanewright.sources.commits import KeyedTable, run_label
@@ -33,6 +34,9 @@ ROW_KEYS = {
     "mail_log": ["mail_id"],
 }
 
+# The tables whose key starts with the id of the load.
+KEYED_BY_LOAD = ("movements", "callins")
+
 
 def _load_of(table: str) -> Column:
     return {"movements": F.col("id"), "mail_log": announced_load()}.get(table, F.col("movement_id"))
@@ -59,18 +63,42 @@ def archive_expired(store: Store, cutoff: datetime, policy: Policy = STANDARD) -
     decided = store.keyed("expired_loads", ["movement_id"])
     decided.replace(expired, label)
     dates = keys_of(decided.written(label), F.col("movement_id").alias("_load"), "arrival_date")
-    tier = F.when(F.col("arrival_date").isNull(), "live").otherwise("archive")
 
     def split(table: str) -> None:
         key = ROW_KEYS[table]
         rows = inputs.read_whole(table).withColumn("_load", _load_of(table))
-        dated = look_up(rows, dates, ["_load"], key).drop("_load")
-        tiered = dated.dropDuplicates(key).withColumn("tier", tier)
-        tier_table(store, table).replace(tiered.hint("rebalance", "arrival_date"), label)
+        if table in KEYED_BY_LOAD:
+            tiered = _tiered_by_key(rows.drop("_load"), key, dates)
+        else:
+            dated = look_up(rows, dates, ["_load"], key).drop("_load")
+            tiered = _with_tier(dated.dropDuplicates(key)).hint("rebalance", "arrival_date")
+        tier_table(store, table).replace(tiered, label)
 
     concurrently(store.spark, *(partial(split, table) for table in ROW_KEYS))
 
 
+def _tiered_by_key(rows: DataFrame, key: list[str], dates: Sized) -> DataFrame:
+    """The rows of a table that is ``KEYED_BY_LOAD``, once each and gathered by arrival date.
+
+    Repeated rows share their load and date, so they are dropped in a shuffle that is needed anyway:
+    that of the join or, if the dates are broadcast, the one that gathers them.
+    """
+    load = key[0]
+    dates = Sized(dates.rows.withColumnRenamed("_load", load), dates.size)
+    if dates.size > reuse.BROADCAST_ROWS:
+        dated = salted_join(rows, lookup_side(dates), [load], key, "left", rows_once=True)
+        return _with_tier(dated).hint("rebalance", "arrival_date")
+    # Unlike a hash of the date, ranges split the live tier and a flooded day among many tasks.
+    order = ["tier", "arrival_date", *key]
+    tiered = _with_tier(look_up(rows, dates, [load], key))
+    return tiered.repartitionByRange(*order).dropDuplicates(order)
+
+
+def _with_tier(dated: DataFrame) -> DataFrame:
+    tier = F.when(F.col("arrival_date").isNull(), "live").otherwise("archive")
+    return dated.withColumn("tier", tier)
+
+
 def tier_sizes(store: Store) -> DataFrame:
     """The rows, and the loads that they name, in each tier and date of each table."""
     sizes = (

@@ -1,12 +1,20 @@
 """Archiving expired loads: no row is lost or doubled, and the daily jobs do not notice."""
 
+import re
+from collections import Counter
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
 from lanewright import Store
 from lanewright.operators import reuse
 from lanewright.operators.loads import pending_ids
 from lanewright.operators.scoring import scorecard
 from lanewright.plans.archive import ROW_KEYS, LiveTables, archive_expired, tier_table
 from lanewright.sources.commits import KeyedTable
-from tests.builders import CUTOFF, DAY, NOON, callin, delivery, update
+from tests.builders import CUTOFF, DAY, NOON, callin, delivery, notice, reassignment, update
+from tests.helpers import rows_of
 from tests.restarts import reopened, stop_before_writing
 
 
@@ -52,3 +60,63 @@ def test_too_many_ids_are_not_broadcast_however_small_their_files(store_of, monk
     assert plans.count("SortMergeJoin") == 1 + len(ROW_KEYS)
     for table, archived in (("movements", 3), ("callins", 300)):
         assert tier_table(store, table).read().where("tier = 'archive'").count() == archived
+
+
+@pytest.fixture(params=[True, False])
+def broadcast(request, monkeypatch):
+    """Whether the expired loads are few enough to be broadcast."""
+    monkeypatch.setattr(reuse, "BROADCAST_ROWS", 100 if request.param else 0)
+    return request.param
+
+
+def test_repeats_need_no_shuffle_of_their_own(store_of, broadcast, monkeypatch, capsys):
+    store = store_of(
+        movements=[delivery("1", "ann", CUTOFF)] * 2,
+        callins=[callin("1", sequence) for sequence in range(300)] * 2,
+    )
+    shuffles, replace = {}, KeyedTable.replace
+
+    def explained(table, frame, label):
+        frame.explain()
+        plan = capsys.readouterr().out
+        shuffles[Path(table.path).name] = len(re.findall(r"Exchange \w+partitioning", plan))
+        replace(table, frame, label)
+
+    monkeypatch.setattr(KeyedTable, "replace", explained)
+    archive_expired(store, CUTOFF)
+    for table, rows in (("movements", 1), ("callins", 300)):
+        # One shuffle gathers the dates; without a broadcast, each side of the join has one too.
+        assert shuffles[f"tiered_{table}"] == (1 if broadcast else 3)
+        assert rows_of(tier_table(store, table).read(), "tier") == [("archive",)] * rows
+
+
+def test_a_flooding_load_is_written_by_several_tasks_and_a_quiet_day_by_few(store_of, many_tasks):
+    store = store_of(
+        movements=[delivery(str(days), "ann", CUTOFF - days * DAY) for days in range(21)],
+        callins=[callin(str(n % 20 + 1 if n < 1000 else 0), n) for n in range(2000)],
+    )
+    archive_expired(store, CUTOFF)
+    files = Counter(tier_table(store, "callins").read().select(F.input_file_name()).collect())
+    assert files.total() == 2000
+    assert max(files.values()) < 500
+    assert len(files) < 21 + int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_with_null_or_reused_keys_are_kept_once(store_of, broadcast):
+    store = store_of(
+        movements=[delivery("1", "ann", CUTOFF), delivery(None, "ann", CUTOFF), {"id": ""}] * 2,
+        callins=[callin("1", None), callin(None), callin("1"), callin("1", remark="again")] * 2,
+        reassignments=[reassignment(7, NOON, load) for load in ("1", "unknown", None)],
+        mail_log=[notice(1, NOON, "1"), notice(1, NOON, "unknown"), {"mail_id": 2}] * 2,
+    )
+    archive_expired(store, CUTOFF)
+
+    def stored(table, *extra):
+        return rows_of(tier_table(store, table).read(), *ROW_KEYS[table], *extra)
+
+    assert stored("movements", "tier") == [("", "live"), ("1", "archive"), (None, "live")]
+    assert stored("callins", "tier") == [
+        ("1", 1, "archive"), ("1", None, "archive"), (None, 1, "live")
+    ]
+    assert stored("reassignments") == [(7,)]
+    assert stored("mail_log") == [(1,), (2,)]
