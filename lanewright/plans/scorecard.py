daily_run_from_payloads: read and check the responses once

Symptom: The roster and rejects writes started together on two empty caches, so several executors read and parsed the same responses.
Evidence: On 0.03 GB of input 7 of 33 stages were started to fill the two caches, and two runs read 358,248 and 336,596 rows; planning from guessed cache sizes also broadcast every load's position, 15 MB.
Fix: One pass fills both caches before the writes start, and a run whose writes are both stored returns without reading the responses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 561 -> 536 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 19.95 -> 12.97 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 1608 -> 1552 s, shuffle 3.63 -> 4.01 GB, spill 0.85 -> 0.95 GB, read 83.15 -> 57.25 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1008 -> 437 MB; with hot keys, at 1 GB of input CPU 590 -> 520 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 18.89 -> 12.97 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -105,11 +105,15 @@ def run_scorecard_from_responses(
     fetched counts as untracked.
     """
     label = run_label(_FROM_RESPONSES, run_at)
+    if store.roster.has(label) and store.rejects.has(label):
+        return scored_from_responses(store, run_at)
     roster = store.roster.read()
     with (
         cached(checked_from(payloads, "search", "callins")) as checked,
         cached(check_searched(searches(checked), run_at, policy)) as searched,
     ):
+        # Fills both caches. Otherwise the branches below start together and each parses the bodies.
+        searched.count()
         positions = last_positions(callin_items(latest_good(checked, "callins")))
         counted = with_tracking(counted_in_searches(searched, policy), positions)
         answered = roster.join(searches(checked), "user_id", "left_semi")

@@ -24,6 +24,7 @@ from lanewright.plans.scorecard import (
     write_load_outcomes,
 )
 from lanewright.reports.qualification import shortfall
+from lanewright.session import concurrently
 from tests.builders import (
     CUTOFF,
     DAY,
@@ -198,6 +199,55 @@ def test_a_rep_whose_searches_failed_keeps_their_row(store_of):
     }
 
 
+def test_responses_are_read_once_before_the_writes_and_not_in_a_rerun(store_of, monkeypatch):
+    store = store_of(
+        reps=[rep("ann")],
+        payloads=[
+            response(1, "search", "ann", [delivery("1", "ann")]),
+            response(2, "callins", "1", {"latitude": 32, "longitude": -96}),
+        ],
+    )
+    read, before_writes = store.spark.sparkContext.accumulator(0), []
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def watched(spark, *writes):
+        before_writes.append(read.value)
+        concurrently(spark, *writes)
+
+    monkeypatch.setattr("lanewright.operators.reuse.FEW_FILES", 0)
+    monkeypatch.setattr("lanewright.plans.scorecard.concurrently", watched)
+    payloads = store.inputs.payloads.mapInArrow(counting, store.inputs.payloads.schema)
+    for _ in range(2):
+        saved = run_scorecard_from_responses(reopened(store), payloads, NOON)
+        assert rows_of(saved, "user_id", *COUNTERS) == [("ann", 1, 1, 1)]
+        assert before_writes[0] == read.value == 2
+
+
+@pytest.mark.parametrize("stopped_at", ["roster", "rejects"])
+def test_a_stopped_run_on_odd_responses_is_finished_by_the_next(store_of, stopped_at):
+    store = store_of(
+        reps=[rep("ann"), rep("bo", load_counter=7), rep("cy", load_counter=7)],
+        payloads=[
+            response(1, "search", "ann", [delivery("1", "ann")] * 2),
+            response(2, "search", "bo", None),
+            response(3, "search", "cy", "null"),
+            response(4, "search", None, [delivery("2", "ann")]),
+            response(5, "callins", "1", ""),
+        ] * 2,
+    )
+    with stop_before_writing(store, stopped_at):
+        run_scorecard_from_responses(store, store.inputs.payloads, NOON)
+    run_scorecard_from_responses(reopened(store), store.inputs.payloads, NOON)
+    assert rows_of(store.roster.read(), "user_id", *COUNTERS) == [
+        ("ann", 1, 0, 1), ("bo", 7, None, None), ("cy", 0, 0, 0)
+    ]
+    assert mapping(store.rejects.read(), "record_key", "reason") == dict.fromkeys("25", "bad_json")
+
+
 def test_a_backfill_replaces_rerun_dates_and_completes_missing_ones(store_of):
     loads = [delivery(str(n), "ann", NOON - 5 * DAY) for n in range(3)]
     store = store_of(reps=[rep("ann")], movements=loads)
